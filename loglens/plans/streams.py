@@ -108,18 +108,21 @@ def stream_latest_counters(
     return table.read().drop("written_at")
 
 
-def stream_watermarked_counts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def stream_watermarked_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Replay the requests in order of arrival and count them under a two-minute watermark.
 
-    Reports how many requests the watermark dropped.
+    Every run replays from the start. ``report.json`` says how many requests were dropped.
     """
-    folder = new_work_dir(spark, "watermark")
+    scratch = new_work_dir(spark, "watermark")
+    folder = output_dir or scratch
     counts = KeyedTable(spark, f"{folder}/counts", monitors.RESPONSE_COUNTS)
     requests = read_requests(spark, data_dir).select("arrived_at", "event_time", "response_code")
-    inbox = replay.Inbox(spark, f"{folder}/inbox", requests.schema)
+    inbox = replay.Inbox(spark, f"{scratch}/inbox", requests.schema)
     for delivery in replay.in_arrival_order(requests, deliveries):
         inbox.deliver(delivery)
-        finish(monitors.start_response_counts(inbox.stream(), counts, **_catch_up(folder)))
+        finish(monitors.start_response_counts(inbox.stream(), counts, **_catch_up(scratch)))
     write_report(spark, folder, {"dropped_as_late": monitors.dropped_as_late(requests, counts)})
     return counts.read()
 

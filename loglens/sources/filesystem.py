@@ -23,6 +23,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` if it is missing."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, location = _locate(spark, path)

@@ -14,7 +14,6 @@ def read_log_files(spark: SparkSession, folder: str, streaming: bool = False) ->
     """
     reader = spark.readStream if streaming else spark.read
     text = reader.schema("value string").text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.make_valid_utf8("value").alias("raw_line"),
-    )
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return text.select(name.alias("file_name"), F.make_valid_utf8("value").alias("raw_line"))

@@ -107,7 +107,8 @@ class FolderTopic:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(*folders)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as they come."""
+        """The messages as they come. A consumer may start before anything is published."""
+        filesystem.make_folder(spark, self.folder)
         return stream_folder(spark, self.folder, MESSAGE_SCHEMA)
 
 

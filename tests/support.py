@@ -67,6 +67,11 @@ def query(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
+def count_rows(data_dir: str, relation: str) -> int:
+    """The number of rows of a DuckDB table or subquery."""
+    return query(data_dir, f"SELECT count(*) FROM {relation}").fetchall()[0][0]
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare rows in any order, fractions to nine digits and everything else exactly."""
     actual, expected = in_order(actual), in_order(expected)
