@@ -20,9 +20,10 @@ from loglens.sources.agent_rules import built_in_rules, rules_from_table
 from loglens.sources.counter_store import CounterStore
 from loglens.sources.datasets import SCHEMAS, read_requests
 from loglens.sources.exports import export_dataset
-from loglens.sources.tables import KeyedTable
-from loglens.sources.topic import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from loglens.streaming.consumer import start_consumer
+from loglens.sources.tables import PERIODS, KeyedTable
+from loglens.sources.topic import DEFAULT_TOPIC, FolderTopic, KafkaTopic, TextTopic, Topic
+from loglens.streaming.consumer import start_consumer, start_event_time_consumer
+from loglens.streaming.dashboard import start_dashboard
 from loglens.streaming.runtime import AVAILABLE_NOW, DEFAULT_TRIGGER, finish
 
 
@@ -32,34 +33,41 @@ def publish(options: argparse.Namespace) -> None:
     topic.publish(render_log_lines(read_requests(build_session(), options.data)))
 
 
+def dashboard(options: argparse.Namespace) -> None:
+    """Count the topic's lines, purge old counters and keep the six feeds current."""
+    spark = build_session()
+    source, rules, store = _topic(options).stream(spark), _rules(spark, options), _store(options)
+    progress = options.checkpoint, options.trigger
+    finish(start_dashboard(source, rules, store, options.output, *progress, options.lifetime))
+
+
 def consume(options: argparse.Namespace) -> None:
-    """Count the topic's lines into the counter tables."""
+    """Count the topic's lines into the counter tables, and keep all counters."""
     spark = build_session()
-    source, rules = _topic(options).stream(spark), _rules(spark, options)
-    store = CounterStore(spark, options.counters, options.namespace)
-    finish(
-        start_consumer(source, rules, store, options.checkpoint, options.trigger, options.horizon)
-    )
+    source, rules, store = _topic(options).stream(spark), _rules(spark, options), _store(options)
+    progress = options.checkpoint, options.trigger, options.horizon
+    if options.by_event_time:
+        finish(*start_event_time_consumer(source, rules, store, options.by_event_time, *progress))
+    else:
+        finish(start_consumer(source, rules, store, *progress))
 
 
 def backfill(options: argparse.Namespace) -> None:
     """Recount a folder of log files into the counter tables."""
     spark = build_session()
-    store = CounterStore(spark, options.counters, options.namespace)
     quarantine = KeyedTable(spark, options.quarantine, maintenance.UNREADABLE_LINES)
-    maintenance.backfill(options.logs, _rules(spark, options), store, quarantine)
+    maintenance.backfill(options.logs, _rules(spark, options), _store(options), quarantine)
 
 
 def expire(options: argparse.Namespace) -> None:
     """Purge old rows from the counter tables."""
-    store = CounterStore(build_session(), options.counters, options.namespace)
-    store.expire(options.as_of, options.lifetime)
+    _store(options).expire(options.as_of, options.lifetime)
 
 
 def serve(options: argparse.Namespace) -> None:
     """Write the six dashboard feeds from the counter tables."""
-    store = CounterStore(build_session(), options.counters, options.namespace)
-    serving.write_feeds(store.unexpired(options.as_of), options.as_of, options.output)
+    counters = _store(options).unexpired(options.as_of, options.lifetime)
+    serving.write_feeds(counters, options.as_of, options.output, options.lifetime)
 
 
 def run(options: argparse.Namespace) -> None:
@@ -83,9 +91,17 @@ def jobs(_: argparse.Namespace) -> None:
 def _topic(options: argparse.Namespace) -> Topic:
     if options.brokers:
         return KafkaTopic(options.topic, options.brokers)
+    if options.log_root:
+        return TextTopic(options.topic, options.log_root)
     return FolderTopic(options.topic, options.topic_root)
 
 
+def _store(options: argparse.Namespace) -> CounterStore:
+    endless = getattr(options, "trigger", AVAILABLE_NOW) != AVAILABLE_NOW
+    period = options.period or ("minute" if endless else None)
+    return CounterStore(build_session(), options.counters, options.namespace, period)
+
+
 def _rules(spark: SparkSession, options: argparse.Namespace) -> list[AgentRule]:
     if options.rules is None:
         return built_in_rules()
@@ -93,15 +109,26 @@ def _rules(spark: SparkSession, options: argparse.Namespace) -> list[AgentRule]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, transport, store, rules, clock = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    data, transport, stream, store, rules, clock, expiry, feeds = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     data.add_argument("--data", required=True, help="folder of recorded datasets")
     where = transport.add_mutually_exclusive_group(required=True)
     where.add_argument("--brokers", help="Kafka bootstrap servers")
-    where.add_argument("--topic-root", help="folder that stands in for Kafka")
+    where.add_argument("--topic-root", help="folder of topics kept as Parquet files")
+    where.add_argument("--log-root", help="folder of topics kept as text files")
+    stream.add_argument("--topic", default=DEFAULT_TOPIC)
+    stream.add_argument("--checkpoint", required=True, help="folder to resume from")
+    stream.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"interval or {AVAILABLE_NOW}")
     store.add_argument("--counters", required=True, help="folder of the counter tables")
     store.add_argument("--namespace", help="their database in the catalog")
+    store.add_argument(
+        "--period",
+        choices=PERIODS,
+        help="partition width of new tables (default: minute for an endless stream, else day)",
+    )
+    expiry.add_argument("--lifetime", type=int, default=LIFETIME, help="seconds a counter lasts")
+    feeds.add_argument("--output", required=True, help="folder for the feeds")
     rules.add_argument("--rules", help="Parquet table of agent rules (default: built-in rules)")
     clock.add_argument(
         "--as-of",
@@ -121,16 +148,19 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(publish, data, transport).add_argument("--topic", required=True)
-    consumer = command(consume, transport, store, rules)
-    consumer.add_argument("--topic", default=DEFAULT_TOPIC)
-    consumer.add_argument("--checkpoint", required=True, help="folder to resume from")
-    consumer.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"interval or {AVAILABLE_NOW}")
+    command(dashboard, transport, stream, store, rules, expiry, feeds)
+    consumer = command(consume, transport, stream, store, rules)
     consumer.add_argument("--horizon", type=int, help="seconds for which a minute stays open")
+    consumer.add_argument(
+        "--by-event-time",
+        metavar="FOLDER",
+        help="count by the time that lines print, and keep late and invalid ones in this folder",
+    )
     rebuilder = command(backfill, store, rules)
     rebuilder.add_argument("--logs", required=True, help="folder of log files")
     rebuilder.add_argument("--quarantine", required=True, help="folder for invalid lines")
-    command(expire, store, clock).add_argument("--lifetime", type=int, default=LIFETIME)
-    command(serve, store, clock).add_argument("--output", required=True, help="folder for feeds")
+    command(expire, store, clock, expiry)
+    command(serve, store, clock, expiry, feeds)
     runner = command(run, data)
     runner.add_argument("job", choices=all_jobs(), metavar="job")
     runner.add_argument("--output", help="folder for the job's tables and result")

@@ -65,22 +65,17 @@ def parse_offset(offset: Column) -> Column:
     return seconds(MINUTE) * (F.call_function("div", hhmm, F.lit(100)) * 60 + hhmm % 100)
 
 
-def _digits(number: Column, width: int = 2) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
-
-
 def format_time(time: Column, offset_minutes: Column) -> Column:
     """A UTC time as a server with the given offset prints it."""
-    local = time + seconds(MINUTE) * offset_minutes
-    month = F.element_at(F.lit(list(MONTHS)), F.month(local))
-    date = F.concat_ws("/", _digits(F.day(local)), month, _digits(F.year(local), 4))
-    clock = [_digits(part(local)) for part in (F.hour, F.minute, F.second)]
+    iso = (time + seconds(MINUTE) * offset_minutes).cast("string")
+    month = F.try_element_at(F.lit(list(MONTHS)), iso.substr(6, 2).try_cast("int"))
+    date = F.concat_ws("/", iso.substr(9, 2), month, iso.substr(1, 4))
     minutes = F.abs(offset_minutes)
+    hhmm = F.call_function("div", minutes, F.lit(60)) * 100 + minutes % 60
     return F.concat(
-        F.concat_ws(":", date, *clock),
+        F.concat_ws(":", date, iso.substr(12, 8)),
         F.when(offset_minutes < 0, " -").otherwise(" +"),
-        _digits(F.floor(minutes / 60)),
-        _digits(minutes % 60),
+        F.lpad(hhmm.cast("string"), 4, "0"),
     )
 
 

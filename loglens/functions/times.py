@@ -33,11 +33,14 @@ def epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def in_utc(value: datetime) -> datetime:
+    """The same moment without a zone. A value that has none is taken as UTC already."""
+    return value if value.tzinfo is None else value.astimezone(timezone.utc).replace(tzinfo=None)
+
+
 def moment(value: datetime | None) -> Column:
-    """A literal time. A value without a zone is taken as UTC, not as the machine's time."""
-    if value is not None and value.tzinfo is not None:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(None if value is None else value.isoformat()).cast("timestamp_ntz")
+    """A literal time, whatever the zones of the machine and the session are."""
+    return F.lit(value and in_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def seconds(count: int) -> Column:
@@ -77,7 +80,8 @@ def slot_start(slot: Column | str, width: int) -> Column:
 
 def floor_time(time: Column | str, width: int) -> Column:
     """The start of the period of ``width`` seconds that holds ``time``."""
-    return slot_start(slot_of(time, width), width)
+    excess = F.pmod(to_micros(time), F.lit(width * MICROS_PER_SECOND))
+    return _column(time) - _microsecond() * excess
 
 
 def to_instant(time: Column | str) -> Column:

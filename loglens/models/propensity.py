@@ -34,8 +34,10 @@ def session_openings(logs: DataFrame, length: int) -> tuple[DataFrame, list[str]
     """
     traits = _request_traits()
     marked = [trait.cast("int").alias(name) for name, trait in traits.items()]
-    checkout_at = F.when(endpoints.is_checkout(), F.col("event_time")).alias("checkout_at")
-    requests = with_session(distinct_requests(logs, "host", "event_time", checkout_at, *marked))
+    checkout = endpoints.is_checkout().alias("is_checkout")
+    requests = distinct_requests(logs, "host", "event_time", checkout, *marked).withColumn(
+        "checkout_at", F.when(F.col("is_checkout"), F.col("event_time"))
+    )
     features = {
         f"{name}_{position}": F.max(F.when(F.col("position") == position, F.col(name)))
         for position in range(1, length + 1)
@@ -43,21 +45,16 @@ def session_openings(logs: DataFrame, length: int) -> tuple[DataFrame, list[str]
     }
     features["duration"] = F.log1p(seconds_between(F.min("event_time"), F.max("event_time")))
     openings = (
-        top_per_group(requests, SESSION_KEY, REQUEST_ORDER, length)
-        .groupBy(SESSION_KEY)
+        top_per_group(with_session(requests, checkout_at=F.min), SESSION_KEY, REQUEST_ORDER, length)
+        .groupBy(*SESSION_KEY, "checkout_at")
         .agg(
-            F.count_if(F.col("checkout_at").isNull()).alias("browsed"),
+            F.count_if(~F.col("is_checkout")).alias("browsed"),
             F.max("event_time").alias("opened_at"),
             *[feature.alias(name) for name, feature in features.items()],
         )
         .where(F.col("browsed") == length)
     )
-    checkouts = (
-        requests.where(F.col("checkout_at").isNotNull())
-        .groupBy(SESSION_KEY)
-        .agg(F.min("checkout_at").alias("checkout_at"))
-    )
-    return openings.join(checkouts, SESSION_KEY, "left"), list(features)
+    return openings, list(features)
 
 
 def score_sessions(logs: DataFrame, length: int = 3) -> Outcome:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.times import HOUR, slot_of
 from loglens.models.holdout import last_day_start
 from loglens.models.outcome import Outcome
 from loglens.operators.enrich import purchases
-from loglens.operators.ordered import explode_range, top_per_group, with_running_sum
+from loglens.operators.ordered import top_per_group, with_grand_total, with_position
+from loglens.operators.ranges import explode_range
 from loglens.session import materialize
 
 _PURCHASE = ["user_id", "item_id"]
@@ -25,9 +25,8 @@ _SHRINKAGE = 5
 
 def item_neighbours(bought: DataFrame, items: DataFrame, reach: int, count: int) -> DataFrame:
     """Each item's ``count`` nearest: those most often bought within ``reach`` purchases of it."""
-    numbered = with_running_sum(
-        bought, ["user_id"], ["bought_at", "item_id"], slot_of("bought_at", HOUR), F.lit(1), "turn"
-    ).select("user_id", "turn", "item_id")
+    in_turn = with_position(bought, ["user_id"], ["bought_at", "item_id"])
+    numbered = in_turn.select("user_id", F.col("position").alias("turn"), "item_id")
     turn = F.col("turn")
     around = F.array_remove(F.sequence(turn - reach, turn + reach), turn)
     nearby = numbered.select("user_id", F.explode(around), "item_id")
@@ -45,9 +44,7 @@ def item_neighbours(bought: DataFrame, items: DataFrame, reach: int, count: int)
 def best_sellers(bought: DataFrame, items: DataFrame, count: int) -> DataFrame:
     """For each user, enough of the most bought items that ``count`` are new to that user."""
     needs = bought.groupBy("user_id").agg((F.count("*") + count).alias("needed"))
-    # Items with equally many buyers are sliced by how their ids begin, which keeps their order.
-    by_sales = F.struct(-F.col("buyers"), F.col("item_id").substr(1, 3))
-    ranked = with_running_sum(items, [], ["item_id"], by_sales, F.lit(1), "rank")
+    ranked = with_grand_total(items, -F.col("buyers"), ["item_id"], F.lit(1), "rank")
     wanted = explode_range(needs, F.lit(1), F.col("needed"), "rank")
     return wanted.join(ranked, "rank").select(*_PURCHASE, "buyers")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.arithmetic import floor_div, widened
-from loglens.functions.times import HOUR, seconds, seconds_between, slot_of
+from loglens.functions.times import HOUR, seconds, seconds_between
 from loglens.metrics import (
     BROWSERS,
     CHARTED_CODES,
@@ -21,7 +21,8 @@ from loglens.metrics import (
 )
 from loglens.operators.counter_upkeep import minute_counts
 from loglens.operators.counting import COUNTER_KEY
-from loglens.operators.ordered import Trailing, as_spans, merge_runs, with_running_sum
+from loglens.operators.ordered import with_position, with_trailing
+from loglens.operators.runs import as_spans, merge_runs
 from loglens.operators.snapshots import first_poll, newest_per_group, poll_time
 
 # Every request adds to each of these, so their totals must agree.
@@ -97,13 +98,17 @@ def spikes(
 ) -> DataFrame:
     """The rows at ``factor`` times the mean of their key's rows in the ``span`` seconds before."""
     hits, rows, total = F.col("hits"), F.col("baseline_rows"), F.col("baseline_hits")
-    before = Trailing(COUNTER_KEY, "stamped_at", span)
-    compared = before.add(
+    compared = with_trailing(
+        counters.where(hits >= min_hits),
         counters,
-        baseline_rows=before.sum(F.lit(1), ends_included=False),
-        baseline_hits=before.sum(widened(hits), ends_included=False),
+        COUNTER_KEY,
+        ["stamped_at"],
+        span,
+        ends_included=False,
+        baseline_rows=F.lit(1),
+        baseline_hits=widened(hits),
     )
-    jumps = (rows >= min_rows) & (hits >= min_hits) & (widened(hits) * rows >= total * factor)
+    jumps = (rows >= min_rows) & (widened(hits) * rows >= total * factor)
     mean = total.cast("double") / rows
     return compared.where(jumps).select(*counters.columns, rows, mean.alias("baseline_mean"))
 
@@ -121,9 +126,7 @@ def with_smoothed_level(counters: DataFrame, weight: float = 0.2) -> DataFrame:
     decay = 1 - weight
     size = math.ceil(math.log(_BLOCK_DECAY, decay))
     position, step, hits = F.col("position"), F.col("step"), F.col("hits")
-    numbered = with_running_sum(
-        counters, COUNTER_KEY, ["stamped_at"], slot_of("stamped_at", HOUR), F.lit(1), "position"
-    )
+    numbered = with_position(counters, COUNTER_KEY, ["stamped_at"])
     blocks = numbered.withColumns(
         {"block": floor_div(position - 1, size), "step": (position - 1) % size}
     ).withColumn("share", F.when(position == 1, hits).otherwise(weight * hits) / F.pow(decay, step))

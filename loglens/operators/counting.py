@@ -1,15 +1,15 @@
 """Windowed counts of requests. Unless noted, these work on batches and streams alike.
 
-Every count is a single aggregation that tasks combine before the shuffle, so a response code or
-country that holds most of the traffic costs no more than a rare one.
+Tasks combine their counts before the shuffle, so a response code or country that holds most of
+the traffic costs no more than a rare one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loglens import metrics
@@ -17,10 +17,13 @@ from loglens.functions import agents, endpoints
 from loglens.functions.agents import AgentRule
 from loglens.functions.times import floor_time, seconds, time_window
 from loglens.metrics import LATENESS, ORDERS_KEY, WINDOW
-from loglens.operators.ordered import time_grid
+from loglens.operators.ranges import time_grid
 
 COUNTER_KEY = ["metric", "counter_key"]
 
+# Stands in for the browser and the system until whole agents have been counted.
+_AGENTS = "agents"
+
 
 def window_bounds() -> list[Column]:
     """The grouping ``window`` as ``window_start`` and ``window_end``."""
@@ -65,15 +68,43 @@ def order_series(logs: DataFrame, window: int = WINDOW, time_col: str = "event_t
     return filled.select("window_start", window_end.alias("window_end"), "hits")
 
 
-def metric_keys(logs: DataFrame, rules: Sequence[AgentRule], keep: Sequence[str]) -> DataFrame:
+def family_counts(
+    logs: DataFrame,
+    rules: Sequence[AgentRule],
+    kind: str,
+    window: int = WINDOW,
+    time_col: str = "event_time",
+) -> DataFrame:
+    """``hits`` per window and family of ``kind``.
+
+    A batch counts whole agents first and tries the rules on those counts, which are far fewer than
+    the requests. A stream cannot aggregate twice, and tries them on every request.
+    """
+    family = agents.family(rules, kind).alias(kind)
+    if logs.isStreaming:
+        return windowed_counts(logs.select(time_col, family), [kind], window, time_col=time_col)
+    named = logs.withColumn("user_agent", agents.agent_text())
+    per_agent = windowed_counts(named, ["user_agent"], window, time_col=time_col)
+    return per_agent.groupBy("window_start", "window_end", family).agg(F.sum("hits").alias("hits"))
+
+
+def _family_keys(rules: Sequence[AgentRule], agent: str) -> dict[str, Column]:
+    return {
+        metrics.BROWSERS.name: agents.family(rules, agents.BROWSER, agent),
+        metrics.OS.name: agents.family(rules, agents.OS, agent),
+    }
+
+
+def metric_keys(
+    logs: DataFrame, agent_keys: Mapping[str, Column], keep: Sequence[str]
+) -> DataFrame:
     """One row of ``keep``, ``metric`` and ``counter_key`` for each counter a request adds to."""
     keys = {
         metrics.REQUESTS.name: F.col("response_code").cast("string"),
         metrics.COUNTRIES.name: F.col("country_code"),
-        metrics.BROWSERS.name: agents.family(rules, agents.BROWSER),
-        metrics.OS.name: agents.family(rules, agents.OS),
         metrics.SEARCHES.name: endpoints.keyword(),
         metrics.ORDERS.name: F.when(endpoints.is_checkout(), ORDERS_KEY),
+        **agent_keys,
     }
     wide = logs.select(*keep, *[key.alias(name) for name, key in keys.items()])
     return wide.unpivot(list(keep), list(keys), *COUNTER_KEY).dropna(subset="counter_key")
@@ -81,15 +112,34 @@ def metric_keys(logs: DataFrame, rules: Sequence[AgentRule], keep: Sequence[str]
 
 def stamp_counts(counts: DataFrame) -> DataFrame:
     """Stamp counts with their window's end, not the clock, so that a retry hits the same row."""
-    return counts.select(*COUNTER_KEY, F.col("window_end").alias("stamped_at"), "hits")
+    return counts.drop("window_start").withColumnRenamed("window_end", "stamped_at")
+
+
+def _partial_counters(
+    logs: DataFrame, rules: Sequence[AgentRule], window: int, time_col: str, *by: str
+) -> GroupedData:
+    """The ``hits`` that add up to each counter of a batch, split by agent and ``by``."""
+    keyed = metric_keys(logs, {_AGENTS: agents.agent_text()}, [time_col, *by])
+    counts = stamp_counts(windowed_counts(keyed, [*COUNTER_KEY, *by], window, time_col=time_col))
+    families = [
+        F.struct(F.lit(name).alias("metric"), family.alias("counter_key"))
+        for name, family in _family_keys(rules, "counter_key").items()
+    ]
+    unchanged = F.array(F.struct(*COUNTER_KEY))
+    targets = F.when(F.col("metric") == _AGENTS, F.array(*families)).otherwise(unchanged)
+    parts = counts.select(F.inline(targets), "stamped_at", *by, "hits")
+    return parts.groupBy(*COUNTER_KEY, "stamped_at")
 
 
 def count_metrics(
     logs: DataFrame, rules: Sequence[AgentRule], window: int = WINDOW, time_col: str = "event_time"
 ) -> DataFrame:
-    """The counters of all six metrics, from one pass over ``logs`` and one shuffle."""
-    keyed = metric_keys(logs, rules, [time_col])
-    return stamp_counts(windowed_counts(keyed, COUNTER_KEY, window, time_col=time_col))
+    """The counters of all six metrics from one pass, with agents as in :func:`family_counts`."""
+    if not logs.isStreaming:
+        return _partial_counters(logs, rules, window, time_col).agg(F.sum("hits").alias("hits"))
+    keyed = metric_keys(logs, _family_keys(rules, "user_agent"), [time_col])
+    counts = stamp_counts(windowed_counts(keyed, COUNTER_KEY, window, time_col=time_col))
+    return counts.select(*COUNTER_KEY, "stamped_at", "hits")
 
 
 def is_late(window: int = WINDOW, lateness: int = LATENESS) -> Column:
@@ -105,13 +155,10 @@ def count_with_and_without_late(
 ) -> DataFrame:
     """All counters as ``hits_before``, of punctual requests, and ``hits_after``, of all."""
     marked = logs.withColumn("late", is_late(window, lateness))
-    counts = (
-        metric_keys(marked, rules, ["event_time", "late"])
-        .groupBy(time_window("event_time", window), *COUNTER_KEY)
-        .agg(F.count_if(~F.col("late")).alias("hits_before"), F.count("*").alias("hits_after"))
+    return _partial_counters(marked, rules, window, "event_time", "late").agg(
+        F.sum(F.when(F.col("late"), 0).otherwise(F.col("hits"))).alias("hits_before"),
+        F.sum("hits").alias("hits_after"),
     )
-    stamp = F.col("window.end").alias("stamped_at")
-    return counts.select(*COUNTER_KEY, stamp, "hits_before", "hits_after")
 
 
 def clock_drift(logs: DataFrame, key: str, window: int = WINDOW) -> DataFrame:

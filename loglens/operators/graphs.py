@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loglens.session import materialize
+from loglens.session import fits_broadcast, materialize
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -35,13 +35,14 @@ def page_rank(
         return received.withColumnRenamed("received", "score")
 
     # A score is what came along links, plus an even part of whatever is missing from a total of 1.
-    even_part = 1 / size
+    even_part, few_nodes = 1 / size, fits_broadcast(received)
     for _ in range(iterations):
         passed = Observation()
+        scores = received.select("node", F.col("received") + even_part).toDF("source", "score")
         received = materialize(
-            shares.join(received.withColumnRenamed("node", "source"), "source")
+            shares.join(F.broadcast(scores) if few_nodes else scores, "source")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum((F.col("received") + even_part) * F.col("share")).alias("received"))
+            .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
             .observe(passed, F.sum("received").alias("total"))
         )
         even_part = (1 - passed.get["total"]) / size

@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 from loglens.functions import agents
 from loglens.functions.agents import AgentRule
-from loglens.functions.arithmetic import floor_div
 from loglens.functions.log_format import format_line
-from loglens.functions.times import HOUR, floor_time
+from loglens.functions.times import HOUR, floor_time, seconds_between
 from loglens.operators.enrich import agent_traffic
 from loglens.operators.ordered import with_previous
 from loglens.operators.parsing import PARSE_ERRORS, RECORD_COLUMNS, parse_lines, parse_messages
 
-_OFFSETS_PER_SLICE = 1 << 20
-
 
 def _comparable(name: str, value: Column) -> Column:
     """A record's field without the distinctions that a line cannot make."""
@@ -82,6 +79,32 @@ def hourly_quality(messages: DataFrame) -> DataFrame:
     )
 
 
+def resent_lines(messages: DataFrame) -> DataFrame:
+    """Per hour of first arrival, the lines that came again under another offset.
+
+    A consumer can drop a second delivery by its offset, but counts such a retry twice. Lines are
+    compared by their SHA-256, which keeps their text out of the shuffle.
+    """
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    lines = (
+        messages.where(F.col("payload").isNotNull())
+        .select("topic_partition", "msg_offset", "arrived_at", digest)
+        .distinct()
+        .groupBy("digest")
+        .agg(
+            F.min("arrived_at").alias("first"),
+            F.max("arrived_at").alias("last"),
+            (F.count("*") - 1).alias("retries"),
+        )
+    )
+    return lines.groupBy(floor_time("first", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("retries") > 0).alias("resent_lines"),
+        F.sum("retries").alias("retries"),
+        F.max(seconds_between("first", "last")).alias("longest_delay_seconds"),
+    )
+
+
 def offset_holes(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing inside each partition, and the arrivals around them."""
     offset = F.col("msg_offset")
@@ -90,7 +113,6 @@ def offset_holes(messages: DataFrame) -> DataFrame:
         keys=["topic_partition"],
         order=["msg_offset"],
         carried=["msg_offset", "arrived_at"],
-        slice_id=floor_div(offset, _OFFSETS_PER_SLICE),
     )
     first_missing = F.col("previous.msg_offset") + 1
     return neighbours.where(first_missing < offset).select(

@@ -1,212 +1,205 @@
 """Operations on each key's rows in order that stay parallel when one key has most of the rows.
 
-A window partitioned by host puts everything a busy gateway ever sent into one task. Here rows are
-partitioned by key *and* by a slice of their order, usually some minutes. What has to cross from
-slice to slice is worked out on one or two rows per slice, whose number follows the calendar
-rather than the traffic. Results do not depend on the width of the slices.
+A window partitioned by host puts everything a busy gateway ever sent into one task. Here a large
+key is cut into slices of similar size, also if all its rows fall into one second, and windows are
+partitioned by key and slice. What a slice must know of those before it comes as one extra row.
+Results never depend on where the cuts fall.
+
+Throughout, ``order`` names columns that sort ascending, and keys may be null. The cuts are found
+in a pass of their own, so input that is costly to compute should be stored first.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.times import MICROS_PER_SECOND, seconds, slot_of, slot_start, to_micros
+from loglens.functions.times import MICROS_PER_SECOND, seconds, to_micros
 
 # An aggregate that can be applied again to its own results, such as sum, min or max.
 Mergeable = Callable[[str], Column]
 
-SLICE_SECONDS = 300
-_RANGE_CHUNK = 4096
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
+# Cuts are broadcast, so their number has a limit however large the cluster is.
+MAX_CUTS = 65_535
+CUTS_PER_PARTITION = 8
+# A key that draws fewer cuts than this is no larger than a usual partition, and stays whole.
+MIN_CUTS_PER_KEY = 6
+# The task that picks the cuts is offered this share of the rows of a usual partition.
+CANDIDATE_SHARE = 1 / 128
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carried: Sequence[str],
-    slice_id: Column,
-) -> DataFrame:
-    """Add ``previous``: the ``carried`` columns of the key's row before, null for its first.
 
-    ``slice_id`` must never fall as ``order`` rises.
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table:
+    """Each large key, as ``_key``, with the places at which its slices end, as ``_cuts``.
+
+    The rows with the lowest hashes become cuts, so a key gets slices in proportion to its size.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    in_key = Window.partitionBy(*keys).orderBy(*order)
-    before = F.lag(F.struct(*carried))
-    linked = rows.withColumn("_slice", slice_id).withColumns(
-        {"previous": before.over(in_slice), "_next": F.lead("_slice").over(in_slice)}
-    )
-    opens, closes = F.col("previous").isNull(), F.col("_next").isNull()
-    openers = (
-        linked.where(opens | closes)
-        .withColumn("_across", before.over(in_key))
-        .where(opens)
-        .select(*rows.columns, F.col("_across").alias("previous"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draw = F.xxhash64(*keys, *order)
+    return (
+        rows.where(draw < 2.0**64 * (CANDIDATE_SHARE / partitions - 0.5))
+        .select(draw.alias("_draw"), F.struct(*keys).alias("_key"), F.struct(*order).alias("_cut"))
+        .orderBy("_draw")
+        .limit(min(MAX_CUTS, CUTS_PER_PARTITION * partitions))
+        .groupBy("_key")
+        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+        .where(F.size("_cuts") >= MIN_CUTS_PER_KEY)
+        .toArrow()
     )
-    return linked.where(~opens).select(*rows.columns, "previous").unionByName(openers)
 
 
-def with_running_sum(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    slice_id: Column,
-    value: Column,
-    name: str,
+def with_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the key's rows up to this one. Keys are not null.
+    """Add ``slice``, which counts a key's slices from 0, and ``slice_end``, null in the last."""
+    if not cuts:
+        return rows.withColumns({"slice": F.lit(0), "slice_end": F.lit(None)})
+    keyed = rows.withColumns({"_key": F.struct(*keys), "_place": F.struct(*order), "_at": F.lit(0)})
+    # Without a schema, Arrow's times would be read as local times of the session's zone.
+    schema = keyed.select("_key", F.array("_place").alias("_cuts")).schema
+    known = rows.sparkSession.createDataFrame(cuts, schema)
+    placed = keyed.join(F.broadcast(known), "_key", "left")
+    for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
+        leap = f"if(get(_cuts, _at + {2**bit - 1}) < _place, {2**bit}, 0)"
+        placed = placed.withColumn("_at", F.expr(f"_at + {leap}"))
+    # The generator keeps the optimizer from copying this binary search into later filters.
+    found = F.expr("inline(array(struct(_at AS slice, get(_cuts, _at) AS slice_end)))")
+    return placed.select(*rows.columns, found)
+
 
-    ``slice_id`` must never fall as ``order`` rises. A ``value`` of 1 numbers the rows.
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]
+) -> DataFrame:
+    """Add ``previous``: the ``carried`` columns of the key's row before, null for its first.
+
+    The row that ends a slice is lent to the next one.
     """
-    sliced = rows.withColumn("_slice", slice_id)
-    to_here = (Window.unboundedPreceding, Window.currentRow)
-    in_key = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*to_here)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*to_here)
-    totals = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("_total"))
-    earlier = F.sum("_total").over(in_key) - F.col("_total")
-    offsets = totals.select(*keys, "_slice", earlier.alias("_earlier"))
+    own = F.col("slice")
+    homes = F.when(F.col("slice_end") == F.struct(*order), F.array(own, own + 1))
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
     return (
-        sliced.withColumn("_here", F.sum(value).over(in_slice))
-        .join(offsets, [*keys, "_slice"])
-        .select(*rows.columns, (F.col("_earlier") + F.col("_here")).alias(name))
+        with_slice(rows, keys, order, find_cuts(rows, keys, order))
+        .select(*rows.columns, F.posexplode(homes.otherwise(F.array(own))).alias("_lent", "slice"))
+        .withColumn("previous", F.lag(F.struct(*carried)).over(in_slice))
+        .where("_lent = 0")
+        .drop("_lent", "slice")
     )
 
 
-def with_latest_before(
-    rows: DataFrame,
-    marks: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    tolerance: int,
-    slice_seconds: int = 2 * SLICE_SECONDS,
+def accumulate(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Mergeable
 ) -> DataFrame:
-    """An as-of join. Add ``latest``: the key's last row of ``marks`` strictly before in ``order``.
-
-    The first column of ``order`` is a time. ``latest`` is null if no mark lies within
-    ``tolerance`` seconds. Each slice's last mark is copied to the later slices that it can reach,
-    so rows and marks are never paired up.
-    """
-    time = order[0]
-    mark = F.struct(*order, *[name for name in marks.columns if name not in (*keys, *order)])
-    slice_id = slot_of(time, slice_seconds).alias("_slice")
-    local = marks.select(*keys, slice_id, mark.alias("_mark"))
-    reach = F.sequence(F.col("_slice") + 1, F.col("_slice") + math.ceil(tolerance / slice_seconds))
-    carried = (
-        local.groupBy(*keys, "_slice")
-        .agg(F.max("_mark").alias("_mark"))
-        .select(*keys, F.explode(reach).alias("_slice"), "_mark")
+    """Replace each column in ``measures`` by its aggregate over the key's rows up to this one."""
+
+    def running(group: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
+        so_far = Window.partitionBy(*group).orderBy(*by).rowsBetween(*SO_FAR)
+        return {name: merge(name).over(so_far) for name, merge in measures.items()}
+
+    cuts = find_cuts(rows, keys, order)
+    if not cuts:
+        return rows.withColumns(running(keys, order))
+    sliced = with_slice(rows, keys, order, cuts)
+    # Every slice has at least the row that ends it, so none is skipped in handing totals on.
+    handed_on = (
+        sliced.where("slice_end IS NOT NULL")
+        .groupBy(*keys, (F.col("slice") + 1).alias("slice"))
+        .agg(*[merge(name).alias(name) for name, merge in measures.items()])
+        .withColumns(running(keys, ["slice"]))
     )
-    placed = local.unionByName(carried).select("*", *[f"_mark.{name}" for name in order])
-    is_mark = F.col("_mark").isNotNull()
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order, is_mark)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        sliced.select(*rows.columns, "slice", F.lit(True).alias("_own"))
+        .unionByName(handed_on, allowMissingColumns=True)
+        .withColumns(running([*keys, "slice"], [*order, "_own"]))
+        .where("_own")
+        .drop("slice", "_own")
     )
-    merged = rows.select("*", slice_id).unionByName(placed, allowMissingColumns=True)
-    found = merged.withColumn("latest", F.last("_mark", ignorenulls=True).over(so_far))
-    recent = F.col(f"latest.{time}") >= F.col(time) - seconds(tolerance)
-    return found.where(~is_mark).select(*rows.columns, F.when(recent, found.latest).alias("latest"))
-
 
-class Trailing:
-    """Aggregates over the ``span`` seconds up to each of a key's rows.
 
-    Time is cut into slices as long as the span, and each slice also gets a copy of the one before.
-    Only frames that grow are used: Spark adds up a frame that slides all over again for each row,
-    which is quadratic in a burst.
-    """
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``position``, which numbers each key's rows from 1."""
+    return accumulate(rows.withColumn("position", F.lit(1)), keys, order, position=F.sum)
 
-    def __init__(self, keys: Sequence[str], time: str, span: int) -> None:
-        self._time, self._span = time, span
-        self._span_micros = span * MICROS_PER_SECOND
-        self._in_slice = Window.partitionBy(*keys, "_slice")
-
-    def sum(self, value: Column, ends_included: bool = True) -> Column:
-        """The sum of ``value`` over the span, 0 if it has no rows."""
-
-        def through(micros_back: int) -> Column:
-            rising = self._in_slice.orderBy("_micros")
-            frame = rising.rangeBetween(Window.unboundedPreceding, -micros_back)
-            return F.coalesce(F.sum(value).over(frame), F.lit(0))
-
-        if ends_included:
-            return through(0) - through(self._span_micros + 1)
-        return through(1) - through(self._span_micros)
-
-    def earliest(self, condition: Column) -> Column:
-        """The first time in the span, ends included, at which a row meets ``condition``."""
-        falling = self._in_slice.orderBy(F.desc("_micros"))
-        from_start = falling.rangeBetween(Window.unboundedPreceding, self._span_micros)
-        first = F.min(F.when(condition, F.col(self._time))).over(from_start)
-        return F.when(first <= F.col(self._time), first)
-
-    def add(self, rows: DataFrame, **measures: Column) -> DataFrame:
-        """Add columns made by :meth:`sum` and :meth:`earliest` to ``rows``."""
-        home = F.col("_home")
-        return (
-            rows.withColumns(
-                {"_micros": to_micros(self._time), "_home": slot_of(self._time, self._span)}
-            )
-            .withColumn("_slice", F.explode(F.array(home, home + 1)))
-            .withColumns(measures)
-            .where(F.col("_slice") == home)
-            .select(*rows.columns, *measures)
-        )
 
+def with_grand_total(
+    rows: DataFrame, tier: Column, order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to this one by ``tier`` and ``order``.
 
-def as_spans(rows: DataFrame, time: str) -> DataFrame:
-    """Add ``run_start`` and ``run_end`` to single moments, for :func:`merge_runs`."""
-    return rows.withColumns({"run_start": F.col(time), "run_end": F.col(time)})
+    Tiers may be of any size, but there must be few enough of them for one task to add up.
+    """
+    tiered = rows.withColumns({"_tier": tier, name: value})
+    before = F.sum("_total").over(Window.orderBy("_tier")) - F.col("_total")
+    offsets = tiered.groupBy("_tier").agg(F.sum(name).alias("_total")).withColumn("_before", before)
+    return (
+        accumulate(tiered, ["_tier"], order, **{name: F.sum})
+        .join(offsets, "_tier")
+        .select(*rows.columns, (F.col("_before") + F.col(name)).alias(name))
+    )
 
 
-def _slots_with_run(
-    spans: DataFrame, keys: Sequence[str], gap: int, measures: Mapping[str, Mergeable]
+def with_latest_before(
+    rows: DataFrame, marks: DataFrame, keys: Sequence[str], order: Sequence[str], tolerance: int
 ) -> DataFrame:
-    # Spans that start within one slot of `gap` seconds are always in the same run, so tasks can
-    # combine them before the shuffle, and only one row per slot is ever put in order.
-    slots = spans.groupBy(*keys, slot_of("run_start", gap).alias("_slot")).agg(
-        F.min("run_start").alias("run_start"),
-        F.max("run_end").alias("run_end"),
-        *[merge(name).alias(name) for name, merge in measures.items()],
-    )
-    in_key = Window.partitionBy(*keys).orderBy("_slot")
-    reached = F.max("run_end").over(in_key.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("run_start") <= reached + seconds(gap)
-    opened = slots.withColumn("run_start", F.when(continues, None).otherwise(F.col("run_start")))
-    so_far = in_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return opened.withColumn("run_start", F.max("run_start").over(so_far))
+    """An as-of join. Add ``latest``: the key's last row of ``marks`` strictly before in ``order``.
 
+    The first column of ``order`` is a time, and ``latest`` is null if no mark lies within
+    ``tolerance`` seconds. Rows and marks are sorted together, never paired up.
+    """
+    time, is_mark = order[0], F.col("_is_mark")
+    mark = F.struct(*order, *[name for name in marks.columns if name not in (*keys, *order)])
+    merged = rows.unionByName(
+        marks.select(*keys, *order, mark.alias("latest")), allowMissingColumns=True
+    ).withColumn("_is_mark", F.col("latest").isNotNull())
+    recent = F.col(f"latest.{time}") >= F.col(time) - seconds(tolerance)
+    found = accumulate(merged, keys, [*order, "_is_mark"], latest=F.max).where(~is_mark)
+    return found.select(*rows.columns, F.when(recent, F.col("latest")).alias("latest"))
 
-def merge_runs(
-    spans: DataFrame, keys: Sequence[str], gap: int, **measures: Mergeable
+
+def with_trailing(
+    rows: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    span: int,
+    ends_included: bool = True,
+    **sums: Column,
 ) -> DataFrame:
-    """Merge each key's spans into runs, which end where over ``gap`` seconds pass without one.
+    """Add ``sums`` over the key's ``marks`` of the past ``span`` seconds, and their ``earliest``.
 
-    Spans and runs both have ``run_start`` and ``run_end``, so runs can be merged again with later
-    input. Each of ``measures`` names a column and how to combine it.
+    The first column of ``order`` is the time. Spark adds up a sliding frame anew for every row,
+    which is quadratic in a burst. So time is walked backwards instead, and each mark is added when
+    it comes into reach and taken off when it is passed.
     """
+    time, inset = F.col(order[0]), 0 if ends_included else 1
+    sign = F.col("_sign")
+    lead = F.when(sign > 0, span * MICROS_PER_SECOND - inset).when(sign < 0, inset).otherwise(0)
+    changes = marks.withColumn("_sign", F.explode(F.lit([1, -1]))).select(
+        *keys,
+        *order,
+        sign,
+        time.alias("earliest"),
+        *[(sign * value).alias(name) for name, value in sums.items()],
+    )
+    merged = rows.withColumn("_sign", F.lit(0)).unionByName(changes, allowMissingColumns=True)
+    # Within one microsecond, marks are added first, then rows are answered, then marks taken off.
+    walk = merged.withColumn("_turn", -3 * (to_micros(time) + lead) - sign)
+    totals = dict.fromkeys(sums, F.sum)
+    in_reach = to_micros("earliest") + inset <= to_micros(time)
     return (
-        _slots_with_run(spans, keys, gap, measures)
-        .groupBy(*keys, "run_start")
-        .agg(
-            F.max("run_end").alias("run_end"),
-            *[merge(name).alias(name) for name, merge in measures.items()],
+        accumulate(walk, keys, ["_turn", *order[1:]], earliest=F.min, **totals)
+        .where(sign == 0)
+        .select(
+            *rows.columns,
+            *[F.coalesce(name, F.lit(0)).alias(name) for name in sums],
+            F.when(in_reach, F.col("earliest")).alias("earliest"),
         )
     )
 
 
-def with_run_start(rows: DataFrame, keys: Sequence[str], time: str, gap: int) -> DataFrame:
-    """Add ``run_start``: when the run of :func:`merge_runs` that holds the row began."""
-    slots = _slots_with_run(as_spans(rows, time), keys, gap, {}).drop("run_end")
-    slotted = rows.withColumn("_slot", slot_of(time, gap))
-    return slotted.join(slots, [*keys, "_slot"]).select(*rows.columns, "run_start")
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
@@ -217,18 +210,3 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
-
-
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Repeat each row for every integer ``name`` from ``first`` to ``last``, however many."""
-    chunks = rows.where(first <= last).withColumn(
-        "_from", F.explode(F.sequence(first, last, F.lit(_RANGE_CHUNK)))
-    )
-    numbers = F.sequence("_from", F.least(F.col("_from") + (_RANGE_CHUNK - 1), last))
-    return chunks.select(*rows.columns, F.explode(numbers).alias(name))
-
-
-def time_grid(spans: DataFrame, step: int, name: str) -> DataFrame:
-    """Replace ``first`` and ``last`` by the start of every period of ``step`` seconds between."""
-    slots = explode_range(spans, slot_of("first", step), slot_of("last", step), name)
-    return slots.withColumn(name, slot_start(name, step)).drop("first", "last")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import endpoints, responses
-from loglens.functions.times import MINUTE, seconds, seconds_between, slot_of
+from loglens.functions.times import MINUTE, seconds, seconds_between
 from loglens.operators.enrich import distinct_requests, purchases
-from loglens.operators.ordered import SLICE_SECONDS, with_previous
+from loglens.operators.ordered import with_previous
 from loglens.operators.sessions import REQUEST_ORDER
 from loglens.session import materialize
 
@@ -44,13 +44,7 @@ def resubmissions(logs: DataFrame, within: int = MINUTE) -> DataFrame:
     checkouts = distinct_requests(
         purchases(logs), *order, "event_time", responses.is_success().alias("succeeded")
     )
-    linked = with_previous(
-        checkouts,
-        keys=order,
-        order=REQUEST_ORDER,
-        carried=[*REQUEST_ORDER, "succeeded"],
-        slice_id=slot_of("event_time", SLICE_SECONDS),
-    )
+    linked = with_previous(checkouts, order, REQUEST_ORDER, [*REQUEST_ORDER, "succeeded"])
     soon = F.col("event_time") <= F.col("previous.event_time") + seconds(within)
     return linked.where(soon).select(
         "request_id",

@@ -14,6 +14,7 @@ from loglens.metrics import (
     CHARTED_CODES,
     CHARTED_KEYWORDS,
     COUNTRIES,
+    LIFETIME,
     METRICS,
     ORDERS,
     ORDERS_KEY,
@@ -32,14 +33,14 @@ def with_typed_key(rows: DataFrame, metric: Metric) -> DataFrame:
     return fitting.withColumn(metric.key_column, F.col("counter_key").try_cast(metric.key_type))
 
 
-def feeds(counters: DataFrame, as_of: datetime | None) -> DataFrame:
+def feeds(counters: DataFrame, as_of: datetime | None, lifetime: int = LIFETIME) -> DataFrame:
     """The newest unexpired count of every key, under the name of the ``feed`` that carries it."""
     metric = F.col("metric")
     feed = F.coalesce(*[F.when(metric == known.name, known.feed) for known in METRICS])
     served = counters.where(metric.isin([known.name for known in METRICS])).where(
         (metric != ORDERS.name) | (F.col("counter_key") == ORDERS_KEY)
     )
-    return snapshots.latest_per_key(served, as_of).withColumn("feed", feed)
+    return snapshots.latest_per_key(served, as_of, lifetime).withColumn("feed", feed)
 
 
 def stacked_history(series_counters: DataFrame) -> DataFrame:
@@ -52,9 +53,21 @@ def stacked_chart(counters: DataFrame, metric: Metric, keys: Sequence[str]) -> D
     return stacked_history(snapshots.listed_series(counters, metric, keys))
 
 
-def orders_line(counters: DataFrame) -> DataFrame:
-    """The order count at every poll. A stale count gives no point, since 0 would be a claim."""
-    return snapshots.replay_fresh_polls(snapshots.key_history(counters, ORDERS, ORDERS_KEY))
+def newest_orders(counters: DataFrame, as_of: datetime | None, count: int = 1) -> DataFrame:
+    """The ``count`` newest order counts that exist at ``as_of``."""
+    orders = snapshots.key_history(snapshots.retain_counters(counters, as_of), ORDERS, ORDERS_KEY)
+    return orders.orderBy(F.desc("stamped_at")).limit(count)
+
+
+def orders_line(counters: DataFrame, fill_empty: bool = False) -> DataFrame:
+    """The order count at every poll. A stale count gives no point, since 0 would be a claim.
+
+    The consumers store nothing for a minute without orders. ``fill_empty`` shows those as 0.
+    """
+    orders = snapshots.key_history(counters, ORDERS, ORDERS_KEY)
+    if fill_empty:
+        return snapshots.zero_if_stale(snapshots.replay_polls(orders))
+    return snapshots.replay_fresh_polls(orders)
 
 
 def fresh_snapshot(counters: DataFrame, metric: Metric, as_of: datetime | None) -> DataFrame:

@@ -5,7 +5,7 @@ No text makes these fail: a line that cannot be read keeps its row and gets a ``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import log_format
@@ -35,19 +35,22 @@ def message_values(messages: DataFrame) -> DataFrame:
     return messages.drop("msg_key").withColumn("raw_line", text)
 
 
+def _once(costly: Column) -> Column:
+    # Exploding a one-element array changes no row. It keeps the optimizer from copying the
+    # expression into every later filter, where it would run once for each use.
+    return F.explode(F.array(costly))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the fields of ``raw_line`` as text columns."""
-    # Exploding a one-element array changes no row. It keeps the optimizer from copying the
-    # pattern match into every later filter, where it would run once for each field used.
-    found = log_format.line_fields(F.col("raw_line"))
-    matched = lines.withColumn("fields", F.explode(F.array(found)))
+    matched = lines.withColumn("fields", _once(log_format.line_fields(F.col("raw_line"))))
     fields = [F.col("fields")[index].alias(name) for index, name in enumerate(log_format.FIELDS)]
     return matched.select(*lines.columns, *fields)
 
 
 def with_log_time(fields: DataFrame) -> DataFrame:
     """Add the printed ``local_time`` and the UTC ``event_time``, both null if they are unreal."""
-    local = fields.withColumn("local_time", log_format.parse_clock(F.col("clock")))
+    local = fields.withColumn("local_time", _once(log_format.parse_clock(F.col("clock"))))
     offset = log_format.parse_offset(F.col("offset"))
     return local.withColumn("event_time", F.col("local_time") - offset)
 

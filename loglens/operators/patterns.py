@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import endpoints
-from loglens.functions.times import DAY, slot_of
+from loglens.functions.arithmetic import floor_div
 from loglens.operators.enrich import page_requests
-from loglens.operators.ordered import SLICE_SECONDS
+from loglens.operators.ordered import find_cuts, with_slice
 from loglens.operators.sessions import (
     REQUEST_ORDER,
     SESSION_GAP,
@@ -19,11 +19,13 @@ from loglens.operators.sessions import (
     place_in_order,
     with_session,
 )
-from loglens.session import materialize
+from loglens.session import broadcast_if_small, materialize
 
 # thin_out() preserves patterns of up to this many steps and no longer ones.
 MAX_STEPS = 4
 
+_SLICES_PER_STRETCH = 256
+
 
 def thin_out(steps: DataFrame, stretch: Sequence[Column | str]) -> DataFrame:
     """Keep only the requests of each ``stretch`` that a pattern of four paths can need.
@@ -64,26 +66,39 @@ def thin_out(steps: DataFrame, stretch: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def frequent_sequences(logs: DataFrame, min_pct: int = 2, gap: int = SESSION_GAP) -> DataFrame:
+def _shorten(steps: DataFrame, frequent_paths: DataFrame) -> DataFrame:
+    """Drop the rare paths, then thin sessions out by slice, by stretch of slices and as a whole."""
+    usable = steps.join(broadcast_if_small(frequent_paths), "path", "left_semi").distinct()
+    cuts = find_cuts(usable, SESSION_KEY, REQUEST_ORDER)
+    thinned = with_slice(usable, SESSION_KEY, REQUEST_ORDER, cuts)
+    for stretch in (["slice"], [floor_div(F.col("slice"), _SLICES_PER_STRETCH)], []):
+        thinned = thin_out(thinned, [*SESSION_KEY, *stretch])
+    return thinned.select(steps.columns)
+
+
+def frequent_sequences(
+    logs: DataFrame, min_pct: int = 2, gap: int = SESSION_GAP, long_session: int = 500
+) -> DataFrame:
     """The sequences of two to four paths that at least ``min_pct`` percent of sessions hold.
 
-    PrefixSpan takes each session as one array. To bound those without losing a pattern, paths too
-    rare to be in any are removed, and sessions are thinned slice by slice, day by day and whole.
+    PrefixSpan takes each session as one array. To bound those, sessions of more than
+    ``long_session`` requests are first shortened in a way that loses no pattern.
     """
     requests = page_requests(logs).select("host", *REQUEST_ORDER, endpoints.path().alias("path"))
-    steps = materialize(with_session(requests, gap))
+    steps = materialize(with_session(requests.withColumn("size", F.lit(1)), gap, size=F.sum))
     total = steps.select(SESSION_KEY).distinct().count()
     needed = max(1, -(-total * min_pct // 100))
 
     reach = steps.select(*SESSION_KEY, "path").distinct().groupBy("path").count()
-    steps = steps.join(reach.where(F.col("count") >= needed), "path", "left_semi").distinct()
-    for width in (SLICE_SECONDS, DAY):
-        steps = thin_out(steps, [*SESSION_KEY, slot_of("event_time", width)])
-    in_order = F.sort_array(F.collect_list(place_in_order(F.array("path").alias("step"))))
+    frequent_paths = materialize(reach.where(F.col("count") >= needed).select("path"))
+    long = F.col("size") > long_session
+    in_order = F.sort_array(F.collect_set(place_in_order("path")))
     sequences = materialize(
-        thin_out(steps, SESSION_KEY)
+        steps.where(~long)
+        .unionByName(_shorten(steps.where(long), frequent_paths))
+        .repartition(*SESSION_KEY)
         .groupBy(SESSION_KEY)
-        .agg(in_order["step"].alias("sequence"))
+        .agg(F.transform(in_order, lambda step: F.array(step["path"])).alias("sequence"))
         .select("sequence")
     )
 

@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 
 from loglens.functions import endpoints, responses
 from loglens.functions.agents import AgentRule
-from loglens.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, seconds, slot_of
-from loglens.operators import ordered
+from loglens.functions.times import (
+    DAY,
+    MICROS_PER_SECOND,
+    MINUTE,
+    floor_time,
+    micros_between,
+    seconds,
+    slot_of,
+)
+from loglens.operators import ordered, runs
 from loglens.operators.enrich import distinct_requests, page_requests, with_browser
+from loglens.operators.ranges import time_grid
 from loglens.session import materialize
 
 SESSION_GAP = 30 * MINUTE
@@ -33,7 +42,7 @@ def merge_sessions(
 ) -> DataFrame:
     """Join each host's pieces, from ``session_start`` to ``session_end``, into whole sessions."""
     spans = pieces.withColumnsRenamed({ours: theirs for theirs, ours in _SESSION_BOUNDS.items()})
-    return ordered.merge_runs(spans, ["host"], gap, **measures).withColumnsRenamed(_SESSION_BOUNDS)
+    return runs.merge_runs(spans, ["host"], gap, **measures).withColumnsRenamed(_SESSION_BOUNDS)
 
 
 def as_pieces(requests: DataFrame) -> DataFrame:
@@ -41,21 +50,17 @@ def as_pieces(requests: DataFrame) -> DataFrame:
     return requests.withColumns({name: F.col("event_time") for name in _SESSION_BOUNDS.values()})
 
 
-def with_session(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Add ``session_start``, which together with ``host`` names the request's session."""
-    in_runs = ordered.with_run_start(requests, ["host"], "event_time", gap)
+def with_session(
+    requests: DataFrame, gap: int = SESSION_GAP, **measures: ordered.Mergeable
+) -> DataFrame:
+    """Add each request's ``session_start``, and replace its ``measures`` by the session's."""
+    in_runs = runs.with_run_start(requests, ["host"], "event_time", gap, **measures)
     return in_runs.withColumnsRenamed(_SESSION_BOUNDS)
 
 
 def with_step_before(requests: DataFrame, carried: str, gap: int = SESSION_GAP) -> DataFrame:
     """Add ``previous``: time and ``carried`` column of the request before in the same session."""
-    linked = ordered.with_previous(
-        requests,
-        keys=["host"],
-        order=REQUEST_ORDER,
-        carried=["event_time", carried],
-        slice_id=slot_of("event_time", ordered.SLICE_SECONDS),
-    )
+    linked = ordered.with_previous(requests, ["host"], REQUEST_ORDER, ["event_time", carried])
     follows = F.col("event_time") <= F.col("previous.event_time") + seconds(gap)
     return linked.withColumn("previous", F.when(follows, F.col("previous")))
 
@@ -85,6 +90,26 @@ def summarize_sessions(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def sessions_under_way(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """For every minute, the sessions that ``started`` in it, ``ended`` in it and were ``online``.
+
+    A session is counted at its two ends only, however long it lasts.
+    """
+    ends = F.array(floor_time("session_start", MINUTE), floor_time("session_end", MINUTE))
+    edges = materialize(
+        merge_sessions(as_pieces(logs), gap)
+        .select(F.posexplode(ends).alias("is_end", "window_start"))
+        .groupBy("window_start")
+        .agg(F.sum(1 - F.col("is_end")).alias("started"), F.sum("is_end").alias("ended"))
+    )
+    span = edges.agg(F.min("window_start").alias("first"), F.max("window_start").alias("last"))
+    grid = time_grid(span, MINUTE, "window_start")
+    minutes = materialize(grid.join(edges, "window_start", "left").fillna(0))
+    day, change = slot_of("window_start", DAY), F.col("started") - F.col("ended")
+    staying = ordered.with_grand_total(minutes, day, ["window_start"], change, "staying")
+    return staying.select(*minutes.columns, (F.col("staying") + F.col("ended")).alias("online"))
+
+
 def purchase_funnel(
     logs: DataFrame, rules: Sequence[AgentRule], gap: int = SESSION_GAP
 ) -> DataFrame:
@@ -134,6 +159,28 @@ def _funnel_steps() -> list[Column]:
     ]
 
 
+def dead_ends(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """The ``requests`` and ``visitors`` of each step to a path that was not found.
+
+    The log has no referer, so the request before stands in for it; ``from_path`` is null for a
+    visitor who came from outside.
+    """
+    missing = (F.col("response_code") == 404).alias("missing")
+    requests = distinct_requests(
+        page_requests(logs), "host", "event_time", endpoints.path().alias("path"), missing
+    )
+    return (
+        with_step_before(requests, "path", gap)
+        .where("missing")
+        .groupBy(F.col("previous.path").alias("from_path"), F.col("path").alias("missing_path"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_distinct("host").alias("visitors"),
+            F.max("event_time").alias("last_seen"),
+        )
+    )
+
+
 def transition_matrix(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """How often, how likely and how quickly visitors go from one path to another."""
     requests = distinct_requests(

@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 
 from loglens.functions.arithmetic import floor_div, percentage, widened
 from loglens.functions.times import (
-    HOUR,
     MICROS_PER_SECOND,
     moment,
     seconds,
-    slot_of,
     slot_start,
     to_micros,
     wall_clock,
 )
 from loglens.metrics import LIFETIME, MAX_AGE, ORDERS, POLL_DELAY, POLL_INTERVAL, Metric
 from loglens.operators.counting import COUNTER_KEY
-from loglens.operators.ordered import with_latest_before, with_running_sum
+from loglens.operators.ordered import with_latest_before, with_position
 
 
 def newest_stamp(counters: DataFrame) -> datetime | None:
@@ -139,16 +137,17 @@ def replay_fresh_polls(
 def answer_polls(
     polls: DataFrame, series: DataFrame, counters: DataFrame, lifetime: int = LIFETIME
 ) -> DataFrame:
-    """The snapshot of a metric's ``series`` at each recorded poll of ``metric`` and ``as_of``."""
+    """The snapshot of a metric's ``series`` at each ``poll_id``, ``metric`` and ``as_of``."""
     asked = polls.join(series.select("series_id", "metric"), "metric")
     written = match_series(counters, series).select(
         "series_id", F.col("stamped_at").alias("as_of"), "hits"
     )
+    # Without an id, a counter sorts before the polls of its own moment, which therefore see it.
     answered = with_latest_before(
-        asked.withColumn("is_poll", F.lit(True)),
-        written.withColumn("is_poll", F.lit(False)),
+        asked,
+        written.withColumn("poll_id", F.lit(None).cast("bigint")),
         keys=["series_id"],
-        order=["as_of", "is_poll"],
+        order=["as_of", "poll_id"],
         tolerance=lifetime,
     ).select(*asked.columns, F.col("latest.as_of").alias("stamped_at"), "latest.hits")
     return answered.where(F.col("stamped_at") > F.col("as_of") - seconds(lifetime))
@@ -199,11 +198,5 @@ def with_local_time(snapshot: DataFrame, zone: Column) -> DataFrame:
 def number_history(counters: DataFrame) -> DataFrame:
     """Add each row's ``position`` in its key: newest first, but oldest first for orders."""
     direction = F.when(F.col("metric") == ORDERS.name, 1).otherwise(-1)
-    return with_running_sum(
-        counters,
-        COUNTER_KEY,
-        order=[direction * to_micros("stamped_at")],
-        slice_id=direction * slot_of("stamped_at", HOUR),
-        value=F.lit(1),
-        name="position",
-    )
+    directed = counters.withColumn("turn", direction * to_micros("stamped_at"))
+    return with_position(directed, COUNTER_KEY, ["turn"]).drop("turn")

@@ -16,7 +16,9 @@ from loglens.functions import agents, endpoints, responses
 from loglens.functions.agents import AgentRule
 from loglens.functions.times import HOUR, MINUTE, floor_time, seconds
 from loglens.operators.enrich import distinct_requests, page_requests
-from loglens.operators.ordered import Trailing, as_spans, merge_runs
+from loglens.operators.ordered import with_trailing
+from loglens.operators.runs import as_spans, merge_runs
+from loglens.session import materialize
 
 
 def daily_cube(logs: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
@@ -142,10 +144,10 @@ def incidents(
 def login_bursts(logs: DataFrame, span: int = 10 * MINUTE, min_burst: int = 5) -> DataFrame:
     """The hosts that were refused ``min_burst`` logins within ``span`` seconds, and their peak."""
     refused = logs.where(endpoints.is_login() & responses.is_refusal())
-    moments = distinct_requests(refused, "host", "event_time").groupBy("host", "event_time").count()
-    recent = Trailing(["host"], "event_time", span)
+    failures = distinct_requests(refused, "host", "event_time")
+    moments = materialize(failures.groupBy("host", "event_time").count())
     return (
-        recent.add(moments, burst=recent.sum(F.col("count")))
+        with_trailing(moments, moments, ["host"], ["event_time"], span, burst=F.col("count"))
         .groupBy("host")
         .agg(
             F.sum("count").alias("failures"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglens.functions import agents
 from loglens.functions.times import MINUTE
 from loglens.operators import counting, enrich
 from loglens.operators.counting import windowed_counts
@@ -33,14 +34,14 @@ def order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def browser_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count requests per minute and browser family."""
-    requests = enrich.with_browser(read_requests(spark, data_dir), read_rules(spark, data_dir))
-    return windowed_counts(requests, ["browser"])
+    requests, rules = read_requests(spark, data_dir), read_rules(spark, data_dir)
+    return counting.family_counts(requests, rules, agents.BROWSER)
 
 
 def os_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count requests per minute and operating system family."""
-    requests = enrich.with_os(read_requests(spark, data_dir), read_rules(spark, data_dir))
-    return windowed_counts(requests, ["os"])
+    requests, rules = read_requests(spark, data_dir), read_rules(spark, data_dir)
+    return counting.family_counts(requests, rules, agents.OS)
 
 
 def all_counts(spark: SparkSession, data_dir: str) -> DataFrame:

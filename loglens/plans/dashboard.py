@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import metrics, serving
+from loglens.functions.times import moment
 from loglens.metrics import Metric
 from loglens.operators import panels, snapshots
 from loglens.session import new_work_dir
@@ -48,7 +49,10 @@ def serve_dashboard_feed(
 ) -> DataFrame:
     """Write the newest unexpired count of every key as six JSON feeds, and return their rows."""
     counters, as_of = _counters_at(spark, data_dir, as_of)
-    return serving.write_feeds(counters, as_of, output_dir or new_work_dir(spark, "feeds"))
+    folder = output_dir or new_work_dir(spark, "feeds")
+    serving.write_feeds(counters, as_of, folder)
+    served = serving.read_feeds(spark, folder).withColumn("as_of", moment(as_of))
+    return served.select("feed", "counter_key", "as_of", "stamped_at", "hits")
 
 
 def latest_requests(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -61,9 +65,12 @@ def latest_searches(spark: SparkSession, data_dir: str, as_of: datetime | None =
     return _latest(spark, data_dir, as_of, metrics.SEARCHES)
 
 
-def latest_orders(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """Look up the newest unexpired order count."""
-    return _latest(spark, data_dir, as_of, metrics.ORDERS)
+def latest_orders(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, count: int = 1
+) -> DataFrame:
+    """Look up the newest unexpired order count, or the ``count`` newest."""
+    newest = panels.newest_orders(*_counters_at(spark, data_dir, as_of), count)
+    return panels.with_typed_key(newest, metrics.ORDERS).select("id", "stamped_at", "hits")
 
 
 def latest_countries(

@@ -1,6 +1,13 @@
 """The results of :mod:`loglens.plans.dashboard` in DuckDB SQL."""
 
-from loglens.plans.shared_sql import AS_OF, CHARTED_CODES, CHARTED_KEYWORDS, percentage, polled
+from loglens.plans.shared_sql import (
+    AS_OF,
+    CHARTED_CODES,
+    CHARTED_KEYWORDS,
+    FEED_NAMES,
+    percentage,
+    polled,
+)
 
 _LATEST = f"""(
     SELECT *, stamped_at >= as_of - INTERVAL 60 SECOND AS fresh
@@ -37,10 +44,7 @@ FROM {_LATEST} WHERE metric = '{metric}' AND fresh
 
 SERVE_DASHBOARD_FEED = f"""
 SELECT feed, counter_key, as_of, stamped_at, hits
-FROM {_LATEST} JOIN (VALUES
-    ('requests', 'requests_count_data'), ('searches', 'search_data'), ('os', 'os_data'),
-    ('countries', 'country_data'), ('browsers', 'browser_data'), ('orders', 'order_data')
-) feeds (metric, feed) USING (metric)
+FROM {_LATEST} JOIN {FEED_NAMES} USING (metric)
 """
 
 LATEST_REQUESTS = f"""

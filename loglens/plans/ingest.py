@@ -71,6 +71,11 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_audits.hourly_quality(read_table(spark, data_dir, "log_messages", spread=True))
 
 
+def sender_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by hour how far lines that were sent more than once inflate the counters."""
+    return ingest_audits.resent_lines(read_table(spark, data_dir, "log_messages"))
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that never arrived, from the holes in each partition's offsets."""
     return ingest_audits.offset_holes(read_table(spark, data_dir, "log_messages"))

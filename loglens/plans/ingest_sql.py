@@ -71,6 +71,18 @@ SELECT date_trunc('hour', arrived_at) AS hour_start, count(*) AS messages,
 FROM {parsed(MESSAGE_LINES)} GROUP BY 1
 """
 
+SENDER_RETRY_AUDIT = """
+SELECT date_trunc('hour', earliest) AS hour_start, count(*) AS lines,
+    count(*) FILTER (sendings > 1) AS resent_lines, sum(sendings - 1)::BIGINT AS retries,
+    max(epoch_us(latest) - epoch_us(earliest)) / 1e6 AS longest_delay_seconds
+FROM (
+    SELECT min(arrived_at) AS earliest, max(arrived_at) AS latest,
+        count(DISTINCT (topic_partition, msg_offset)) AS sendings
+    FROM log_messages WHERE payload IS NOT NULL GROUP BY payload
+)
+GROUP BY 1
+"""
+
 TOPIC_OFFSET_AUDIT = """
 SELECT topic_partition, msg_offset + 1 AS first_missing,
     lead(msg_offset) OVER by_offset - 1 AS last_missing,

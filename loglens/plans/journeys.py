@@ -14,6 +14,11 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.summarize_sessions(read_requests(spark, data_dir))
 
 
+def visitors_online(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the visitors who are in a session in each minute, also between two requests."""
+    return sessions.sessions_under_way(read_requests(spark, data_dir))
+
+
 def search_to_checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per day and browser, the sessions that go from search to view to checkout."""
     return sessions.purchase_funnel(read_requests(spark, data_dir), read_rules(spark, data_dir))
@@ -24,6 +29,11 @@ def path_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.transition_matrix(read_requests(spark, data_dir))
 
 
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the dashboard's 404 responses back to the pages that led to them."""
+    return sessions.dead_ends(read_requests(spark, data_dir))
+
+
 def frequent_visit_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sequences of two to four paths that at least 2% of the sessions hold."""
     return patterns.frequent_sequences(read_requests(spark, data_dir))

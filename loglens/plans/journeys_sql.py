@@ -18,6 +18,32 @@ SELECT host, min(event_time) AS session_start, max(event_time) AS session_end,
 FROM {sessions(REQUESTS_ONCE)} GROUP BY host, session
 """
 
+VISITORS_ONLINE = f"""
+WITH presence AS (
+    SELECT date_trunc('minute', session_start) AS opened,
+        date_trunc('minute', session_end) AS closed,
+        unnest(generate_series(opened, closed, INTERVAL 1 MINUTE)) AS window_start
+    FROM ({VISITOR_SESSIONS})
+),
+every_minute AS (
+    SELECT unnest(generate_series(min(opened), max(closed), INTERVAL 1 MINUTE)) AS window_start
+    FROM presence
+)
+SELECT window_start, count(*) FILTER (opened = window_start) AS started,
+    count(*) FILTER (closed = window_start) AS ended, count(opened) AS online
+FROM every_minute LEFT JOIN presence USING (window_start) GROUP BY ALL
+"""
+
+BROKEN_LINKS = f"""
+SELECT from_path, path AS missing_path, count(*) AS requests, count(DISTINCT host) AS visitors,
+    max(event_time) AS last_seen
+FROM (
+    SELECT *, lag(path) OVER (PARTITION BY host, session ORDER BY turn) AS from_path
+    FROM {sessions(PAGE_REQUESTS_ONCE)}
+)
+WHERE response_code = 404 GROUP BY ALL
+"""
+
 SEARCH_TO_CHECKOUT_FUNNEL = f"""
 WITH searched AS (
     SELECT *, min(turn) FILTER (is_search) OVER (PARTITION BY host, session) AS search_turn

@@ -18,6 +18,11 @@ SIX_METRICS = "('requests', 'countries', 'browsers', 'os', 'searches', 'orders')
 CHARTED_CODES = "['500', '404', '403', '200']"
 CHARTED_KEYWORDS = "['boots', 'jacket', 'beanie', 'pants', 'dresses', 'suits', 'hoodies', 'shirts']"
 
+FEED_NAMES = """(VALUES
+    ('requests', 'requests_count_data'), ('searches', 'search_data'), ('os', 'os_data'),
+    ('countries', 'country_data'), ('browsers', 'browser_data'), ('orders', 'order_data')
+) feeds (metric, feed)"""
+
 AS_OF = "(SELECT max(stamped_at) + INTERVAL 1 SECOND FROM stored_counters)"
 
 VALID_WRITES = f"""(

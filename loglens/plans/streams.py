@@ -15,7 +15,7 @@ from loglens.sources.counter_store import COUNTERS, CounterStore
 from loglens.sources.datasets import read_counters, read_requests, read_table, stream_table
 from loglens.sources.exports import write_report
 from loglens.sources.tables import KeyedTable
-from loglens.streaming import consumer, latest, monitors, replay, visitors
+from loglens.streaming import consumer, dashboard, latest, monitors, replay, visitors
 from loglens.streaming.runtime import AVAILABLE_NOW, finish
 
 
@@ -83,6 +83,17 @@ def log_to_dashboard(
     return shown.select("as_of", "metric", "counter_key", "hits", "pct")
 
 
+def stream_dashboard_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the live dashboard: count the topic, keep an hour of counters and refresh the feeds."""
+    folder = output_dir or new_work_dir(spark, "live")
+    store, rules = CounterStore(spark, f"{folder}/counters"), read_rules(spark, data_dir)
+    source, feeds = _messages(spark, data_dir), f"{folder}/feeds"
+    finish(dashboard.start_dashboard(source, rules, store, feeds, **_catch_up(folder)))
+    return serving.read_feeds(spark, feeds)
+
+
 def stream_land_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from loglens.plans.shared_sql import (
     CHARTED_CODES,
     CHARTED_KEYWORDS,
+    FEED_NAMES,
     IS_LATE,
     IS_SERVER_ERROR,
     KEYWORD,
@@ -48,6 +49,13 @@ WHERE CASE metric
     ELSE fresh END
 """
 
+STREAM_DASHBOARD_FEED = f"""
+SELECT feed, counter_key, stamped_at, hits
+FROM ({CONSUME_ACCESS_LOG}) JOIN {FEED_NAMES} USING (metric)
+QUALIFY stamped_at = max(stamped_at) OVER (PARTITION BY metric, counter_key)
+    AND stamped_at > max(stamped_at) OVER () + INTERVAL 1 SECOND - INTERVAL 3600 SECOND
+"""
+
 STREAM_LAND_RECORDS = f"""
 SELECT DISTINCT topic_partition, msg_offset, arrived_at, event_time, country_code, host,
     http_method, endpoint, response_code, content_size, user_agent

@@ -4,31 +4,33 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from loglens.functions.times import moment
-from loglens.metrics import METRIC_NAMES, METRICS
+from loglens.metrics import LIFETIME, METRIC_NAMES, METRICS
 from loglens.operators import panels
-from loglens.sources.exports import export_datasets
-
-
-def write_feeds(counters: DataFrame, as_of: datetime | None, folder: str) -> DataFrame:
-    """Write each feed as JSON records of ``key``, ``timestamp`` and ``count``; return its rows."""
-    records = panels.feeds(counters, as_of).select(
-        "feed",
-        F.col("counter_key").alias("key"),
-        F.col("stamped_at").alias("timestamp"),
-        F.col("hits").alias("count"),
-    )
-    feeds = [metric.feed for metric in METRICS]
-    return export_datasets(records, folder, "feed", feeds, "json").select(
-        "feed",
-        F.col("key").alias("counter_key"),
-        moment(as_of).alias("as_of"),
-        F.col("timestamp").alias("stamped_at"),
-        F.col("count").alias("hits"),
-    )
+from loglens.sources.exports import export_datasets, read_datasets
+
+_FEEDS = [metric.feed for metric in METRICS]
+
+# A feed's record as clients know it, and the same columns under their names in the counters.
+_RECORD = "feed string, key string, timestamp timestamp_ntz, count bigint"
+_COUNTER_COLUMNS = ["feed", "counter_key", "stamped_at", "hits"]
+
+
+def write_feeds(
+    counters: DataFrame, as_of: datetime | None, folder: str, lifetime: int = LIFETIME
+) -> None:
+    """Write each feed to its own folder, as JSON records of key, timestamp and count."""
+    rows = panels.feeds(counters, as_of, lifetime).select(_COUNTER_COLUMNS)
+    records = rows.toDF(*StructType.fromDDL(_RECORD).fieldNames())
+    export_datasets(records, folder, "feed", _FEEDS, "json")
+
+
+def read_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """What :func:`write_feeds` last wrote to ``folder``."""
+    records = read_datasets(spark, StructType.fromDDL(_RECORD), folder, "feed", _FEEDS, "json")
+    return records.toDF(*_COUNTER_COLUMNS)
 
 
 def write_panels(counters: DataFrame, regions: DataFrame, folder: str) -> DataFrame:

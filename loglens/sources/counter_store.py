@@ -23,12 +23,20 @@ class CounterStore:
 
     Files are partitioned by time and sorted by metric and key, so a scan for one metric or key
     skips the others. Without a ``namespace`` one is derived from the path, which keeps two stores
-    in one catalog apart.
+    in one catalog apart. A change rewrites each ``period`` that it touches, so a store that a live
+    stream writes to should have the period ``"minute"``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, namespace: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        namespace: str | None = None,
+        period: str | None = None,
+    ) -> None:
         self.spark = spark
-        self._table = KeyedTable(spark, path, COUNTERS)
+        self._table = KeyedTable(spark, path, COUNTERS, period)
+        self._announced: set[int] = set()
         digest = hashlib.sha256(self._table.path.encode()).hexdigest()
         self.namespace = namespace or f"access_log_{digest[:12]}"
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.namespace):
@@ -83,5 +91,11 @@ class CounterStore:
         self._refresh_catalog()
 
     def _refresh_catalog(self) -> None:
-        if self.spark.catalog.tableExists(self._catalog_name):
-            self.spark.catalog.recoverPartitions(self._catalog_name)
+        name, column = self._catalog_name, self._table.partition_column
+        if not self.spark.catalog.tableExists(name):
+            return
+        if new := self._table.periods() - self._announced:
+            partitions = " ".join(f"PARTITION ({column} = {period})" for period in sorted(new))
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+            self._announced |= new
+        self.spark.catalog.refreshTable(name)

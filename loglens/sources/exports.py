@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglens.sources import filesystem
 from loglens.sources.tables import overwriting_partitions
@@ -36,8 +37,24 @@ def export_datasets(
     for path, files in zip(paths, before):
         if set(filesystem.child_names(spark, path)) == files:
             rows.drop(column).limit(0).write.save(path, file_format, "overwrite")
-    reader = spark.read.schema(rows.schema).option("basePath", folder)
-    return reader.load(paths, file_format, **_OPTIONS).select(rows.columns)
+    return read_datasets(spark, rows.schema, folder, column, names, file_format)
+
+
+def read_datasets(
+    spark: SparkSession,
+    schema: StructType,
+    folder: str,
+    column: str,
+    names: Sequence[str],
+    file_format: str = "parquet",
+) -> DataFrame:
+    """The rows of the named datasets; one that was never exported has none."""
+    found = {f"{column}={name}" for name in names} & set(filesystem.child_names(spark, folder))
+    reader = spark.read.schema(schema).options(**_OPTIONS)
+    if found:
+        reader = reader.option("basePath", folder)
+    paths = [f"{folder}/{name}" for name in sorted(found)]
+    return reader.load(paths, file_format).select(schema.fieldNames())
 
 
 def export_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:

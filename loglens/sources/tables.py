@@ -1,7 +1,7 @@
 """Parquet tables with a primary key, changed through Spark's partition overwrite.
 
-A table is partitioned by the day or hour of one of its time columns, so that a change reads and
-rewrites only the periods it touches. It takes one writer at a time.
+A table is partitioned by the day, hour or minute of one of its time columns, so that a change
+lists, reads and rewrites only the periods it touches. It takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,15 +15,24 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglens.functions.times import moment
+from loglens.functions.times import in_utc, moment
 from loglens.session import cached
 from loglens.sources import filesystem
 
-# The session setting that picks the partition width of new tables: "day" (default) or "hour".
+# The session setting that picks the period of new tables: one of PERIODS, by default "day".
 PERIOD_SETTING = "spark.loglens.tablePeriod"
-_PERIODS = ("day", "hour")
+
+# A period is numbered by its year and these fields, two digits each, such as 2021102813.
+PERIODS = {
+    "day": ("month", "day"),
+    "hour": ("month", "day", "hour"),
+    "minute": ("month", "day", "hour", "minute"),
+}
 _UNDATED = 0
 
+# A period is written in this many parts. Adaptive execution merges small and splits large ones.
+_PARTS_PER_PERIOD = 32
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,65 +55,79 @@ def write_batch_partition(rows: DataFrame, path: str, batch_id: int) -> None:
 
 
 class KeyedTable:
-    """A folder of Parquet files that can be upserted into, safely again after a failure."""
+    """A folder of Parquet files that can be upserted into, safely again after a failure.
+
+    ``period`` applies to a new table only; an existing one keeps the period that it has.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, period: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
         self.columns = self.schema.fieldNames()
-        self.period = self._choose_period()
+        self.period = self._choose_period(period or spark.conf.get(PERIOD_SETTING, "day"))
         self.partition_column = f"utc_{self.period}"
         self._journal = f"{self.path}/_journal"
 
+    def periods(self) -> set[int]:
+        """The values of the partition column that have a folder."""
+        return self._periods_in(self.path)
+
+    def is_new(self) -> bool:
+        """Whether no row has ever been written."""
+        return not self.periods()
+
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """All rows, or those timed within inclusive bounds together with those without a time."""
-        rows, partition = self._scan(self.path), F.col(self.partition_column)
-        undated, time = partition == _UNDATED, self._time()
+        periods, time, within = self.periods(), self._time(), F.lit(True)
         if since is not None:
-            rows = rows.where(undated | (partition >= self._period_of(moment(since))))
-            rows = rows.where(time.isNull() | (time >= moment(since)))
+            periods = {p for p in periods if p == _UNDATED or p >= self._number(since)}
+            within &= time >= moment(since)
         if until is not None:
-            rows = rows.where(undated | (partition <= self._period_of(moment(until))))
-            rows = rows.where(time.isNull() | (time <= moment(until)))
-        return rows.select(self.columns)
+            periods = {p for p in periods if p <= self._number(until)}
+            within &= time <= moment(until)
+        return self._read(periods).where(time.isNull() | within)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Equal keys must have equal times."""
         self.recover()
-        if not self._periods_in(self.path):
-            self._append(rows)
+        if self.is_new():
+            self._append(rows, self.path, compact=False)
             return
         with cached(rows):
             since, until = rows.agg(F.min(self._time()), F.max(self._time())).first()
             # The semi join comes first because it, unlike the anti join, can broadcast the batch.
             known = self._matching(self.read(since, until), rows, "left_semi")
-            self._append(self._matching(rows, known, "left_anti"))
+            self._append(self._matching(rows, known, "left_anti"), self.path, compact=False)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of those with the same key. Equal keys must have equal times."""
-        self.replace(rows, rows)
+        self.replace(None, rows)
 
-    def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
+    def replace(self, outdated: DataFrame | None, rows: DataFrame) -> None:
         """Drop the stored rows that match ``outdated`` and add ``rows``, as one change.
 
-        ``outdated`` has the time column and all or some of the key columns.
+        ``outdated`` has the time column and all or some of the key columns; without it, ``rows``
+        stand for it. They are computed only once.
         """
         self.recover()
-        stored = self._periods_in(self.path)
-        if not stored:
-            self._append(rows, compact=True)
+        if self.is_new():
+            self._append(rows, self.path)
             return
-        with cached(outdated), cached(rows):
-            periods = self._periods_of(outdated)
-            if not periods & stored:
-                self._append(rows, compact=True)
-                return
-            if rows is not outdated:
-                periods |= self._periods_of(rows)
-            kept = self._matching(self._read_periods(periods), outdated, "left_anti")
-            self._rewrite(periods, kept.unionByName(rows.select(self.columns)))
+        with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
+            self._append(rows, staged)
+            periods = self._periods_in(staged)
+            if outdated is None:
+                outdated = self._read(periods, staged)
+            else:
+                periods |= self._periods_of(outdated)
+            if changed := periods & self.periods():
+                kept = self._matching(self._read(changed), outdated, "left_anti")
+                self._append(kept, staged, compact=False)
+            self._commit(staged, periods)
 
     def keep_extreme(self, rows: DataFrame, greatest: bool) -> None:
         """Keep each key's greatest or least row so far, comparing its other columns in order."""
@@ -112,8 +135,8 @@ class KeyedTable:
         key = list(self.layout.key)
         value = F.struct(*[name for name in self.columns if name not in key])
         offered = rows.groupBy(key).agg((F.max if greatest else F.min)(value).alias("offered"))
-        if not self._periods_in(self.path):
-            self._append(offered.select(*key, "offered.*"), compact=True)
+        if self.is_new():
+            self._append(offered.select(*key, "offered.*"), self.path)
             return
         held = self.read().join(offered, key, "left_semi").select(*key, value.alias("held"))
         wins = F.col("offered") > F.col("held") if greatest else F.col("offered") < F.col("held")
@@ -128,9 +151,10 @@ class KeyedTable:
         """Rewrite the periods that hold rows timed at or before ``cutoff`` without those rows."""
         self.recover()
         expired = self._time() <= moment(cutoff)
-        periods = self._periods_of(self.read(until=cutoff).where(expired))
-        if periods:
-            self._rewrite(periods, self._read_periods(periods).where(~expired))
+        if periods := self._periods_of(self.read(until=cutoff).where(expired)):
+            with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
+                self._append(self._read(periods).where(~expired), staged, compact=False)
+                self._commit(staged, periods)
 
     def recover(self) -> None:
         """Finish a change that an earlier run had staged but not fully published."""
@@ -138,71 +162,75 @@ class KeyedTable:
         if entry.endswith("\n"):
             self._publish(**json.loads(entry))
 
-    def _rewrite(self, periods: Collection[int], rows: DataFrame) -> None:
+    def _commit(self, staged: str, periods: Collection[int]) -> None:
         # An overwrite that stops half way can leave a partition with neither its old nor its new
         # files. So the new content is staged and noted first, which lets recover() complete it.
-        with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-            self._append(rows, compact=True, folder=staged)
+        if periods:
             entry = {"staged": staged, "periods": sorted(periods)}
             filesystem.write_text(self.spark, self._journal, json.dumps(entry) + "\n")
             self._publish(**entry)
 
     def _publish(self, staged: str, periods: Collection[int]) -> None:
-        rows = self._scan(staged).sortWithinPartitions(self.partition_column, *self.layout.key)
-        overwriting_partitions(rows, self.partition_column).parquet(self.path)
-        emptied = (set(periods) - self._periods_in(staged)) & self._periods_in(self.path)
-        for period in sorted(emptied):
-            nothing = rows.select(self.columns).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_column}={period}")
+        filled = self._periods_in(staged)
+        rows = self._read(filled, staged)
+        overwriting_partitions(self._arranged(rows), self.partition_column).parquet(self.path)
+        for period in sorted((set(periods) - filled) & self.periods()):
+            rows.limit(0).write.mode("overwrite").parquet(self._folder(period, self.path))
         filesystem.write_text(self.spark, self._journal, "")
 
-    def _append(self, rows: DataFrame, compact: bool = False, folder: str | None = None) -> None:
+    def _append(self, rows: DataFrame, folder: str, compact: bool = True) -> None:
+        writer = self._arranged(rows, compact).write.mode("append")
+        writer.partitionBy(self.partition_column).parquet(folder)
+
+    def _arranged(self, rows: DataFrame, compact: bool = True) -> DataFrame:
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        placed = typed.withColumn(self.partition_column, self._period_of(self._time()))
+        placed = typed.withColumn(self.partition_column, self._period_of_row())
         if compact:
-            # Unlike repartition(), a rebalance splits a period that is too large for one task.
-            placed = placed.hint("rebalance", self.partition_column)
-        ordered = placed.sortWithinPartitions(self.partition_column, *self.layout.key)
-        ordered.write.mode("append").partitionBy(self.partition_column).parquet(folder or self.path)
+            part = F.pmod(F.xxhash64(*self.layout.key), _PARTS_PER_PERIOD)
+            parted = placed.withColumn("_part", part)
+            placed = parted.hint("rebalance", self.partition_column, "_part").drop("_part")
+        return placed.sortWithinPartitions(self.partition_column, *self.layout.key)
 
-    def _scan(self, folder: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.layout.schema}, {self.partition_column} bigint")
-        return reader.parquet(folder) if self._periods_in(folder) else reader.parquet()
+    def _read(self, periods: Collection[int], root: str | None = None) -> DataFrame:
+        folders = [self._folder(period, root or self.path) for period in sorted(periods)]
+        return self.spark.read.schema(self.layout.schema).parquet(*folders)
 
-    def _read_periods(self, periods: Collection[int]) -> DataFrame:
-        wanted = F.col(self.partition_column).isin(sorted(periods))
-        return self._scan(self.path).where(wanted).select(self.columns)
+    def _folder(self, period: int, root: str) -> str:
+        return f"{root}/{self.partition_column}={period}"
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         names = [name for name in self.layout.key if name in others.columns]
-        keys = others.select([F.col(name).alias(f"other_{name}") for name in names])
-        same_key = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in names]
-        return rows.join(keys, same_key, how)
+        keys = others.select(names).toDF(*[f"other_{name}" for name in names])
+        return rows.join(keys, [F.equal_null(name, f"other_{name}") for name in names], how)
 
     def _time(self) -> Column:
         return F.col(self.layout.time) if self.layout.time else moment(None)
 
-    def _period_of(self, time: Column) -> Column:
-        number = F.year(time).cast("bigint") * 10_000 + F.month(time) * 100 + F.day(time)
-        if self.period == "hour":
-            number = number * 100 + F.hour(time)
-        return F.coalesce(number, F.lit(_UNDATED))
+    def _number(self, time: datetime) -> int:
+        time = in_utc(time)
+        number = time.year
+        for field in PERIODS[self.period]:
+            number = number * 100 + getattr(time, field)
+        return number
+
+    def _period_of_row(self) -> Column:
+        time = self.layout.time or "cast(NULL AS timestamp_ntz)"
+        number = f"bigint(year({time}))"
+        for field in PERIODS[self.period]:
+            number = f"({number}) * 100 + {field}({time})"
+        return F.expr(f"coalesce({number}, {_UNDATED})")
 
     def _periods_of(self, rows: DataFrame) -> set[int]:
-        """The days or hours that ``rows`` touch: bounded by the calendar, not by their number."""
-        return set(rows.agg(F.collect_set(self._period_of(self._time()))).first()[0])
+        """The periods that ``rows`` touch: bounded by the calendar, not by their number."""
+        return set(rows.agg(F.collect_set(self._period_of_row())).first()[0])
 
     def _periods_in(self, folder: str) -> set[int]:
         prefix = f"{self.partition_column}="
         names = filesystem.child_names(self.spark, folder)
         return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
-    def _choose_period(self) -> str:
+    def _choose_period(self, wanted: str) -> str:
+        if wanted not in PERIODS:
+            raise ValueError(f"a table's period must be one of {list(PERIODS)}, not {wanted!r}")
         in_use = {name.partition("=")[0] for name in filesystem.child_names(self.spark, self.path)}
-        for period in _PERIODS:
-            if f"utc_{period}" in in_use:
-                return period
-        period = self.spark.conf.get(PERIOD_SETTING, "day")
-        if period not in _PERIODS:
-            raise ValueError(f"{PERIOD_SETTING} must be one of {_PERIODS}, not {period!r}")
-        return period
+        return next((period for period in PERIODS if f"utc_{period}" in in_use), wanted)

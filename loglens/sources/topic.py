@@ -1,6 +1,6 @@
 """The log topic, on Kafka or in a folder, with one log line per keyless UTF-8 message.
 
-Both kinds deliver ``msg_offset``, ``topic_partition``, ``msg_key``, ``payload`` and ``arrived_at``.
+All kinds deliver ``msg_offset``, ``topic_partition``, ``msg_key``, ``payload`` and ``arrived_at``.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loglens.functions.times import from_instant
 from loglens.sources import filesystem
 from loglens.sources.datasets import SCHEMAS, stream_folder
+from loglens.sources.log_files import read_log_files
 
 DEFAULT_TOPIC = "access-log"
 MESSAGE_SCHEMA = SCHEMAS["log_messages"]
@@ -112,4 +113,34 @@ class FolderTopic:
         return stream_folder(spark, self.folder, MESSAGE_SCHEMA)
 
 
+@dataclass(frozen=True)
+class TextTopic(FolderTopic):
+    """A topic kept as plain or compressed log files in ``root/name``, as a log shipper leaves them.
+
+    A line arrives when its file does, and has neither a partition nor an offset.
+    """
+
+    def publish(self, lines: DataFrame) -> None:
+        """Append the ``line`` column as new files."""
+        lines.select("line").write.mode("append").text(self.folder)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The lines of all files so far."""
+        return self._messages(spark, streaming=False)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The lines of each new file. It is read once, so it must appear whole."""
+        return self._messages(spark, streaming=True)
+
+    def _messages(self, spark: SparkSession, streaming: bool) -> DataFrame:
+        filesystem.make_folder(spark, self.folder)
+        return read_log_files(spark, self.folder, streaming).select(
+            F.lit(None).cast("bigint").alias("msg_offset"),
+            F.lit(None).cast("bigint").alias("topic_partition"),
+            F.lit(None).cast("binary").alias("msg_key"),
+            F.col("raw_line").cast("binary").alias("payload"),
+            from_instant("_metadata.file_modification_time").alias("arrived_at"),
+        )
+
+
 Topic = KafkaTopic | FolderTopic

@@ -34,24 +34,23 @@ INVALID_MESSAGES = Layout(
 )
 
 
-def start_counting(
-    logs: DataFrame,
-    rules: Sequence[AgentRule],
-    target: CounterStore,
-    checkpoint: str,
-    trigger: str = DEFAULT_TRIGGER,
-    time_col: str = "arrived_at",
-    horizon: int | None = None,
-) -> StreamingQuery:
-    """Keep the six per-minute counters of a stream of records in ``target``.
+def changed_counters(
+    logs: DataFrame, rules: Sequence[AgentRule], time_col: str, horizon: int | None
+) -> DataFrame:
+    """The stream of the per-minute totals that each batch of records changes.
 
-    Open counts live in the checkpoint, and each batch upserts the totals that it changed. The
-    state is one number per counter; see :func:`with_clock` for how ``horizon`` bounds it.
+    Open counts live in the checkpoint. The state is one number per counter; see
+    :func:`with_clock` for how ``horizon`` bounds it.
     """
-    target.create_tables()
     counters = count_metrics(with_clock(logs, time_col, horizon), rules, time_col="clock")
-    stamped = counters.withColumn("stamped_at", from_instant("stamped_at"))
-    return start_stream(stamped, lambda batch, _: target.upsert(batch), checkpoint, trigger)
+    return counters.withColumn("stamped_at", from_instant("stamped_at"))
+
+
+def _start_upserting(
+    counters: DataFrame, target: CounterStore, checkpoint: str, trigger: str
+) -> StreamingQuery:
+    target.create_tables()
+    return start_stream(counters, lambda batch, _: target.upsert(batch), checkpoint, trigger)
 
 
 def start_consumer(
@@ -63,8 +62,8 @@ def start_consumer(
     horizon: int | None = None,
 ) -> StreamingQuery:
     """Count the valid lines among the messages of ``source`` in the minute of their arrival."""
-    logs = valid_logs(parse_messages(source))
-    return start_counting(logs, rules, target, checkpoint, trigger, "arrived_at", horizon)
+    counters = changed_counters(valid_logs(parse_messages(source)), rules, "arrived_at", horizon)
+    return _start_upserting(counters, target, checkpoint, trigger)
 
 
 def start_event_time_consumer(
@@ -89,12 +88,10 @@ def start_event_time_consumer(
             write_batch_partition(invalid_logs(batch), f"{side_folder}/quarantine", batch_id)
             write_batch_partition(valid_logs(batch), f"{side_folder}/late", batch_id)
 
-    punctual = valid_logs(parsed).where(~late)
+    counters = changed_counters(valid_logs(parsed).where(~late), rules, "event_time", horizon)
     uncounted = parsed.where(F.col("parse_error").isNotNull() | late).drop("payload")
     return (
-        start_counting(
-            punctual, rules, target, f"{checkpoint}/counts", trigger, "event_time", horizon
-        ),
+        _start_upserting(counters, target, f"{checkpoint}/counts", trigger),
         start_stream(uncounted, set_aside, f"{checkpoint}/uncounted", trigger),
     )
 

@@ -11,7 +11,8 @@ from loglens.functions.times import MINUTE, from_instant, moment, seconds, time_
 from loglens.metrics import LATENESS
 from loglens.operators.counting import windowed_counts
 from loglens.operators.enrich import keyword_searches
-from loglens.operators.ordered import as_spans, merge_runs, top_per_group
+from loglens.operators.ordered import top_per_group
+from loglens.operators.runs import as_spans, merge_runs
 from loglens.session import cached
 from loglens.sources.tables import KeyedTable, Layout
 from loglens.streaming.runtime import DEFAULT_TRIGGER, start_stream, time_bounds, with_clock
@@ -123,7 +124,8 @@ def start_error_alerts(
     alarming = (total >= min_requests) & (errors * 100 >= total * min_error_pct)
 
     def judge(batch: DataFrame, _: int) -> None:
-        alerts.replace(batch, batch.where(alarming).withColumn("error_rate", errors / total))
+        with cached(batch):
+            alerts.replace(batch, batch.where(alarming).withColumn("error_rate", errors / total))
 
     placed = requests.join(regions.select("country_code", "area_name"), "country_code", "left")
     changed = (

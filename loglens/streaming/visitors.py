@@ -16,9 +16,9 @@ from loglens.functions import endpoints
 from loglens.functions.times import DAY, HOUR, MINUTE, from_instant, moment, slot_of, time_window
 from loglens.operators import sketches
 from loglens.operators.counting import window_bounds, windowed_counts
-from loglens.operators.ordered import Trailing, with_running_sum
+from loglens.operators.ordered import with_grand_total, with_trailing
 from loglens.operators.parsing import parse_messages, valid_logs
-from loglens.operators.sessions import SESSION_GAP, as_pieces, merge_sessions
+from loglens.operators.sessions import REQUEST_ORDER, SESSION_GAP, as_pieces, merge_sessions
 from loglens.session import cached
 from loglens.sources.tables import KeyedTable, Layout
 from loglens.streaming.runtime import (
@@ -30,6 +30,7 @@ from loglens.streaming.runtime import (
 )
 
 _REQUEST = "request_id bigint, host string, event_time timestamp_ntz"
+_ITEM_VISIT = ("host", "item_id")
 
 SESSION_REQUESTS = Layout(
     f"{_REQUEST}, checkouts bigint, batch string", key=("request_id",), time="event_time"
@@ -84,8 +85,8 @@ def start_sessions(
         seen.insert_missing(batch.distinct().withColumn("batch", F.lit(token)))
         new = seen.read(*bounds).where(F.col("batch") == token)
         recent = sessions.read(since=bounds[0] - timedelta(seconds=gap))
-        affected = recent.join(new, "host", "left_semi")
-        sessions.replace(affected, _add_to_sessions(affected, new, token, gap))
+        with cached(recent.join(new.select("host").distinct(), "host", "left_semi")) as affected:
+            sessions.replace(affected, _add_to_sessions(affected, new, token, gap))
 
     sessions.recover()
     checkouts = endpoints.is_checkout().cast("bigint").alias("checkouts")
@@ -117,19 +118,20 @@ def start_checkout_views(
     Views and checkouts are noted in ``seen`` (:data:`ITEM_REQUESTS`). Each batch recounts the
     checkouts that it could affect, so a view may come long after its checkout.
     """
-    reach = timedelta(seconds=lookback)
+    reach, visit = timedelta(seconds=lookback), F.struct(*_ITEM_VISIT)
 
     def recount(batch: DataFrame, _: int) -> None:
-        if not (bounds := time_bounds(batch, "event_time")):
-            return
-        earliest, latest = bounds
+        opening = seen.is_new()
         seen.insert_missing(batch.distinct())
-        touched = batch.select(F.struct("host", "item_id").alias("touched")).distinct()
-        nearby = seen.read(earliest - reach, latest + reach).join(
-            touched, F.struct("host", "item_id") == touched.touched, "left_semi"
-        )
-        counted = _views_before_checkouts(nearby, lookback)
-        matches.upsert(counted.where(F.col("event_time") >= moment(earliest)))
+        if opening:
+            matches.upsert(_views_before_checkouts(seen.read(), lookback))
+        elif bounds := time_bounds(batch, "event_time"):
+            earliest, latest = bounds
+            touched = batch.select(visit.alias("touched")).distinct()
+            nearby = seen.read(earliest - reach, latest + reach)
+            with cached(nearby.join(touched, visit == touched.touched, "left_semi")) as affected:
+                counted = _views_before_checkouts(affected, lookback)
+                matches.upsert(counted.where(F.col("event_time") >= moment(earliest)))
 
     events = requests.select(
         "request_id",
@@ -143,12 +145,9 @@ def start_checkout_views(
 
 
 def _views_before_checkouts(events: DataFrame, lookback: int) -> DataFrame:
-    recent = Trailing(["host", "item_id"], "event_time", lookback)
-    return recent.add(
-        events,
-        views=recent.sum(F.col("is_view").cast("bigint")),
-        first_view_at=recent.earliest(F.col("is_view")),
-    ).where("is_checkout")
+    checkouts, views = events.where("is_checkout"), events.where("is_view")
+    counted = with_trailing(checkouts, views, _ITEM_VISIT, REQUEST_ORDER, lookback, views=F.lit(1))
+    return counted.withColumnRenamed("earliest", "first_view_at")
 
 
 def start_first_arrivals(
@@ -166,14 +165,8 @@ def newcomers_per_minute(arrivals: DataFrame) -> DataFrame:
     minutes = windowed_counts(arrivals, [], time_col="arrived_at").select(
         "window_start", F.col("hits").alias("new_visitors")
     )
-    return with_running_sum(
-        minutes,
-        keys=[],
-        order=["window_start"],
-        slice_id=slot_of("window_start", DAY),
-        value=F.col("new_visitors"),
-        name="total_visitors",
-    )
+    day = slot_of("window_start", DAY)
+    return with_grand_total(minutes, day, ["window_start"], F.col("new_visitors"), "total_visitors")
 
 
 def start_active_visitors(

@@ -8,6 +8,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from loglens.operators import ordered
+from loglens.session import SESSION_SETTINGS
 from tests import awkward_data
 
 
@@ -16,7 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its zone has a half-hour offset and daylight saving; neither may matter."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
@@ -31,6 +33,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def thin_slices(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Cut even the smallest keys into slices, as happens to large ones."""
+    monkeypatch.setattr(ordered, "CANDIDATE_SHARE", 1000)
+    monkeypatch.setattr(ordered, "MIN_CUTS_PER_KEY", 1)
+
+
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """Four days of realistic datasets."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from loglens.session import configured
 from loglens.sources.datasets import SCHEMAS
 
 NOON = datetime(2024, 1, 1, 12)
@@ -57,6 +60,14 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=exact_values)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text, with nothing abbreviated."""
+    in_full = {"spark.sql.maxMetadataStringLength": "9999"}
+    with configured(result.sparkSession, in_full), redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def query(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run ``statement`` in DuckDB, with the datasets of ``data_dir`` as views."""
     connection = duckdb.connect()

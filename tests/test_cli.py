@@ -7,8 +7,9 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from loglens.cli import main
-from loglens.plans import counts_sql, ingest_sql
+from loglens.plans import counts_sql, ingest_sql, streams_sql
 from loglens.plans.shared_sql import parsed
+from loglens.serving import read_feeds
 from loglens.sources.counter_store import CounterStore
 from tests.support import assert_matches_sql, count_rows
 
@@ -33,6 +34,29 @@ def test_publish_consume_serve_and_expire(spark, awkward, tmp_path):
     assert store.scan().isEmpty()
 
 
+def test_log_files_are_counted_by_the_time_that_they_print(spark, awkward, tmp_path):
+    topic = ["--topic", "shop", "--log-root", f"{tmp_path}/logs"]
+    main(["publish", "--data", awkward, *topic])
+    once = ["--checkpoint", f"{tmp_path}/checkpoint", "--trigger", "available-now"]
+    counters = ["--counters", f"{tmp_path}/counters", "--period", "hour"]
+    main(["consume", *topic, *counters, *once, "--by-event-time", f"{tmp_path}/aside"])
+
+    # The files are new and their lines are years old, so every valid line is late.
+    late, invalid = (spark.read.parquet(f"{tmp_path}/aside/{n}") for n in ("late", "quarantine"))
+    written = sum(file.read_bytes().count(b"\n") for file in tmp_path.glob("logs/shop/part-*"))
+    assert late.count() + invalid.count() == written
+    assert CounterStore(spark, f"{tmp_path}/counters").scan().isEmpty()
+
+
+def test_the_dashboard_command_serves_a_recorded_topic(spark, awkward, tmp_path):
+    topic = ["--topic", "log_messages.parquet", "--topic-root", awkward]
+    once = ["--checkpoint", f"{tmp_path}/checkpoint", "--trigger", "available-now"]
+    folders = ["--counters", f"{tmp_path}/counters", "--output", f"{tmp_path}/feeds"]
+    main(["dashboard", *topic, *once, *folders, "--rules", f"{awkward}/agent_rules.parquet"])
+    served = read_feeds(spark, f"{tmp_path}/feeds")
+    assert assert_matches_sql(served, awkward, streams_sql.STREAM_DASHBOARD_FEED) > 0
+
+
 def test_publishing_refuses_to_start_without_a_topic(awkward, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["publish", "--data", awkward, "--topic-root", str(tmp_path)])

@@ -29,7 +29,7 @@ def test_on_recorded_data(spark, recorded, name):
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_data(spark, awkward, name):
+def test_on_awkward_data(spark, awkward, thin_slices, name):
     assert assert_matches_sql(JOBS[name](spark, awkward), awkward, statement_of(name)) > 0
 
 

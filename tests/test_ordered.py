@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import timedelta
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.functions.times import slot_of
-from loglens.operators import ordered
+from loglens.functions.times import epoch
+from loglens.operators import ordered, ranges
+from loglens.operators.runs import as_spans, merge_runs, with_run_start
+from loglens.session import configured
 from tests.support import at, frame, in_order, rows_of
 
 SCHEMA = "key string, time timestamp_ntz, id int, value int"
@@ -31,24 +35,34 @@ def earlier(events, event):
     return [other for other in events if other[0] == event[0] and other < event]
 
 
-@pytest.mark.parametrize("width", [1, 70, 100_000])
-def test_previous_rows_and_running_sums_do_not_depend_on_slices(spark, events, width):
-    rows, slices = frame(spark, events, SCHEMA).repartition(3), slot_of("time", width)
-    linked = ordered.with_previous(rows, ["key"], ORDER, ["id"], slices)
+@pytest.fixture(params=[0, 3, 1000], ids=["whole", "sliced", "cut_at_every_row"])
+def any_slices(request, monkeypatch, thin_slices):
+    monkeypatch.setattr(ordered, "CUTS_PER_PARTITION", request.param)
+
+
+def test_previous_rows_and_running_sums_do_not_depend_on_slices(spark, events, any_slices):
+    rows = frame(spark, events, SCHEMA).repartition(3).replace("hot", None)
+    linked = ordered.with_previous(rows, ["key"], ORDER, ["id"])
     assert dict(linked.select("id", "previous.id").collect()) == {
         event[2]: before[-1][2] if (before := earlier(events, event)) else None for event in events
     }
-    summed = ordered.with_running_sum(rows, ["key"], ORDER, slices, F.col("value"), "total")
-    assert dict(summed.select("id", "total").collect()) == {
+    summed = ordered.accumulate(rows, ["key"], ORDER, value=F.sum)
+    assert dict(summed.select("id", "value").collect()) == {
         event[2]: event[3] + sum(other[3] for other in earlier(events, event)) for event in events
     }
+    assert linked.count() == summed.count() == len(events)
 
 
-@pytest.mark.parametrize("width", [7, 60, 100_000])
-def test_as_of_join_finds_the_last_mark_within_the_tolerance(spark, events, width):
+def test_a_grand_total_runs_on_from_tier_to_tier(spark, events, any_slices):
+    rows = frame(spark, events, SCHEMA)
+    summed = ordered.with_grand_total(rows, F.col("key"), ORDER, F.col("value"), "total")
+    assert [row[-1] for row in rows_of(summed)] == list(accumulate(event[3] for event in events))
+
+
+def test_as_of_join_finds_the_last_mark_within_the_tolerance(spark, events, any_slices):
     marks = [event for event in events if event[3] == 0]
     joined = ordered.with_latest_before(
-        frame(spark, events, SCHEMA), frame(spark, marks, SCHEMA), ["key"], ORDER, 60, width
+        frame(spark, events, SCHEMA), frame(spark, marks, SCHEMA), ["key"], ORDER, 60
     )
     expected = {}
     for event in events:
@@ -58,24 +72,42 @@ def test_as_of_join_finds_the_last_mark_within_the_tolerance(spark, events, widt
     assert dict(joined.select("id", "latest.id").collect()) == expected
 
 
-def test_trailing_aggregates(spark, events):
-    recent = ordered.Trailing(["key"], "time", 60)
-    measured = recent.add(
-        frame(spark, events, SCHEMA),
-        closed=recent.sum(F.col("value")),
-        open=recent.sum(F.col("value"), ends_included=False),
-        first_zero=recent.earliest(F.col("value") == 0),
+@pytest.mark.parametrize("ends_included", [True, False])
+def test_trailing_aggregates(spark, events, any_slices, ends_included):
+    marks = [event for event in events if event[3] < 3]
+    rows, marked = frame(spark, events, SCHEMA), frame(spark, marks, SCHEMA)
+    measured = ordered.with_trailing(
+        rows, marked, ["key"], ORDER, 60, ends_included, total=F.col("value")
     )
     expected = []
     for event in events:
         start, end = event[1] - timedelta(minutes=1), event[1]
-        span = [(t, value) for key, t, _, value in events if key == event[0] and start <= t <= end]
-        inner = sum(value for t, value in span if start < t < end)
-        first_zero = min((t for t, value in span if value == 0), default=None)
-        expected.append((*event, sum(value for _, value in span), inner, first_zero))
+        span = [mark for mark in marks if mark[0] == event[0] and start <= mark[1] <= end]
+        span = [mark for mark in span if ends_included or start < mark[1] < end]
+        earliest = min((mark[1] for mark in span), default=None)
+        expected.append((*event, sum(mark[3] for mark in span), earliest))
     assert rows_of(measured) == in_order(expected)
 
 
+@pytest.mark.parametrize(
+    "operation",
+    [
+        lambda rows: ordered.with_previous(rows, ["key"], ORDER, ["id"]),
+        lambda rows: ordered.with_position(rows, ["key"], ORDER),
+        lambda rows: ordered.with_latest_before(rows, rows, ["key"], ORDER, 60),
+        lambda rows: ordered.with_trailing(rows, rows, ["key"], ORDER, 60, rows_near=F.lit(1)),
+    ],
+    ids=["previous", "position", "as_of", "trailing"],
+)
+def test_a_burst_of_one_key_in_one_instant_is_spread_over_tasks(spark, operation):
+    burst = spark.range(200_000).select(F.lit("hot").alias("key"), epoch().alias("time"), "id")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = operation(burst).withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in result)
+    assert per_task.total() == 200_000
+    assert max(per_task.values()) < 200_000 / 3
+
+
 def test_runs_end_only_at_gaps_above_the_limit_and_can_be_merged_again(spark, events):
     runs, starts = [], {}
     for key, time, number, value in events:
@@ -85,17 +117,19 @@ def test_runs_end_only_at_gaps_above_the_limit_and_can_be_merged_again(spark, ev
         starts[number] = runs[-1][1]
 
     def merged(spans):
-        return ordered.merge_runs(spans, ["key"], 20, value=F.sum)
+        return merge_runs(spans, ["key"], 20, value=F.sum)
 
     rows = frame(spark, events, SCHEMA)
-    spans = ordered.as_spans(rows, "time")
+    spans = as_spans(rows, "time")
     halves = merged(spans.where("id < 200")).union(merged(spans.where("id >= 200")))
     assert rows_of(merged(spans)) == rows_of(merged(halves)) == [tuple(run) for run in runs]
-    placed = ordered.with_run_start(rows, ["key"], "time", 20)
+    placed = with_run_start(rows, ["key"], "time", 20, value=F.sum)
     assert dict(placed.select("id", "run_start").collect()) == starts
+    totals = placed.select("key", "run_start", "value").distinct()
+    assert rows_of(totals) == [(key, start, total) for key, start, _, total in runs]
 
 
 def test_ranges_of_any_length_are_complete(spark):
     bounds = frame(spark, [(-3, 10_000), (5, 4), (None, 9)], "low bigint, high bigint")
-    numbers = ordered.explode_range(bounds, F.col("low"), F.col("high"), "n").select("n")
+    numbers = ranges.explode_range(bounds, F.col("low"), F.col("high"), "n").select("n")
     assert rows_of(numbers) == [(n,) for n in range(-3, 10_001)]

@@ -60,6 +60,17 @@ def test_the_orders_line_has_no_point_when_stale(counters):
     assert rows_of(line) == [(at(541), 20), (AS_OF, 12)]
 
 
+def test_quiet_minutes_can_be_shown_as_zero_orders(counters):
+    line = rows_of(panels.orders_line(counters, fill_empty=True).select("as_of", "hits"))
+    assert line == [(at(541), 20), (AS_OF, 12), *[(at(601 + 60 * n), 0) for n in range(1, 60)]]
+
+
+def test_the_newest_orders_come_first(counters):
+    for as_of, count, expected in [(AS_OF, 1, [12]), (AS_OF, 5, [12, 20]), (at(599), 1, [20])]:
+        newest = panels.newest_orders(counters, as_of, count).collect()
+        assert [row.hits for row in newest] == expected
+
+
 def test_pies_share_out_the_fresh_total(counters):
     def shares(metric):
         return at_poll(panels.pie_chart(counters, metric, AS_OF), "counter_key", "pct")
@@ -95,7 +106,8 @@ def test_feeds_are_json_and_are_emptied_when_their_rows_expire(counters, tmp_pat
     codes = {record["key"]: record["count"] for record in records("requests_count_data")}
     assert codes == {"200": 40, "302": 7, "403": 2, "404": 3}
 
-    later = serving.write_feeds(counters, at(4230), str(tmp_path))
-    assert rows_of(later) == [("requests_count_data", "200", at(4230), at(660), 99)]
+    serving.write_feeds(counters, at(4230), str(tmp_path))
+    later = serving.read_feeds(counters.sparkSession, str(tmp_path))
+    assert rows_of(later) == [("requests_count_data", "200", at(660), 99)]
     assert records("order_data") == []
     assert (tmp_path / "notes.txt").exists()

@@ -9,23 +9,28 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from loglens import serving
 from loglens.plans import streams, streams_sql
 from loglens.plans.shared_sql import IS_LATE, MESSAGE_LINES, VALID_MESSAGES, parsed
 from loglens.sources.agent_rules import built_in_rules
 from loglens.sources.counter_store import CounterStore
 from loglens.sources.datasets import SCHEMAS
 from loglens.sources.tables import KeyedTable
-from loglens.sources.topic import FolderTopic
-from loglens.streaming import consumer, monitors
+from loglens.sources.topic import FolderTopic, TextTopic
+from loglens.streaming import consumer, dashboard, monitors
 from loglens.streaming.replay import Inbox
 from loglens.streaming.runtime import AVAILABLE_NOW, finish
 from tests import awkward_data
 from tests.support import arrow_table, assert_matches_sql, at, count_rows, frame, query, rows_of
 
+# This line is made up for the tests.
+ORDER_LINE = 'se h - - [01/Jan/2024:12:00:00 +0000] "POST /store/checkout HTTP/1.1" 200 1 "curl/8"'
+
 STREAMED = ("web_requests", "log_messages", "counter_writes")
 EXACT_STREAMS = [
     "consume_access_log",
     "consume_by_event_time",
+    "stream_dashboard_feed",
     "stream_land_records",
     "stream_latest_counters",
     "stream_top_keywords",
@@ -146,16 +151,33 @@ def test_watermarked_counts_keep_every_safe_request(spark, request, tmp_path, da
     assert report == {"dropped_as_late": sum(row[3] for row in bounds) - sum(hits.values())}
 
 
-def test_a_running_consumer_picks_up_what_is_published(spark, tmp_path):
-    # The line is made up for the test.
-    line = 'se h - - [01/Jan/2024:12:00:00 +0000] "POST /store/checkout HTTP/1.1" 200 1 "curl/8"'
-    topic, store = FolderTopic("log", str(tmp_path)), CounterStore(spark, f"{tmp_path}/counters")
+def test_the_live_dashboard_forgets_what_has_expired(spark, tmp_path):
+    def messages(*seconds):
+        rows = [(second, 0, None, ORDER_LINE.encode(), at(second)) for second in seconds]
+        return frame(spark, rows, SCHEMAS["log_messages"])
+
+    inbox, feeds = Inbox(spark, f"{tmp_path}/inbox", messages().schema), f"{tmp_path}/feeds"
+    store = CounterStore(spark, f"{tmp_path}/counters", period="minute")
+    for delivery in [(10, 70, 75), (400,), (410,)]:
+        inbox.deliver(messages(*delivery))
+        run = dashboard.start_dashboard(
+            inbox.stream(), [], store, feeds, f"{tmp_path}/state", AVAILABLE_NOW, lifetime=180
+        )
+        finish(run)
+    assert rows_of(spark.table(f"{store.namespace}.orders")) == [(0, at(420), 2)]
+    assert run.lastProgress.stateOperators[0].numRowsTotal == store.scan().count() == 5
+    assert ("order_data", "0", at(420), 2) in rows_of(serving.read_feeds(spark, feeds))
+
+
+@pytest.mark.parametrize("kind", [FolderTopic, TextTopic])
+def test_a_running_consumer_picks_up_what_is_published(spark, tmp_path, kind):
+    topic, store = kind("log", str(tmp_path)), CounterStore(spark, f"{tmp_path}/counters")
     running = consumer.start_consumer(
         topic.stream(spark), built_in_rules(), store, f"{tmp_path}/state", "1 second", horizon=600
     )
     try:
         for published in (2, 4):
-            topic.publish(frame(spark, [(line,), ("junk",), (line,)], "line string"))
+            topic.publish(frame(spark, [(ORDER_LINE,), ("junk",), (ORDER_LINE,)], "line string"))
             time.sleep(1)
             running.processAllAvailable()
             orders = spark.sql(f"SELECT sum(count) FROM {store.namespace}.orders")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta, timezone
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -93,6 +95,24 @@ def test_a_torn_journal_entry_is_ignored(spark, table, tmp_path):
     assert [row[2] for row in rows_of(table.read())] == [0, 10, 2, 3]
 
 
+@pytest.mark.parametrize("period", tables.PERIODS)
+def test_a_time_range_opens_only_the_files_of_its_periods(spark, tmp_path, period):
+    table = KeyedTable(spark, str(tmp_path), BY_NAME, period)
+    table.upsert(frame(spark, FIRST[1:], SCHEMA))
+    same_moment = at(9 * 3600).replace(tzinfo=timezone(timedelta(hours=9)))
+    found = table.read(same_moment, same_moment)
+    assert rows_of(found) == FIRST[1:3]
+    assert all(f"utc_{period}=20240101" in file for file in found.inputFiles())
+
+
+def test_one_large_period_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(400_000).selectExpr(
+        "md5(string(id)) AS name", "TIMESTAMP_NTZ '2024-01-01' AS time", "1 AS value"
+    )
+    KeyedTable(spark, str(tmp_path), BY_NAME).upsert(rows)
+    assert max(pq.read_metadata(file).num_rows for file in files_in(tmp_path)) < 400_000
+
+
 def test_a_table_keeps_the_period_that_it_was_created_with(spark, tmp_path):
     with configured(spark, {tables.PERIOD_SETTING: "hour"}):
         KeyedTable(spark, str(tmp_path), BY_NAME).upsert(frame(spark, FIRST[1:2], SCHEMA))
