@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loglens.models.holdout import last_day_start
 from loglens.models.outcome import Outcome
 from loglens.operators.enrich import purchases
+from loglens.operators.joins import join_summary
 from loglens.operators.ordered import top_per_group, with_grand_total, with_position
 from loglens.operators.ranges import explode_range
 from loglens.session import materialize
@@ -34,7 +35,7 @@ def item_neighbours(bought: DataFrame, items: DataFrame, reach: int, count: int)
         numbered.join(nearby.toDF("user_id", "turn", "neighbour"), ["user_id", "turn"])
         .groupBy("item_id", "neighbour")
         .count()
-        .join(items, "item_id")
+        .transform(join_summary, items, ["item_id"])
         .withColumn("affinity", F.col("count") / (F.col("buyers") + _SHRINKAGE))
     )
     nearest = top_per_group(links, ["item_id"], [F.desc("affinity"), "neighbour"], count)
@@ -72,7 +73,8 @@ def recommend_for_last_day(
     users = bought.select("user_id").distinct()
     popular = materialize(best_sellers(bought, items, count))
 
-    related = bought.join(item_neighbours(bought, items, reach, neighbours), "item_id").select(
+    nearest = item_neighbours(bought, items, reach, neighbours)
+    related = join_summary(bought, nearest, ["item_id"]).select(
         "user_id", F.col("neighbour").alias("item_id"), "affinity"
     )
     scored = (

@@ -21,6 +21,7 @@ from loglens.metrics import (
 )
 from loglens.operators.counter_upkeep import minute_counts
 from loglens.operators.counting import COUNTER_KEY
+from loglens.operators.joins import join_summary
 from loglens.operators.ordered import with_position, with_trailing
 from loglens.operators.runs import as_spans, merge_runs
 from loglens.operators.snapshots import first_poll, newest_per_group, poll_time
@@ -69,7 +70,7 @@ def overtaken_before_poll(counters: DataFrame) -> DataFrame:
         .withColumnsRenamed({"stamped_at": "shown_stamp", "hits": "shown_hits"})
     )
     return (
-        polled.join(shown, [*COUNTER_KEY, "next_poll"])
+        join_summary(polled, shown, [*COUNTER_KEY, "next_poll"])
         .where(F.col("stamped_at") < F.col("shown_stamp"))
         .select(*polled.columns, "shown_hits")
     )
@@ -79,7 +80,7 @@ def hidden_keys(counters: DataFrame, regions: DataFrame) -> DataFrame:
     """The codes, keywords and countries that no panel lists, with their share of the metric."""
     metric, key = F.col("metric"), F.col("counter_key")
     listed = counters.where(metric.isin(REQUESTS.name, SEARCHES.name, COUNTRIES.name))
-    totals = listed.groupBy("metric").agg(F.sum("hits").alias("total"))
+    three_totals = listed.groupBy("metric").agg(F.sum("hits").alias("total"))
     charted = ((metric == REQUESTS.name) & key.isin(*CHARTED_CODES)) | (
         (metric == SEARCHES.name) & key.isin(*CHARTED_KEYWORDS)
     )
@@ -88,7 +89,7 @@ def hidden_keys(counters: DataFrame, regions: DataFrame) -> DataFrame:
         .join(regions, (metric == COUNTRIES.name) & (key == regions.country_code), "left_anti")
         .groupBy(COUNTER_KEY)
         .agg(F.sum("hits").alias("hits"), F.max("stamped_at").alias("last_stamp"))
-        .join(totals, "metric")
+        .join(F.broadcast(three_totals), "metric")
         .select(*COUNTER_KEY, "hits", "last_stamp", F.try_divide("hits", "total").alias("share"))
     )
 

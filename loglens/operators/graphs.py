@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loglens.session import fits_broadcast, materialize
+from loglens.operators.joins import fits_broadcast, join_summary, with_group_totals
+from loglens.session import materialize
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -22,8 +23,7 @@ def page_rank(
 
     Nodes without outgoing links spread their score evenly over all nodes.
     """
-    leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    shares = links.join(leaving, "source").select(
+    shares = with_group_totals(links, ["source"], leaving=F.sum("weight")).select(
         "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
     )
     # A weightless loop on every node keeps those that nothing links to in each step's result.
@@ -58,9 +58,10 @@ def reach_probability(moves: DataFrame, steps: int) -> DataFrame:
     moves = materialize(moves)
     onward = moves.where(F.col("target").isNotNull())
     direct = moves.where(F.col("target").isNull()).select("source", "chance")
-    reached = direct
+    reached, few_nodes = direct, fits_broadcast(moves.groupBy("source").sum("chance"))
     for step in range(2, steps + 1):
-        later = onward.join(reached.toDF("target", "then"), "target").select(
+        known = reached.toDF("target", "then")
+        later = join_summary(onward, F.broadcast(known) if few_nodes else known, ["target"]).select(
             "source", (F.col("chance") * F.col("then")).alias("chance")
         )
         reached = direct.unionByName(later).groupBy("source").agg(F.sum("chance").alias("chance"))
@@ -86,13 +87,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _only_stars(edges):
         parents = edges.groupBy(high.alias("low")).agg(F.min("low").alias("least"))
         lifted = (
-            edges.join(parents, "low", "left")
+            join_summary(edges, parents, ["low"], "left")
             .select(high, F.coalesce(least, low).alias("low"))
             .distinct()
         )
-        parents = lifted.groupBy("high").agg(F.min("low").alias("least"))
         edges = materialize(
-            lifted.join(parents, "high")
+            with_group_totals(lifted, ["high"], least=F.min("low"))
             .select(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
             .distinct()
         )

@@ -61,6 +61,7 @@ def hourly_quality(messages: DataFrame) -> DataFrame:
     }
     stretches = (
         parse_messages(messages)
+        .withColumns(tests)
         .groupBy(
             floor_time("arrived_at", HOUR).alias("hour_start"),
             "topic_partition",
@@ -69,7 +70,7 @@ def hourly_quality(messages: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("messages"),
             F.bitmap_construct_agg(F.bitmap_bit_position("msg_offset")).alias("offsets"),
-            *[F.count_if(test).alias(name) for name, test in tests.items()],
+            *[F.count_if(name).alias(name) for name in tests],
         )
     )
     return stretches.groupBy("hour_start").agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglens.functions import endpoints
 from loglens.operators import graphs
 from loglens.operators.enrich import checkout_requests, distinct_requests, page_requests
+from loglens.operators.joins import join_summary, with_group_totals
 from loglens.operators.sessions import with_step_before
 from loglens.session import materialize
 
@@ -17,8 +18,7 @@ def identity_groups(logs: DataFrame) -> DataFrame:
     named = checkout_requests(logs).select("host", endpoints.user_id().alias("user_id"))
     links = materialize(named.dropna().distinct())
     # Tying a host's users to the first of them connects them as well as tying each to each would.
-    hosts = links.groupBy("host").agg(F.min("user_id").alias("first_user"))
-    ties = links.join(hosts, "host").select("user_id", "first_user")
+    ties = with_group_totals(links, ["host"], first_user=F.min("user_id")).drop("host")
     components = graphs.connected_components(ties.toDF("a", "b")).toDF("user_id", "component")
     users = materialize(
         ties.groupBy("user_id")
@@ -26,10 +26,8 @@ def identity_groups(logs: DataFrame) -> DataFrame:
         .join(components, "user_id", "left")
         .select("user_id", F.coalesce("component", "user_id").alias("group_id"), "hosts")
     )
-    sizes = users.groupBy("group_id").agg(
-        F.count("*").alias("group_users"), F.sum("hosts").alias("group_hosts")
-    )
-    return users.join(sizes, "group_id").select("user_id", "group_id", "group_users", "group_hosts")
+    sizes = {"group_users": F.count("*"), "group_hosts": F.sum("hosts")}
+    return with_group_totals(users, ["group_id"], **sizes).drop("hosts")
 
 
 def _count_steps(requests: DataFrame, place: str) -> DataFrame:
@@ -64,7 +62,7 @@ def checkout_reach(logs: DataFrame, horizon: int = 10) -> DataFrame:
     moves = (
         steps.groupBy("source", page_or_goal.alias("target"))
         .agg(F.sum("weight").alias("weight"))
-        .join(pages.withColumnRenamed("endpoint", "source"), "source")
+        .transform(join_summary, pages.withColumnRenamed("endpoint", "source"), ["source"])
         .select("source", "target", (F.col("weight") / F.col("requests")).alias("chance"))
     )
     reached = graphs.reach_probability(moves, horizon).withColumnRenamed("node", "endpoint")

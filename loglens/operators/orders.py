@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglens.functions import endpoints, responses
 from loglens.functions.times import MINUTE, seconds, seconds_between
 from loglens.operators.enrich import distinct_requests, purchases
+from loglens.operators.joins import with_group_totals
 from loglens.operators.ordered import with_previous
 from loglens.operators.sessions import REQUEST_ORDER
 from loglens.session import materialize
@@ -65,9 +66,8 @@ def shared_item_pairs(bought: DataFrame, block_size: int = _ITEMS_PER_BLOCK) ->
     two, and the buyers set aside are then added by lookup.
     """
     bought = materialize(bought.select("user_id", "item_id").distinct())
-    baskets = bought.groupBy("user_id").agg(F.count("*").alias("basket"))
     items = materialize(
-        bought.join(baskets, "user_id")
+        with_group_totals(bought, ["user_id"], basket=F.count("*"))
         .groupBy("item_id")
         .agg(
             F.count("*").alias("buyers"),
@@ -87,7 +87,7 @@ def shared_item_pairs(bought: DataFrame, block_size: int = _ITEMS_PER_BLOCK) ->
         pairs = pairs.join(also_bought, lookup, "left")
     second = F.when(F.col("aside_a") != F.col("aside_b"), F.col("also_b"))
     both = F.col("count") + F.coalesce("also_a", F.lit(0)) + F.coalesce(second, F.lit(0))
-    users = baskets.select(F.count("*")).scalar()
+    users = bought.select(F.count_distinct("user_id")).scalar()
     lift = both.cast("double") * users / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
     return pairs.where(both > 1).select(
         "item_a", "item_b", both.alias("buyers_both"), "buyers_a", "buyers_b", lift.alias("lift")
@@ -96,8 +96,8 @@ def shared_item_pairs(bought: DataFrame, block_size: int = _ITEMS_PER_BLOCK) ->
 
 def _count_overlaps(prefixes: DataFrame, block_size: int) -> DataFrame:
     """Count the users that two items share, a large user's items meeting block by block."""
-    blocks = prefixes.groupBy("user_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    cells = prefixes.join(blocks, "user_id").select(
+    blocks = F.ceil(F.count("*") / block_size)
+    cells = with_group_totals(prefixes, ["user_id"], blocks=blocks).select(
         "user_id",
         F.pmod(F.xxhash64("item_id"), "blocks").alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),

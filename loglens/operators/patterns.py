@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loglens.functions import endpoints
 from loglens.functions.arithmetic import floor_div
 from loglens.operators.enrich import page_requests
+from loglens.operators.joins import broadcast_if_small
 from loglens.operators.ordered import find_cuts, with_slice
 from loglens.operators.sessions import (
     REQUEST_ORDER,
@@ -19,7 +20,7 @@ from loglens.operators.sessions import (
     place_in_order,
     with_session,
 )
-from loglens.session import broadcast_if_small, materialize
+from loglens.session import materialize
 
 # thin_out() preserves patterns of up to this many steps and no longer ones.
 MAX_STEPS = 4

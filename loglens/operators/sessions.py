@@ -23,6 +23,7 @@ from loglens.functions.times import (
 )
 from loglens.operators import ordered, runs
 from loglens.operators.enrich import distinct_requests, page_requests, with_browser
+from loglens.operators.joins import with_group_totals
 from loglens.operators.ranges import time_grid
 from loglens.session import materialize
 
@@ -127,38 +128,41 @@ def purchase_funnel(
         F.when(checkout, here).alias("checkout"),
         F.when(checkout & responses.is_success(), here).alias("order"),
     )
-    sessions = merge_sessions(
-        as_pieces(steps), gap, entry=F.min, search=F.min, checkout=F.max, order=F.max
+    extremes = {"entry": F.min, "search": F.min, "checkout": F.max, "order": F.max}
+    sessions = materialize(
+        merge_sessions(as_pieces(steps), gap, **extremes)
+        .withColumn("user_agent", F.col("entry.user_agent"))
+        .transform(with_browser, rules)
+        .drop("entry", "user_agent")
     )
+    begun = sessions.withColumns({"sessions": F.lit(True), "searched": F.col("search").isNotNull()})
+    stages = ("sessions", "searched", "viewed", "checked_out", "completed")
+    return (
+        begun.unionByName(_beyond_the_search(sessions, logs, gap), allowMissingColumns=True)
+        .groupBy(F.to_date("session_start").alias("day"), "browser")
+        .agg(*[F.count_if(stage).alias(stage) for stage in stages])
+    )
+
+
+def _beyond_the_search(sessions: DataFrame, logs: DataFrame, gap: int) -> DataFrame:
     # A slot of `gap` seconds holds at most one session of a host, so each view meets one row.
     slots = F.sequence(slot_of("search.event_time", gap), slot_of("session_end", gap))
+    view = F.col("view")
     views = logs.where(endpoints.is_view()).select(
-        "host", slot_of("event_time", gap).alias("slot"), here.alias("view")
+        "host", slot_of("event_time", gap).alias("slot"), place_in_order().alias("view")
     )
-    described = with_browser(sessions.withColumn("user_agent", F.col("entry.user_agent")), rules)
-    progress = (
-        described.withColumn("slot", F.explode_outer(slots))
-        .join(views, ["host", "slot"], "left")
+    return (
+        views.join(sessions.withColumn("slot", F.explode(slots)), ["host", "slot"])
+        .where(view > F.col("search"))
         .groupBy(*SESSION_KEY, "browser")
-        .agg(*_funnel_steps())
-    )
-    return progress.groupBy(F.to_date("session_start").alias("day"), "browser").agg(
-        F.count("*").alias("sessions"),
-        *[F.count_if(n).alias(n) for n in ("searched", "viewed", "checked_out", "completed")],
+        .agg(
+            F.lit(True).alias("viewed"),
+            F.bool_or(view < F.col("checkout")).alias("checked_out"),
+            F.bool_or(view < F.col("order")).alias("completed"),
+        )
     )
 
 
-def _funnel_steps() -> list[Column]:
-    view = F.col("view")
-    follows_search = view > F.col("search")
-    return [
-        F.bool_or(F.col("search").isNotNull()).alias("searched"),
-        F.bool_or(follows_search).alias("viewed"),
-        F.bool_or(follows_search & (view < F.col("checkout"))).alias("checked_out"),
-        F.bool_or(follows_search & (view < F.col("order"))).alias("completed"),
-    ]
-
-
 def dead_ends(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """The ``requests`` and ``visitors`` of each step to a path that was not found.
 
@@ -196,9 +200,8 @@ def transition_matrix(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
             (F.avg(pause) / MICROS_PER_SECOND).alias("mean_seconds"),
         )
     )
-    moves = materialize(moves)
-    leaving = moves.groupBy("from_path").agg(F.sum("transitions").alias("leaving"))
+    shared = with_group_totals(materialize(moves), ["from_path"], leaving=F.sum("transitions"))
     probability = F.col("transitions") / F.col("leaving")
-    return moves.join(leaving, "from_path").select(
+    return shared.select(
         "from_path", "to_path", "transitions", probability.alias("probability"), "mean_seconds"
     )

@@ -23,6 +23,7 @@ from loglens.functions.times import (
 )
 from loglens.metrics import LIFETIME, MAX_AGE, ORDERS, POLL_DELAY, POLL_INTERVAL, Metric
 from loglens.operators.counting import COUNTER_KEY
+from loglens.operators.joins import with_group_totals
 from loglens.operators.ordered import with_latest_before, with_position
 
 
@@ -171,14 +172,9 @@ def join_countries(snapshot: DataFrame, regions: DataFrame, how: str = "inner")
 
 
 def share_of_total(snapshot: DataFrame) -> DataFrame:
-    """Add ``pct``, the row's share of its metric at that moment.
-
-    A metric can have any number of keys, so totals are aggregated and joined, not windowed.
-    """
-    moment_of_metric = ["as_of", "metric"]
-    totals = snapshot.groupBy(moment_of_metric).agg(F.sum(widened(F.col("hits"))).alias("total"))
-    pct = percentage(F.col("hits"), F.col("total"))
-    return snapshot.join(totals, moment_of_metric).select(*snapshot.columns, pct.alias("pct"))
+    """Add ``pct``, the row's share of its metric at that moment."""
+    totalled = with_group_totals(snapshot, ["as_of", "metric"], total=F.sum(widened(F.col("hits"))))
+    return totalled.withColumn("pct", percentage(F.col("hits"), F.col("total"))).drop("total")
 
 
 def stack_series(snapshot: DataFrame) -> DataFrame:

@@ -8,13 +8,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-MAX_BROADCAST_BYTES = 16 << 20
-_BYTES_PER_FIELD = 48
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark remove a checkpoint of this session once nothing refers to it.
@@ -58,21 +54,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether ``rows`` take less than :data:`MAX_BROADCAST_BYTES`."""
-    text = F.concat_ws("", *[rows[name].cast("string") for name in rows.columns])
-    row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) < MAX_BROADCAST_BYTES
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark materialized ``rows`` for broadcast if they fit. Otherwise their join is shuffled.
-
-    Spark cannot tell their size, and would shuffle the other side before it finds them small.
-    """
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block, unless a caller already does."""

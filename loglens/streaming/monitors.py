@@ -90,7 +90,8 @@ def start_top_keywords(
         with cached(batch):
             if not (bounds := time_bounds(batch, "window_start")):
                 return
-            listed = lists.read(*bounds).join(batch, "window_start", "left_semi").drop("position")
+            windows = batch.select("window_start").distinct()
+            listed = lists.read(*bounds).join(windows, "window_start").drop("position")
             contenders = (
                 batch.unionByName(listed)
                 .groupBy("window_start", "keyword")

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from loglens.functions.arithmetic import widened
 from loglens.functions.times import moment
+from loglens.operators.joins import broadcast_if_small
+from loglens.session import materialize
 from loglens.streaming.runtime import time_bounds
 
 
@@ -46,5 +48,6 @@ def halves_by_offset(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ranges = messages.groupBy("topic_partition").agg(
         (widened(F.min("msg_offset")) + F.max("msg_offset")).alias("ends")
     )
-    placed, early = messages.join(ranges, "topic_partition"), offset * 2 <= F.col("ends")
+    placed = messages.join(broadcast_if_small(materialize(ranges)), "topic_partition")
+    early = offset * 2 <= F.col("ends")
     return placed.where(early).drop("ends"), placed.where(~early).drop("ends")

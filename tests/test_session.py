@@ -1,4 +1,4 @@
-"""Where jobs keep what must outlive an executor, and what they may broadcast."""
+"""Where jobs keep what must outlive an executor."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from types import SimpleNamespace
 import pytest
 
 from loglens import session
-from tests.support import plan_of
 
 
 def cluster_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -32,11 +31,3 @@ def test_materialized_rows_need_neither_their_source_nor_an_executor_cache(spark
     spark.range(0).write.mode("overwrite").parquet(f"{tmp_path}/source")
     assert rows.count() == 10
     assert b"ReliableCheckpointRDD" in rows.rdd.toDebugString()
-
-
-@pytest.mark.parametrize(("length", "broadcast"), [(10, True), (100_000, False)])
-def test_a_broadcast_depends_on_measured_bytes(spark, length, broadcast):
-    side = spark.range(1000).selectExpr("id", f"repeat(string(id), {length} div 3) AS text")
-    with session.configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(spark.range(10).join(session.broadcast_if_small(side), "id"))
-    assert ("BroadcastHashJoin" in plan) == broadcast
