@@ -16,7 +16,7 @@ _MASKS = (
     (r"\[\d\d/[A-Z][a-z]{2}/\d{4}(?::\d\d){3} [+-]\d{4}\]", "[<time>]"),
     (r'(?<=[\d"-] )"[^"]*', '"<text>'),
     (r'(?<=[ "])/[^\s"]*', "<url>"),
-    (r"\b\d{1,3}(?:\.\d{1,3}){3}\b|\b[0-9a-f]{1,4}(?::[0-9a-f]{0,4}){2,7}(?=\s-)", "<host>"),
+    (r"\b\d{1,3}(?:\.\d{1,3}){3}\b|(?<!\S)[0-9a-f]{0,4}(?::[0-9a-f]{0,4}){2,7}(?=\s-)", "<host>"),
     (r"(?<!\S)[a-z][\w-]*+\.[\w.-]++(?=\s)", "<host>"),
     (r"HTTP/\d(?:\.\d)?", "<protocol>"),
     (r'(?<=" )\d{3}(?= )', "<status>"),

@@ -16,7 +16,7 @@ MAX_RULES = 5000
 # Built-in patterns with the customary family names, most specific first: nearly every browser
 # also calls itself Safari or Chrome, Android also says Linux, and iOS also says Mac OS X.
 _BROWSER_PATTERNS = (
-    (r"([\w-]*(?:[Bb]ot|[Ss]pider|[Cc]rawler))(?:[/ ]v?\d|[;)]|$)", "$1"),
+    (r"(?<![\w-])([\w-]*(?:[Bb]ot|[Ss]pider|[Cc]rawler))(?:[/ ]v?\d|[;)]|$)", "$1"),
     (r"^(curl|Wget|okhttp|Java|Go-http-client|Apache-HttpClient)/", "$1"),
     (r"^python-requests/", "Python Requests"),
     (r"FBAV/|FB_IAB/", "Facebook"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loglens.session import no_rows
 from loglens.sources import filesystem
 from loglens.sources.tables import overwriting_partitions
 
@@ -50,9 +51,9 @@ def read_datasets(
 ) -> DataFrame:
     """The rows of the named datasets; one that was never exported has none."""
     found = {f"{column}={name}" for name in names} & set(filesystem.child_names(spark, folder))
-    reader = spark.read.schema(schema).options(**_OPTIONS)
-    if found:
-        reader = reader.option("basePath", folder)
+    if not found:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).options(basePath=folder, **_OPTIONS)
     paths = [f"{folder}/{name}" for name in sorted(found)]
     return reader.load(paths, file_format).select(schema.fieldNames())
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglens.functions.times import in_utc, moment
-from loglens.session import cached
+from loglens.session import cached, no_rows
 from loglens.sources import filesystem
 
 # The session setting that picks the period of new tables: one of PERIODS, by default "day".
@@ -64,7 +64,7 @@ class KeyedTable:
         self, spark: SparkSession, path: str, layout: Layout, period: str | None = None
     ) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = filesystem.qualified(spark, path)
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
         self.columns = self.schema.fieldNames()
@@ -192,6 +192,8 @@ class KeyedTable:
         return placed.sortWithinPartitions(self.partition_column, *self.layout.key)
 
     def _read(self, periods: Collection[int], root: str | None = None) -> DataFrame:
+        if not periods:
+            return no_rows(self.spark, self.schema)
         folders = [self._folder(period, root or self.path) for period in sorted(periods)]
         return self.spark.read.schema(self.layout.schema).parquet(*folders)
 

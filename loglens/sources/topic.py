@@ -104,8 +104,8 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        folders = [self.folder] if filesystem.child_names(spark, self.folder) else []
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(*folders)
+        filesystem.make_folder(spark, self.folder)
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.folder)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they come. A consumer may start before anything is published."""

@@ -16,7 +16,7 @@ from loglens.operators.snapshots import default_as_of
 from loglens.serving import write_feeds
 from loglens.sources.counter_store import CounterStore
 from loglens.streaming.consumer import changed_counters
-from loglens.streaming.runtime import DEFAULT_TRIGGER, start_stream
+from loglens.streaming.runtime import DEFAULT_TRIGGER, start_stream, with_heartbeat
 
 
 def start_dashboard(
@@ -28,7 +28,7 @@ def start_dashboard(
     trigger: str = DEFAULT_TRIGGER,
     lifetime: int = LIFETIME,
 ) -> StreamingQuery:
-    """Count messages by arrival, and after each batch purge old counters and write the feeds.
+    """Count messages by arrival, and at every trigger purge old counters and write the feeds.
 
     A table takes one writer, so the stream that fills it also has to be the one that empties it.
     A minute's state is released when its counters expire, so neither grows with the job's age.
@@ -44,5 +44,6 @@ def start_dashboard(
             write_feeds(target.scan(), as_of, feed_folder, lifetime)
 
     target.create_tables()
-    counters = changed_counters(valid_logs(parse_messages(source)), rules, "arrived_at", lifetime)
+    logs = with_heartbeat(valid_logs(parse_messages(source)))
+    counters = changed_counters(logs, rules, "arrived_at", lifetime)
     return start_stream(counters, refresh, checkpoint, trigger)

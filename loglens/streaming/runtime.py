@@ -59,6 +59,12 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def with_heartbeat(rows: DataFrame) -> DataFrame:
+    """The same stream, but with a batch at every trigger, also when no row has arrived."""
+    ticks = rows.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return rows.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
+
+
 def with_clock(rows: DataFrame, time_col: str, horizon: int | None) -> DataFrame:
     """Add ``clock``, the instant to group windows by, with a watermark if ``horizon`` is given.
 

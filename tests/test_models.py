@@ -186,7 +186,7 @@ def test_templates_keep_what_lines_share(spark):
     lines = [
         *[f"worker {n}: upstream timed out after {n * 7} ms" for n in range(30)],
         *[f"10.0.0.{n} - - {request.format(n)}" for n in range(20)],
-        *["", "", None, "\t?"],
+        *["", "", None, "\t?", "2001:db8::1 - - [28/oct/2021:09:15:02 -0500]"],
     ]
     numbered = [(number, "a.log", text) for number, text in enumerate(lines)]
     archive = frame(spark, numbered, SCHEMAS["archive_lines"])
@@ -197,6 +197,7 @@ def test_templates_keep_what_lines_share(spark):
         "": (2, 50),
         "<null>": (1, 52),
         "\t?": (1, 53),
+        "<host> - - [28/oct/2021:09:15:02 -0500]": (1, 54),
     }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +67,13 @@ def test_typed_tables_are_in_the_catalog_and_follow_the_store(spark, tmp_path):
     assert store.scan(metrics.OS).isEmpty()
 
 
+def test_the_catalog_finds_a_store_at_a_relative_path(spark, tmp_path):
+    store = CounterStore(spark, os.path.relpath(tmp_path / "50% of a name"))
+    store.create_tables()
+    store.upsert(frame(spark, [("os", "iOS", at(0), 1)], COUNTERS))
+    assert rows_of(store.view(metrics.OS)) == [("iOS", at(0), 1)]
+
+
 def test_every_invalid_write_is_quarantined_with_a_reason(spark, awkward, tmp_path):
     storage.upsert_counters(spark, awkward, str(tmp_path))
     refused = KeyedTable(spark, f"{tmp_path}/quarantine", maintenance.REFUSED_WRITES).read()
