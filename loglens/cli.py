@@ -36,15 +36,16 @@ def publish(options: argparse.Namespace) -> None:
 def dashboard(options: argparse.Namespace) -> None:
     """Count the topic's lines, purge old counters and keep the six feeds current."""
     spark = build_session()
-    source, rules, store = _topic(options).stream(spark), _rules(spark, options), _store(options)
-    progress = options.checkpoint, options.trigger
+    source, rules = _topic(options).stream(spark), _rules(spark, options)
+    store, progress = _store(options, "minute"), (options.checkpoint, options.trigger)
     finish(start_dashboard(source, rules, store, options.output, *progress, options.lifetime))
 
 
 def consume(options: argparse.Namespace) -> None:
     """Count the topic's lines into the counter tables, and keep all counters."""
     spark = build_session()
-    source, rules, store = _topic(options).stream(spark), _rules(spark, options), _store(options)
+    source, rules = _topic(options).stream(spark), _rules(spark, options)
+    store = _store(options, "hour")
     progress = options.checkpoint, options.trigger, options.horizon
     if options.by_event_time:
         finish(*start_event_time_consumer(source, rules, store, options.by_event_time, *progress))
@@ -96,9 +97,9 @@ def _topic(options: argparse.Namespace) -> Topic:
     return FolderTopic(options.topic, options.topic_root)
 
 
-def _store(options: argparse.Namespace) -> CounterStore:
-    endless = getattr(options, "trigger", AVAILABLE_NOW) != AVAILABLE_NOW
-    period = options.period or ("minute" if endless else None)
+def _store(options: argparse.Namespace, live_period: str | None = None) -> CounterStore:
+    endless = live_period and options.trigger != AVAILABLE_NOW
+    period = options.period or (live_period if endless else None)
     return CounterStore(build_session(), options.counters, options.namespace, period)
 
 
@@ -125,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument(
         "--period",
         choices=PERIODS,
-        help="partition width of new tables (default: minute for an endless stream, else day)",
+        help="partition width of new tables (default: day, but narrower for an endless stream)",
     )
     expiry.add_argument("--lifetime", type=int, default=LIFETIME, help="seconds a counter lasts")
     feeds.add_argument("--output", required=True, help="folder for the feeds")

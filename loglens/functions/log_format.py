@@ -68,7 +68,7 @@ def parse_offset(offset: Column) -> Column:
 def format_time(time: Column, offset_minutes: Column) -> Column:
     """A UTC time as a server with the given offset prints it."""
     iso = (time + seconds(MINUTE) * offset_minutes).cast("string")
-    month = F.try_element_at(F.lit(list(MONTHS)), iso.substr(6, 2).try_cast("int"))
+    month = F.get(F.lit(list(MONTHS)), iso.substr(6, 2).try_cast("int") - 1)
     date = F.concat_ws("/", iso.substr(9, 2), month, iso.substr(1, 4))
     minutes = F.abs(offset_minutes)
     hhmm = F.call_function("div", minutes, F.lit(60)) * 100 + minutes % 60

@@ -51,19 +51,18 @@ def browse_rank(logs: DataFrame, iterations: int = 20) -> DataFrame:
 
 def checkout_reach(logs: DataFrame, horizon: int = 10) -> DataFrame:
     """Per endpoint, the ``probability`` of a checkout within ``horizon`` further requests."""
-    requests = distinct_requests(page_requests(logs), "host", "event_time", "endpoint")
-    steps = _count_steps(requests, "endpoint")
+    # All checkouts are the same goal, so their accounts and items need not be shuffled.
+    place = F.when(endpoints.is_checkout(), endpoints.CHECKOUT_MARKER).otherwise(F.col("endpoint"))
+    requests = distinct_requests(page_requests(logs), "host", "event_time", place.alias("place"))
+    steps = _count_steps(requests, "place")
     pages = (
         steps.where(~endpoints.is_checkout("target"))
         .groupBy(F.col("target").alias("endpoint"))
         .agg(F.sum("weight").alias("requests"))
     )
     page_or_goal = F.when(~endpoints.is_checkout("target"), F.col("target"))
-    moves = (
-        steps.groupBy("source", page_or_goal.alias("target"))
-        .agg(F.sum("weight").alias("weight"))
-        .transform(join_summary, pages.withColumnRenamed("endpoint", "source"), ["source"])
-        .select("source", "target", (F.col("weight") / F.col("requests")).alias("chance"))
+    moves = join_summary(steps, pages.withColumnRenamed("endpoint", "source"), ["source"]).select(
+        "source", page_or_goal.alias("target"), F.try_divide("weight", "requests").alias("chance")
     )
     reached = graphs.reach_probability(moves, horizon).withColumnRenamed("node", "endpoint")
     return pages.join(reached, "endpoint", "left").fillna(0.0, "probability")

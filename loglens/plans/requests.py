@@ -12,15 +12,19 @@ from loglens.sources.datasets import read_requests, read_table
 
 def extract_query_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark searches and checkouts, and take each request's path, keyword and parameters out."""
-    return enrich.distinct_requests(read_requests(spark, data_dir), "endpoint").select(
-        "request_id",
-        endpoints.path().alias("path"),
-        endpoints.is_search().alias("is_search"),
-        endpoints.is_checkout().alias("is_checkout"),
-        endpoints.keyword().alias("keyword"),
-        endpoints.parameter("name").alias("search_name"),
-        endpoints.item_id().alias("item_id"),
-        endpoints.user_id().alias("user_id"),
+    requests = enrich.distinct_requests(read_requests(spark, data_dir), "endpoint").withColumns(
+        {
+            "path": endpoints.path(),
+            "is_search": endpoints.is_search(),
+            "is_checkout": endpoints.is_checkout(),
+        }
+    )
+    return (
+        enrich.with_keyword(requests)
+        .transform(enrich.with_query_param, "name", "search_name")
+        .transform(enrich.with_query_param, "itemId", "item_id")
+        .transform(enrich.with_query_param, "userId", "user_id")
+        .drop("endpoint")
     )
 
 

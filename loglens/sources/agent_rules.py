@@ -13,10 +13,15 @@ from loglens.sources.datasets import read_table
 # Rules are configuration and become part of the query plan, so their number is bounded.
 MAX_RULES = 5000
 
+# The endings of robots' names, and families that are called as they call themselves.
+_ROBOT_WORDS = "bot Bot spider Spider crawler Crawler".split()
+_SELF_NAMED_BROWSERS = "Vivaldi Brave Electron SeaMonkey Thunderbird Konqueror PhantomJS".split()
+_SELF_NAMED_SYSTEMS = "Ubuntu Fedora Debian FreeBSD OpenBSD NetBSD".split()
+
 # Built-in patterns with the customary family names, most specific first: nearly every browser
 # also calls itself Safari or Chrome, Android also says Linux, and iOS also says Mac OS X.
 _BROWSER_PATTERNS = (
-    (r"(?<![\w-])([\w-]*(?:[Bb]ot|[Ss]pider|[Cc]rawler))(?:[/ ]v?\d|[;)]|$)", "$1"),
+    *[(rf"([\w-]{{0,40}}){word}(?:[/ ]v?\d|[;)]|$)", f"$1{word}") for word in _ROBOT_WORDS],
     (r"^(curl|Wget|okhttp|Java|Go-http-client|Apache-HttpClient)/", "$1"),
     (r"^python-requests/", "Python Requests"),
     (r"FBAV/|FB_IAB/", "Facebook"),
@@ -30,7 +35,7 @@ _BROWSER_PATTERNS = (
     (r"YaBrowser/", "Yandex Browser"),
     (r"UCBrowser/", "UC Browser"),
     (r"Silk/\d", "Amazon Silk"),
-    (r"(Vivaldi|Brave|Electron|SeaMonkey|Thunderbird|Konqueror|PhantomJS)/\d", "$1"),
+    *[(rf"{name}/\d", name) for name in _SELF_NAMED_BROWSERS],
     (r"FxiOS/", "Firefox iOS"),
     (r"CriOS/", "Chrome Mobile iOS"),
     (r"(?:Mobile|Tablet);.*Firefox/", "Firefox Mobile"),
@@ -57,7 +62,7 @@ _OS_PATTERNS = (
     (r"Mac OS X", "Mac OS X"),
     (r"CrOS ", "Chrome OS"),
     (r"BlackBerry|BB10", "BlackBerry OS"),
-    (r"(Ubuntu|Fedora|Debian|FreeBSD|OpenBSD|NetBSD)", "$1"),
+    *[(name, name) for name in _SELF_NAMED_SYSTEMS],
     (r"SunOS", "Solaris"),
     (r"Linux", "Linux"),
 )

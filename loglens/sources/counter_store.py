@@ -23,8 +23,8 @@ class CounterStore:
 
     Files are partitioned by time and sorted by metric and key, so a scan for one metric or key
     skips the others. Without a ``namespace`` one is derived from the path, which keeps two stores
-    in one catalog apart. A change rewrites each ``period`` that it touches, so a store that a live
-    stream writes to should have the period ``"minute"``.
+    in one catalog apart. A change rewrites each ``period`` that it touches, so a live stream needs
+    a narrow one: ``"minute"`` if its counters expire, and otherwise ``"hour"``.
     """
 
     def __init__(

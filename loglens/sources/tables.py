@@ -22,13 +22,14 @@ from loglens.sources import filesystem
 # The session setting that picks the period of new tables: one of PERIODS, by default "day".
 PERIOD_SETTING = "spark.loglens.tablePeriod"
 
-# A period is numbered by its year and these fields, two digits each, such as 2021102813.
+# The fields whose digits number a period, as in 2021102813. Minutes are meant for tables whose
+# rows expire: their numbers repeat every hour, so sixty folders serve for ever.
 PERIODS = {
-    "day": ("month", "day"),
-    "hour": ("month", "day", "hour"),
-    "minute": ("month", "day", "hour", "minute"),
+    "day": ("year", "month", "day"),
+    "hour": ("year", "month", "day", "hour"),
+    "minute": ("minute",),
 }
-_UNDATED = 0
+_UNDATED = -1
 
 # A period is written in this many parts. Adaptive execution merges small and splits large ones.
 _PARTS_PER_PERIOD = 32
@@ -83,11 +84,12 @@ class KeyedTable:
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """All rows, or those timed within inclusive bounds together with those without a time."""
         periods, time, within = self.periods(), self._time(), F.lit(True)
+        dated = periods - {_UNDATED} if "year" in PERIODS[self.period] else set()
         if since is not None:
-            periods = {p for p in periods if p == _UNDATED or p >= self._number(since)}
+            periods -= {period for period in dated if period < self._number(since)}
             within &= time >= moment(since)
         if until is not None:
-            periods = {p for p in periods if p <= self._number(until)}
+            periods -= {period for period in dated if period > self._number(until)}
             within &= time <= moment(until)
         return self._read(periods).where(time.isNull() | within)
 
@@ -111,7 +113,7 @@ class KeyedTable:
         """Drop the stored rows that match ``outdated`` and add ``rows``, as one change.
 
         ``outdated`` has the time column and all or some of the key columns; without it, ``rows``
-        stand for it. They are computed only once.
+        stand for it. ``rows`` are computed once, and an ``outdated`` of its own twice.
         """
         self.recover()
         if self.is_new():
@@ -209,18 +211,13 @@ class KeyedTable:
         return F.col(self.layout.time) if self.layout.time else moment(None)
 
     def _number(self, time: datetime) -> int:
-        time = in_utc(time)
-        number = time.year
-        for field in PERIODS[self.period]:
-            number = number * 100 + getattr(time, field)
-        return number
+        return int("".join(f"{getattr(in_utc(time), field):02}" for field in PERIODS[self.period]))
 
     def _period_of_row(self) -> Column:
-        time = self.layout.time or "cast(NULL AS timestamp_ntz)"
-        number = f"bigint(year({time}))"
+        number = F.lit(0).cast("bigint")
         for field in PERIODS[self.period]:
-            number = f"({number}) * 100 + {field}({time})"
-        return F.expr(f"coalesce({number}, {_UNDATED})")
+            number = number * 100 + F.call_function(field, self._time())
+        return F.coalesce(number, F.lit(_UNDATED))
 
     def _periods_of(self, rows: DataFrame) -> set[int]:
         """The periods that ``rows`` touch: bounded by the calendar, not by their number."""

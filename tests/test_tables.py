@@ -95,7 +95,7 @@ def test_a_torn_journal_entry_is_ignored(spark, table, tmp_path):
     assert [row[2] for row in rows_of(table.read())] == [0, 10, 2, 3]
 
 
-@pytest.mark.parametrize("period", tables.PERIODS)
+@pytest.mark.parametrize("period", ["day", "hour"])
 def test_a_time_range_opens_only_the_files_of_its_periods(spark, tmp_path, period):
     table = KeyedTable(spark, str(tmp_path), BY_NAME, period)
     table.upsert(frame(spark, FIRST[1:], SCHEMA))
@@ -105,6 +105,18 @@ def test_a_time_range_opens_only_the_files_of_its_periods(spark, tmp_path, perio
     assert all(f"utc_{period}=20240101" in file for file in found.inputFiles())
 
 
+def test_minute_folders_are_shared_by_all_hours(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), BY_NAME_AND_TIME, "minute")
+    rows = [(None, None, 0), ("a", at(0), 1), ("a", at(3540), 2), ("a", at(3600), 3)]
+    for row in rows:
+        table.upsert(frame(spark, [row], SCHEMA))
+    assert rows_of(table.read()) == rows
+    assert rows_of(table.read(at(3540), at(3600))) == [rows[0], *rows[2:]]
+    table.purge_through(at(3540))
+    assert rows_of(table.read()) == [rows[0], rows[3]]
+    assert table.periods() == {-1, 0, 59}
+
+
 def test_one_large_period_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(400_000).selectExpr(
         "md5(string(id)) AS name", "TIMESTAMP_NTZ '2024-01-01' AS time", "1 AS value"
