@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loglens.operators.joins import fits_broadcast, join_summary, with_group_totals
-from loglens.session import materialize
+from loglens.session import materialize, scratch_tables
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -78,25 +78,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which flatten even a
     long chain in a logarithmic number of passes and never add to the number of edges.
     """
-    high, low, least = F.col("high"), F.col("low"), F.col("least")
-    edges = materialize(
-        edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-        .where(high != low)
-        .distinct()
-    )
-    while not _only_stars(edges):
-        parents = edges.groupBy(high.alias("low")).agg(F.min("low").alias("least"))
-        lifted = (
-            join_summary(edges, parents, ["low"], "left")
-            .select(high, F.coalesce(least, low).alias("low"))
-            .distinct()
-        )
-        edges = materialize(
-            with_group_totals(lifted, ["high"], least=F.min("low"))
-            .select(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
-            .distinct()
-        )
-    return edges.toDF("node", "component")
+    ends = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    with scratch_tables(edges.sparkSession) as store:
+        edges = store(ends.where("high != low").distinct())
+        while not _only_stars(edges):
+            edges = store(_small_star(_large_star(edges)))
+        return materialize(edges.toDF("node", "component"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours over to its least one."""
+    parents = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+    lifted = join_summary(edges, parents, ["low"], "left")
+    return lifted.select("high", F.coalesce("least", "low").alias("low")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node, and all its smaller neighbours, to the least of them."""
+    follower = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    led = with_group_totals(edges, ["high"], least=F.min("low"))
+    return led.select(follower, "least").toDF("high", "low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

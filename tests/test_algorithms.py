@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from loglens.operators import counting, graphs, orders, patterns
 from loglens.operators.counter_health import with_smoothed_level
-from loglens.sources.datasets import SCHEMAS
-from tests.support import assert_same_rows, at, frame, rows_of
+from loglens.plans.journeys_sql import FREQUENT_VISIT_PATTERNS
+from loglens.sources.datasets import SCHEMAS, read_requests
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of
 
 
 @pytest.mark.parametrize(("weight", "length"), [(0.2, 7000), (0.999, 300)])
@@ -76,6 +77,16 @@ def test_components_of_long_chains_stars_and_tangles(spark):
     assert rows_of(found) == sorted((node, label) for node, label in least.items() if node != label)
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    found = graphs.connected_components(spark.range(40_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert rows_of(found) == [(node, 0) for node in range(1, 40_001)]
+
+
+def test_shortening_sessions_changes_no_pattern(spark, awkward, thin_slices):
+    found = patterns.frequent_sequences(read_requests(spark, awkward), long_session=3)
+    assert assert_matches_sql(found, awkward, FREQUENT_VISIT_PATTERNS) > 0
+
+
 def test_thinning_keeps_every_pattern_and_bounds_a_stretch(spark):
     def held(paths):
         def holds(pattern):
