@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from loglens.plans.catalog import all_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
 
@@ -25,7 +26,9 @@ EXACT_JOBS = [name for name in JOBS if statement_of(name)]
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_recorded_data(spark, recorded, name):
-    assert_matches_sql(JOBS[name](spark, recorded), recorded, statement_of(name))
+    result = JOBS[name](spark, recorded)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, recorded, statement_of(name))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
