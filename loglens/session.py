@@ -24,9 +24,17 @@ SESSION_SETTINGS = {
 }
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(name: str = "loglens") -> SparkSession:
-    """Start or join a session. The master and all sizes are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
+    """Start or join a session. The master and a cluster's sizes are left to ``spark-submit``."""
+    spark = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
+    # Spark's default would have one machine commit 200 state stores with every batch of a stream.
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="loglens-"))
     return context.getCheckpointDir()
