@@ -57,6 +57,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(held)[field] for field in fields}).drop(held)
 
 
+def keeping_columns(
+    rows: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``step`` and return the columns of ``rows``. It can change only those that are ``used``."""
+    spare = spare_names(len(rows.columns))
+    hidden = [name if name in used else other for name, other in zip(rows.columns, spare)]
+    return step(rows.toDF(*hidden)).select(hidden).toDF(*rows.columns)
+
+
 def hash_range(spark: SparkSession, hashed: Column) -> Column:
     """The leading bits of a 64-bit hash: about one value per shuffle partition, in hash order."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
