@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import bpe, language_id, licenses, mixing, quality, secret_scan, sharding
+from loglens.llm.embedding_dedup import EmbeddingDedup
+from loglens.llm.jaccard import JaccardJoin
 from loglens.llm.license_templates import FAMILY_NAMES
+from loglens.llm.pitman_yor import PitmanYor
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -38,6 +41,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's near duplicates within its label, and whether it stands for its group."""
+    return EmbeddingDedup().groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of those that are not held out."""
+    scores = PitmanYor().score(read_documents(spark, data_dir), learn=~_held_out(folds=5))
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), *figures)
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences of each document. The base columns cover only the plain names of families."""
 
@@ -67,6 +82,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, failed.alias("base_failed"), "kept")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts that are linked by sharing 80% of their five-word shingles."""
+    return JaccardJoin().classes(read_documents(spark, data_dir))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, as learned from those that are not held out."""
     docs = read_documents(spark, data_dir).withColumn("held_out", _held_out(folds=3))
