@@ -8,21 +8,24 @@ harmless, so they are set aside first. Nothing is shuffled.
 from __future__ import annotations
 
 import base64
-import codecs
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.columns import let, tokenizer_file, use_small_batches, whole_text
+from loglens.llm.columns import spare_names, tokenizer_file, use_small_batches, whole_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
+# Random Base64 has about 1.4 characters to a token of that vocabulary, and even rare words over 2.
+MAX_CHARS_PER_TOKEN = 1.9
+
 # Each kind of secret: its pattern, and the least length of the value. The value is the pattern's
 # group, or without one its whole match. Matches of the last kind are only candidates for the test.
 KINDS = {
@@ -59,12 +62,45 @@ _SPAN = pa.struct(
 )
 
 
+class _Span(NamedTuple):
+    kind: str
+    start: int
+    value_start: int
+    end: int
+
+
+class _Scanner:
+    def __init__(self, ranks: dict[bytes, int], max_chars_per_token: float) -> None:
+        self.tokens = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.max_chars_per_token = max_chars_per_token
+
+    def is_random(self, value: str) -> bool:
+        """Whether a candidate is no digest or identifier, and takes too many tokens."""
+        if _HARMLESS.fullmatch(value.rstrip("=")):
+            return False
+        stretches = (value[at : at + _STRETCH] for at in range(0, len(value), _STRETCH))
+        count = sum(len(self.tokens.encode_ordinary(stretch)) for stretch in stretches)
+        return len(value) <= self.max_chars_per_token * count
+
+    def spans(self, texts: pa.Array) -> list[list[_Span]]:
+        """The secrets of each text, by start and then by kind."""
+        found: list[list[_Span]] = [[] for _ in range(len(texts))]
+        for kind, (pattern, least) in KINDS.items():
+            # Arrow's matcher gives no positions, but quickly rules out most texts.
+            for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
+                for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
+                    value, (start, end) = match[match.re.groups], match.span()
+                    if len(value) >= least and (kind != "random" or self.is_random(value)):
+                        found[row].append(_Span(kind, start, end - len(value), end))
+        return [sorted(spans, key=lambda span: span.start) for spans in found]
+
+
 def find_secrets(
     docs: DataFrame,
     path: str | None = None,
     text: str = "text",
     output: str = "secrets",
-    max_chars_per_token: float = 1.9,
+    max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
 ) -> DataFrame:
     """Add the secrets of each text as ``output``, in place of any column of that name.
 
@@ -81,42 +117,41 @@ def find_secrets(
 
     @F.arrow_udf("array<struct<kind: string, start: int, value_start: int, end: int>>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = tiktoken.Encoding("scan", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-        def is_random(value: str) -> bool:
-            if _HARMLESS.fullmatch(value.rstrip("=")):
-                return False
-            stretches = (value[at : at + _STRETCH] for at in range(0, len(value), _STRETCH))
-            count = sum(len(tokens.encode_ordinary(stretch)) for stretch in stretches)
-            return len(value) <= max_chars_per_token * count
-
+        scanner = _Scanner(ranks, max_chars_per_token)
         for texts in batches:
-            yield _scan(texts, is_random)
+            yield pa.array(scanner.spans(texts), pa.list_(_SPAN))
 
     return docs.withColumn(output, scan(whole_text(text)))
 
 
-def redacted(text: str = "text", secrets: str = "secrets", mask: str = "[SECRET]") -> Column:
-    """``text`` with one ``mask`` for each stretch that the values of its ``secrets`` cover.
+def mask_secrets(
+    docs: DataFrame,
+    path: str | None = None,
+    text: str = "text",
+    mask: str = "[SECRET]",
+    max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
+) -> DataFrame:
+    """Put one ``mask`` for each stretch of ``text`` that the values of its secrets cover.
 
-    A text without secrets, null included, stays as it is.
+    Adds ``n_secrets``, in place of any column of that name. Rows are treated as by
+    :func:`find_secrets`, and a text without secrets, null included, stays as it is.
     """
-    whole, spans = whole_text(text), F.col(secrets)
-    # Even where spans overlap, what none covers lies between the n-th end and the next start.
-    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
-    starts = F.array_append(F.sort_array(spans["value_start"]), F.length(whole))
-    gaps = F.zip_with(ends, starts, lambda a, b: F.struct(a.alias("start"), (b - a).alias("length")))
-    kept = F.filter(gaps, lambda gap, at: (gap["length"] > 0) | (at == 0) | (at == F.size(spans)))
-
-    def join_gaps(wide: Column) -> Column:
-        def content(gap: Column) -> Column:
-            characters = F.substring(wide, 4 * gap["start"] + 1, 4 * gap["length"])
-            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), characters), "UTF-32")
+    ranks = _load_ranks(path or tokenizer_file(DEFAULT_VOCABULARY))
+    use_small_batches(docs.sparkSession)
 
-        return F.array_join(F.transform(kept, content), mask)
+    @F.arrow_udf("count int, text string")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scanner = _Scanner(ranks, max_chars_per_token)
+        for texts in batches:
+            changes = [
+                (len(spans), _masked(text.as_py(), spans, mask) if spans else None)
+                for text, spans in zip(texts, scanner.spans(texts))
+            ]
+            yield pa.array(changes, pa.struct({"count": pa.int32(), "text": pa.string()}))
 
-    # At four bytes to a character, a gap is found without reading the text up to it.
-    return F.when(F.size(spans) > 0, let(F.encode(whole, "UTF-32"), join_gaps)).otherwise(F.col(text))
+    [found] = spare_names(1)
+    results = {text: F.coalesce(F.col(found)["text"], text), "n_secrets": F.col(found)["count"]}
+    return docs.withColumn(found, scan(whole_text(text))).withColumns(results).drop(found)
 
 
 @cache
@@ -125,14 +160,10 @@ def _load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _scan(texts: pa.Array, is_random: Callable[[str], bool]) -> pa.Array:
-    found: list[list[tuple[str, int, int, int]]] = [[] for _ in range(len(texts))]
-    for kind, (pattern, least) in KINDS.items():
-        # Arrow's matcher gives no positions, but quickly rules out most texts.
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
-                value = match.re.groups
-                if len(match[value]) >= least and (kind != "random" or is_random(match[value])):
-                    found[row].append((kind, match.start(), match.start(value), match.end()))
-    ordered = [sorted(spans, key=lambda span: span[1]) for spans in found]
-    return pa.array(ordered, pa.list_(_SPAN))
+def _masked(text: str, spans: list[_Span], mask: str) -> str:
+    kept, covered = [], 0
+    for span in sorted(spans, key=lambda span: span.value_start):
+        if span.value_start > covered or not kept:
+            kept.append(text[covered : span.value_start])
+        covered = max(covered, span.end)
+    return mask.join([*kept, text[covered:]])
