@@ -42,8 +42,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
 
     def redact(rows: DataFrame) -> DataFrame:
-        masked = secret_scan.find_secrets(rows).withColumn("text", secret_scan.redacted())
-        length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        masked = secret_scan.mask_secrets(rows)
+        length = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
         return masked.withColumn("n_chars", length)
 
     return keeping_columns(docs, ["text", "n_chars"], redact)
