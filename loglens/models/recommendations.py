@@ -1,63 +1,113 @@
-"""Recommending items from what other shoppers bought around the same items.
+"""Recommending items by grouping users by taste.
 
-The model is item-to-item nearest neighbours on top of popularity. Two items are related when one
-user buys them within a few purchases of each other, so its cost is linear in the purchases, also
-for a shared account with a huge basket.
+The model is a mixture of a few tastes, each of which buys every item at its own rate. It is fitted
+by expectation and maximization over all purchases. No two purchases are ever paired, so a shared
+account with a huge basket costs no more than its purchases.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.models.holdout import last_day_start
 from loglens.models.outcome import Outcome
 from loglens.operators.enrich import purchases
-from loglens.operators.joins import join_summary
-from loglens.operators.ordered import top_per_group, with_grand_total, with_position
+from loglens.operators.joins import broadcast_if_small, join_summary
+from loglens.operators.ordered import top_per_group, with_position
 from loglens.operators.ranges import explode_range
-from loglens.session import materialize
+from loglens.session import materialize, scratch_tables
 
 _PURCHASE = ["user_id", "item_id"]
 
-# Added to an item's buyers, so that a single coincidence does not make a strong link.
-_SHRINKAGE = 5
-
-
-def item_neighbours(bought: DataFrame, items: DataFrame, reach: int, count: int) -> DataFrame:
-    """Each item's ``count`` nearest: those most often bought within ``reach`` purchases of it."""
-    in_turn = with_position(bought, ["user_id"], ["bought_at", "item_id"])
-    numbered = in_turn.select("user_id", F.col("position").alias("turn"), "item_id")
-    turn = F.col("turn")
-    around = F.array_remove(F.sequence(turn - reach, turn + reach), turn)
-    nearby = numbered.select("user_id", F.explode(around), "item_id")
-    links = (
-        numbered.join(nearby.toDF("user_id", "turn", "neighbour"), ["user_id", "turn"])
-        .groupBy("item_id", "neighbour")
-        .count()
-        .transform(join_summary, items, ["item_id"])
-        .withColumn("affinity", F.col("count") / (F.col("buyers") + _SHRINKAGE))
-    )
-    nearest = top_per_group(links, ["item_id"], [F.desc("affinity"), "neighbour"], count)
-    return nearest.select("item_id", "neighbour", "affinity")
+# Buyers that every item is given in addition, so that a coincidence does not make a taste.
+_SMOOTHING = 20
 
 
-def best_sellers(bought: DataFrame, items: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of the most bought items that ``count`` are new to that user."""
-    needs = bought.groupBy("user_id").agg((F.count("*") + count).alias("needed"))
-    ranked = with_grand_total(items, -F.col("buyers"), ["item_id"], F.lit(1), "rank")
-    wanted = explode_range(needs, F.lit(1), F.col("needed"), "rank")
-    return wanted.join(ranked, "rank").select(*_PURCHASE, "buyers")
+def _exact(value: str) -> str:
+    """Round to a binary fraction, so that sums are the same in any order and reruns agree."""
+    return f"rint(({value}) * 65536) / 65536"
+
+
+def _sums(rows: DataFrame, keys: list[str], shares: list[str]) -> DataFrame:
+    return rows.groupBy(keys).sum(*shares).toDF(*keys, *[f"sum_{share}" for share in shares])
+
 
+def taste_shares(bought: DataFrame, items: DataFrame, tastes: int, steps: int) -> DataFrame:
+    """Each ``user_id`` with a column for each taste: the probability that it is the user's.
 
-def _best_new(candidates: DataFrame, bought: DataFrame, score: str, count: int) -> DataFrame:
+    Each taste starts from the buyers of one best seller.
+    """
+    seeds = items.orderBy(F.desc("buyers"), "item_id").take(tastes)
+    shares = [f"taste{number}" for number in range(len(seeds))]
+    likes = [F.max(F.col("item_id") == seed.item_id).cast("double") for seed in seeds]
+
+    def normalized(weights: DataFrame) -> DataFrame:
+        summed = weights.withColumn("total", F.expr(f"greatest(1, {' + '.join(shares)})"))
+        return summed.selectExpr("user_id", *[f"{_exact(f'{s} / total')} AS {s}" for s in shares])
+
+    with scratch_tables(bought.sparkSession) as store:
+        users = store(normalized(bought.groupBy("user_id").agg(*likes).toDF("user_id", *shares)))
+        for _ in range(steps):
+            weighted = bought.join(users, "user_id")
+            demand = store(_sums(weighted, ["item_id"], shares))
+            sizes = np.array(demand.drop("item_id").groupBy().sum().first()) + 1
+            priors = dict(zip(shares, (sizes / sizes.sum()).tolist()))
+            # A purchase is left out of its own evidence, or rare items would fix users in place.
+            evidence = weighted.join(demand, "item_id").selectExpr(
+                "user_id",
+                *[
+                    f"{_exact(f'ln((sum_{s} - {s}) / {prior!r}D + {_SMOOTHING})')} AS {s}"
+                    for s, prior in priors.items()
+                ],
+            )
+            with_prior = [f"sum_{s} + {math.log(prior)!r}D AS {s}" for s, prior in priors.items()]
+            logs = _sums(evidence, ["user_id"], shares).selectExpr("user_id", *with_prior)
+            topped = logs.withColumn("top", F.array_max(F.array(*shares)))
+            odds = topped.selectExpr("user_id", *[f"exp({s} - top) AS {s}" for s in shares])
+            users = store(normalized(odds))
+        return materialize(users)
+
+
+def _appeal_by_group(bought: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's likeliest taste as ``group``, and each item's ``appeal`` to every group."""
+    shares = users.columns[1:]
+    listed = F.array(*shares)
+    grouped = users.withColumn("group", F.array_position(listed, F.array_max(listed)))
+    demand = materialize(_sums(bought.join(users, "user_id"), ["item_id"], shares))
+    sizes = np.array(demand.drop("item_id").groupBy().sum().first()) + 1
+    # A group's members have other tastes too, so it gets their blend of all tastes' rates.
+    appeals = []
+    for group, *blend in _sums(grouped, ["group"], shares).collect():
+        terms = [f"sum_{s} * {weight!r}D" for s, weight in zip(shares, (blend / sizes).tolist())]
+        appeals.append(f"struct({group}L AS group, {' + '.join(terms)} AS appeal)")
+    by_group = demand.selectExpr("item_id", f"inline(array({', '.join(appeals)}))")
+    return grouped.select("user_id", "group"), by_group
+
+
+def best_new_items(
+    bought: DataFrame, groups: DataFrame, appeal: DataFrame, count: int
+) -> DataFrame:
+    """Each user's ``count`` items not yet bought that appeal most to the user's ``group``."""
+    owned = bought.groupBy("user_id").agg((F.count("*") + count).alias("needed"))
+    needs = materialize(groups.join(owned, "user_id"))
+    deepest = needs.groupBy("group").agg(F.max("needed").alias("deepest"))
+    descending = materialize(appeal.withColumn("appeal", -F.col("appeal")))
+    numbered = with_position(descending, ["group"], ["appeal", "item_id"])
+    ranked = join_summary(numbered, deepest, ["group"])
+    lists = ranked.where("position <= deepest").selectExpr("group", "position AS rank", "item_id")
+    wanted = explode_range(needs, F.lit(1), F.col("needed"), "rank")
+    candidates = wanted.join(broadcast_if_small(materialize(lists)), ["group", "rank"])
     new = candidates.join(bought, _PURCHASE, "left_anti")
-    best = top_per_group(new, ["user_id"], [F.desc(score), "item_id"], count)
+    best = top_per_group(new, ["user_id"], ["rank"], count)
     return best.select("user_id", "position", "item_id")
 
 
 def recommend_for_last_day(
-    logs: DataFrame, count: int = 10, reach: int = 4, neighbours: int = 30
+    logs: DataFrame, count: int = 10, tastes: int = 32, steps: int = 8
 ) -> Outcome:
     """Recommend ``count`` new items to each user, learning from before the last day.
 
@@ -68,25 +118,14 @@ def recommend_for_last_day(
         purchases(logs).groupBy(_PURCHASE).agg(F.min("event_time").alias("bought_at"))
     )
     earlier = F.col("bought_at") < last_day_start(logs)
-    bought = firsts.where(earlier)
+    bought = firsts.where(earlier).select(_PURCHASE)
     items = materialize(bought.groupBy("item_id").agg(F.count("*").alias("buyers")))
-    users = bought.select("user_id").distinct()
-    popular = materialize(best_sellers(bought, items, count))
-
-    nearest = item_neighbours(bought, items, reach, neighbours)
-    related = join_summary(bought, nearest, ["item_id"]).select(
-        "user_id", F.col("neighbour").alias("item_id"), "affinity"
-    )
-    scored = (
-        related.unionByName(popular.select(*_PURCHASE, F.lit(0.0).alias("affinity")))
-        .groupBy(_PURCHASE)
-        # Decimals add up the same in any order, so ties fall the same way on every run.
-        .agg(F.sum(F.col("affinity").cast("decimal(8, 6)")).alias("affinity"))
-        .join(items, "item_id")
-        .withColumn("score", F.col("affinity") + F.col("buyers") / max(1, users.count()))
-    )
-    offers = materialize(_best_new(scored, bought, "score", count))
-    baseline = _best_new(popular, bought, "buyers", count)
+    users = bought.select("user_id", F.lit(0).alias("group")).distinct()
+    sales = items.selectExpr("item_id", "0 AS group", "buyers AS appeal")
+    offers = baseline = best_new_items(bought, users, sales, count)
+    if not items.isEmpty():
+        groups, appeal = _appeal_by_group(bought, taste_shares(bought, items, tastes, steps))
+        offers = materialize(best_new_items(bought, groups, appeal, count))
     later = firsts.where(~earlier).join(users, "user_id", "left_semi")
     return Outcome(offers, _hit_rates(later, model=offers, baseline=baseline))
 
