@@ -10,16 +10,23 @@ from loglens.functions.times import slot_of, slot_start
 _RANGE_CHUNK = 4096
 
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Repeat each row for every integer ``name`` from ``first`` to ``last``, however many."""
+def explode_range(
+    rows: DataFrame, first: Column, last: Column, name: str, spread: bool = False
+) -> DataFrame:
+    """Repeat each row for every integer ``name`` from ``first`` to ``last``, however many.
+
+    Ask for ``spread`` if a few rows can have very long ranges, so that many tasks share them.
+    """
     chunks = rows.where(first <= last).withColumn(
         "_from", F.explode(F.sequence(first, last, F.lit(_RANGE_CHUNK)))
     )
+    if spread:
+        chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_from")
     numbers = F.sequence("_from", F.least(F.col("_from") + (_RANGE_CHUNK - 1), last))
     return chunks.select(*rows.columns, F.explode(numbers).alias(name))
 
 
 def time_grid(spans: DataFrame, step: int, name: str) -> DataFrame:
     """Replace ``first`` and ``last`` by the start of every period of ``step`` seconds between."""
-    slots = explode_range(spans, slot_of("first", step), slot_of("last", step), name)
+    slots = explode_range(spans, slot_of("first", step), slot_of("last", step), name, spread=True)
     return slots.withColumn(name, slot_start(name, step)).drop("first", "last")

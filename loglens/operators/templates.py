@@ -11,7 +11,7 @@ WILDCARD = "<*>"
 NULL_LINE = "<null>"
 
 # Parts that vary from line to line whatever the fault, and the one word that stands for each. They
-# are applied in this order. Times and status codes are only masked when they are well-formed.
+# are applied in this order.
 _MASKS = (
     (r"\[\d\d/[A-Z][a-z]{2}/\d{4}(?::\d\d){3} [+-]\d{4}\]", "[<time>]"),
     (r'(?<=[\d"-] )"[^"]*', '"<text>'),
@@ -21,12 +21,21 @@ _MASKS = (
     (r"HTTP/\d(?:\.\d)?", "<protocol>"),
     (r'(?<=" )\d{3}(?= )', "<status>"),
 )
+# A part that has the usual shape but is at fault gets a placeholder that names the fault instead.
+_FAULT_MASKS = {
+    "bad_time": (_MASKS[0][0], "[<impossible_time>]"),
+    "bad_size": (r'(?<=" \d{3} )\d{19,}', "<oversized>"),
+}
 _WORD = r"[\p{L}\p{N}<>_.-]+"
 
 
-def masked(line: Column) -> Column:
+def masked(line: Column, error: Column) -> Column:
     """``line`` with its addresses, times, URLs and quoted texts replaced by placeholders."""
-    text = F.coalesce(line, F.lit(NULL_LINE))
+    named = [
+        F.when(error == fault, F.regexp_replace(line, *mask))
+        for fault, mask in _FAULT_MASKS.items()
+    ]
+    text = F.coalesce(*named, line, F.lit(NULL_LINE))
     return reduce(lambda value, mask: F.regexp_replace(value, *mask), _MASKS, text)
 
 
@@ -38,7 +47,8 @@ def learn_templates(rejected: DataFrame) -> DataFrame:
     aggregations: no two lines are ever compared.
     """
     text = F.col("text")
-    lines = rejected.withColumn("text", masked(F.col("raw_line"))).withColumns(
+    outlined = rejected.withColumn("text", masked(F.col("raw_line"), F.col("parse_error")))
+    lines = outlined.withColumns(
         {"separators": F.split(text, _WORD), "words": F.regexp_extract_all(text, F.lit(_WORD), 0)}
     )
     shaped = lines.withColumn("shape", F.md5(F.concat_ws("_", "parse_error", "separators")))
