@@ -11,6 +11,7 @@ from loglens.operators import enrich
 from loglens.operators.counting import windowed_counts
 from loglens.operators.ordered import top_per_group, with_latest_before
 from loglens.operators.sessions import REQUEST_ORDER, SESSION_GAP
+from loglens.session import materialize
 
 
 def term_counts(logs: DataFrame) -> DataFrame:
@@ -49,10 +50,13 @@ def rising_keywords(logs: DataFrame, window: int = HOUR, count: int = 10) -> Dat
 
 def last_search_attribution(logs: DataFrame, lookback: int = SESSION_GAP) -> DataFrame:
     """Per keyword: its searches, and the checkouts for which it was the host's last search."""
-    searches = enrich.distinct_requests(
-        enrich.keyword_searches(logs), "host", "event_time", "keyword"
+    marked = enrich.with_keyword(logs).withColumn("is_checkout", endpoints.is_checkout())
+    wanted = marked.where("is_checkout OR keyword IS NOT NULL")
+    events = materialize(
+        enrich.distinct_requests(wanted, "host", "event_time", "keyword", "is_checkout")
     )
-    checkouts = enrich.distinct_requests(enrich.checkout_requests(logs), "host", "event_time")
+    searches = events.where("keyword IS NOT NULL").drop("is_checkout")
+    checkouts = events.where("is_checkout").drop("is_checkout", "keyword")
     credits = (
         with_latest_before(checkouts, searches, ["host"], REQUEST_ORDER, lookback)
         .where(F.col("latest").isNotNull())
