@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 import re
 from collections.abc import Sequence
@@ -15,6 +16,11 @@ BROWSER = "browser"
 OS = "os"
 UNKNOWN_FAMILY = "Other"
 
+# So many rules of a kind become generated code. Any further ones are gone through as data, which
+# is slower for each rule but keeps the plan small however many there are.
+COMPILED_RULES = 100
+_RULE_LIST = "array<struct<hints array<string>, pattern string, family string, templated boolean>>"
+
 # Syntax whose reach is not obvious from the text: flags, look-arounds, quoting, numeric escapes,
 # and character classes that nest or begin with their own closing bracket.
 _OPAQUE_SYNTAX = re.compile(r"\(\?(?!:)|\\(?![dDsSwWbB])\w|\[[^\]]*\[|\[\^?\]|\\\]")
@@ -24,7 +30,8 @@ _OPAQUE_SYNTAX = re.compile(r"\(\?(?!:)|\\(?![dDsSwWbB])\w|\[[^\]]*\[|\[\^?\]|\\
 class AgentRule:
     """A pattern that may match anywhere in an agent, and the family that it stands for.
 
-    With ``templated`` set, ``$1`` in the family is replaced by the pattern's first group.
+    With ``templated`` set, ``$1`` in the family is replaced by the pattern's first group, and a
+    name that comes out empty is ``Other``.
     """
 
     rule_id: int
@@ -63,16 +70,37 @@ def matches(agent: Column, pattern: str) -> Column:
     return reduce(operator.or_, hints) & found if hints else found
 
 
+def _filled_in(agent: Column, pattern: Column, template: Column) -> Column:
+    # The added group is the first one only in a pattern that has none.
+    group = F.call_function("regexp_extract", agent, F.concat(pattern, F.lit("()")), F.lit(1))
+    name = F.replace(template, F.lit("$1"), group)
+    return F.when(name == "", UNKNOWN_FAMILY).otherwise(name)
+
+
 def _family_name(agent: Column, rule: AgentRule) -> Column:
-    if not rule.templated:
-        return F.lit(rule.family)
-    group = F.regexp_extract(agent, rule.pattern, 1)
-    return F.trim(F.replace(F.lit(rule.family), F.lit("$1"), group))
+    if rule.templated and ("$1" in rule.family or not rule.family):
+        return _filled_in(agent, F.lit(rule.pattern), F.lit(rule.family))
+    return F.lit(rule.family)
+
+
+def _first_listed(agent: Column, rules: Sequence[AgentRule]) -> Column:
+    def attempt(found: Column, rule: Column) -> Column:
+        hinted = F.exists(rule["hints"], lambda hint: agent.contains(hint))
+        filled = F.when(rule["templated"], _filled_in(agent, rule["pattern"], rule["family"]))
+        name = filled.otherwise(rule["family"])
+        return F.coalesce(found, F.when(hinted & F.rlike(agent, rule["pattern"]), name))
+
+    listed = [vars(rule) | {"hints": required_texts(rule.pattern) or [""]} for rule in rules]
+    nothing = F.lit(None).cast("string")
+    return F.aggregate(F.from_json(F.lit(json.dumps(listed)), _RULE_LIST), nothing, attempt)
 
 
 def family(rules: Sequence[AgentRule], kind: str, agent: str = "user_agent") -> Column:
     """The family given by the matching rule of ``kind`` with the lowest id, or ``Other``."""
     text = agent_text(agent)
     tried = sorted((rule for rule in rules if rule.kind == kind), key=lambda rule: rule.rule_id)
-    answers = [F.when(matches(text, rule.pattern), _family_name(text, rule)) for rule in tried]
+    compiled, listed = tried[:COMPILED_RULES], tried[COMPILED_RULES:]
+    answers = [F.when(matches(text, rule.pattern), _family_name(text, rule)) for rule in compiled]
+    if listed:
+        answers.append(_first_listed(text, listed))
     return F.coalesce(*answers, F.lit(UNKNOWN_FAMILY))

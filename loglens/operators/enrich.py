@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions import agents, endpoints
 from loglens.functions.agents import AgentRule
+from loglens.operators.joins import broadcast_if_small
+from loglens.session import materialize
 
 
 def distinct_requests(requests: DataFrame, *columns: Column | str) -> DataFrame:
@@ -77,3 +79,33 @@ def agent_families(logs: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
     """Each distinct ``user_agent`` with its ``browser``, ``os`` and ``hits``."""
     classified = with_os(with_browser(agent_traffic(logs), rules), rules)
     return classified.select("user_agent", "browser", "os", "hits")
+
+
+def with_families(
+    rows: DataFrame, rules: Sequence[AgentRule], source: DataFrame | None = None
+) -> DataFrame:
+    """Add ``browser`` and ``os``, trying the rules once for each distinct agent (batch).
+
+    The agents are listed from ``source`` if it is given, as that may be cheaper to read.
+    """
+    families = agent_families(source or rows, rules).drop("hits").toDF("_agent", "browser", "os")
+    known = broadcast_if_small(materialize(families))
+    return rows.join(known, agents.agent_text() == F.col("_agent")).drop("_agent")
+
+
+def family_moves(logs: DataFrame, old: Sequence[AgentRule], new: Sequence[AgentRule]) -> DataFrame:
+    """The ``hits`` and distinct ``agents`` that go from each old family to each new one."""
+    moves = [
+        F.struct(
+            F.lit(kind).alias("rule_kind"),
+            agents.family(old, kind).alias("old_family"),
+            agents.family(new, kind).alias("new_family"),
+        )
+        for kind in (agents.BROWSER, agents.OS)
+    ]
+    return (
+        agent_traffic(logs)
+        .select(F.inline(F.array(*moves)), "hits")
+        .groupBy("rule_kind", "old_family", "new_family")
+        .agg(F.sum("hits").alias("hits"), F.count("*").alias("agents"))
+    )

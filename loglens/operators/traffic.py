@@ -12,10 +12,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions import agents, endpoints, responses
+from loglens.functions import endpoints, responses
 from loglens.functions.agents import AgentRule
 from loglens.functions.times import HOUR, MINUTE, floor_time, seconds
-from loglens.operators.enrich import distinct_requests, page_requests
+from loglens.operators.enrich import distinct_requests, page_requests, with_families
 from loglens.operators.ordered import with_trailing
 from loglens.operators.runs import as_spans, merge_runs
 from loglens.session import materialize
@@ -29,8 +29,7 @@ def daily_cube(logs: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
         F.to_date("event_time").alias("day"),
         "host",
         F.coalesce("country_code", F.lit("-")).alias("country_code"),
-        agents.family(rules, agents.BROWSER).alias("browser"),
-        agents.family(rules, agents.OS).alias("os"),
+        "user_agent",
         F.lit(1).alias("requests"),
         endpoints.is_checkout().cast("int").alias("checkouts"),
         responses.bytes_sent().alias("total_bytes"),
@@ -43,7 +42,8 @@ def daily_cube(logs: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
     ]
     # Requests are reduced to visitors first, because the subsets multiply their input by eight.
     return (
-        requests.groupBy("day", "host", *dimensions)
+        with_families(requests, rules, source=logs)
+        .groupBy("day", "host", *dimensions)
         .agg(*sums)
         .groupingSets(subsets, "day", "host", *dimensions)
         .agg(*sums)

@@ -6,8 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.functions import endpoints
 from loglens.operators import enrich, ingest_audits
-from loglens.sources.agent_rules import built_in_rules, read_rules, rules_from_table
+from loglens.session import new_work_dir
+from loglens.sources import agent_rules
+from loglens.sources.agent_rules import built_in_rules, read_rule_file, read_rules, rules_from_table
 from loglens.sources.datasets import read_requests, read_table
+from loglens.sources.exports import write_report
+
+# Rules that name families after what they capture, to try out when no rule file is given.
+_PROPOSED_RULES = [
+    ("browser", "([a-z]+)(?:bot/|-spider)", "$1 crawler"),
+    ("browser", "^(fetchling|pullkit)/", "$1"),
+    ("os", "Windows NT ([0-9.]+)", "Windows $1"),
+    ("os", "(FreeBSD|OpenBSD)", "$1"),
+]
 
 
 def extract_query_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +44,33 @@ def classify_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.agent_families(read_requests(spark, data_dir), read_rules(spark, data_dir))
 
 
-def full_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each distinct user agent the customary families of the built-in rules, bots by name."""
-    return enrich.agent_families(read_requests(spark, data_dir), built_in_rules())
+def full_agent_families(
+    spark: SparkSession, data_dir: str, rule_file: str | None = None
+) -> DataFrame:
+    """Give each distinct user agent the families of a community rule file, or the built-in ones."""
+    rules = read_rule_file(spark, rule_file) if rule_file else built_in_rules()
+    return enrich.agent_families(read_requests(spark, data_dir), rules)
+
+
+def apply_agent_rule_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rule_file: str | None = None
+) -> DataFrame:
+    """Show how much traffic a rule file would move between the families of the rule table.
+
+    Without a ``rule_file``, one is made of a few proposed rules followed by the table's. The usable
+    rules are kept as ``rules.yaml`` for the counting jobs, and ``report.json`` lists the others.
+    """
+    folder = output_dir or new_work_dir(spark, "rules")
+    table = read_table(spark, data_dir, "agent_rules")
+    if rule_file is None:
+        rule_file = f"{folder}/proposed.yaml"
+        in_use = table.orderBy("rule_id").drop("rule_id").dropna().collect()
+        agent_rules.write_rule_file(spark, rule_file, _PROPOSED_RULES + in_use)
+    rules, broken = agent_rules.load_rule_file(spark, rule_file)
+    entries = [(rule.kind, rule.pattern, rule.family) for rule in rules]
+    agent_rules.write_rule_file(spark, f"{folder}/rules.yaml", entries)
+    write_report(spark, folder, {"invalid_patterns": [rule.pattern for rule in broken]})
+    return enrich.family_moves(read_requests(spark, data_dir), rules_from_table(table), rules)
 
 
 def agent_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,30 @@ SELECT *,
     CASE WHEN "matched" = 0 THEN 'unused' WHEN won = 0 THEN 'shadowed' ELSE 'active' END AS status
 FROM usage
 """
+
+APPLY_AGENT_RULE_FILE = f"""
+WITH listed AS (
+    SELECT rule_kind, (1, rule_id) AS turn, agent_pattern, family_name FROM agent_rules
+    UNION ALL VALUES
+        ('browser', (0, 1), '([a-z]+)(?:bot/|-spider)', '$1 crawler'),
+        ('browser', (0, 2), '^(fetchling|pullkit)/', '$1'),
+        ('os', (0, 1), 'Windows NT ([0-9.]+)', 'Windows $1'),
+        ('os', (0, 2), '(FreeBSD|OpenBSD)', '$1')
+),
+known AS (
+    SELECT user_agent, hits, unnest(['browser', 'os']) AS kind,
+        unnest([{family("browser")}, {family("os")}]) AS old_family
+    FROM {_AGENTS}
+)
+SELECT kind AS rule_kind, old_family, coalesce(nullif(named, ''), 'Other') AS new_family,
+    sum(hits)::BIGINT AS hits, count(*) AS agents
+FROM (
+    SELECT *, (
+        SELECT arg_min(
+            replace(family_name, '$1', try(regexp_extract(user_agent, agent_pattern, 1))), turn)
+        FROM listed WHERE rule_kind = kind AND try(regexp_matches(user_agent, agent_pattern))
+    ) AS named
+    FROM known
+)
+GROUP BY ALL
+"""

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import logging
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.agents import BROWSER, OS, AgentRule
+from loglens.sources import filesystem
 from loglens.sources.datasets import read_table
 
-# Rules are configuration and become part of the query plan, so their number is bounded.
-MAX_RULES = 5000
+_LOG = logging.getLogger(__name__)
 
 # The endings of robots' names, and families that are called as they call themselves.
 _ROBOT_WORDS = "bot Bot spider Spider crawler Crawler".split()
@@ -72,18 +75,28 @@ _RULE_FILE_SECTIONS = (
     (BROWSER, "user_agent_parsers", "family_replacement"),
     (OS, "os_parsers", "os_replacement"),
 )
+# A line of such a file: a section's name, or a field with a quoted or a plain value.
+_RULE_FILE_LINE = re.compile(
+    r"""\s*(?P<opens>-\s+)?(?P<name>\w+):\s*"""
+    r"""(?:'(?P<single>(?:[^']|'')*)'|(?P<double>"(?:[^"\\]|\\.)*")|(?P<plain>.*?))"""
+    r"\s*(?:(?<=\s)#.*)?"
+)
+
+RuleDocument = Mapping[str, Sequence[Mapping[str, str]]]
+
+
+def _compiles(pattern: Column | str) -> Column:
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
 def rules_from_table(rules: DataFrame) -> list[AgentRule]:
-    """The usable rules of a rule table. A pattern that Spark cannot compile matches nothing."""
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "agent_pattern")
-    rows = rules.withColumn("usable", compiled.isNotNull()).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a rule table can hold at most {MAX_RULES} rules")
+    """The usable rules of a rule table. A pattern that Spark cannot compile matches nothing.
+
+    Rules are configuration: they are written by hand, and become part of the query plan.
+    """
     return [
         AgentRule(row.rule_id, row.rule_kind, row.agent_pattern, row.family_name)
-        for row in rows
-        if row.usable
+        for row in rules.where(_compiles("agent_pattern")).collect()
     ]
 
 
@@ -92,17 +105,65 @@ def read_rules(spark: SparkSession, data_dir: str) -> list[AgentRule]:
     return rules_from_table(read_table(spark, data_dir, "agent_rules"))
 
 
-def rules_from_document(document: Mapping[str, Sequence[Mapping[str, str]]]) -> list[AgentRule]:
+def rules_from_document(document: RuleDocument) -> list[AgentRule]:
     """The rules of a loaded community ``regexes.yaml``; a family defaults to the first group."""
+
+    def pattern(entry: Mapping[str, str]) -> str:
+        return ("(?i)" if entry.get("regex_flag") == "i" else "") + entry["regex"]
+
     return _numbered(
         [
-            (kind, entry["regex"], entry.get(family_field, "$1"))
+            (kind, pattern(entry), entry.get(family_field, "$1"))
             for kind, section, family_field in _RULE_FILE_SECTIONS
             for entry in document.get(section, ())
         ]
     )
 
 
+def load_rule_file(spark: SparkSession, path: str) -> tuple[list[AgentRule], list[AgentRule]]:
+    """The usable rules of a community ``regexes.yaml``, and those that do not compile."""
+    document: dict[str, list[dict[str, str]]] = {}
+    entries: list[dict[str, str]] = []
+    for line in filesystem.read_text(spark, path).split("\n"):
+        if re.fullmatch(r"\s*(#.*|---)?\s*", line):
+            continue
+        if not (field := _RULE_FILE_LINE.fullmatch(line)):
+            raise ValueError(f"{path} is not laid out as a rule file: {line!r}")
+        if line[0].isalpha():
+            entries = document.setdefault(field["name"], [])
+            continue
+        if field["opens"] or not entries:
+            entries.append({})
+        text = field["plain"] if field["single"] is None else field["single"].replace("''", "'")
+        entries[-1][field["name"]] = json.loads(field["double"]) if field["double"] else text
+    rules = rules_from_document(document)
+    patterns = [(rule.rule_id, rule.pattern) for rule in rules]
+    listed = spark.createDataFrame(patterns, "rule_id bigint, pattern string").coalesce(1)
+    broken = {row.rule_id for row in listed.where(~_compiles("pattern")).collect()}
+    usable = [rule for rule in rules if rule.rule_id not in broken]
+    return usable, [rule for rule in rules if rule.rule_id in broken]
+
+
+def read_rule_file(spark: SparkSession, path: str) -> list[AgentRule]:
+    """The usable rules of a community ``regexes.yaml``. The others are logged."""
+    usable, broken = load_rule_file(spark, path)
+    for rule in broken:
+        _LOG.warning("%s: %r is no regular expression, and matches nothing", path, rule.pattern)
+    return usable
+
+
+def write_rule_file(spark: SparkSession, path: str, entries: Sequence[Sequence[str]]) -> None:
+    """Write entries of kind, pattern and family, in their order, as a community rule file."""
+    lines = []
+    for wanted, section, family_field in _RULE_FILE_SECTIONS:
+        lines.append(f"{section}:")
+        for _, pattern, family in (entry for entry in entries if entry[0] == wanted):
+            lines.append(f"  - regex: {json.dumps(pattern)}")
+            if family != "$1":
+                lines.append(f"    {family_field}: {json.dumps(family)}")
+    filesystem.write_text(spark, path, "\n".join(lines) + "\n")
+
+
 def built_in_rules() -> list[AgentRule]:
     """Rules for the widely used browsers, tools and systems, for sites that keep none."""
     return _numbered(
@@ -113,6 +174,6 @@ def built_in_rules() -> list[AgentRule]:
 
 def _numbered(entries: Sequence[tuple[str, str, str]]) -> list[AgentRule]:
     return [
-        AgentRule(rule_id, kind, pattern, family, templated="$1" in family)
+        AgentRule(rule_id, kind, pattern, family, templated=True)
         for rule_id, (kind, pattern, family) in enumerate(entries, start=1)
     ]
