@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from loglens.sources import filesystem
 
@@ -58,10 +59,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     return _spread(rows, f"{data_dir}/{name}.parquet") if spread else rows
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Stream Parquet files in batches sized to the cluster, however long the backlog is."""
+def in_bounded_batches(spark: SparkSession) -> DataStreamReader:
+    """A reader of files in batches sized to the cluster, however long the backlog is."""
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
+def stream_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Stream the Parquet files of a folder."""
+    return in_bounded_batches(spark).schema(schema).parquet(folder)
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.sources.datasets import in_bounded_batches
+
 
 def read_log_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The lines of all text files below ``folder`` as ``file_name`` and ``raw_line``.
@@ -12,7 +14,7 @@ def read_log_files(spark: SparkSession, folder: str, streaming: bool = False) ->
     Only a line feed ends a line, so a stray carriage return does not cut one in two. Bytes that
     are not UTF-8 become U+FFFD.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = in_bounded_batches(spark) if streaming else spark.read
     text = reader.schema("value string").text(folder, lineSep="\n", recursiveFileLookup=True)
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

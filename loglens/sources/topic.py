@@ -22,6 +22,7 @@ MESSAGE_SCHEMA = SCHEMAS["log_messages"]
 
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
+_BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 def _check_name(name: str | None) -> None:
@@ -63,9 +64,14 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they come."""
-        reader = spark.readStream.format("kafka").options(**self._reader_settings(spark))
+        reader = spark.readStream.format("kafka").options(**self.stream_settings(spark))
         return from_kafka_records(reader.load())
 
+    def stream_settings(self, spark: SparkSession) -> dict[str, str]:
+        """The connector's options. A backlog is worked off in batches sized to the cluster."""
+        batch = spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
+        return {"maxOffsetsPerTrigger": str(batch), **self._reader_settings(spark)}
+
     def _reader_settings(self, spark: SparkSession) -> dict[str, str]:
         # minPartitions cuts busy partitions into offset ranges, so no core parses one alone.
         cores = spark.sparkContext.defaultParallelism
