@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loglens import maintenance, serving
 from loglens.functions.agents import AgentRule
@@ -16,7 +16,7 @@ from loglens.metrics import LIFETIME
 from loglens.operators.parsing import render_log_lines
 from loglens.plans.catalog import all_jobs
 from loglens.session import build_session
-from loglens.sources.agent_rules import built_in_rules, rules_from_table
+from loglens.sources.agent_rules import built_in_rules, read_rule_file, rules_from_table
 from loglens.sources.counter_store import CounterStore
 from loglens.sources.datasets import SCHEMAS, read_requests
 from loglens.sources.exports import export_dataset
@@ -34,11 +34,13 @@ def publish(options: argparse.Namespace) -> None:
 
 
 def dashboard(options: argparse.Namespace) -> None:
-    """Count the topic's lines, purge old counters and keep the six feeds current."""
+    """Count the topic's lines, purge old counters and keep the feeds and panels current."""
     spark = build_session()
     source, rules = _topic(options).stream(spark), _rules(spark, options)
     store, progress = _store(options, "minute"), (options.checkpoint, options.trigger)
-    finish(start_dashboard(source, rules, store, options.output, *progress, options.lifetime))
+    settings = {"lifetime": options.lifetime, "replay": options.replay}
+    settings["regions"] = _regions(options)
+    finish(start_dashboard(source, rules, store, options.output, *progress, **settings))
 
 
 def consume(options: argparse.Namespace) -> None:
@@ -46,11 +48,11 @@ def consume(options: argparse.Namespace) -> None:
     spark = build_session()
     source, rules = _topic(options).stream(spark), _rules(spark, options)
     store = _store(options, "hour")
-    progress = options.checkpoint, options.trigger, options.horizon
+    progress = options.checkpoint, options.trigger
     if options.by_event_time:
-        finish(*start_event_time_consumer(source, rules, store, options.by_event_time, *progress))
+        finish(start_event_time_consumer(source, rules, store, options.by_event_time, *progress))
     else:
-        finish(start_consumer(source, rules, store, *progress))
+        finish(start_consumer(source, rules, store, *progress, options.horizon))
 
 
 def backfill(options: argparse.Namespace) -> None:
@@ -66,9 +68,12 @@ def expire(options: argparse.Namespace) -> None:
 
 
 def serve(options: argparse.Namespace) -> None:
-    """Write the six dashboard feeds from the counter tables."""
+    """Write the six feeds and the six panels from the counter tables."""
     counters = _store(options).unexpired(options.as_of, options.lifetime)
-    serving.write_feeds(counters, options.as_of, options.output, options.lifetime)
+    feeds, panels = f"{options.output}/feeds", f"{options.output}/panels"
+    serving.write_feeds(counters, options.as_of, feeds, options.lifetime)
+    regions = _regions(options)
+    serving.write_current_panels(counters, regions, options.as_of, panels, options.lifetime)
 
 
 def run(options: argparse.Namespace) -> None:
@@ -106,9 +111,16 @@ def _store(options: argparse.Namespace, live_period: str | None = None) -> Count
 def _rules(spark: SparkSession, options: argparse.Namespace) -> list[AgentRule]:
     if options.rules is None:
         return built_in_rules()
+    if options.rules.endswith((".yaml", ".yml")):
+        return read_rule_file(spark, options.rules)
     return rules_from_table(spark.read.schema(SCHEMAS["agent_rules"]).parquet(options.rules))
 
 
+def _regions(options: argparse.Namespace) -> DataFrame | None:
+    reader = build_session().read.schema(SCHEMAS["map_regions"])
+    return reader.parquet(options.regions) if options.regions else None
+
+
 def _parser() -> argparse.ArgumentParser:
     data, transport, stream, store, rules, clock, expiry, feeds = (
         argparse.ArgumentParser(add_help=False) for _ in range(8)
@@ -129,8 +141,9 @@ def _parser() -> argparse.ArgumentParser:
         help="partition width of new tables (default: day, but narrower for an endless stream)",
     )
     expiry.add_argument("--lifetime", type=int, default=LIFETIME, help="seconds a counter lasts")
-    feeds.add_argument("--output", required=True, help="folder for the feeds")
-    rules.add_argument("--rules", help="Parquet table of agent rules (default: built-in rules)")
+    feeds.add_argument("--output", required=True, help="folder for the feeds and panels")
+    feeds.add_argument("--regions", help="Parquet table of the map's regions (default: all codes)")
+    rules.add_argument("--rules", help="agent rules as Parquet or regexes.yaml (default: built in)")
     clock.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
@@ -149,8 +162,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(publish, data, transport).add_argument("--topic", required=True)
-    command(dashboard, transport, stream, store, rules, expiry, feeds)
-    consumer = command(consume, transport, stream, store, rules)
+    command(dashboard, transport, stream, store, rules, expiry, feeds).add_argument(
+        "--replay", action="store_true", help="follow a recorded topic's time instead of the clock"
+    )
+    consumer = command(consume, transport, stream, store, rules).add_mutually_exclusive_group()
     consumer.add_argument("--horizon", type=int, help="seconds for which a minute stays open")
     consumer.add_argument(
         "--by-event-time",

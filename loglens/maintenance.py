@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.agents import AgentRule
-from loglens.functions.times import DAY, HOUR, floor_time
-from loglens.metrics import METRICS
-from loglens.operators import counter_upkeep, parsing
+from loglens.functions.times import DAY, HOUR, floor_time, moment, seconds
+from loglens.metrics import LIFETIME, METRICS, WINDOW
+from loglens.operators import counter_upkeep, parsing, profiles
 from loglens.operators.counting import count_metrics
-from loglens.session import cached
+from loglens.session import cached, scratch_tables
 from loglens.sources.counter_store import COUNTERS, CounterStore
 from loglens.sources.datasets import SCHEMAS
 from loglens.sources.log_files import read_log_files
-from loglens.sources.tables import KeyedTable, Layout
+from loglens.sources.tables import FILE_BYTES, KeyedTable, Layout
 
 REFUSED_COUNTERS = Layout(f"{COUNTERS.schema}, reason string", COUNTERS.key, COUNTERS.time)
 REFUSED_WRITES = Layout(
@@ -36,6 +36,22 @@ ROLLUPS = Layout(
     key=("grain", "period_start", "metric", "counter_key"),
     time="period_start",
 )
+LANDED_REQUESTS = Layout(SCHEMAS["web_requests"], ("request_id",), "arrived_at", period="hour")
+ARCHIVED_REQUESTS = Layout(SCHEMAS["web_requests"], key=("request_id",), time="event_time")
+
+_PROFILE = "country_code string, browser string, os string"
+PROFILED_CHECKOUTS = Layout(
+    f"request_id bigint, user_id string, event_time timestamp_ntz, {_PROFILE}",
+    key=("user_id", "request_id"),
+    time="event_time",
+)
+PROFILE_HISTORY = Layout(
+    f"""
+    user_id string, version int, {_PROFILE}, valid_from timestamp_ntz, valid_to timestamp_ntz,
+    checkouts bigint
+    """,
+    key=("user_id", "version"),
+)
 
 
 def load_counters(counters: DataFrame, store: CounterStore, quarantine: KeyedTable) -> None:
@@ -43,7 +59,7 @@ def load_counters(counters: DataFrame, store: CounterStore, quarantine: KeyedTab
     fitting, refused = counter_upkeep.split_by_fault(counters, counter_upkeep.typed_table_fault())
     store.create_tables()
     quarantine.insert_missing(refused)
-    store.upsert(fitting)
+    store.merge(fitting)
 
 
 def describe_tables(store: CounterStore) -> DataFrame:
@@ -66,7 +82,7 @@ def apply_writes(writes: DataFrame, store: CounterStore, quarantine: KeyedTable)
     """Merge counter writes into the store; invalid ones become :data:`REFUSED_WRITES`."""
     valid, refused = counter_upkeep.split_by_fault(writes, counter_upkeep.write_fault())
     quarantine.insert_missing(refused.distinct())
-    store.upsert(counter_upkeep.winning_writes(valid))
+    store.merge(counter_upkeep.winning_writes(valid))
 
 
 def backfill(
@@ -82,34 +98,80 @@ def backfill(
     """
     lines = read_log_files(store.spark, source) if isinstance(source, str) else source
     parsed = parsing.parse_lines(lines.select("file_name", "raw_line"))
-    invalid = parsing.invalid_logs(parsed)
-    quarantine.insert_missing(invalid.groupBy(invalid.columns).agg(F.count("*").alias("copies")))
-    store.upsert(count_metrics(parsing.valid_logs(parsed), rules))
+    is_invalid = F.col("parse_error").isNotNull()
+    faults = [F.when(is_invalid, F.col(name)).alias(name) for name in UNREADABLE_LINES.key]
+    counted = ["event_time", "country_code", "endpoint", "response_code", "user_agent"]
+    with scratch_tables(store.spark) as keep:
+        once = keep(parsed.select(*faults, "parse_error", *counted))
+        invalid = once.where(is_invalid).groupBy(*UNREADABLE_LINES.key, "parse_error")
+        quarantine.insert_missing(invalid.agg(F.count("*").alias("copies")))
+        store.merge(count_metrics(once.where(~is_invalid), rules))
 
 
 def repair(recounts: DataFrame, store: CounterStore) -> DataFrame:
     """Store ``hits_after`` wherever late requests made it exceed ``hits_before``; return those."""
     corrections = recounts.where(F.col("hits_after") > F.col("hits_before"))
-    store.upsert(corrections.withColumnRenamed("hits_after", "hits"))
+    store.merge(corrections.withColumnRenamed("hits_after", "hits"))
     return corrections
 
 
-def archive_rollups(counters: DataFrame, archive: KeyedTable) -> None:
+def archive_rollups(
+    counters: DataFrame,
+    archive: KeyedTable,
+    as_of: datetime | None = None,
+    lifetime: int = LIFETIME,
+) -> None:
     """Replace the hours that ``counters`` cover, and their days, in a :data:`ROLLUPS` table.
 
     A day is summed from all its hours in the archive, so it stays whole although the counters of
-    its earlier hours have long expired.
+    its earlier hours have long expired. A scheduled run passes ``as_of``: an archived hour that has
+    begun to expire by then is left alone, as ``counters`` hold only the rest of it.
     """
-    with cached(counter_upkeep.hourly_rollup(counters)) as hours:
+    with cached(counter_upkeep.hourly_rollup(counters)) as covered:
         day = floor_time("period_start", DAY)
-        first_day, last_day = hours.agg(F.min(day), F.max(day)).first()
+        first_day, last_day = covered.agg(F.min(day), F.max(day)).first()
         if first_day is None:
             return
         archive.recover()
-        other_hours = (
-            archive.read(first_day, last_day + timedelta(seconds=DAY - HOUR))
-            .where(F.col("grain") == "hour")
-            .join(hours.select("period_start").distinct(), "period_start", "left_anti")
-        )
-        rollups = hours.unionByName(counter_upkeep.daily_rollup(hours.unionByName(other_hours)))
-        archive.replace(rollups.select("grain", "period_start").distinct(), rollups)
+        archived = archive.read(first_day, last_day + timedelta(seconds=DAY - HOUR))
+        archived_hours = archived.where(F.col("grain") == "hour")
+        is_expiring = F.col("period_start") + seconds(WINDOW + lifetime) <= moment(as_of)
+        closed = archived_hours.where(is_expiring).select("period_start").distinct()
+        hours = covered.join(closed, "period_start", "left_anti")
+        renewed = hours.select("period_start").distinct()
+        all_hours = hours.unionByName(archived_hours.join(renewed, "period_start", "left_anti"))
+        rollups = hours.unionByName(counter_upkeep.daily_rollup(all_hours))
+        periods = rollups.select("grain", "period_start").distinct()
+        archive.replace(archived.join(periods, periods.columns, "left_semi"), rollups)
+    archive.fold()
+
+
+def compact_requests(
+    landing: KeyedTable, archive: KeyedTable, cutoff: datetime, file_bytes: int = FILE_BYTES
+) -> None:
+    """Move the :data:`LANDED_REQUESTS` that arrived before ``cutoff`` to :data:`ARCHIVED_REQUESTS`.
+
+    Each day that gains rows is left in files of about ``file_bytes``. Rows leave the landing table
+    last, and the archive takes none twice, so a stop in between does no harm.
+    """
+    last = cutoff - timedelta.resolution
+    due = landing.read(until=last).where(F.col("arrived_at").isNotNull())
+    archive.insert_missing(due.dropDuplicates(["request_id"]), file_bytes)
+    landing.purge_through(last)
+
+
+def load_profiles(
+    delivery: DataFrame, rules: Sequence[AgentRule], checkouts: KeyedTable, history: KeyedTable
+) -> None:
+    """Merge a delivery of requests into a :data:`PROFILE_HISTORY` table.
+
+    A late checkout can split any earlier version, so ``checkouts`` (:data:`PROFILED_CHECKOUTS`)
+    keeps them all, and the delivery's users are worked out anew. More checkouts never make fewer
+    versions, so the new rows replace all of a user's old ones.
+    """
+    with scratch_tables(history.spark) as keep:
+        delivered = keep(profiles.profiled_checkouts(delivery, rules))
+        checkouts.insert_missing(delivered)
+        users = keep(delivered.select("user_id").distinct())
+        affected = keep(checkouts.read().join(users, "user_id", "left_semi"))
+        history.upsert(profiles.profile_versions(affected))

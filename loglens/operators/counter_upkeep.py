@@ -50,6 +50,12 @@ def winning_writes(writes: DataFrame) -> DataFrame:
     return writes.groupBy(*COUNTER_KEY, "stamped_at").agg(winner["hits"].alias("hits"))
 
 
+def counter_versions(counters: DataFrame, writes: DataFrame) -> DataFrame:
+    """Stored counters, which have no ``written_at``, together with the valid writes to them."""
+    valid = writes.where(write_fault().isNull()).drop("write_id")
+    return counters.unionByName(valid, allowMissingColumns=True)
+
+
 def minute_counts(counters: DataFrame, window: int = WINDOW) -> DataFrame:
     """One count per key and ``minute_end``: the newest of its ``versions``, which retries leave."""
     by_minute = counters.withColumn("minute_end", floor_time("stamped_at", window))

@@ -6,15 +6,18 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.arithmetic import percentage, widened
+from loglens.functions.times import MINUTE, seconds, slot_of
 from loglens.metrics import (
     BROWSERS,
     CHARTED_CODES,
     CHARTED_KEYWORDS,
     COUNTRIES,
     LIFETIME,
+    MAX_AGE,
     METRICS,
     ORDERS,
     ORDERS_KEY,
@@ -25,6 +28,10 @@ from loglens.metrics import (
 )
 from loglens.operators import snapshots
 from loglens.operators.counter_upkeep import has_integer_key
+from loglens.operators.counting import COUNTER_KEY
+
+_STACKED = {REQUESTS.name: CHARTED_CODES, SEARCHES.name: CHARTED_KEYWORDS}
+_PIES = [OS.name, BROWSERS.name]
 
 
 def with_typed_key(rows: DataFrame, metric: Metric) -> DataFrame:
@@ -94,6 +101,63 @@ def map_base_layer(counters: DataFrame, regions: DataFrame, as_of: datetime | No
     return snapshots.join_countries(latest, regions, "left").withColumn("status", status)
 
 
+def _charted(counters: DataFrame, regions: DataFrame | None) -> DataFrame:
+    """The rows that a panel can show, with a ``series_id`` if it stacks them."""
+    metric, key = F.col("metric"), F.col("counter_key")
+    places = [
+        F.when((metric == name) & key.isin(*keys), F.array_position(F.lit(list(keys)), key))
+        for name, keys in _STACKED.items()
+    ]
+    rows, on_map = counters.withColumn("series_id", F.coalesce(*places)), metric == COUNTRIES.name
+    if regions is not None:
+        on_map &= key.isin(regions.select("country_code"))
+    is_orders = (metric == ORDERS.name) & (key == ORDERS_KEY)
+    return rows.where(F.col("series_id").isNotNull() | metric.isin(_PIES) | is_orders | on_map)
+
+
+def _drawn(snapshot: DataFrame, panel: Sequence[str]) -> DataFrame:
+    """Zero or drop the stale rows of each ``panel``, and add ``stack_top`` and ``pct``."""
+    stacked, whole = F.col("series_id").isNotNull(), Window.partitionBy(*panel)
+    share = percentage(F.col("hits"), F.sum(widened(F.col("hits"))).over(whole))
+    figures = {
+        "stack_top": F.when(stacked, F.sum("hits").over(whole.orderBy("series_id"))),
+        "pct": F.when(F.col("metric").isin(_PIES), share),
+    }
+    shown = snapshots.zero_if_stale(snapshot.where(stacked | snapshots.is_fresh()))
+    return shown.withColumns(figures).select(*panel, "counter_key", "stamped_at", "hits", *figures)
+
+
+def current_panels(snapshot: DataFrame, regions: DataFrame | None) -> DataFrame:
+    """What the six panels show of a snapshot. Without ``regions``, the map has every country."""
+    return _drawn(_charted(snapshot, regions), ["as_of", "metric"])
+
+
+def answer_polls(polls: DataFrame, versions: DataFrame, regions: DataFrame) -> DataFrame:
+    """The panel of each poll, from the ``versions`` that were both stamped and written by then.
+
+    Each key's history is cut into the spells in which one version is shown. A spell is matched
+    with the polls of its own minutes, so a poll meets about one version of each key.
+    """
+    in_turn = Window.partitionBy(*COUNTER_KEY).orderBy("since")
+    newest = F.max(F.struct("stamped_at", "written_at", "hits")).over(in_turn)
+    shown_for = F.when(F.col("series_id").isNull(), seconds(MAX_AGE)).otherwise(seconds(LIFETIME))
+    last = F.least("until", F.col("stamped_at") + shown_for)
+    minutes = F.sequence(slot_of("since", MINUTE), slot_of(last, MINUTE))
+    spells = (
+        _charted(versions, regions)
+        .withColumn("since", F.greatest("stamped_at", "written_at"))
+        .withColumns({"newest": newest, "until": F.lead("since").over(in_turn)})
+        .select(*COUNTER_KEY, "series_id", "since", "until", "newest.stamped_at", "newest.hits")
+        .where(F.col("since") <= last)
+        .withColumn("minute", F.explode(minutes))
+    )
+    now = F.col("as_of")
+    asked = polls.select("poll_id", "metric", F.col("polled_at").alias("as_of")).distinct()
+    met = asked.withColumn("minute", slot_of(now, MINUTE)).join(spells, ["metric", "minute"])
+    ends = F.least("until", F.col("stamped_at") + seconds(LIFETIME))
+    return _drawn(met.where((F.col("since") <= now) & (now < ends)), ["poll_id", "metric"])
+
+
 def all_panels(counters: DataFrame, regions: DataFrame) -> DataFrame:
     """What the six panels show at every poll. Columns that a panel does not use are null."""
     countries = snapshots.replay_fresh_polls(snapshots.of_metric(counters, COUNTRIES))

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import enrich, networks, orders, searches
+from loglens import maintenance
+from loglens.functions.times import DAY, floor_time, moment, seconds
+from loglens.operators import enrich, networks, orders, searches, typos
+from loglens.session import new_work_dir
+from loglens.sources.agent_rules import read_rules
 from loglens.sources.datasets import read_requests
+from loglens.sources.tables import KeyedTable
 
 
 def clean_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +19,26 @@ def clean_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.term_counts(read_requests(spark, data_dir))
 
 
+def correct_search_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map misspelt terms to the popular ones probably meant, and count the demand they hide."""
+    return typos.correct_terms(searches.term_counts(read_requests(spark, data_dir)))
+
+
+def shopper_profile_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load, day by day, the versions of each account's country, browser and operating system."""
+    folder = output_dir or new_work_dir(spark, "profiles")
+    checkouts = KeyedTable(spark, f"{folder}/checkouts", maintenance.PROFILED_CHECKOUTS)
+    history = KeyedTable(spark, f"{folder}/history", maintenance.PROFILE_HISTORY)
+    requests, rules = read_requests(spark, data_dir), read_rules(spark, data_dir)
+    arrival = F.col("arrived_at")
+    for [day] in sorted(requests.select(floor_time(arrival, DAY)).distinct().collect()):
+        delivery = requests.where((arrival >= moment(day)) & (arrival < moment(day) + seconds(DAY)))
+        maintenance.load_profiles(delivery, rules, checkouts, history)
+    return history.read()
+
+
 def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten keywords of each hour that rose most over the hour before."""
     hour_start = F.col("window_start").alias("hour_start")

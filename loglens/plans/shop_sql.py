@@ -1,6 +1,6 @@
 """The results of :mod:`loglens.plans.shop` in DuckDB SQL."""
 
-from loglens.plans.shared_sql import IS_SUCCESS, KEYWORD, REQUESTS_ONCE, parameter
+from loglens.plans.shared_sql import IS_SUCCESS, KEYWORD, REQUESTS_ONCE, family, parameter
 
 _PURCHASES = f"""(
     SELECT * FROM {REQUESTS_ONCE} WHERE is_checkout AND user_id IS NOT NULL AND item_id IS NOT NULL
@@ -134,3 +134,46 @@ sizes AS (
 )
 SELECT user_id, group_id, group_users, group_hosts FROM grouped JOIN sizes USING (group_id)
 """
+
+CORRECT_SEARCH_TYPOS = f"""
+WITH RECURSIVE terms AS MATERIALIZED ({CLEAN_SEARCH_TERMS}),
+corrections AS MATERIALIZED (
+    SELECT a, first(b ORDER BY often DESC, b) AS b
+    FROM (SELECT term AS a, searches FROM terms)
+    JOIN (SELECT term AS b, searches AS often FROM terms) ON often >= 20 * searches
+    WHERE CASE WHEN abs(length(a) - length(b)) <= 1 THEN list_bool_or([
+        a[:i - 1] = b[:i - 1] AND (
+            a[i + 1:] IN (b[i:], b[i + 1:]) OR a[i:] IN (b[i + 1:], b[i + 1] || b[i] || b[i + 2:]))
+        FOR i IN range(1, length(a) + 2)
+    ]) END
+    GROUP BY a
+),
+chains AS (
+    SELECT term, searches, term AS meant_term FROM terms
+    UNION ALL SELECT term, searches, b FROM chains JOIN corrections ON meant_term = a
+)
+SELECT *, (sum(searches) OVER (PARTITION BY meant_term))::BIGINT AS meant_searches
+FROM chains WHERE meant_term NOT IN (SELECT a FROM corrections)
+"""
+
+SHOPPER_PROFILE_HISTORY = f"""
+WITH shown AS (
+    SELECT user_id, event_time, request_id, country_code, {family("browser")} AS browser,
+        {family("os")} AS os
+    FROM {REQUESTS_ONCE} WHERE is_checkout AND user_id IS NOT NULL
+),
+marked AS (
+    SELECT *, (country_code, browser, os) IS DISTINCT FROM lag((country_code, browser, os))
+        OVER (PARTITION BY user_id ORDER BY event_time, request_id) AS changed
+    FROM shown
+)
+SELECT user_id, version, country_code, browser, os, min(event_time) AS valid_from,
+    lead(min(event_time)) OVER (PARTITION BY user_id ORDER BY version) AS valid_to,
+    count(*) AS checkouts
+FROM (
+    SELECT *, (sum(changed::INT) OVER (PARTITION BY user_id ORDER BY event_time, request_id))::INT
+        AS version
+    FROM marked
+)
+GROUP BY user_id, version, country_code, browser, os
+"""

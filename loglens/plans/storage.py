@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import maintenance
+from loglens.functions import responses
 from loglens.functions.times import seconds
 from loglens.metrics import LIFETIME
 from loglens.operators import counting, snapshots
@@ -21,7 +22,7 @@ from loglens.sources.tables import KeyedTable
 
 def _seeded_store(spark: SparkSession, data_dir: str, folder: str) -> CounterStore:
     store = CounterStore(spark, f"{folder}/counters")
-    store.upsert(read_counters(spark, data_dir))
+    store.merge(read_counters(spark, data_dir))
     return store
 
 
@@ -80,18 +81,50 @@ def repair_late_windows(
     requests, rules = read_requests(spark, data_dir), read_rules(spark, data_dir)
     recounts = materialize(counting.count_with_and_without_late(requests, rules))
     punctual = recounts.withColumnRenamed("hits_before", "hits").where(F.col("hits") > 0)
-    store.upsert(punctual)
+    store.merge(punctual)
     return maintenance.repair(recounts, store)
 
 
-def counter_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def counter_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
     """Archive the counters by hour and by day, counting each retried minute once."""
     folder = output_dir or new_work_dir(spark, "rollup")
     archive = KeyedTable(spark, f"{folder}/rollups", maintenance.ROLLUPS)
-    maintenance.archive_rollups(read_counters(spark, data_dir), archive)
+    maintenance.archive_rollups(read_counters(spark, data_dir), archive, as_of)
     return archive.read()
 
 
+def compact_request_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fold hourly deliveries of requests into a daily archive, and describe each day afterwards.
+
+    As in a nightly and then an hourly run, finished days move first and finished hours next.
+    """
+    folder = output_dir or new_work_dir(spark, "compaction")
+    landing = KeyedTable(spark, f"{folder}/landing", maintenance.LANDED_REQUESTS, "hour")
+    archive = KeyedTable(spark, f"{folder}/archive", maintenance.ARCHIVED_REQUESTS, "day")
+    requests = read_requests(spark, data_dir)
+    if landing.is_new():
+        landing.append(requests)
+    if newest := requests.agg(F.max("arrived_at")).first()[0]:
+        hour = newest.replace(minute=0, second=0, microsecond=0)
+        for cutoff in (hour.replace(hour=0), hour):
+            maintenance.compact_requests(landing, archive, cutoff)
+
+    file = F.input_file_name().alias("file")
+    archived = archive.read().select("event_time", "host", "content_size", file)
+    rows = archived.unionByName(landing.read().select("event_time"), allowMissingColumns=True)
+    return rows.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.count("file").alias("archived"),
+        F.count_distinct("host").alias("visitors"),
+        F.sum(responses.bytes_sent()).alias("total_bytes"),
+        F.count_if(F.col("file").isNull()).alias("pending"),
+        F.size(F.collect_set("file")).cast("bigint").alias("files"),
+    )
+
+
 def ordered_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each key's rows numbered and sorted newest first, but orders oldest first."""
     numbered = snapshots.number_history(read_counters(spark, data_dir))

@@ -60,3 +60,16 @@ SELECT *, row_number() OVER (
     ORDER BY CASE WHEN metric = 'orders' THEN stamped_at END, stamped_at DESC) AS "position"
 FROM stored_counters
 """
+
+# The days that a compaction leaves, but for their number of files, which depends on their size.
+COMPACTED_DAYS = """
+SELECT event_time::DATE AS day, count(*) FILTER (due) AS archived,
+    count(DISTINCT host) FILTER (due) AS visitors,
+    coalesce(sum(content_size) FILTER (due), 0)::BIGINT AS total_bytes,
+    coalesce(sum(copies) FILTER (NOT due), 0)::BIGINT AS pending
+FROM (
+    SELECT *, arrived_at < date_trunc('hour', max(arrived_at) OVER ()) AS due
+    FROM (SELECT *, count(*) AS copies FROM web_requests GROUP BY ALL)
+)
+GROUP BY 1
+"""

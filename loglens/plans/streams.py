@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens import maintenance, serving
+from loglens.operators import counter_upkeep
 from loglens.session import materialize, new_work_dir
 from loglens.sources.agent_rules import read_rules
 from loglens.sources.counter_store import COUNTERS, CounterStore
@@ -48,7 +49,7 @@ def consume_by_event_time(
     folder = output_dir or new_work_dir(spark, "event-time")
     store, rules = CounterStore(spark, f"{folder}/counters"), read_rules(spark, data_dir)
     source = _messages(spark, data_dir)
-    finish(*consumer.start_event_time_consumer(source, rules, store, folder, **_catch_up(folder)))
+    finish(consumer.start_event_time_consumer(source, rules, store, folder, **_catch_up(folder)))
     return store.scan()
 
 
@@ -89,9 +90,26 @@ def stream_dashboard_feed(
     """Run the live dashboard: count the topic, keep an hour of counters and refresh the feeds."""
     folder = output_dir or new_work_dir(spark, "live")
     store, rules = CounterStore(spark, f"{folder}/counters"), read_rules(spark, data_dir)
-    source, feeds = _messages(spark, data_dir), f"{folder}/feeds"
-    finish(dashboard.start_dashboard(source, rules, store, feeds, **_catch_up(folder)))
-    return serving.read_feeds(spark, feeds)
+    source, regions = _messages(spark, data_dir), read_table(spark, data_dir, "map_regions")
+    settings = {"regions": regions, "replay": True, **_catch_up(folder)}
+    finish(dashboard.start_dashboard(source, rules, store, folder, **settings))
+    return serving.read_feeds(spark, f"{folder}/feeds")
+
+
+def serve_live_panels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer each incoming poll with its whole panel, from the counters as they stood then."""
+
+    def versions() -> DataFrame:
+        writes = read_table(spark, data_dir, "counter_writes")
+        return counter_upkeep.counter_versions(read_counters(spark, data_dir), writes)
+
+    folder = output_dir or new_work_dir(spark, "polls")
+    polls, answers = stream_table(spark, data_dir, "dashboard_polls"), f"{folder}/panels"
+    regions = read_table(spark, data_dir, "map_regions")
+    finish(dashboard.start_poll_answers(polls, versions, regions, answers, **_catch_up(folder)))
+    return serving.read_answers(spark, answers)
 
 
 def stream_land_records(
@@ -124,16 +142,17 @@ def stream_watermarked_counts(
 ) -> DataFrame:
     """Replay the requests in order of arrival and count them under a two-minute watermark.
 
-    Every run replays from the start. ``report.json`` says how many requests were dropped.
+    Every run replays from the start, in at least so many ``deliveries``. ``report.json`` says how
+    many requests were dropped.
     """
     scratch = new_work_dir(spark, "watermark")
     folder = output_dir or scratch
     counts = KeyedTable(spark, f"{folder}/counts", monitors.RESPONSE_COUNTS)
     requests = read_requests(spark, data_dir).select("arrived_at", "event_time", "response_code")
     inbox = replay.Inbox(spark, f"{scratch}/inbox", requests.schema)
-    for delivery in replay.in_arrival_order(requests, deliveries):
-        inbox.deliver(delivery)
-        finish(monitors.start_response_counts(inbox.stream(), counts, **_catch_up(scratch)))
+    for _ in inbox.deliver_in_order(requests, "arrived_at", deliveries):
+        source = inbox.stream(whole_deliveries=True)
+        finish(monitors.start_response_counts(source, counts, **_catch_up(scratch)))
     write_report(spark, folder, {"dropped_as_late": monitors.dropped_as_late(requests, counts)})
     return counts.read()
 

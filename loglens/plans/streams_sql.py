@@ -126,3 +126,31 @@ FROM (
 )
 GROUP BY window_start
 """
+
+SERVE_LIVE_PANELS = f"""
+WITH versions AS (
+    SELECT *, CASE metric WHEN 'requests' THEN list_position({CHARTED_CODES}, counter_key)
+        WHEN 'searches' THEN list_position({CHARTED_KEYWORDS}, counter_key) END AS place
+    FROM (
+        SELECT *, TIMESTAMP '-infinity' AS written_at FROM stored_counters
+        UNION ALL BY NAME SELECT * EXCLUDE (write_id) FROM {VALID_WRITES}
+    )
+    WHERE place IS NOT NULL OR metric IN ('os', 'browsers')
+        OR metric = 'orders' AND counter_key = '0'
+        OR metric = 'countries' AND counter_key IN (SELECT country_code FROM map_regions)
+),
+newest AS (
+    SELECT *, stamped_at >= polled_at - INTERVAL 60 SECOND AS fresh
+    FROM dashboard_polls JOIN versions USING (metric)
+    WHERE greatest(stamped_at, written_at) <= polled_at AND stamped_at > polled_at - INTERVAL 1 HOUR
+    QUALIFY row_number() OVER (
+        PARTITION BY poll_id, counter_key ORDER BY stamped_at DESC, written_at DESC, hits DESC) = 1
+),
+shown AS (
+    SELECT * REPLACE (if(fresh, hits, 0) AS hits) FROM newest WHERE fresh OR place IS NOT NULL
+)
+SELECT poll_id, metric, counter_key, stamped_at, hits,
+    if(place IS NULL, NULL, sum(hits) OVER (by_poll ORDER BY place))::BIGINT AS stack_top,
+    if(metric IN ('os', 'browsers'), {percentage("sum(hits) OVER by_poll")}, NULL) AS pct
+FROM shown WINDOW by_poll AS (PARTITION BY poll_id)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loglens.metrics import LIFETIME, METRIC_NAMES, METRICS
-from loglens.operators import panels
+from loglens.operators import panels, snapshots
 from loglens.sources.exports import export_datasets, read_datasets
 
 _FEEDS = [metric.feed for metric in METRICS]
@@ -17,6 +17,11 @@ _FEEDS = [metric.feed for metric in METRICS]
 _RECORD = "feed string, key string, timestamp timestamp_ntz, count bigint"
 _COUNTER_COLUMNS = ["feed", "counter_key", "stamped_at", "hits"]
 
+_ANSWER = """
+    poll_id bigint, metric string, counter_key string, stamped_at timestamp_ntz, hits bigint,
+    stack_top bigint, pct double
+"""
+
 
 def write_feeds(
     counters: DataFrame, as_of: datetime | None, folder: str, lifetime: int = LIFETIME
@@ -33,6 +38,24 @@ def read_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return records.toDF(*_COUNTER_COLUMNS)
 
 
+def write_current_panels(
+    counters: DataFrame,
+    regions: DataFrame | None,
+    as_of: datetime,
+    folder: str,
+    lifetime: int = LIFETIME,
+) -> DataFrame:
+    """Write what each panel shows at ``as_of`` as a dataset of its own; return their rows."""
+    shown = panels.current_panels(snapshots.latest_per_key(counters, as_of, lifetime), regions)
+    return export_datasets(shown, folder, "metric", METRIC_NAMES)
+
+
+def read_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers that a stream of polls has been given so far."""
+    schema = StructType.fromDDL(f"{_ANSWER}, batch_id bigint")
+    return read_datasets(spark, schema, folder, "metric", METRIC_NAMES).drop("batch_id")
+
+
 def write_panels(counters: DataFrame, regions: DataFrame, folder: str) -> DataFrame:
     """Write what each panel shows at every poll as a dataset of its own; return their rows."""
     return export_datasets(panels.all_panels(counters, regions), folder, "metric", METRIC_NAMES)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.metrics import LIFETIME, METRICS, Metric
+from loglens.sources import filesystem
 from loglens.sources.datasets import SCHEMAS
 from loglens.sources.tables import KeyedTable, Layout
 
@@ -23,8 +24,8 @@ class CounterStore:
 
     Files are partitioned by time and sorted by metric and key, so a scan for one metric or key
     skips the others. Without a ``namespace`` one is derived from the path, which keeps two stores
-    in one catalog apart. A change rewrites each ``period`` that it touches, so a live stream needs
-    a narrow one: ``"minute"`` if its counters expire, and otherwise ``"hour"``.
+    in one catalog apart. A fold or purge rewrites each ``period`` that it touches, so a live
+    stream needs a narrow one: ``"minute"`` if its counters expire, and otherwise ``"hour"``.
     """
 
     def __init__(
@@ -36,6 +37,7 @@ class CounterStore:
     ) -> None:
         self.spark = spark
         self._table = KeyedTable(spark, path, COUNTERS, period)
+        self.period = self._table.period
         self._announced: set[int] = set()
         digest = hashlib.sha256(self._table.path.encode()).hexdigest()
         self.namespace = namespace or f"access_log_{digest[:12]}"
@@ -44,17 +46,28 @@ class CounterStore:
         self._catalog_name = f"{self.namespace}.counters"
 
     def create_tables(self) -> None:
-        """Create the namespace, the table and its six views, each only if it is missing."""
-        table = self._table
-        location = table.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION '{location}'")
-        self.spark.sql(
+        """Create the namespace, the tables and the six views, each only if it is missing."""
+        table, name, key = self._table, self._catalog_name, ", ".join(COUNTERS.key)
+        base, changes = (_quoted(path) for path in (table.path, table.changes_path))
+        filesystem.make_folder(self.spark, table.changes_path)
+        for statement in (
+            f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {base}",
             f"""
-            CREATE TABLE IF NOT EXISTS {self._catalog_name}
+            CREATE TABLE IF NOT EXISTS {name}_base
                 ({COUNTERS.schema}, {table.partition_column} bigint)
-            USING parquet PARTITIONED BY ({table.partition_column}) LOCATION '{location}'
-            """
-        )
+            USING parquet PARTITIONED BY ({table.partition_column}) LOCATION {base}
+            """,
+            f"""
+            CREATE TABLE IF NOT EXISTS {name}_changes ({COUNTERS.change_schema})
+            USING parquet OPTIONS (recursiveFileLookup true) LOCATION {changes}
+            """,
+            f"""
+            CREATE VIEW IF NOT EXISTS {name} AS
+            SELECT {key}, hits FROM {name}_base ANTI JOIN {name}_changes USING ({key})
+            UNION ALL SELECT {key}, max_by(hits, _turn) FROM {name}_changes GROUP BY {key}
+            """,
+        ):
+            self.spark.sql(statement)
         for metric in METRICS:
             self.spark.sql(
                 f"""
@@ -85,17 +98,28 @@ class CounterStore:
         self._table.upsert(counters)
         self._refresh_catalog()
 
+    def merge(self, counters: DataFrame) -> None:
+        """:meth:`upsert` for batch jobs, whose changes are too large to be left to the readers."""
+        self._table.upsert(counters)
+        self._table.fold()
+        self._refresh_catalog()
+
     def expire(self, as_of: datetime, lifetime: int = LIFETIME) -> None:
         """Take the rows that are ``lifetime`` seconds old or older out of storage."""
         self._table.purge_through(as_of - timedelta(seconds=lifetime))
         self._refresh_catalog()
 
     def _refresh_catalog(self) -> None:
-        name, column = self._catalog_name, self._table.partition_column
-        if not self.spark.catalog.tableExists(name):
+        name, column = f"{self._catalog_name}_base", self._table.partition_column
+        if not self.spark.catalog.tableExists(self._catalog_name):
             return
         if new := self._table.periods() - self._announced:
             partitions = " ".join(f"PARTITION ({column} = {period})" for period in sorted(new))
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
             self._announced |= new
         self.spark.catalog.refreshTable(name)
+        self.spark.catalog.refreshTable(f"{self._catalog_name}_changes")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

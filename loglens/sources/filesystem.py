@@ -35,6 +35,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, folder: str, destination: str) -> None:
+    """Give ``folder`` a name that is still free. On a file system, that takes one step."""
+    system, location = _locate(spark, folder)
+    target = _locate(spark, destination)[1]
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"cannot move {folder} to {destination}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, location = _locate(spark, path)

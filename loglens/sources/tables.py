@@ -1,26 +1,30 @@
-"""Parquet tables with a primary key, changed through Spark's partition overwrite.
+"""Parquet tables with a primary key, in which a change costs as much as the rows it changes.
 
-A table is partitioned by the day, hour or minute of one of its time columns, so that a change
-lists, reads and rewrites only the periods it touches. It takes one writer at a time.
+A table's *base* is partitioned by the day, hour or minute of a time column. A change is written
+beside it as a small dataset of its own, and readers take each key's winning row. Now and then the
+changes are *folded* into the periods that they touch. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglens.functions.times import in_utc, moment
+from loglens.functions.times import MINUTE, in_utc, moment, slot_of
+from loglens.operators.spans import BusyTimes, Span, minute_number, overlaps
 from loglens.session import cached, no_rows
 from loglens.sources import filesystem
 
-# The session setting that picks the period of new tables: one of PERIODS, by default "day".
+# Session settings: the period of new tables, and how many changes wait before they are folded.
 PERIOD_SETTING = "spark.loglens.tablePeriod"
+FOLD_SETTING = "spark.loglens.changesPerFold"
 
 # The fields whose digits number a period, as in 2021102813. Minutes are meant for tables whose
 # rows expire: their numbers repeat every hour, so sixty folders serve for ever.
@@ -31,28 +35,47 @@ PERIODS = {
 }
 _UNDATED = -1
 
+# Spark cannot skip Parquet pages by times without a zone, so files also hold minutes as numbers.
+_MINUTES = "_first_minute bigint, _last_minute bigint"
+
+FILE_BYTES = 128 << 20
+
 # A period is written in this many parts. Adaptive execution merges small and splits large ones.
 _PARTS_PER_PERIOD = 32
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's declared schema, its primary key and the time column that partitions it."""
+    """A table's declared schema, its primary key, and the time and period that partition it.
+
+    Of two rows with one key, the ``newest`` one written ``wins``, and both must have the same time.
+    Or else the ``greatest`` or ``least`` does, by the other columns in their order. Rows that last
+    for a while name their ``start``, and their ``time`` is their end.
+    """
 
     schema: str
     key: tuple[str, ...]
     time: str | None = None
+    period: str = "day"
+    wins: Literal["newest", "greatest", "least"] = "newest"
+    start: str | None = None
 
+    @property
+    def change_schema(self) -> str:
+        """The columns of a change: a row, its turn among all changes, and if it is a removal."""
+        return f"{self.schema}, _turn bigint, _removed boolean"
 
-def overwriting_partitions(rows: DataFrame, column: str) -> DataFrameWriter:
+
+def overwriting_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions in which ``rows`` has rows and leaves the others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy(column)
+    return writer.partitionBy(*columns)
 
 
-def write_batch_partition(rows: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(rows: DataFrame, path: str, batch_id: int, *below: str) -> None:
     """Add a stream's batch to a table without a key. A replay takes the first attempt's place."""
-    overwriting_partitions(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id").parquet(path)
+    numbered = rows.withColumn("batch_id", F.lit(batch_id))
+    overwriting_partitions(numbered, *below, "batch_id").parquet(path)
 
 
 class KeyedTable:
@@ -66,153 +89,235 @@ class KeyedTable:
     ) -> None:
         self.spark = spark
         self.path = filesystem.qualified(spark, path)
+        self.changes_path = f"{self.path}/_changes/waiting"
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
         self.columns = self.schema.fieldNames()
-        self.period = self._choose_period(period or spark.conf.get(PERIOD_SETTING, "day"))
+        self.period = self._choose_period(period or spark.conf.get(PERIOD_SETTING, layout.period))
         self.partition_column = f"utc_{self.period}"
         self._journal = f"{self.path}/_journal"
 
     def periods(self) -> set[int]:
-        """The values of the partition column that have a folder."""
+        """The values of the partition column that have a folder in the base."""
         return self._periods_in(self.path)
 
     def is_new(self) -> bool:
         """Whether no row has ever been written."""
-        return not self.periods()
+        return not self.periods() and not self._unfinished()
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """All rows, or those timed within inclusive bounds together with those without a time."""
-        periods, time, within = self.periods(), self._time(), F.lit(True)
-        dated = periods - {_UNDATED} if "year" in PERIODS[self.period] else set()
-        if since is not None:
-            periods -= {period for period in dated if period < self._number(since)}
-            within &= time >= moment(since)
-        if until is not None:
-            periods -= {period for period in dated if period > self._number(until)}
-            within &= time <= moment(until)
-        return self._read(periods).where(time.isNull() | within)
-
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. Equal keys must have equal times."""
+        return self.read_spans([(since, until)])
+
+    def read_spans(self, spans: Sequence[Span]) -> DataFrame:
+        """The rows timed within any of ``spans``, together with those without a time."""
+        roots, unfinished = dict.fromkeys(self.periods(), self.path), self._unfinished()
+        if unfinished:
+            roots = {period: self.path for period in roots.keys() - set(unfinished["periods"])}
+            roots |= dict.fromkeys(self._periods_in(unfinished["staged"]), unfinished["staged"])
+        wanted = [period for period in sorted(roots) if self._can_hold(period, spans)]
+        time = self._time()
+        within = time.isNull() | overlaps(self._start(), time, spans)
+        base = self._scan(wanted, roots, spans).where(within)
+        if unfinished or not self._waiting():
+            return base
+        if self.layout.wins != "newest":
+            candidates = self._scan(roots, roots).union(self._changes().select(self.columns))
+            return self._extremes(candidates).where(within)
+        return self._changed(base, self._changes().where(within))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the base without looking at their keys."""
         self.recover()
-        if self.is_new():
-            self._append(rows, self.path, compact=False)
+        self._write(rows, self.path)
+
+    def insert_missing(self, rows: DataFrame, file_bytes: int | None = None) -> None:
+        """Add the rows whose key is not stored yet. Equal keys must have equal times.
+
+        With ``file_bytes``, each period that gains rows is rewritten in files of about that size.
+        """
+        self.fold()
+        if self.is_new() and file_bytes is None:
+            self._write(rows, self.path, compact=self.period != "day")
             return
         with cached(rows):
-            since, until = rows.agg(F.min(self._time()), F.max(self._time())).first()
+            stored = self.read_spans(BusyTimes(rows, self._time()).spans())
             # The semi join comes first because it, unlike the anti join, can broadcast the batch.
-            known = self._matching(self.read(since, until), rows, "left_semi")
-            self._append(self._matching(rows, known, "left_anti"), self.path, compact=False)
+            new = self._matching(rows, self._matching(stored, rows, "left_semi"), "left_anti")
+            if file_bytes is None:
+                self._write(new, self.path)
+            elif periods := self._periods_of(new):
+                old = self._scan(periods & self.periods())
+                self._rewrite(periods, old.union(self._typed(new)), file_bytes)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of those with the same key. Equal keys must have equal times."""
-        self.replace(None, rows)
+        """Store ``rows`` in place of those with the same key, if they win. Nothing is read."""
+        self.replace(None, rows if self.layout.wins == "newest" else self._extremes(rows))
 
     def replace(self, outdated: DataFrame | None, rows: DataFrame) -> None:
-        """Drop the stored rows that match ``outdated`` and add ``rows``, as one change.
-
-        ``outdated`` has the time column and all or some of the key columns; without it, ``rows``
-        stand for it. ``rows`` are computed once, and an ``outdated`` of its own twice.
-        """
+        """Drop the rows with the keys and times of ``outdated`` and add ``rows``, as one change."""
         self.recover()
         if self.is_new():
-            self._append(rows, self.path)
+            self._write(rows, self.path)
             return
+        number = self._waiting() + 1
+        change = self._typed(rows).withColumn("_removed", F.lit(False))
+        if outdated is not None:
+            named = [name for name in self.columns if name in (*self.layout.key, self.layout.time)]
+            removals = outdated.select(*named, F.lit(True).alias("_removed"))
+            change = change.unionByName(removals, allowMissingColumns=True)
+        change = change.withColumn("_turn", 2 * number - F.col("_removed").cast("bigint"))
         with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-            self._append(rows, staged)
-            periods = self._periods_in(staged)
-            if outdated is None:
-                outdated = self._read(periods, staged)
-            else:
-                periods |= self._periods_of(outdated)
-            if changed := periods & self.periods():
-                kept = self._matching(self._read(changed), outdated, "left_anti")
-                self._append(kept, staged, compact=False)
-            self._commit(staged, periods)
-
-    def keep_extreme(self, rows: DataFrame, greatest: bool) -> None:
-        """Keep each key's greatest or least row so far, comparing its other columns in order."""
+            change.hint("rebalance").write.parquet(written := f"{staged}/change")
+            if not self.spark.read.schema(change.schema).parquet(written).isEmpty():
+                filesystem.move(self.spark, written, f"{self.changes_path}/{number}")
+        if self._waiting() >= int(self.spark.conf.get(FOLD_SETTING, "60")):
+            self.fold()
+
+    def fold(self) -> None:
+        """Merge the waiting changes into the base, so that readers no longer have to."""
         self.recover()
-        key = list(self.layout.key)
-        value = F.struct(*[name for name in self.columns if name not in key])
-        offered = rows.groupBy(key).agg((F.max if greatest else F.min)(value).alias("offered"))
-        if self.is_new():
-            self._append(offered.select(*key, "offered.*"), self.path)
-            return
-        held = self.read().join(offered, key, "left_semi").select(*key, value.alias("held"))
-        wins = F.col("offered") > F.col("held") if greatest else F.col("offered") < F.col("held")
-        changes = offered.join(held, key, "left").where(F.col("held").isNull() | wins)
-        with cached(changes):
-            self.replace(
-                changes.where(F.col("held").isNotNull()).select(*key, "held.*"),
-                changes.select(*key, "offered.*"),
-            )
+        if self._waiting():
+            self._rewrite(periods := self._changed_periods(), self._current(periods))
 
     def purge_through(self, cutoff: datetime) -> None:
         """Rewrite the periods that hold rows timed at or before ``cutoff`` without those rows."""
         self.recover()
-        expired = self._time() <= moment(cutoff)
+        expired = (self._time() <= moment(cutoff)) & self._time().isNotNull()
         if periods := self._periods_of(self.read(until=cutoff).where(expired)):
-            with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-                self._append(self._read(periods).where(~expired), staged, compact=False)
-                self._commit(staged, periods)
+            periods |= self._changed_periods()
+            self._rewrite(periods, self._current(periods).where(~expired))
 
     def recover(self) -> None:
-        """Finish a change that an earlier run had staged but not fully published."""
-        entry = filesystem.read_text(self.spark, self._journal)
-        if entry.endswith("\n"):
-            self._publish(**json.loads(entry))
+        """Finish a rewrite that an earlier run had staged but not fully published."""
+        if unfinished := self._unfinished():
+            self._publish(**unfinished)
+
+    def _waiting(self) -> int:
+        return sum(map(str.isdigit, filesystem.child_names(self.spark, self.changes_path)))
 
-    def _commit(self, staged: str, periods: Collection[int]) -> None:
+    def _changes(self) -> DataFrame:
+        reader = self.spark.read.schema(self.layout.change_schema)
+        return reader.parquet(self.changes_path, recursiveFileLookup=True)
+
+    def _changed(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*self.columns, "_removed"), "_turn").alias("last")
+        winners = changes.groupBy(*self.layout.key).agg(last).select("last.*").where("NOT _removed")
+        return self._matching(base, changes, "left_anti").union(winners.select(self.columns))
+
+    def _extremes(self, rows: DataFrame) -> DataFrame:
+        key, pick = self.layout.key, F.max if self.layout.wins == "greatest" else F.min
+        value = F.struct(*[name for name in self.columns if name not in key])
+        best = rows.groupBy(*key).agg(pick(value).alias("best")).select(*key, "best.*")
+        return best.select(self.columns)
+
+    def _changed_periods(self) -> set[int]:
+        if not self._waiting():
+            return set()
+        touched = self._changes().select(self.columns)
+        if self.layout.wins != "newest":
+            rivals = self._matching(self._scan(self.periods()), touched, "left_semi")
+            touched = touched.union(rivals)
+        return self._periods_of(touched)
+
+    def _current(self, periods: set[int]) -> DataFrame:
+        """The rows of ``periods``, which must include all that the waiting changes touch."""
+        base = self._scan(periods & self.periods())
+        if not self._waiting():
+            return base
+        if self.layout.wins != "newest":
+            return self._extremes(base.union(self._changes().select(self.columns)))
+        return self._changed(base, self._changes())
+
+    def _rewrite(self, periods: set[int], rows: DataFrame, file_bytes: int = FILE_BYTES) -> None:
         # An overwrite that stops half way can leave a partition with neither its old nor its new
-        # files. So the new content is staged and noted first, which lets recover() complete it.
-        if periods:
-            entry = {"staged": staged, "periods": sorted(periods)}
+        # files. So the new content, which includes all waiting changes, is staged and noted first.
+        # Readers then use the staged copy, and recover() completes the overwrite.
+        with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
+            self._write(rows, staged, compact=False)
+            entry = {"staged": staged, "periods": sorted(periods), "file_bytes": file_bytes}
             filesystem.write_text(self.spark, self._journal, json.dumps(entry) + "\n")
             self._publish(**entry)
 
-    def _publish(self, staged: str, periods: Collection[int]) -> None:
-        filled = self._periods_in(staged)
-        rows = self._read(filled, staged)
-        overwriting_partitions(self._arranged(rows), self.partition_column).parquet(self.path)
-        for period in sorted((set(periods) - filled) & self.periods()):
-            rows.limit(0).write.mode("overwrite").parquet(self._folder(period, self.path))
+    def _unfinished(self) -> dict | None:
+        entry = filesystem.read_text(self.spark, self._journal)
+        return json.loads(entry) if entry.endswith("\n") else None
+
+    def _publish(self, staged: str, periods: Collection[int], file_bytes: int = FILE_BYTES) -> None:
+        filled, order = self._periods_in(staged), [self.partition_column, *self.layout.key]
+        rows = self._scan(filled, dict.fromkeys(filled, staged))
+        files = filesystem.size_in_bytes(self.spark, staged) // file_bytes + 1
+        ranged = self._placed(rows).repartitionByRange(files, *order).sortWithinPartitions(order)
+        overwriting_partitions(ranged, self.partition_column).parquet(self.path)
+        # Folders are emptied by overwriting them, as this run may not have made them.
+        emptied = [self._folder(each, self.path) for each in self.periods() & set(periods) - filled]
+        if self._waiting():
+            emptied.append(self.changes_path)
+        for folder in emptied:
+            no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
         filesystem.write_text(self.spark, self._journal, "")
 
-    def _append(self, rows: DataFrame, folder: str, compact: bool = True) -> None:
-        writer = self._arranged(rows, compact).write.mode("append")
-        writer.partitionBy(self.partition_column).parquet(folder)
-
-    def _arranged(self, rows: DataFrame, compact: bool = True) -> DataFrame:
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        placed = typed.withColumn(self.partition_column, self._period_of_row())
+    def _write(self, rows: DataFrame, folder: str, compact: bool = True) -> None:
+        placed = self._placed(rows)
         if compact:
             part = F.pmod(F.xxhash64(*self.layout.key), _PARTS_PER_PERIOD)
             parted = placed.withColumn("_part", part)
             placed = parted.hint("rebalance", self.partition_column, "_part").drop("_part")
-        return placed.sortWithinPartitions(self.partition_column, *self.layout.key)
-
-    def _read(self, periods: Collection[int], root: str | None = None) -> DataFrame:
+        writer = placed.sortWithinPartitions(self.partition_column, *self.layout.key).write
+        writer.mode("append").partitionBy(self.partition_column).parquet(folder)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return self._typed(rows).withColumns(
+            {
+                "_first_minute": slot_of(self._start(), MINUTE),
+                "_last_minute": slot_of(self._time(), MINUTE),
+                self.partition_column: self._period_of_row(),
+            }
+        )
+
+    def _scan(
+        self,
+        periods: Collection[int],
+        roots: dict[int, str] | None = None,
+        spans: Sequence[Span] = ((None, None),),
+    ) -> DataFrame:
         if not periods:
             return no_rows(self.spark, self.schema)
-        folders = [self._folder(period, root or self.path) for period in sorted(periods)]
-        return self.spark.read.schema(self.layout.schema).parquet(*folders)
+        folders = [self._folder(each, roots[each] if roots else self.path) for each in periods]
+        rows = self.spark.read.schema(f"{self.layout.schema}, {_MINUTES}").parquet(*sorted(folders))
+        first, last = F.col("_first_minute"), F.col("_last_minute")
+        nearby = last.isNull() | overlaps(first, last, spans, minute_number)
+        return rows.where(nearby).select(self.columns)
 
     def _folder(self, period: int, root: str) -> str:
         return f"{root}/{self.partition_column}={period}"
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        names = [name for name in self.layout.key if name in others.columns]
-        keys = others.select(names).toDF(*[f"other_{name}" for name in names])
-        return rows.join(keys, [F.equal_null(name, f"other_{name}") for name in names], how)
+        key = self.layout.key
+        keys = others.select(*key).toDF(*[f"other_{name}" for name in key])
+        return rows.join(keys, [F.equal_null(name, f"other_{name}") for name in key], how)
 
     def _time(self) -> Column:
         return F.col(self.layout.time) if self.layout.time else moment(None)
 
+    def _start(self) -> Column:
+        return F.col(self.layout.start) if self.layout.start else self._time()
+
     def _number(self, time: datetime) -> int:
         return int("".join(f"{getattr(in_utc(time), field):02}" for field in PERIODS[self.period]))
 
+    def _can_hold(self, period: int, spans: Sequence[Span]) -> bool:
+        if period == _UNDATED or "year" not in PERIODS[self.period]:
+            return True
+        return any(
+            (since is None or self._number(since) <= period)
+            and (until is None or self.layout.start or period <= self._number(until))
+            for since, until in spans
+        )
+
     def _period_of_row(self) -> Column:
         number = F.lit(0).cast("bigint")
         for field in PERIODS[self.period]:

@@ -16,7 +16,8 @@ from loglens.operators.parsing import invalid_logs, parse_messages, valid_logs
 from loglens.session import cached
 from loglens.sources.counter_store import CounterStore
 from loglens.sources.tables import KeyedTable, Layout, write_batch_partition
-from loglens.streaming.runtime import DEFAULT_TRIGGER, start_stream, with_clock
+from loglens.streaming.runtime import DEFAULT_TRIGGER, batch_token, start_stream, with_clock
+from loglens.streaming.tallies import Tallies
 
 _MESSAGE_KEY = ("topic_partition", "msg_offset")
 _MESSAGE = "topic_partition bigint, msg_offset bigint, arrived_at timestamp_ntz"
@@ -34,25 +35,6 @@ INVALID_MESSAGES = Layout(
 )
 
 
-def changed_counters(
-    logs: DataFrame, rules: Sequence[AgentRule], time_col: str, horizon: int | None
-) -> DataFrame:
-    """The stream of the per-minute totals that each batch of records changes.
-
-    Open counts live in the checkpoint. The state is one number per counter; see
-    :func:`with_clock` for how ``horizon`` bounds it.
-    """
-    counters = count_metrics(with_clock(logs, time_col, horizon), rules, time_col="clock")
-    return counters.withColumn("stamped_at", from_instant("stamped_at"))
-
-
-def _start_upserting(
-    counters: DataFrame, target: CounterStore, checkpoint: str, trigger: str
-) -> StreamingQuery:
-    target.create_tables()
-    return start_stream(counters, lambda batch, _: target.upsert(batch), checkpoint, trigger)
-
-
 def start_consumer(
     source: DataFrame,
     rules: Sequence[AgentRule],
@@ -61,9 +43,16 @@ def start_consumer(
     trigger: str = DEFAULT_TRIGGER,
     horizon: int | None = None,
 ) -> StreamingQuery:
-    """Count the valid lines among the messages of ``source`` in the minute of their arrival."""
-    counters = changed_counters(valid_logs(parse_messages(source)), rules, "arrived_at", horizon)
-    return _start_upserting(counters, target, checkpoint, trigger)
+    """Count the valid lines among the messages of ``source`` in the minute of their arrival.
+
+    Open counts live in the checkpoint. The state is one number per counter; see
+    :func:`with_clock` for how ``horizon`` bounds it.
+    """
+    logs = with_clock(valid_logs(parse_messages(source)), "arrived_at", horizon)
+    counters = count_metrics(logs, rules, time_col="clock")
+    changed = counters.withColumn("stamped_at", from_instant("stamped_at"))
+    target.create_tables()
+    return start_stream(changed, lambda batch, _: target.upsert(batch), checkpoint, trigger)
 
 
 def start_event_time_consumer(
@@ -73,27 +62,23 @@ def start_event_time_consumer(
     side_folder: str,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
-    horizon: int | None = None,
     lateness: int = LATENESS,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Count lines in the minute that they print, and keep those that are not counted.
 
-    Invalid lines go to ``side_folder/quarantine`` and late ones to ``side_folder/late``, each as
-    often as it came. That is a second stream, so it never holds the counters up.
+    Each line is parsed once. Invalid lines go to ``side_folder/quarantine`` and late ones to
+    ``side_folder/late``, each as often as it came.
     """
-    parsed, late = parse_messages(source), is_late(lateness=lateness)
+    tallies, late = Tallies(target, checkpoint), is_late(lateness=lateness)
 
-    def set_aside(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            write_batch_partition(invalid_logs(batch), f"{side_folder}/quarantine", batch_id)
-            write_batch_partition(valid_logs(batch), f"{side_folder}/late", batch_id)
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        with cached(parse_messages(batch).drop("payload")) as parsed:
+            logs = valid_logs(parsed)
+            write_batch_partition(invalid_logs(parsed), f"{side_folder}/quarantine", batch_id)
+            write_batch_partition(logs.where(late), f"{side_folder}/late", batch_id)
+            tallies.add(count_metrics(logs.where(~late), rules), batch_token(batch, batch_id))
 
-    counters = changed_counters(valid_logs(parsed).where(~late), rules, "event_time", horizon)
-    uncounted = parsed.where(F.col("parse_error").isNotNull() | late).drop("payload")
-    return (
-        _start_upserting(counters, target, f"{checkpoint}/counts", trigger),
-        start_stream(uncounted, set_aside, f"{checkpoint}/uncounted", trigger),
-    )
+    return start_stream(source, sort_out, checkpoint, trigger)
 
 
 def start_landing(
@@ -107,6 +92,8 @@ def start_landing(
 
     A second delivery carries the arrival time of the first, so the stored rows of that time show
     whether it is new. That holds however late it comes, and needs no state that grows.
+    Messages without a partition and an offset, as those of a text topic, stop the stream, since
+    their copies cannot be told from equal lines.
     """
 
     def land(batch: DataFrame, _: int) -> None:
@@ -114,4 +101,6 @@ def start_landing(
             records.insert_missing(valid_logs(parsed))
             quarantine.insert_missing(invalid_logs(parsed))
 
-    return start_stream(source.drop("msg_key"), land, checkpoint, trigger)
+    refusal = F.raise_error("only messages with a partition and an offset can be landed")
+    keyed = source.withColumns({name: F.coalesce(name, refusal) for name in _MESSAGE_KEY})
+    return start_stream(keyed.drop("msg_key"), land, checkpoint, trigger)

@@ -1,49 +1,101 @@
-"""The whole live dashboard as one stream: count, expire and serve."""
+"""The live dashboard: one stream that counts, expires and serves, and one that answers polls."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loglens import serving
 from loglens.functions.agents import AgentRule
-from loglens.functions.times import in_utc
-from loglens.metrics import LIFETIME
-from loglens.operators.parsing import parse_messages, valid_logs
+from loglens.functions.times import floor_time, in_utc, moment, seconds
+from loglens.metrics import LATENESS, LIFETIME, WINDOW
+from loglens.operators import panels
+from loglens.operators.counting import count_metrics
+from loglens.operators.parsing import parse_messages
 from loglens.operators.snapshots import default_as_of
-from loglens.serving import write_feeds
+from loglens.operators.spans import BusyTimes, overlaps
+from loglens.session import cached
 from loglens.sources.counter_store import CounterStore
-from loglens.streaming.consumer import changed_counters
-from loglens.streaming.runtime import DEFAULT_TRIGGER, start_stream, with_heartbeat
+from loglens.sources.tables import write_batch_partition
+from loglens.streaming.runtime import DEFAULT_TRIGGER, batch_token, start_stream, with_heartbeat
+from loglens.streaming.tallies import Tallies
+
+
+def wall_time() -> datetime:
+    """The present."""
+    return datetime.now(timezone.utc)
 
 
 def start_dashboard(
     source: DataFrame,
     rules: Sequence[AgentRule],
     target: CounterStore,
-    feed_folder: str,
+    folder: str,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     lifetime: int = LIFETIME,
+    regions: DataFrame | None = None,
+    clock: Callable[[], datetime] = wall_time,
+    replay: bool = False,
+) -> StreamingQuery:
+    """Count messages by arrival, and at every trigger purge old counters and serve the rest.
+
+    The ``feeds`` and ``panels`` below ``folder`` answer for the time of ``clock``, so without
+    traffic they go stale and then empty. A ``replay`` of a recording stays at its newest stamp.
+
+    Every message is either counted or kept in ``folder/uncounted`` with a ``reason``: its parse
+    error, ``ahead_of_clock``, or ``expired`` if its minute already has. A table takes one writer,
+    so the stream that fills it also has to be the one that empties it.
+    """
+    tallies = Tallies(target, checkpoint)
+
+    def present(now: datetime) -> datetime | None:
+        newest = default_as_of(target.scan()) if replay else now
+        return newest and min(newest, now)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        now = in_utc(clock())
+        expiry = floor_time("arrived_at", WINDOW) + seconds(WINDOW + lifetime)
+        reason = F.coalesce(
+            "parse_error",
+            F.when(F.col("arrived_at") > moment(now) + seconds(LATENESS), "ahead_of_clock"),
+            F.when(F.col("arrived_at").isNull() | (expiry <= moment(present(now))), "expired"),
+        )
+        with cached(parse_messages(batch).drop("payload").withColumn("reason", reason)) as judged:
+            uncounted = judged.where("reason IS NOT NULL")
+            write_batch_partition(uncounted, f"{folder}/uncounted", batch_id)
+            counters = count_metrics(judged.where("reason IS NULL"), rules, time_col="arrived_at")
+            tallies.add(counters, batch_token(batch, batch_id))
+        if as_of := present(now):
+            tallies.expire(as_of, lifetime)
+            current = target.scan()
+            serving.write_feeds(current, as_of, f"{folder}/feeds", lifetime)
+            serving.write_current_panels(current, regions, as_of, f"{folder}/panels", lifetime)
+
+    return start_stream(with_heartbeat(source), refresh, checkpoint, trigger)
+
+
+def start_poll_answers(
+    polls: DataFrame,
+    versions: Callable[[], DataFrame],
+    regions: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
-    """Count messages by arrival, and at every trigger purge old counters and write the feeds.
+    """Answer each poll with its panel as of its own moment, in one dataset per metric.
 
-    A table takes one writer, so the stream that fills it also has to be the one that empties it.
-    A minute's state is released when its counters expire, so neither grows with the job's age.
-    The feeds answer for the present, which leaves the open minute out, or for the newest stamp
-    while a backlog is being worked off.
+    ``versions`` is called for every batch, and gives the counters with their ``written_at``.
     """
 
-    def refresh(batch: DataFrame, _: int) -> None:
-        target.upsert(batch)
-        if newest := default_as_of(target.scan()):
-            as_of = min(newest, in_utc(datetime.now(timezone.utc)))
-            target.expire(as_of, lifetime)
-            write_feeds(target.scan(), as_of, feed_folder, lifetime)
-
-    target.create_tables()
-    logs = with_heartbeat(valid_logs(parse_messages(source)))
-    counters = changed_counters(logs, rules, "arrived_at", lifetime)
-    return start_stream(counters, refresh, checkpoint, trigger)
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        stamp, spans = F.col("stamped_at"), BusyTimes(batch, "polled_at").spans(before=LIFETIME)
+        unexpired = versions().where(overlaps(stamp, stamp, spans))
+        answers = panels.answer_polls(batch, unexpired, regions)
+        write_batch_partition(answers, folder, batch_id, "metric")
+
+    return start_stream(polls, answer, checkpoint, trigger)

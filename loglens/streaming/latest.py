@@ -18,12 +18,13 @@ LATEST_COUNTERS = Layout(
     """,
     key=("metric", "counter_key"),
     time="stamped_at",
+    wins="greatest",
 )
 
 
 def seed_latest(counters: DataFrame, latest: KeyedTable) -> None:
     """Start from stored counters. They have no write time, so any write to their stamp wins."""
-    latest.keep_extreme(counters.withColumn("written_at", moment(None)), greatest=True)
+    latest.upsert(counters.withColumn("written_at", moment(None)))
 
 
 def start_latest_counters(
@@ -38,6 +39,6 @@ def start_latest_counters(
     def apply(batch: DataFrame, _: int) -> None:
         valid, refused = split_by_fault(batch, write_fault())
         quarantine.insert_missing(refused.distinct())
-        latest.keep_extreme(valid, greatest=True)
+        latest.upsert(valid)
 
     return start_stream(writes, apply, checkpoint, trigger)

@@ -13,6 +13,7 @@ from loglens.operators.counting import windowed_counts
 from loglens.operators.enrich import keyword_searches
 from loglens.operators.ordered import top_per_group
 from loglens.operators.runs import as_spans, merge_runs
+from loglens.operators.spans import BusyTimes
 from loglens.session import cached
 from loglens.sources.tables import KeyedTable, Layout
 from loglens.streaming.runtime import DEFAULT_TRIGGER, start_stream, time_bounds, with_clock
@@ -88,10 +89,10 @@ def start_top_keywords(
 
     def rerank(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            if not (bounds := time_bounds(batch, "window_start")):
+            if not (busy := BusyTimes(batch, "window_start")):
                 return
             windows = batch.select("window_start").distinct()
-            listed = lists.read(*bounds).join(windows, "window_start").drop("position")
+            listed = lists.read_spans(busy.spans()).join(windows, "window_start").drop("position")
             contenders = (
                 batch.unionByName(listed)
                 .groupBy("window_start", "keyword")

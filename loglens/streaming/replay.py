@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglens.functions.arithmetic import widened
-from loglens.functions.times import moment
 from loglens.operators.joins import broadcast_if_small
 from loglens.session import materialize
-from loglens.streaming.runtime import time_bounds
+from loglens.sources import filesystem
+from loglens.sources.datasets import in_bounded_batches
+
+_ROWS_PER_CORE = 2_000_000
 
 
 class Inbox:
@@ -23,23 +28,26 @@ class Inbox:
         """Make ``rows`` available to the next run."""
         rows.write.mode("append").parquet(self._folder)
 
-    def stream(self) -> DataFrame:
-        """The deliveries. One is never split over batches, because its files have no order."""
-        return self._spark.readStream.schema(self._schema).parquet(self._folder)
-
-
-def in_arrival_order(rows: DataFrame, deliveries: int) -> list[DataFrame]:
-    """Cut ``rows`` into equally long stretches of ``arrived_at``, earliest first."""
-    bounds = time_bounds(rows, "arrived_at")
-    if bounds is None:
-        return [rows]
-    earliest, latest = bounds
-    stretches, rest = [], rows
-    for number in range(1, deliveries):
-        due = F.col("arrived_at") <= moment(earliest + (latest - earliest) * number / deliveries)
-        stretches.append(rest.where(due))
-        rest = rest.where(~due)
-    return [*stretches, rest]
+    def deliver_in_order(self, rows: DataFrame, time_col: str, at_least: int) -> Iterator[int]:
+        """Deliver ``rows`` earliest first in parts of equal volume, one part with each step.
+
+        There are ``at_least`` so many parts, or more if one would not fit a batch.
+        """
+        cores = self._spark.sparkContext.defaultParallelism
+        parts = max(at_least, math.ceil(rows.count() / (cores * _ROWS_PER_CORE)))
+        ranged = rows.repartitionByRange(parts * cores, time_col)
+        numbered = ranged.withColumn("part", F.floor(F.spark_partition_id() / cores))
+        with filesystem.staging_folder(self._spark, f"{self._folder}-waiting") as waiting:
+            numbered.write.mode("append").partitionBy("part").parquet(waiting)
+            written = filesystem.child_names(self._spark, waiting)
+            for part in (number for number in range(parts) if f"part={number}" in written):
+                filesystem.move(self._spark, f"{waiting}/part={part}", f"{self._folder}/{part}")
+                yield part
+
+    def stream(self, whole_deliveries: bool = False) -> DataFrame:
+        """The deliveries. Ask for whole ones where order matters, since their files have none."""
+        reader = self._spark.readStream if whole_deliveries else in_bounded_batches(self._spark)
+        return reader.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
 
 
 def halves_by_offset(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,46 +6,42 @@ or per host is therefore kept in time-partitioned tables, not in executor state.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions import endpoints
-from loglens.functions.times import DAY, HOUR, MINUTE, from_instant, moment, slot_of, time_window
+from loglens.functions.times import DAY, HOUR, MINUTE, from_instant, seconds, slot_of, time_window
 from loglens.operators import sketches
 from loglens.operators.counting import window_bounds, windowed_counts
 from loglens.operators.ordered import with_grand_total, with_trailing
 from loglens.operators.parsing import parse_messages, valid_logs
 from loglens.operators.sessions import REQUEST_ORDER, SESSION_GAP, as_pieces, merge_sessions
+from loglens.operators.spans import BusyTimes, overlaps
 from loglens.session import cached
 from loglens.sources.tables import KeyedTable, Layout
-from loglens.streaming.runtime import (
-    DEFAULT_TRIGGER,
-    batch_token,
-    start_stream,
-    time_bounds,
-    with_clock,
-)
+from loglens.streaming.runtime import DEFAULT_TRIGGER, batch_token, start_stream, with_clock
 
 _REQUEST = "request_id bigint, host string, event_time timestamp_ntz"
+# Files are sorted by their key, so with the time first a scan for a few minutes skips the rest.
+_BY_TIME = ("event_time", "request_id")
 _ITEM_VISIT = ("host", "item_id")
 
 SESSION_REQUESTS = Layout(
-    f"{_REQUEST}, checkouts bigint, batch string", key=("request_id",), time="event_time"
+    f"{_REQUEST}, checkouts bigint, batch string", key=_BY_TIME, time="event_time"
 )
 SESSIONS = Layout(
     """
     host string, session_start timestamp_ntz, session_end timestamp_ntz, requests bigint,
     checkouts bigint, batch string
     """,
-    key=("host", "session_start"),
+    key=("session_start", "host"),
     time="session_end",
+    start="session_start",
 )
 ITEM_REQUESTS = Layout(
     f"{_REQUEST}, item_id string, is_view boolean, is_checkout boolean",
-    key=("request_id",),
+    key=_BY_TIME,
     time="event_time",
 )
 CHECKOUT_VIEWS = Layout(
@@ -53,7 +49,9 @@ CHECKOUT_VIEWS = Layout(
     key=("request_id",),
     time="event_time",
 )
-FIRST_ARRIVALS = Layout("host string, arrived_at timestamp_ntz", key=("host",), time="arrived_at")
+FIRST_ARRIVALS = Layout(
+    "host string, arrived_at timestamp_ntz", key=("host",), time="arrived_at", wins="least"
+)
 VISITOR_PANES = Layout(
     "pane_start timestamp_ntz, sketch binary", key=("pane_start",), time="pane_start"
 )
@@ -79,13 +77,13 @@ def start_sessions(
     """
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        if not (bounds := time_bounds(batch, "event_time")):
+        if not (busy := BusyTimes(batch, "event_time")):
             return
         token = batch_token(batch, batch_id)
         seen.insert_missing(batch.distinct().withColumn("batch", F.lit(token)))
-        new = seen.read(*bounds).where(F.col("batch") == token)
-        recent = sessions.read(since=bounds[0] - timedelta(seconds=gap))
-        with cached(recent.join(new.select("host").distinct(), "host", "left_semi")) as affected:
+        new = seen.read_spans(busy.spans()).where(F.col("batch") == token)
+        nearby = sessions.read_spans(busy.spans(before=gap, after=gap))
+        with cached(nearby.join(new.select("host").distinct(), "host", "left_semi")) as affected:
             sessions.replace(affected, _add_to_sessions(affected, new, token, gap))
 
     sessions.recover()
@@ -118,20 +116,19 @@ def start_checkout_views(
     Views and checkouts are noted in ``seen`` (:data:`ITEM_REQUESTS`). Each batch recounts the
     checkouts that it could affect, so a view may come long after its checkout.
     """
-    reach, visit = timedelta(seconds=lookback), F.struct(*_ITEM_VISIT)
+    time, visit = F.col("event_time"), F.struct(*_ITEM_VISIT)
 
     def recount(batch: DataFrame, _: int) -> None:
         opening = seen.is_new()
         seen.insert_missing(batch.distinct())
         if opening:
             matches.upsert(_views_before_checkouts(seen.read(), lookback))
-        elif bounds := time_bounds(batch, "event_time"):
-            earliest, latest = bounds
+        elif busy := BusyTimes(batch, "event_time"):
             touched = batch.select(visit.alias("touched")).distinct()
-            nearby = seen.read(earliest - reach, latest + reach)
+            nearby = seen.read_spans(busy.spans(before=lookback, after=lookback))
             with cached(nearby.join(touched, visit == touched.touched, "left_semi")) as affected:
                 counted = _views_before_checkouts(affected, lookback)
-                matches.upsert(counted.where(F.col("event_time") >= moment(earliest)))
+                matches.upsert(counted.where(overlaps(time, time, busy.spans(after=lookback))))
 
     events = requests.select(
         "request_id",
@@ -155,9 +152,7 @@ def start_first_arrivals(
 ) -> StreamingQuery:
     """Keep :data:`FIRST_ARRIVALS`: when each host's first valid line reached the log topic."""
     hosts = valid_logs(parse_messages(source)).select("host", "arrived_at")
-    return start_stream(
-        hosts, lambda batch, _: arrivals.keep_extreme(batch, greatest=False), checkpoint, trigger
-    )
+    return start_stream(hosts, lambda batch, _: arrivals.upsert(batch), checkpoint, trigger)
 
 
 def newcomers_per_minute(arrivals: DataFrame) -> DataFrame:
@@ -186,21 +181,19 @@ def start_active_visitors(
     """
     if window % slide:
         raise ValueError("the window must be a whole number of slides")
-    reach = timedelta(seconds=window)
+    first_pane, last_pane = F.col("window_start"), F.col("window_end") - seconds(slide)
 
     def estimate(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            if not (bounds := time_bounds(batch, "pane_start")):
+            if not (busy := BusyTimes(batch, "pane_start")):
                 return
             panes.upsert(batch)
-        earliest, latest = bounds
         estimates.upsert(
-            panes.read(earliest - reach, latest + reach)
+            panes.read_spans(busy.spans(before=window, after=window))
             .groupBy(time_window("pane_start", window, slide))
             .agg(sketches.estimated_visitors())
             .select(*window_bounds(), "visitors")
-            .where(F.col("window_end") > moment(earliest))
-            .where(F.col("window_start") <= moment(latest))
+            .where(overlaps(first_pane, last_pane, busy.spans()))
         )
 
     changed = (
