@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
 
 from loglens.functions.agents import required_texts
 from loglens.operators.enrich import agent_families
-from loglens.plans.requests import full_agent_families
+from loglens.plans.requests import apply_agent_rule_file, full_agent_families
 from loglens.sources import agent_rules
+from tests import awkward_data
+from tests.examples import request
 from tests.support import assert_same_rows, frame, query
 
 WEBKIT = "AppleWebKit/537.36 (KHTML, like Gecko)"
@@ -80,12 +84,48 @@ def test_a_community_rule_file_names_families_from_groups(spark):
     }
 
 
-def test_an_oversized_rule_table_is_refused_rather_than_cut(spark):
-    table = spark.range(agent_rules.MAX_RULES + 1).selectExpr(
-        "id AS rule_id", "'os' AS rule_kind", "'x' AS agent_pattern", "'X' AS family_name"
+def test_a_rule_table_of_any_length_is_followed(spark):
+    table = spark.range(5100).selectExpr(
+        "id AS rule_id",
+        "'os' AS rule_kind",
+        "'=' || id || ';' AS agent_pattern",
+        "'X' || id AS family_name",
     )
-    with pytest.raises(ValueError, match="at most"):
-        agent_rules.rules_from_table(table)
+    rules = agent_rules.rules_from_table(table)
+    agents = frame(spark, [("=5099;",), ("=5100;",)], "user_agent string")
+    assert sorted(row.os for row in agent_families(agents, rules).collect()) == ["Other", "X5099"]
+
+
+def test_a_supplied_rule_file_from_end_to_end(spark, tmp_path):
+    # The rules and agents are made up.
+    (tmp_path / "own.yaml").write_text(
+        textwrap.dedent(
+            r"""
+            user_agent_parsers:
+              # A comment.
+              - regex: '(broken'
+              - regex: '(owl''s #\d)/' # Another.
+                regex_flag: 'i'
+              - regex: "Fox\\b"
+                family_replacement: Red $1Fox
+              - regex: 'Nameless'
+
+            os_parsers:
+              - regex: 'Nest (\d+)'
+                os_replacement: 'Nest $1'
+            device_parsers:
+              - regex: '.'
+            """
+        )
+    )
+    rows = [request(0, agent=agent) for agent in ("OWL's #1/2 Nest 7", "Fox", "Nameless")]
+    data_dir = awkward_data.write_datasets(tmp_path / "data", {"web_requests": rows})
+    apply_agent_rule_file(spark, data_dir, str(tmp_path), f"{tmp_path}/own.yaml")
+    assert json.loads((tmp_path / "report.json").read_text()) == {"invalid_patterns": ["(broken"]}
+    for name in ("own.yaml", "rules.yaml"):
+        found = full_agent_families(spark, data_dir, f"{tmp_path}/{name}").select("browser", "os")
+        expected = [("OWL's #1", "Nest 7"), ("Other", "Other"), ("Red Fox", "Other")]
+        assert sorted(found.collect()) == expected
 
 
 @pytest.mark.parametrize(

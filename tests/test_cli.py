@@ -27,7 +27,7 @@ def test_publish_consume_serve_and_expire(spark, awkward, tmp_path):
     assert counted == count_rows(awkward, f"{lines} WHERE parse_error IS NULL")
 
     soon = datetime.now(timezone.utc) + timedelta(minutes=2)
-    main(["serve", *counters, "--as-of", soon.isoformat(), "--output", f"{tmp_path}/feeds"])
+    main(["serve", *counters, "--as-of", soon.isoformat(), "--output", str(tmp_path)])
     assert spark.read.json(f"{tmp_path}/feeds").select("feed").distinct().count() == 6
 
     main(["expire", *counters, "--as-of", soon.isoformat(), "--lifetime", "30"])
@@ -51,7 +51,7 @@ def test_log_files_are_counted_by_the_time_that_they_print(spark, awkward, tmp_p
 def test_the_dashboard_command_serves_a_recorded_topic(spark, awkward, tmp_path):
     topic = ["--topic", "log_messages.parquet", "--topic-root", awkward]
     once = ["--checkpoint", f"{tmp_path}/checkpoint", "--trigger", "available-now"]
-    folders = ["--counters", f"{tmp_path}/counters", "--output", f"{tmp_path}/feeds"]
+    folders = ["--counters", f"{tmp_path}/counters", "--output", str(tmp_path), "--replay"]
     main(["dashboard", *topic, *once, *folders, "--rules", f"{awkward}/agent_rules.parquet"])
     served = read_feeds(spark, f"{tmp_path}/feeds")
     assert assert_matches_sql(served, awkward, streams_sql.STREAM_DASHBOARD_FEED) > 0

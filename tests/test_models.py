@@ -16,6 +16,8 @@ from loglens.operators import parsing, templates
 from loglens.plans import ingest, ingest_sql, predictions
 from loglens.plans.shared_sql import REQUESTS_ONCE, sessions
 from loglens.sources.datasets import SCHEMAS, read_requests, read_table
+from tests import examples
+from tests.event_log import logged_work
 from tests.support import assert_matches_sql, assert_same_rows, frame, query
 
 LAST_DAY = "(SELECT max(event_time)::DATE FROM web_requests)"
@@ -156,6 +158,19 @@ def test_recommendations(spark, data_dir, large, tmp_path):
         )
 
 
+def test_every_purchase_of_a_huge_account_counts_without_being_paired(spark, tmp_path):
+    # Only the account shows that the first and the last of its 5,000 items go together.
+    basket = [f"z{number:04}" for number in range(5000)]
+    bought = [("account", item) for item in basket] + [("fan", item) for item in basket[:-1]]
+    bought += [(f"other{number}", item) for number in range(5) for item in ("a", "b")]
+    rows = [examples.request(0, examples.order(item, user)) for user, item in bought]
+    logs = frame(spark, [*rows, examples.request(86_400)], SCHEMAS["web_requests"])
+    with logged_work(spark, tmp_path) as work:
+        outcome = recommendations.recommend_for_last_day(logs, count=1, tastes=3, steps=2)
+    assert outcome.predictions.where("user_id = 'fan'").first().item_id == basket[-1]
+    assert max(work.metrics.values()) <= 4 * len(bought)
+
+
 def test_models_learn_nothing_from_the_last_day(spark, recorded):
     logs = read_requests(spark, recorded)
     afternoon = (F.col("event_time") >= last_day_start(logs)) & (F.hour("event_time") >= 12)
@@ -201,6 +216,16 @@ def test_templates_keep_what_lines_share(spark):
     }
 
 
+def test_templates_name_a_part_that_only_looks_right(spark):
+    # The faulty lines are made up.
+    lines = [examples.line("31/Nov/2024:12:00:00 +0000"), examples.line(size="9" * 19)]
+    archive = frame(spark, [(0, "file", line) for line in lines], SCHEMAS["archive_lines"])
+    learned = templates.learn_templates(parsing.invalid_logs(parsing.parse_lines(archive)))
+    shown = dict(learned.select("parse_error", "template").collect())
+    assert "[<impossible_time>]" in shown["bad_time"] and "<oversized>" not in shown["bad_time"]
+    assert "[<time>]" in shown["bad_size"] and "<oversized>" in shown["bad_size"]
+
+
 def test_templates_account_for_every_rejected_line(spark, data_dir, large):
     learned = ingest.rejected_line_templates(spark, data_dir).toPandas()
     rejected = query(data_dir, ingest_sql.REJECTED_LOGS).df()

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import json
 import time
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from loglens import serving
 from loglens.plans import streams, streams_sql
 from loglens.plans.shared_sql import IS_LATE, MESSAGE_LINES, VALID_MESSAGES, parsed
 from loglens.sources.agent_rules import built_in_rules
 from loglens.sources.counter_store import CounterStore
 from loglens.sources.datasets import SCHEMAS
 from loglens.sources.tables import KeyedTable
-from loglens.sources.topic import FolderTopic, TextTopic
-from loglens.streaming import consumer, dashboard, monitors
+from loglens.sources.topic import FolderTopic, KafkaTopic, TextTopic
+from loglens.streaming import consumer, monitors
 from loglens.streaming.replay import Inbox
-from loglens.streaming.runtime import AVAILABLE_NOW, finish
+from loglens.streaming.runtime import AVAILABLE_NOW, finish, start_stream
 from tests import awkward_data
 from tests.support import arrow_table, assert_matches_sql, at, count_rows, frame, query, rows_of
 
@@ -50,16 +51,16 @@ def forget_last_commit(output: Path) -> None:
             file.unlink()
 
 
-def run_in_instalments(spark, job, folder: Path, by_arrival: bool):
+def run_in_instalments(spark, job, folder: Path, by_arrival: bool, streamed=STREAMED):
     """Restart ``job`` for each third of the input, replaying its last batch every time."""
     datasets = awkward_data.build(seed=2)
     if by_arrival:
-        for name in STREAMED:
+        for name in streamed:
             datasets[name].sort(key=lambda row: row[-1])
-    static = {name: rows for name, rows in datasets.items() if name not in STREAMED}
+    static = {name: rows for name, rows in datasets.items() if name not in streamed}
     data_dir, output = awkward_data.write_datasets(folder / "data", static), folder / "output"
     for third in range(3):
-        for name in STREAMED:
+        for name in streamed:
             rows = datasets[name]
             part = rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3]
             path = Path(data_dir, f"{name}.parquet", f"third-{third}.parquet")
@@ -79,6 +80,12 @@ def test_restarts_and_replays_lose_and_double_nothing(spark, tmp_path, name, by_
     assert assert_matches_sql(result, data_dir, getattr(streams_sql, name.upper())) > 0
 
 
+def test_restarts_and_replays_answer_each_poll_once(spark, tmp_path):
+    job, streamed = streams.serve_live_panels, ["dashboard_polls"]
+    result, data_dir = run_in_instalments(spark, job, tmp_path, False, streamed)
+    assert assert_matches_sql(result, data_dir, streams_sql.SERVE_LIVE_PANELS) > 0
+
+
 def test_active_visitors_survive_restarts(spark, tmp_path):
     job = streams.stream_approx_active_visitors
     result, data_dir = run_in_instalments(spark, job, tmp_path, by_arrival=True)
@@ -151,22 +158,41 @@ def test_watermarked_counts_keep_every_safe_request(spark, request, tmp_path, da
     assert report == {"dropped_as_late": sum(row[3] for row in bounds) - sum(hits.values())}
 
 
-def test_the_live_dashboard_forgets_what_has_expired(spark, tmp_path):
-    def messages(*seconds):
-        rows = [(second, 0, None, ORDER_LINE.encode(), at(second)) for second in seconds]
-        return frame(spark, rows, SCHEMAS["log_messages"])
+def test_only_the_open_minutes_are_left_in_the_state(spark, recorded, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "new_work_dir", lambda *_: str(tmp_path))
+    counts = streams.stream_watermarked_counts(spark, recorded).collect()
+    newest = query(recorded, "SELECT max(event_time) FROM web_requests").fetchall()[0][0]
+    still_open = [row for row in counts if row.window_start + timedelta(minutes=3) > newest]
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
+    assert 0 < state.count() == len(still_open) < 20
 
-    inbox, feeds = Inbox(spark, f"{tmp_path}/inbox", messages().schema), f"{tmp_path}/feeds"
-    store = CounterStore(spark, f"{tmp_path}/counters", period="minute")
-    for delivery in [(10, 70, 75), (400,), (410,)]:
-        inbox.deliver(messages(*delivery))
-        run = dashboard.start_dashboard(
-            inbox.stream(), [], store, feeds, f"{tmp_path}/state", AVAILABLE_NOW, lifetime=180
-        )
-        finish(run)
-    assert rows_of(spark.table(f"{store.namespace}.orders")) == [(0, at(420), 2)]
-    assert run.lastProgress.stateOperators[0].numRowsTotal == store.scan().count() == 5
-    assert ("order_data", "0", at(420), 2) in rows_of(serving.read_feeds(spark, feeds))
+
+def test_lines_without_offsets_are_refused_rather_than_merged(spark, tmp_path):
+    topic = TextTopic("log", str(tmp_path))
+    topic.publish(frame(spark, [(ORDER_LINE,)] * 2, "line string"))
+    records = KeyedTable(spark, f"{tmp_path}/records", consumer.LANDED_RECORDS)
+    quarantine = KeyedTable(spark, f"{tmp_path}/quarantine", consumer.INVALID_MESSAGES)
+    progress = f"{tmp_path}/state", AVAILABLE_NOW
+    with pytest.raises(StreamingQueryException, match="a partition and an offset"):
+        finish(consumer.start_landing(topic.stream(spark), records, quarantine, *progress))
+    assert records.is_new()
+
+
+def test_a_kafka_backlog_comes_in_batches(spark):
+    assert int(KafkaTopic("log", "broker").stream_settings(spark)["maxOffsetsPerTrigger"]) > 0
+    chosen = KafkaTopic("log", "broker", {"maxOffsetsPerTrigger": "7"})
+    assert chosen.stream_settings(spark)["maxOffsetsPerTrigger"] == "7"
+
+
+@pytest.mark.parametrize("kind", [FolderTopic, TextTopic])
+def test_a_backlog_of_files_comes_in_batches(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr("loglens.sources.datasets._BATCH_BYTES_PER_CORE", 1)
+    topic, sizes = kind("log", str(tmp_path)), []
+    for _ in range(3):
+        topic.publish(frame(spark, [(ORDER_LINE * 10,)], "line string"))
+    progress = f"{tmp_path}/state", AVAILABLE_NOW
+    finish(start_stream(topic.stream(spark), lambda rows, _: sizes.append(rows.count()), *progress))
+    assert sizes == [1, 1, 1]
 
 
 @pytest.mark.parametrize("kind", [FolderTopic, TextTopic])

@@ -36,12 +36,15 @@ def test_a_missing_table_is_empty_but_typed(spark, tmp_path):
     assert missing.dtypes == [("name", "string"), ("time", "timestamp_ntz"), ("value", "int")]
 
 
-def test_an_upsert_rewrites_only_the_days_it_touches(spark, table, tmp_path):
+def test_a_fold_rewrites_only_the_days_it_touches(spark, table, tmp_path):
     other_day = files_in(tmp_path / "utc_day=20240102")
     changes = frame(spark, [("a", at(0), 10), ("d", at(2 * DAY), 4), (None, None, 5)], SCHEMA)
     for _ in range(2):
         table.upsert(changes)
         assert [row[2] for row in rows_of(table.read())] == [5, 10, 2, 3, 4]
+    table.fold()
+    assert sorted(pq.read_table(tmp_path)["value"].to_pylist()) == [2, 3, 4, 5, 10]
+    assert not any("_changes" in file for file in table.read().inputFiles())
     assert other_day and files_in(tmp_path / "utc_day=20240102") == other_day
     assert files_in(tmp_path / "_staged") == []
 
@@ -57,10 +60,32 @@ def test_reading_a_time_range_includes_its_ends_and_undated_rows(table):
 
 
 def test_a_row_can_move_to_another_day(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), BY_NAME)
-    table.keep_extreme(frame(spark, [("a", at(DAY), 1), ("b", at(0), 1)], SCHEMA), greatest=False)
-    table.keep_extreme(frame(spark, [("a", at(5), 2), ("b", at(9), 0)], SCHEMA), greatest=False)
-    assert rows_of(table.read()) == [("a", at(5), 2), ("b", at(0), 1)]
+    table = KeyedTable(spark, str(tmp_path), Layout(SCHEMA, ("name",), "time", wins="least"))
+    table.upsert(frame(spark, [("a", at(DAY), 1), ("b", at(0), 1)], SCHEMA))
+    table.upsert(frame(spark, [("a", at(5), 2), ("b", at(9), 0)], SCHEMA))
+    for _ in range(2):
+        assert rows_of(table.read()) == [("a", at(5), 2), ("b", at(0), 1)]
+        assert table.read(since=at(DAY)).isEmpty()
+        table.fold()
+
+
+def test_changes_apply_in_turn_and_are_folded_when_enough_wait(spark, table, tmp_path):
+    base, first, second = files_in(tmp_path), [("a", at(0), 7)], [("b", at(0), 8)]
+    with configured(spark, {tables.FOLD_SETTING: "3"}):
+        table.replace(frame(spark, first + second, SCHEMA), frame(spark, first, SCHEMA))
+        assert [row[2] for row in rows_of(table.read())] == [0, 7, 3]
+        table.upsert(frame(spark, [], SCHEMA))
+        table.replace(frame(spark, first, SCHEMA), frame(spark, second, SCHEMA))
+        assert set(base) < set(files_in(tmp_path))
+        table.upsert(frame(spark, [("c", at(DAY), 9)], SCHEMA))
+    assert sorted(pq.read_table(tmp_path)["value"].to_pylist()) == [0, 8, 9]
+
+
+def test_a_purge_reaches_the_changes_that_wait(spark, table, tmp_path):
+    table.upsert(frame(spark, [("z", at(-DAY), 1), (None, None, 5)], SCHEMA))
+    table.purge_through(at(0))
+    assert rows_of(table.read()) == [(None, None, 5), FIRST[3]]
+    assert sum(pq.read_metadata(file).num_rows for file in files_in(tmp_path)) == 2
 
 
 def test_purged_rows_leave_the_files(table, tmp_path):
@@ -83,8 +108,10 @@ def test_a_stop_that_wipes_a_partition_is_repaired_by_the_next_run(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables, "overwriting_partitions", stop_half_way)
         table.upsert(frame(spark, [("a", at(0), 10)], SCHEMA))
+        table.fold()
 
     restarted = KeyedTable(spark, str(tmp_path), BY_NAME_AND_TIME)
+    assert [row[2] for row in rows_of(restarted.read())] == [0, 10, 2, 3]
     restarted.upsert(frame(spark, [("c", at(DAY), 30)], SCHEMA))
     assert [row[2] for row in rows_of(restarted.read())] == [0, 10, 2, 30]
 
@@ -110,6 +137,7 @@ def test_minute_folders_are_shared_by_all_hours(spark, tmp_path):
     rows = [(None, None, 0), ("a", at(0), 1), ("a", at(3540), 2), ("a", at(3600), 3)]
     for row in rows:
         table.upsert(frame(spark, [row], SCHEMA))
+    table.fold()
     assert rows_of(table.read()) == rows
     assert rows_of(table.read(at(3540), at(3600))) == [rows[0], *rows[2:]]
     table.purge_through(at(3540))
@@ -130,6 +158,7 @@ def test_a_table_keeps_the_period_that_it_was_created_with(spark, tmp_path):
         KeyedTable(spark, str(tmp_path), BY_NAME).upsert(frame(spark, FIRST[1:2], SCHEMA))
     reopened = KeyedTable(spark, str(tmp_path), BY_NAME)
     reopened.upsert(frame(spark, [("a", at(0), 7), ("b", at(3600), 8)], SCHEMA))
-    folders = {file.parent.name for file in files_in(tmp_path)}
+    reopened.fold()
+    folders = {file.parent.name for file in tmp_path.glob("*/*.parquet")}
     assert folders == {"utc_hour=2024010112", "utc_hour=2024010113"}
     assert [row[2] for row in rows_of(reopened.read())] == [7, 8]
