@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens import maintenance, serving
 from loglens.operators import counter_upkeep
 from loglens.session import materialize, new_work_dir
+from loglens.sources import filesystem
 from loglens.sources.agent_rules import read_rules
 from loglens.sources.counter_store import COUNTERS, CounterStore
 from loglens.sources.datasets import read_counters, read_requests, read_table, stream_table
@@ -131,7 +132,8 @@ def stream_latest_counters(
     folder = output_dir or new_work_dir(spark, "latest")
     table = KeyedTable(spark, f"{folder}/latest", latest.LATEST_COUNTERS)
     quarantine = KeyedTable(spark, f"{folder}/quarantine", maintenance.REFUSED_WRITES)
-    latest.seed_latest(read_counters(spark, data_dir), table)
+    if "checkpoint" not in filesystem.child_names(spark, folder):
+        latest.seed_latest(read_counters(spark, data_dir), table)
     writes = stream_table(spark, data_dir, "counter_writes")
     finish(latest.start_latest_counters(writes, table, quarantine, **_catch_up(folder)))
     return table.read().drop("written_at")

@@ -44,10 +44,10 @@ def write_current_panels(
     as_of: datetime,
     folder: str,
     lifetime: int = LIFETIME,
-) -> DataFrame:
-    """Write what each panel shows at ``as_of`` as a dataset of its own; return their rows."""
+) -> None:
+    """Write what each panel shows at ``as_of`` to its own folder, as JSON records."""
     shown = panels.current_panels(snapshots.latest_per_key(counters, as_of, lifetime), regions)
-    return export_datasets(shown, folder, "metric", METRIC_NAMES)
+    export_datasets(shown, folder, "metric", METRIC_NAMES, "json")
 
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:

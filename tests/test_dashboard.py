@@ -62,7 +62,8 @@ def test_an_idle_hour_first_zeroes_and_then_empties_everything(spark, inbox, sto
     def clock():
         # The stream asks at the start of each batch, when the batch before is complete.
         if (tmp_path / "panels").exists():
-            panels = spark.read.parquet(f"{tmp_path}/panels").select("metric", "hits")
+            reader = spark.read.schema("metric string, hits bigint")
+            panels = reader.json(f"{tmp_path}/panels").select("metric", "hits")
             feeds = serving.read_feeds(spark, f"{tmp_path}/feeds")
             shown.append((dict(panels.collect()), feeds.count(), store.scan().count()))
         return next(times, at(3660))
