@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from loglens.llm.arrays import range_of, run_starts
 from loglens.llm.columns import spare_names, use_small_batches, whole_text
 from loglens.llm.groups import in_tiles, with_component, with_least_id
-from loglens.llm.parcels import PARCELS, Inbox, as_table, deliver, end_to_end, in_chunks, parcel
+from loglens.llm.parcels import PARCELS, Inbox, as_table, deliver, end_to_end, in_chunks, parcel, scatter
 from loglens.llm.parity_sketch import ShingleSets
 from loglens.operators.graphs import connected_components
 from loglens.operators.joins import broadcast_if_small, join_summary, with_group_totals
@@ -37,7 +37,8 @@ _CROWD = 8
 # What a text weighs in a tile besides its bytes, so that short texts cannot overfill one.
 _TEXT_OVERHEAD = 2048
 
-_FINDINGS = "key bigint, node bigint, visiting boolean, n bigint, holders bigint, least bigint"
+# A node has ``n`` signatures that are about equally common and have the same least holder.
+_SHARED = "node bigint, visiting boolean, commonness int, least bigint, n bigint"
 
 
 @dataclass(frozen=True)
@@ -94,9 +95,9 @@ class JaccardJoin:
         with scratch_tables(docs.sparkSession) as store:
             roster = store(self._measure(texts))
             parts = (roster.agg(F.sum("bytes")).first()[0] or 0) // self.chunk_bytes + 1
-            postings = self._post_signatures(texts, parts)
-            findings = store(deliver(_find_shared, postings, schema=_FINDINGS))
-            members = store(_merge_groups(store(_rarest_groups(findings, roster))))
+            counted = deliver(_count_holders, self._post_signatures(texts, parts))
+            shared = deliver(_list_shared, counted, schema=_SHARED)
+            members = store(_merge_groups(store(_rarest_groups(shared, roster))))
             wanted = broadcast_if_small(members.select("node").distinct())
             candidates = texts.join(wanted, "node", "left_semi").select("node", "text")
             components = self._connect(members, store(candidates.dropDuplicates(["node"])), store)
@@ -184,13 +185,14 @@ class JaccardJoin:
 def _address_postings(
     keys: np.ndarray, nodes: np.ndarray, visiting: np.ndarray, parts: int, sender: int
 ) -> Iterator[tuple]:
-    """Send each signature to its part. A crowd's holders go to a part chosen by the sender."""
+    """Send each signature to its part. The holders of crowds wait at the address ``~sender``."""
     order = np.argsort(keys)
     keys, nodes, visiting = keys[order], nodes[order], visiting[order]
     starts = run_starts(keys)
     holders = np.diff(starts, append=len(keys))
     in_crowd, crowds = np.repeat(holders >= _CROWD, holders), starts[holders >= _CROWD]
-    yield parcel("crowds", parts + sender, sender, keys[in_crowd], nodes[in_crowd], visiting[in_crowd])
+    if len(crowds):
+        yield parcel("crowds", ~sender, sender, keys[in_crowd], nodes[in_crowd], visiting[in_crowd])
 
     # The first posting of a crowd is made to stand for all of it.
     stands_for = np.zeros(len(keys), np.int32)
@@ -203,51 +205,49 @@ def _address_postings(
         yield parcel("postings", range_of(keys[rows[:1]], parts)[0], sender, *columns)
 
 
-def _find_shared(inbox: Inbox) -> pa.Table:
-    """Three kinds of finding, each with nulls in the columns that it does not need.
-
-    Without a key: a node has ``n`` signatures with so many ``holders``, the ``least`` among them.
-    Without a node: the same figures for the ``key`` of a crowd. Without holders: a crowd's member.
-    """
-    if crowds := inbox.columns("crowds"):
-        keys, nodes, visiting = crowds
-        return _findings(key=keys.view(np.int64), node=nodes, visiting=visiting, n=np.ones_like(nodes))
-    keys, nodes, visiting, stands_for = end_to_end(
-        (keys.view(np.int64), named[numbers], *rest)
-        for keys, named, numbers, *rest in inbox.open("postings").values()
+def _count_holders(part: Inbox) -> Iterator[tuple]:
+    """Rate each signature that several texts hold by the logarithm of their number."""
+    if crowds := part.columns("crowds"):
+        yield parcel("crowds", part.address, part.address, *crowds)
+        return
+    postings = end_to_end(
+        (keys, named[numbers], visiting, stands_for, np.full(len(keys), sender))
+        for sender, (keys, named, numbers, visiting, stands_for) in part.open("postings").items()
     )
+    keys, nodes, _, stands_for, senders = postings
     order = np.argsort(keys)
-    postings = np.diff(run_starts(keys[order]), append=len(keys))
-    order = order[np.repeat(postings > 1, postings) | (stands_for[order] > 0)]
-    order = order[np.lexsort((stands_for[order], nodes[order], keys[order]))]
-    order = order[run_starts(keys[order], nodes[order], stands_for[order])]
-    keys, nodes, visiting, stands_for = keys[order], nodes[order], visiting[order], stands_for[order]
+    lengths = np.diff(run_starts(keys[order]), append=len(keys))
+    order = order[np.repeat(lengths > 1, lengths) | (stands_for[order] > 0)]
+    # A text that several chunks hold counts once, but every crowd needs its answer.
+    senders[stands_for == 0] = -1
+    order = order[np.lexsort((senders[order], nodes[order], keys[order]))]
+    order = order[run_starts(keys[order], nodes[order], senders[order])]
+    keys, nodes, visiting, stands_for, senders = (column[order] for column in postings)
 
     starts = run_starts(keys)
-    postings = np.diff(starts, append=len(keys))
-    holders = np.repeat(np.add.reduceat(np.maximum(stands_for, 1), starts, dtype=np.int64), postings)
-    rows = _findings(
-        key=keys, node=nodes, visiting=visiting, holders=holders, least=np.repeat(nodes[starts], postings)
-    )
-    shared = rows.filter((stands_for == 0) & (holders > 1))
-    shared = shared.group_by(["node", "visiting", "holders", "least"]).aggregate([([], "count_all")])
-    counted = rows.filter(stands_for > 0).group_by(["key", "holders", "least"]).aggregate([])
-    tables = [rows[:0], shared.rename_columns({"count_all": "n"}), counted]
-    return pa.concat_tables(tables, promote_options="default")
-
-
-def _findings(**columns: np.ndarray) -> pa.Table:
-    nulls = pa.nulls(len(columns["key"]), pa.int64())
-    names = [field.split()[0] for field in _FINDINGS.split(",")]
-    return pa.table({name: columns.get(name, nulls) for name in names})
-
-
-def _rarest_groups(findings: DataFrame, roster: DataFrame) -> DataFrame:
+    lengths = np.diff(starts, append=len(keys))
+    holders = np.repeat(np.add.reduceat(np.maximum(stands_for, 1.0), starts), lengths)
+    commonness, least = np.frexp(holders - 1)[1], np.repeat(nodes[starts], lengths)
+    single, crowd = (stands_for == 0) & (holders > 1), stands_for > 0
+    shared = [column[single] for column in (nodes, visiting, commonness, least)]
+    yield parcel("shared", part.address, part.address, *shared)
+    yield from scatter("ratings", ~senders[crowd], part.address, commonness[crowd], least[crowd])
+
+
+def _list_shared(inbox: Inbox) -> pa.Table:
+    columns = inbox.columns("shared")
+    if ratings := inbox.columns("ratings"):
+        keys, *holders = inbox.columns("crowds")
+        sizes = np.diff(run_starts(keys), append=len(keys))
+        columns = holders + [np.repeat(rating, sizes) for rating in ratings]
+    rows = pa.table(columns, ["node", "visiting", "commonness", "least"])
+    counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counted.rename_columns({"count_all": "n"})
+
+
+def _rarest_groups(shared: DataFrame, roster: DataFrame) -> DataFrame:
     """The groups that each node is in when it has left out as many common signatures as it can."""
-    counted = findings.where("node IS NULL").select("key", "holders", "least")
-    crowded = findings.where("holders IS NULL").drop("holders", "least").join(counted, "key")
-    shared = findings.where("key IS NULL").unionByName(crowded).drop("key")
-    commonest_first = Window.partitionBy("node", "visiting").orderBy(F.desc("holders"), "least")
+    commonest_first = Window.partitionBy("node", "visiting").orderBy(F.desc("commonness"), "least")
     spare = F.when(F.col("visiting"), F.col("spare_visiting")).otherwise(F.col("spare_at_home"))
     return (
         shared.join(roster.drop("id").dropDuplicates(["node"]), "node")
