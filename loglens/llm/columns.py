@@ -73,21 +73,21 @@ def hash_range(spark: SparkSession, hashed: Column) -> Column:
 
 
 def with_sum_before(
-    rows: DataFrame, name: str, value: Column, key: Column, part: Column, order: Sequence[Column]
+    rows: DataFrame, name: str, value: Column, parts: Sequence[Column], order: Sequence[Column]
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of each ``key``, by ``part`` and ``order``.
+    """Add the sum of ``value`` over the earlier rows that are equal in the first of ``parts``.
 
-    Only a part of a key has to fit in a task: the parts' totals are summed up separately.
+    The further ``parts``, from coarse to fine, and then ``order`` say which rows are earlier. Only
+    the finest part has to fit in a task, as the parts' totals are summed up in the same way.
     """
     group, amount, offset = spare_names(3)
-    rows = rows.withColumns({group: F.struct(key.alias("key"), part.alias("part")), amount: value})
-    parts_so_far = Window.partitionBy(F.col(group)["key"]).orderBy(F.col(group)["part"])
-    offsets = (
-        rows.groupBy(group)
-        .agg(F.sum(amount).alias("total"))
-        .select(group, (F.sum("total").over(parts_so_far) - F.col("total")).alias(offset))
-    )
-    rows_so_far = Window.partitionBy(group).orderBy(*order)
-    rows_so_far = rows_so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.col(offset) + F.sum(amount).over(rows_so_far) - F.col(amount)
-    return rows.join(offsets, group).withColumn(name, before).drop(group, amount, offset)
+    fields = [part.alias(f"part{depth}") for depth, part in enumerate(parts)]
+    rows = rows.withColumns({group: F.struct(*fields), amount: value})
+    *coarser, finest = [F.col(group)[f"part{depth}"] for depth in range(len(parts))]
+    if coarser:
+        totals = rows.groupBy(group).agg(F.sum(amount).alias("total"))
+        offsets = with_sum_before(totals, offset, F.col("total"), coarser, [finest])
+        rows = rows.join(offsets.drop("total"), group)
+    so_far = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.sum(amount).over(so_far) - F.col(amount) + (F.col(offset) if coarser else 0)
+    return rows.withColumn(name, before).drop(group, amount, offset)

@@ -20,8 +20,9 @@ from loglens.session import materialize
 # Weights by source, or a pattern that repeats over the sources in their order, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# Expected copies are summed as decimals, so that the order of summing cannot change a result.
-_COPIES = "decimal(16, 10)"
+# Expected copies are whole multiples of two to the minus this, so that they add up the same in
+# any order. Sums then have room for 500 billion copies from one source.
+_FRACTION_BITS = 24
 _CLASSES_PER_DOUBLING = 32
 
 
@@ -60,14 +61,15 @@ def plan_mix(
     rows = rows.join(broadcast_if_small(targets), key)
 
     source_size, target = F.col(totals)["source_size"], F.col(totals)["target"]
-    expected = F.coalesce(F.try_divide(target, source_size), F.lit(0)).cast(_COPIES)
+    rate = F.coalesce(F.try_divide(target, source_size), F.lit(0))
+    expected = F.round(rate * (1 << _FRACTION_BITS)).cast("long")
     size_class = F.floor(F.log2(F.col(size) + 1) * _CLASSES_PER_DOUBLING)
-    part = F.struct(size_class, hash_range(docs.sparkSession, F.col(lot)))
-    laid_out = with_sum_before(rows, before, expected, F.col(key), part, [F.col(lot), F.col(doc_id)])
+    parts = [F.col(key), size_class, hash_range(docs.sparkSession, F.col(lot))]
+    laid_out = with_sum_before(rows, before, expected, parts, [F.col(lot), F.col(doc_id)])
 
-    offset = (F.pmod(F.xxhash64(F.lit(seed), key), 10**9) / 10**9).cast(_COPIES)
-    start = F.col(before) + offset
-    copies = (F.floor(start + expected) - F.floor(start)).cast("int")
+    start = F.col(before) + F.pmod(F.xxhash64(F.lit(seed), key), 1 << _FRACTION_BITS)
+    crossed = F.shiftright(start + expected, _FRACTION_BITS) - F.shiftright(start, _FRACTION_BITS)
+    copies = crossed.cast("int")
     results = {"size": F.col(size), "source_size": source_size, "target": target, "copies": copies}
     return laid_out.withColumns(results).drop(key, size, lot, totals, before)
 
@@ -110,6 +112,6 @@ def _with_weights(sizes: DataFrame, weights: Weights) -> DataFrame:
         return sizes.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))
     order = source.asc_nulls_last()
     ranges = materialize(sizes.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
-    ranked = with_sum_before(ranges, "rank", F.lit(1), F.lit(0), F.col("part"), [order])
+    ranked = with_sum_before(ranges, "rank", F.lit(1), [F.lit(0), F.col("part")], [order])
     pattern = F.lit([float(weight) for weight in weights])
     return materialize(ranked.withColumn("weight", pattern[F.col("rank") % len(weights)]))

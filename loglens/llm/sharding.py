@@ -46,10 +46,8 @@ def assign_shards(
     )
     groups = rows.groupBy(F.col(key).alias("key")).agg(F.sum(size).alias("size"))
     placed = rows.join(_place_groups(materialize(groups), shards).toDF(key, shard), key)
-    part = hash_range(docs.sparkSession, F.col(lot))
-    numbered = with_sum_before(
-        placed, slot, F.lit(1), F.col(shard), part, [F.col(lot), F.col(doc_id)]
-    )
+    parts = [F.col(shard), hash_range(docs.sparkSession, F.col(lot))]
+    numbered = with_sum_before(placed, slot, F.lit(1), parts, [F.col(lot), F.col(doc_id)])
     results = {"size": F.col(size), "shard": F.col(shard), "slot": F.col(slot)}
     return numbered.withColumns(results).drop(key, size, lot, shard, slot)
 
@@ -91,8 +89,7 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
 
     sizes = groups.groupBy("size").count().repartition(1).sortWithinPartitions(F.desc("size"))
     quotas = sizes.mapInArrow(schedule, "size bigint, takers array<int>, limits array<bigint>")
-    part = hash_range(groups.sparkSession, F.xxhash64("key"))
-    order = [F.xxhash64("key"), F.col("key")]
-    ranked = with_sum_before(groups, "rank", F.lit(1), F.col("size"), part, order)
+    parts = [F.col("size"), hash_range(groups.sparkSession, F.xxhash64("key"))]
+    ranked = with_sum_before(groups, "rank", F.lit(1), parts, [F.xxhash64("key"), F.col("key")])
     taker = F.size(F.filter("limits", lambda limit: limit <= F.col("rank")))
     return materialize(ranked.join(quotas, "size").select("key", F.col("takers")[taker]))
