@@ -60,7 +60,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def keeping_columns(
     rows: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Apply ``step`` and return the columns of ``rows``. It can change only those that are ``used``."""
+    """Apply ``step``, which sees only the ``used`` columns, and return the columns of ``rows``."""
     spare = spare_names(len(rows.columns))
     hidden = [name if name in used else other for name, other in zip(rows.columns, spare)]
     return step(rows.toDF(*hidden)).select(hidden).toDF(*rows.columns)

@@ -81,7 +81,8 @@ class EmbeddingDedup:
         )
 
     def _fit_centroids(self, nodes: DataFrame) -> np.ndarray:
-        labels = nodes.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("d"))
+        figures = F.count("*").alias("n"), F.max(F.size("vector")).alias("d")
+        labels = nodes.groupBy("label").agg(*figures)
         total, largest, width = labels.agg(F.sum("n"), F.max("n"), F.max("d")).first()
         if not total:
             return np.ones((1, 1))
@@ -110,7 +111,8 @@ class EmbeddingDedup:
         @F.arrow_udf("array<int>")
         def place(vectors: pa.Array) -> pa.Array:
             starts = range(0, len(vectors), _ROWS_PER_PRODUCT)
-            return pa.concat_arrays([cells_of(vectors.slice(at, _ROWS_PER_PRODUCT)) for at in starts])
+            pieces = [vectors.slice(at, _ROWS_PER_PRODUCT) for at in starts]
+            return pa.concat_arrays([cells_of(piece) for piece in pieces])
 
         return nodes.withColumn("cells", place("vector"))
 

@@ -26,7 +26,17 @@ from pyspark.sql import functions as F
 from loglens.llm.arrays import range_of, run_starts
 from loglens.llm.columns import spare_names, use_small_batches, whole_text
 from loglens.llm.groups import in_tiles, with_component, with_least_id
-from loglens.llm.parcels import PARCELS, Inbox, as_table, deliver, end_to_end, in_chunks, parcel, scatter
+from loglens.llm.parcels import (
+    PARCELS,
+    Inbox,
+    Route,
+    as_table,
+    deliver,
+    end_to_end,
+    in_chunks,
+    parcel,
+    scatter,
+)
 from loglens.llm.parity_sketch import ShingleSets
 from loglens.operators.graphs import connected_components
 from loglens.operators.joins import broadcast_if_small, join_summary, with_group_totals
@@ -47,13 +57,15 @@ class JaccardJoin:
 
     Words lie between ASCII white space, with A to Z read as lower case. A text with fewer words is
     one shingle. A null text, or one without words, has none and links with nothing. Texts of any
-    length are compared whole. The sizes only set how much text a task works on at a time.
+    length are compared whole. The sizes set how much text a task works on at a time, and
+    ``fan_out`` how many others it writes to. Neither changes the result.
     """
 
     percent: int = 80
     width: int = 5
     chunk_bytes: int = 16 << 20
     block_bytes: int = 4 << 20
+    fan_out: int = 4096
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100 or self.width < 1:
@@ -80,11 +92,14 @@ class JaccardJoin:
         contested = materialize(contests.where("rivals > 1").select("node", "first").distinct())
 
         node, key = spare_names(2)
-        winners = contested.where("node = first.node").select(F.struct("node", "first.id").alias(key))
-        keyed = docs.withColumn(node, F.xxhash64(whole_text(text)))
-        keyed = keyed.withColumn(key, F.struct(F.col(node).alias("node"), F.col(doc_id).alias("id")))
-        alone = keyed.join(broadcast_if_small(contested.select("node").toDF(node)), node, "left_anti")
-        chosen = keyed.join(broadcast_if_small(winners), key, "left_semi").dropDuplicates([key])
+        winners = contested.where("node = first.node").select(F.struct("node", "first.id"))
+        keyed = docs.withColumn(node, F.xxhash64(whole_text(text))).withColumn(
+            key, F.struct(F.col(node).alias("node"), F.col(doc_id).alias("id"))
+        )
+        rivals = contested.select("node").toDF(node)
+        alone = keyed.join(broadcast_if_small(rivals), node, "left_anti")
+        won = keyed.join(broadcast_if_small(winners.toDF(key)), key, "left_semi")
+        chosen = won.dropDuplicates([key])
         return alone.drop(node, key).union(chosen.drop(node, key))
 
     def _components(self, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -95,7 +110,9 @@ class JaccardJoin:
         with scratch_tables(docs.sparkSession) as store:
             roster = store(self._measure(texts))
             parts = (roster.agg(F.sum("bytes")).first()[0] or 0) // self.chunk_bytes + 1
-            counted = deliver(_count_holders, self._post_signatures(texts, parts))
+            route = Route(parts, self.fan_out)
+            postings = route.forward("postings", self._post_signatures(texts, route))[-1]
+            counted = deliver(_count_holders, postings)
             shared = deliver(_list_shared, counted, schema=_SHARED)
             members = store(_merge_groups(store(_rarest_groups(shared, roster))))
             wanted = broadcast_if_small(members.select("node").distinct())
@@ -116,12 +133,12 @@ class JaccardJoin:
         sized = texts.withColumns({"bytes": F.octet_length("text"), "sizes": measure("text")})
         return sized.select("id", "node", "bytes", "sizes.*")
 
-    def _post_signatures(self, texts: DataFrame, parts: int) -> DataFrame:
+    def _post_signatures(self, texts: DataFrame, route: Route) -> DataFrame:
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, chunk in enumerate(in_chunks(batches, self.chunk_bytes)):
                 sender = TaskContext.get().partitionId() << 24 | number
                 postings = end_to_end(piece for batch in chunk for piece in self._sign(batch))
-                yield from as_table(_address_postings(*postings, parts, sender)).to_batches()
+                yield from as_table(_address_postings(*postings, route, sender)).to_batches()
 
         # Sorting brings copies together, and has a repeated task make the same parcels again.
         return texts.select("node", "text").sortWithinPartitions("node").mapInArrow(post, PARCELS)
@@ -147,7 +164,8 @@ class JaccardJoin:
 
         # A large group is dealt into blocks twice over, which all but surely connects its copies.
         blocks = F.ceil(F.col("group_weight") / self.block_bytes)
-        dealt = members.withColumn("low", F.explode(F.sequence(F.lit(1), F.least(blocks, F.lit(2)))))
+        deals = F.sequence(F.lit(1), F.least(blocks, F.lit(2)))
+        dealt = members.withColumn("low", F.explode(deals))
         block = F.pmod(F.xxhash64("node", "low"), blocks)
         links = links_within(dealt.withColumns({"high": block, "component": F.col("node")}))
         components = connected_components(links)
@@ -183,26 +201,26 @@ class JaccardJoin:
 
 
 def _address_postings(
-    keys: np.ndarray, nodes: np.ndarray, visiting: np.ndarray, parts: int, sender: int
+    keys: np.ndarray, nodes: np.ndarray, visiting: np.ndarray, route: Route, sender: int
 ) -> Iterator[tuple]:
-    """Send each signature to its part. The holders of crowds wait at the address ``~sender``."""
+    """Send each signature to its part. The holders of crowds wait at a negative address."""
     order = np.argsort(keys)
     keys, nodes, visiting = keys[order], nodes[order], visiting[order]
     starts = run_starts(keys)
     holders = np.diff(starts, append=len(keys))
     in_crowd, crowds = np.repeat(holders >= _CROWD, holders), starts[holders >= _CROWD]
     if len(crowds):
-        yield parcel("crowds", ~sender, sender, keys[in_crowd], nodes[in_crowd], visiting[in_crowd])
+        waiting = keys[in_crowd], nodes[in_crowd], visiting[in_crowd]
+        yield parcel("crowds", -sender - 1, sender, *waiting)
 
     # The first posting of a crowd is made to stand for all of it.
     stands_for = np.zeros(len(keys), np.int32)
     stands_for[crowds] = holders[holders >= _CROWD]
     nodes[crowds] = np.minimum.reduceat(nodes, starts)[holders >= _CROWD]
     sent = np.flatnonzero(~in_crowd | (stands_for > 0))
-    for rows in np.split(sent, run_starts(range_of(keys[sent], parts)))[1:]:
-        named, numbers = np.unique(nodes[rows], return_inverse=True)
-        columns = keys[rows], named, numbers, visiting[rows], stands_for[rows]
-        yield parcel("postings", range_of(keys[rows[:1]], parts)[0], sender, *columns)
+    answer_to = np.where(stands_for[sent] > 0, sender + 1, 0)
+    columns = keys[sent], nodes[sent], visiting[sent], stands_for[sent], answer_to
+    yield from route.send("postings", range_of(columns[0], route.destinations), sender, *columns)
 
 
 def _count_holders(part: Inbox) -> Iterator[tuple]:
@@ -210,19 +228,14 @@ def _count_holders(part: Inbox) -> Iterator[tuple]:
     if crowds := part.columns("crowds"):
         yield parcel("crowds", part.address, part.address, *crowds)
         return
-    postings = end_to_end(
-        (keys, named[numbers], visiting, stands_for, np.full(len(keys), sender))
-        for sender, (keys, named, numbers, visiting, stands_for) in part.open("postings").items()
-    )
-    keys, nodes, _, stands_for, senders = postings
+    keys, nodes, _, stands_for, answer_to = postings = part.columns("postings")
     order = np.argsort(keys)
     lengths = np.diff(run_starts(keys[order]), append=len(keys))
     order = order[np.repeat(lengths > 1, lengths) | (stands_for[order] > 0)]
     # A text that several chunks hold counts once, but every crowd needs its answer.
-    senders[stands_for == 0] = -1
-    order = order[np.lexsort((senders[order], nodes[order], keys[order]))]
-    order = order[run_starts(keys[order], nodes[order], senders[order])]
-    keys, nodes, visiting, stands_for, senders = (column[order] for column in postings)
+    order = order[np.lexsort((answer_to[order], nodes[order], keys[order]))]
+    order = order[run_starts(keys[order], nodes[order], answer_to[order])]
+    keys, nodes, visiting, stands_for, answer_to = (column[order] for column in postings)
 
     starts = run_starts(keys)
     lengths = np.diff(starts, append=len(keys))
@@ -231,7 +244,7 @@ def _count_holders(part: Inbox) -> Iterator[tuple]:
     single, crowd = (stands_for == 0) & (holders > 1), stands_for > 0
     shared = [column[single] for column in (nodes, visiting, commonness, least)]
     yield parcel("shared", part.address, part.address, *shared)
-    yield from scatter("ratings", ~senders[crowd], part.address, commonness[crowd], least[crowd])
+    yield from scatter("ratings", -answer_to[crowd], part.address, commonness[crowd], least[crowd])
 
 
 def _list_shared(inbox: Inbox) -> pa.Table:
@@ -253,7 +266,8 @@ def _rarest_groups(shared: DataFrame, roster: DataFrame) -> DataFrame:
         shared.join(roster.drop("id").dropDuplicates(["node"]), "node")
         .withColumn("needed", F.sum("n").over(commonest_first) > spare)
         .where("needed")
-        .select(F.col("least").alias("group"), "node", (F.col("bytes") + _TEXT_OVERHEAD).alias("weight"))
+        .select("least", "node", F.col("bytes") + _TEXT_OVERHEAD)
+        .toDF("group", "node", "weight")
         .distinct()
     )
 

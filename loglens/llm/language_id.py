@@ -79,7 +79,7 @@ def learn_languages(
     label: str = "lang",
     sample_rows: int = 400,
     specimen_bytes: int = 1 << 16,
-    total_bytes: int = 1 << 20,
+    total_bytes: int = 1 << 18,
 ) -> list[Language]:
     """Build each language's automaton from a sample of at most ``sample_rows`` of its texts.
 
@@ -153,7 +153,7 @@ def identify_languages(
 
 
 def suffix_automaton(specimen: bytes) -> np.ndarray:
-    """The moves of the smallest automaton for the suffixes of ``specimen`` (Blumer et al., 1985)."""
+    """The moves of the least automaton for the suffixes of ``specimen`` (Blumer et al., 1985)."""
     moves: list[dict[int, int]] = [{}]
     links, depths, last = [-1], [0], 0
     for byte in specimen:
@@ -209,6 +209,7 @@ def _cross_parse(texts: pa.Array, parsers: Sequence[_Parser]) -> tuple[np.ndarra
     stretch_bounds = bounds_of(-(-lengths // STRETCH))
     padded = np.full(stretch_bounds[-1] * STRETCH, _FILLER, np.uint8)
     padded[ranges(stretch_bounds[:-1] * STRETCH, lengths)] = data
-    stretches, owners = np.ascontiguousarray(padded.reshape(-1, STRETCH).T), owners_of(stretch_bounds)
+    stretches = np.ascontiguousarray(padded.reshape(-1, STRETCH).T)
+    owners = owners_of(stretch_bounds)
     counts = [np.bincount(owners, each.count_phrases(stretches), len(texts)) for each in parsers]
     return np.column_stack(counts), lengths

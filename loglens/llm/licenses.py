@@ -47,7 +47,8 @@ class _Postings:
         self.lengths = np.diff(bounds)
         self.origins = bounds[:-1] + gap * np.arange(1, len(bounds))
         positions = places + gap * np.searchsorted(bounds, places, "right")
-        self.keys = np.append(np.sort(numbers << _POSITION_BITS | positions), np.iinfo(np.int64).max)
+        keys = np.sort(numbers << _POSITION_BITS | positions)
+        self.keys = np.append(keys, np.iinfo(np.int64).max)
 
     def of(self, word: int) -> np.ndarray:
         """The positions of a word, ascending."""

@@ -13,7 +13,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.columns import WORD, count_matches, hash_range, spare_names, whole_text, with_sum_before
+from loglens.llm.columns import (
+    WORD,
+    count_matches,
+    hash_range,
+    spare_names,
+    whole_text,
+    with_sum_before,
+)
 from loglens.operators.joins import broadcast_if_small
 from loglens.session import materialize
 

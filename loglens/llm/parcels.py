@@ -8,15 +8,20 @@ its values in the order of the question, so that it needs no keys.
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 from loglens.llm.arrays import run_starts
 
 PARCELS = "kind string, address bigint, sender bigint, body binary"
+_QUESTION = "question"
 _ARROW = pa.schema(
     {"kind": pa.string(), "address": pa.int64(), "sender": pa.int64(), "body": pa.binary()}
 )
@@ -66,27 +72,42 @@ def narrow(column: np.ndarray) -> np.ndarray:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress arrays one byte position at a time, which leaves little of small or sorted values."""
-    stored = [np.ascontiguousarray(narrow(column)) for column in columns]
-    header = [(a.dtype.str, b.dtype.str, a.shape) for a, b in zip(columns, stored)]
+    """Compress arrays by byte position, which leaves little of small or sorted values.
+
+    A column of wide signed integers, such as ids, lists each value once.
+    """
+    header, stored = [], []
+    for column in columns:
+        pieces = [narrow(column)]
+        if pieces[0].dtype == np.int64:
+            codes, values = pd.factorize(column.ravel())
+            pieces = [narrow(codes), values]
+        header.append((column.dtype.str, column.shape, [(p.dtype.str, p.size) for p in pieces]))
+        stored += pieces
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     parts = [stream.compress(json.dumps(header).encode() + b"\n")]
-    for column in stored:
-        for plane in column.ravel().view(np.uint8).reshape(-1, column.itemsize).T:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    for piece in stored:
+        for plane in piece.ravel().view(np.uint8).reshape(-1, piece.itemsize).T:
+            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(body: bytes) -> list[np.ndarray]:
     """The inverse of :func:`pack`."""
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(body)
-    at, columns = data.index(b"\n") + 1, []
-    for wanted, stored, shape in json.loads(data[:at]):
-        column = np.empty(math.prod(shape), stored)
-        for plane in column.view(np.uint8).reshape(-1, column.itemsize).T:
-            plane[:] = np.frombuffer(data, np.uint8, len(plane), at)
-            at += len(plane)
-        columns.append(column.astype(wanted, copy=False).reshape(shape))
+    data = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(body))
+
+    def read(kind: str, size: int) -> np.ndarray:
+        piece = np.empty(size, kind)
+        for plane in piece.view(np.uint8).reshape(-1, piece.itemsize).T:
+            plane[:] = np.frombuffer(data.read(size), np.uint8)
+        return piece
+
+    columns = []
+    for kind, shape, pieces in json.loads(data.readline()):
+        first, *values = [read(*piece) for piece in pieces]
+        column = values[0][first] if values else first
+        columns.append(column.astype(kind, copy=False).reshape(shape))
     return columns
 
 
@@ -102,6 +123,20 @@ def scatter(kind: str, addresses: np.ndarray, sender: int, *columns: np.ndarray)
         yield parcel(kind, addresses[rows[0]], sender, *[column[rows] for column in columns])
 
 
+def reply(
+    kind: str, inbox: Inbox, asked: dict[int, np.ndarray], *columns: np.ndarray
+) -> Iterator[tuple]:
+    """Parcels that give each sender the rows of ``columns`` that it has ``asked`` for."""
+    for sender, rows in asked.items():
+        yield parcel(kind, sender, inbox.address, *[column[rows] for column in columns])
+
+
+def by_sender(values: np.ndarray, opened: dict[int, list[np.ndarray]]) -> dict[int, np.ndarray]:
+    """Split ``values``, one for each row of the ``opened`` parcels, by the parcels' senders."""
+    ends = np.cumsum([len(columns[0]) for columns in opened.values()])
+    return dict(zip(opened, np.split(values, ends)))
+
+
 def as_table(parcels: Iterable[tuple]) -> pa.Table:
     """Parcels as the result of a task."""
     return pa.Table.from_struct_array(pa.array(list(parcels), pa.struct(_ARROW)))
@@ -120,7 +155,8 @@ def deliver(
         return as_table(result) if schema == PARCELS else result
 
     def both(key: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
-        return one(key, pa.concat_tables([side.cast(_ARROW) for side in (left, right) if len(side)]))
+        sides = [side.cast(_ARROW) for side in (left, right) if len(side)]
+        return one(key, pa.concat_tables(sides))
 
     groups = parcels.groupBy("address")
     if more is None:
@@ -149,6 +185,73 @@ def at_their_addresses(parcels: DataFrame) -> Iterator[DataFrame]:
         placed.unpersist()
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way from any task to the addresses below ``destinations``, and back again.
+
+    With very many destinations, a parcel would hold a single row. So no task writes to more than
+    ``fan_out`` addresses. Beyond that, rows pass through *relays*, each of which takes the rows of
+    some senders for some destinations. Every level of relays costs a shuffle.
+    """
+
+    destinations: int
+    fan_out: int
+
+    def send(self, kind: str, to: np.ndarray, sender: int, *columns: np.ndarray) -> Iterator[tuple]:
+        """Parcels that start each row of ``columns`` on the way ``to`` its destination."""
+        return self._send(self._widths()[0], kind, to, sender, columns)
+
+    def answers(self, inbox: Inbox, kind: str, to: np.ndarray) -> list[np.ndarray]:
+        """The answers to the rows that an address has sent, in the rows' own order."""
+        return inbox.answers(kind, _next_stops(self._widths()[0], to, inbox.address))
+
+    def forward(
+        self, kind: str, sent: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
+    ) -> list[DataFrame]:
+        """The parcels at each stop, the destinations last. ``keep`` them if answers will follow."""
+        stops = [sent]
+        for width in self._widths()[1:]:
+            passed = deliver(partial(self._pass_on, width, kind), stops[-1])
+            stops.append(keep(passed) if keep else passed)
+        return stops
+
+    def back(self, kind: str, answers: DataFrame, stops: list[DataFrame]) -> DataFrame:
+        """Take the destinations' ``answers`` back through the ``stops`` of their questions."""
+        for width, questions in reversed(list(zip(self._widths()[1:], stops))):
+            marked = questions.withColumn("kind", F.lit(_QUESTION))
+            answers = deliver(partial(self._pass_back, width, kind), marked, answers)
+        return answers
+
+    def _widths(self) -> list[int]:
+        """How many destinations an address serves at each stop."""
+        levels = max(math.ceil(math.log(self.destinations, self.fan_out)), 1)
+        branches = math.ceil(self.destinations ** (1 / levels))
+        return [branches**level for level in reversed(range(levels))]
+
+    def _send(
+        self, width: int, kind: str, to: np.ndarray, sender: int, columns: Iterable[np.ndarray]
+    ) -> Iterator[tuple]:
+        carried = [*columns, to] if width > 1 else columns
+        return scatter(kind, _next_stops(width, to, sender), sender, *carried)
+
+    def _pass_on(self, width: int, kind: str, relay: Inbox) -> Iterator[tuple]:
+        if columns := relay.columns(kind):
+            yield from self._send(width, kind, columns.pop(), relay.address, columns)
+        others = relay.parcels.filter(pc.not_equal(relay.parcels["kind"], kind))
+        yield from zip(*others.to_pydict().values())
+
+    def _pass_back(self, width: int, kind: str, relay: Inbox) -> Iterator[tuple]:
+        questions = relay.open(_QUESTION)
+        to = np.concatenate([columns[-1] for columns in questions.values()])
+        columns = relay.answers(kind, _next_stops(width, to, relay.address))
+        return reply(kind, relay, by_sender(np.arange(len(to)), questions), *columns)
+
+
+def _next_stops(width: int, destinations: np.ndarray, sender: int) -> np.ndarray:
+    """Each ``width`` destinations have as many relays, and a sender always picks the same one."""
+    return destinations // width * width + xxhash.xxh3_64_intdigest(b"%d" % sender) % width
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
     """Consecutive batches of about ``size`` bytes together."""
     chunk: list[pa.RecordBatch] = []

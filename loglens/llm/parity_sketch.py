@@ -98,7 +98,8 @@ class ShingleSets:
         places = owners_of(self.bounds) * words + range_of(self.hashes, words)
         starts = run_starts(places)
         sketches = np.zeros(len(self.sizes) * words, np.uint64)
-        sketches[places[starts]] = np.bitwise_xor.reduceat(np.uint64(1) << (self.hashes & 63), starts)
+        bits = np.uint64(1) << (self.hashes & 63)
+        sketches[places[starts]] = np.bitwise_xor.reduceat(bits, starts)
         return sketches.reshape(-1, words)
 
     def difference(self, first: int, second: int) -> int:

@@ -38,14 +38,17 @@ from loglens.llm.columns import use_small_batches, whole_text
 from loglens.llm.parcels import (
     PARCELS,
     Inbox,
+    Route,
     as_table,
     at_their_addresses,
+    by_sender,
     deliver,
     end_to_end,
     in_chunks,
     narrow,
     of_kind,
     parcel,
+    reply,
     scatter,
     unpack,
 )
@@ -60,6 +63,13 @@ _SCORES = """
 """
 
 
+class _Grid(NamedTuple):
+    """The side of the square of blocks, and the route to them or to as many ledgers."""
+
+    side: int
+    route: Route
+
+
 class _Corpus(NamedTuple):
     """The training tokens, the distinct ones among them, and the discounts of the two levels."""
 
@@ -82,7 +92,8 @@ class PitmanYor:
     """A bigram model that averages ``samples`` seatings, after ``burn_in`` sweeps.
 
     Each level's discount is estimated from its counts, as in Kneser-Ney smoothing, and both have
-    the same ``strength``. ``chunk_bytes`` is about the text for which a task holds tokens or pairs.
+    the same ``strength``. ``chunk_bytes`` is about the text for which a task holds tokens or pairs,
+    and ``fan_out`` how many ledgers or blocks it writes to directly.
     """
 
     strength: float = 10.0
@@ -90,6 +101,7 @@ class PitmanYor:
     samples: int = 3
     seed: int = 0
     chunk_bytes: int = 16 << 20
+    fan_out: int = 4096
 
     def __post_init__(self) -> None:
         if self.strength <= 0 or self.samples < 1 or self.burn_in < 0:
@@ -115,9 +127,10 @@ class PitmanYor:
         rows = rows.toDF("id", "learned", "text")
         size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
         side = math.ceil(math.sqrt(size / self.chunk_bytes))
+        grid = _Grid(side, route := Route(side * side, self.fan_out))
         # In a fixed order, a task that has to be repeated makes the same chunks again.
         ordered = rows.sortWithinPartitions("id", "learned", "text")
-        tokenized = ordered.mapInArrow(partial(_tokenize, self.chunk_bytes, side), PARCELS)
+        tokenized = ordered.mapInArrow(partial(_tokenize, self.chunk_bytes, grid), PARCELS)
 
         with ExitStack() as stack:
 
@@ -125,20 +138,25 @@ class PitmanYor:
                 return stack.enter_context(at_their_addresses(parcels))
 
             tokenized = keep(tokenized)
-            chunks, words = of_kind(tokenized, "chunk"), of_kind(tokenized, "words")
-            numbers = materialize(deliver(partial(_number_words, side), words))
-            pairs = keep(deliver(partial(_count_pairs, side), chunks, of_kind(numbers, "numbers")))
-            restaurants = keep(deliver(partial(_open_restaurants, side), pairs))
-
-            tokens, types, *rare_words = _totals(numbers, 4)
+            chunks = of_kind(tokenized, "chunk")
+            words = route.forward("words", of_kind(tokenized, "words"), keep)
+            numbered = materialize(deliver(partial(_number_words, side), words[-1]))
+            numbers = route.back("numbers", of_kind(numbered, "numbers"), words)
+            counted = keep(deliver(partial(_count_pairs, grid), chunks, numbers))
+            pairs = route.forward("pairs", counted, keep)
+            restaurants = keep(deliver(partial(_open_restaurants, side), pairs[-1]))
+
+            tokens, types, *rare_words = _totals(numbered, 4)
             discounts = _discount(*_totals(restaurants, 2)), _discount(*rare_words)
             corpus = _Corpus(int(tokens), int(types), *discounts)
             parents, word_seatings, pair_seatings = self._sample(restaurants, corpus)
 
-            on_words = deliver(partial(_answer_words, self.samples), words, word_seatings)
-            on_pairs = deliver(partial(_answer_pairs, self.samples), pairs, pair_seatings)
-            predict = partial(self._score_chunk, side, corpus, parents)
-            scores = materialize(deliver(predict, chunks, on_words.union(on_pairs), _SCORES))
+            on_words = deliver(partial(_answer_words, self.samples), words[-1], word_seatings)
+            on_pairs = deliver(partial(_answer_pairs, self.samples), pairs[-1], pair_seatings)
+            answers = route.back("word answers", on_words, words)
+            answers = answers.union(route.back("pair answers", on_pairs, pairs))
+            predict = partial(self._score_chunk, grid, corpus, parents)
+            scores = materialize(deliver(predict, chunks, answers, _SCORES))
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
         added = {"train_tokens": F.lit(corpus.tokens).cast("long"), "perplexity": perplexity}
         return scores.withColumns(added).withColumnRenamed("id", doc_id)
@@ -204,7 +222,8 @@ class PitmanYor:
         pulls, weights = block.answers("draws", ledgers)
         # The parent's mass outside its tables is spread over the words by its expectation.
         unseated = self.strength + corpus.parent_discount * parent.tables
-        shares = (weights.astype(float) + unseated / (corpus.types + 1)) / (parent.weight + unseated)
+        shares = weights.astype(float) + unseated / (corpus.types + 1)
+        shares /= parent.weight + unseated
         random = np.random.default_rng([self.seed, sweep, 2, block.address])
         tables = draw_tables(customers, pulls[contexts] * shares[dishes], corpus.discount, random)
         opened = [_sum_by(words, tables - 1, len(ledgers)) for words in (contexts, dishes)]
@@ -212,12 +231,12 @@ class PitmanYor:
         yield parcel("seating", block.address, sweep, tables)
 
     def _score_chunk(
-        self, side: int, corpus: _Corpus, parents: list[_Parent], chunk: Inbox
+        self, grid: _Grid, corpus: _Corpus, parents: list[_Parent], chunk: Inbox
     ) -> pa.Table:
         tokens, ledgers, lengths, learned, ids, no_id = chunk.columns("chunk")
-        contexts, dishes, blocks, pair_of_token = _pairs_of_chunk(tokens, ledgers, side)
-        counts, *word_seatings = chunk.answers("word answers", ledgers)
-        customers, *pair_seatings = chunk.answers("pair answers", blocks)
+        contexts, dishes, blocks, pair_of_token = _pairs_of_chunk(tokens, ledgers, grid.side)
+        counts, *word_seatings = grid.route.answers(chunk, "word answers", ledgers)
+        customers, *pair_seatings = grid.route.answers(chunk, "pair answers", blocks)
         mean = np.zeros(len(blocks))
         for parent, word_seating, tables in zip(parents, word_seatings, pair_seatings):
             in_restaurant, sent_up, in_parent = word_seating.T
@@ -242,7 +261,9 @@ class PitmanYor:
         )
 
 
-def _tokenize(size: int, side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenize(
+    size: int, grid: _Grid, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Make chunks, and send the training counts of their distinct words to the ledgers."""
 
     def hashed(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -256,9 +277,10 @@ def _tokenize(size: int, side: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         hashes, lengths, learned, *ids = end_to_end(map(hashed, chunk))
         tokens, hashes = pd.factorize(hashes, sort=True)
         counts = np.bincount(tokens[np.repeat(learned, lengths)], minlength=len(hashes))
-        ledgers = range_of(hashes, side * side).astype(np.int32)
+        ledgers = range_of(hashes, grid.side**2).astype(np.int32)
         whole = parcel("chunk", address, address, narrow(tokens), ledgers, lengths, learned, *ids)
-        yield from as_table([whole, *scatter("words", ledgers, address, hashes, counts)]).to_batches()
+        words = grid.route.send("words", ledgers, address, hashes, counts)
+        yield from as_table([whole, *words]).to_batches()
 
 
 def _merge_words(ledger: Inbox) -> tuple[np.ndarray, dict[int, np.ndarray]]:
@@ -268,7 +290,7 @@ def _merge_words(ledger: Inbox) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     words, _ = pd.factorize(hashes, sort=True)
     counts = _sum_by(words, counts)
     order = np.argsort(-counts, kind="stable")
-    return counts[order], _by_sender(np.argsort(order)[words], asked)
+    return counts[order], by_sender(np.argsort(order)[words], asked)
 
 
 def _number_words(side: int, ledger: Inbox) -> Iterator[tuple]:
@@ -286,13 +308,14 @@ def _pairs_of_chunk(tokens: np.ndarray, ledgers: np.ndarray, side: int) -> tuple
     return contexts, dishes, lines[contexts] * side + lines[dishes], pair_of_token
 
 
-def _count_pairs(side: int, chunk: Inbox) -> Iterator[tuple]:
+def _count_pairs(grid: _Grid, chunk: Inbox) -> Iterator[tuple]:
     """Send the training counts of a chunk's distinct pairs to their blocks."""
     tokens, ledgers, lengths, learned, *_ = chunk.columns("chunk")
-    numbers = narrow(chunk.answers("numbers", ledgers)[0])
-    contexts, dishes, blocks, pair_of_token = _pairs_of_chunk(tokens, ledgers, side)
+    numbers = narrow(grid.route.answers(chunk, "numbers", ledgers)[0])
+    contexts, dishes, blocks, pair_of_token = _pairs_of_chunk(tokens, ledgers, grid.side)
     counts = np.bincount(pair_of_token[np.repeat(learned, lengths)], minlength=len(blocks))
-    return scatter("pairs", blocks, chunk.address, numbers[contexts], numbers[dishes], narrow(counts))
+    columns = numbers[contexts], numbers[dishes], narrow(counts)
+    return grid.route.send("pairs", blocks, chunk.address, *columns)
 
 
 def _merge_pairs(block: Inbox) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[int, np.ndarray]]:
@@ -300,7 +323,7 @@ def _merge_pairs(block: Inbox) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict
     asked = block.open("pairs")
     contexts, dishes, counts = end_to_end(asked.values())
     contexts, dishes, pairs = _distinct_pairs(contexts, dishes)
-    return contexts, dishes, _sum_by(pairs, counts), _by_sender(pairs, asked)
+    return contexts, dishes, _sum_by(pairs, counts), by_sender(pairs, asked)
 
 
 def _open_restaurants(side: int, block: Inbox) -> Iterator[tuple]:
@@ -327,7 +350,7 @@ def _answer_words(samples: int, ledger: Inbox) -> Iterator[tuple]:
     seatings = np.zeros((samples, len(counts), 3), np.int64)
     for seating, columns in zip(seatings, ledger.open("seating").values()):
         seating[: len(columns[0])] = np.column_stack(columns)
-    return _answer("word answers", ledger, asked, counts, *seatings)
+    return reply("word answers", ledger, asked, narrow(counts), *narrow(seatings))
 
 
 def _answer_pairs(samples: int, block: Inbox) -> Iterator[tuple]:
@@ -336,15 +359,7 @@ def _answer_pairs(samples: int, block: Inbox) -> Iterator[tuple]:
     seatings = np.tile(counts, (samples, 1))
     for seating, [tables] in zip(seatings, block.open("seating").values()):
         seating[counts > 1] = tables
-    return _answer("pair answers", block, asked, counts, *seatings)
-
-
-def _answer(
-    kind: str, inbox: Inbox, asked: dict[int, np.ndarray], *columns: np.ndarray
-) -> Iterator[tuple]:
-    narrowed = [narrow(column) for column in columns]
-    for chunk, rows in asked.items():
-        yield parcel(kind, chunk, inbox.address, *[column[rows] for column in narrowed])
+    return reply("pair answers", block, asked, narrow(counts), *narrow(seatings))
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -357,11 +372,6 @@ def _sum_by(groups: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray
     return np.bincount(groups, values, size).astype(np.int64)
 
 
-def _by_sender(values: np.ndarray, asked: dict[int, list[np.ndarray]]) -> dict[int, np.ndarray]:
-    ends = np.cumsum([len(columns[0]) for columns in asked.values()])
-    return dict(zip(asked, np.split(values, ends)))
-
-
 def _rare(counts: np.ndarray) -> tuple[int, int]:
     return (counts == 1).sum(), (counts == 2).sum()
 
@@ -381,5 +391,5 @@ def _totals(parcels: DataFrame, count: int) -> list[float]:
     def add(group: Inbox) -> Iterator[tuple]:
         yield _subtotals(group, *group.columns("totals")[0].sum(axis=0))
 
-    sums = [unpack(row.body)[0][0] for row in sorted(deliver(add, of_kind(parcels, "totals")).collect())]
-    return sum(sums, np.zeros(count)).tolist()
+    sums = sorted(deliver(add, of_kind(parcels, "totals")).collect())
+    return sum((unpack(row.body)[0][0] for row in sums), np.zeros(count)).tolist()

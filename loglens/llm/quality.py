@@ -93,7 +93,7 @@ RULES: Mapping[str, Rule] = {
 
 
 class Estimate(NamedTuple):
-    """What a sample says of a rule: its time per text, and the share that it rejects in its place."""
+    """A rule's time for a sampled text, and the share that it rejects in its place."""
 
     rule: str
     nanoseconds: float
@@ -122,7 +122,8 @@ def apply_rules(
         measured = _all_measures(known, measures)
         reasons = [F.when(rules[step.rule](measured), step.rule) for step in order]
         reason = F.coalesce(*reasons, F.lit(None).cast("string"))
-        return F.struct(*[known[name].alias(name) for name in measures], reason.alias("rejected_by"))
+        shared = [known[name].alias(name) for name in measures]
+        return F.struct(*shared, reason.alias("rejected_by"))
 
     judged = with_fields(docs, let(_shared_measures(text, measures), judge))
     return judged.withColumn("kept", F.col("rejected_by").isNull())
@@ -188,7 +189,7 @@ def _all_measures(known: Column, names: Sequence[str]) -> dict[str, Column]:
 
 
 def _timed(rejects: Column) -> Column:
-    """A verdict and its time by the executor's clock, which leaves out the cost of starting a job."""
+    """A verdict and its time by the executor's clock, free of the cost of starting a job."""
 
     def clock() -> Column:
         return F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")

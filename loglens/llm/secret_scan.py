@@ -71,7 +71,9 @@ class _Span(NamedTuple):
 
 class _Scanner:
     def __init__(self, ranks: dict[bytes, int], max_chars_per_token: float) -> None:
-        self.tokens = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.tokens = tiktoken.Encoding(
+            "secrets", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
         self.max_chars_per_token = max_chars_per_token
 
     def is_random(self, value: str) -> bool:
