@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.joins import join_summary, with_group_totals
+from loglens.operators.joins import broadcast_if_small, join_summary
+from loglens.session import materialize
 
 
 def in_tiles(members: DataFrame, active: Column, weight: Column, capacity: int) -> DataFrame:
@@ -15,12 +16,13 @@ def in_tiles(members: DataFrame, active: Column, weight: Column, capacity: int)
     into the first. A tile is two blocks, ``low`` and ``high``, of which the low one is active.
     However large a group is, a task thus holds two blocks, and no pair meets twice.
     """
-    sized = with_group_totals(
-        members.withColumn("active", active),
-        ["group"],
-        active_blocks=F.ceil(F.sum(F.when(F.col("active"), weight).otherwise(0)) / capacity),
-        other_blocks=F.ceil(F.sum(F.when(F.col("active"), 0).otherwise(weight)) / capacity),
+    members = members.withColumn("active", active)
+    active_weight = F.when(F.col("active"), weight).otherwise(0)
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum(active_weight) / capacity).alias("active_blocks"),
+        F.ceil(F.sum(weight - active_weight) / capacity).alias("other_blocks"),
     )
+    sized = members.join(broadcast_if_small(materialize(sizes.where("active_blocks > 0"))), "group")
     leading, others, lot = F.col("active_blocks"), F.col("other_blocks"), F.xxhash64("node")
     block = F.when(F.col("active"), F.pmod(lot, leading)).otherwise(leading + F.pmod(lot, others))
     partners = F.when(F.col("active"), leading + others).otherwise(leading)

@@ -87,20 +87,23 @@ class JaccardJoin:
         Rows without words are in no class, and all stay. The columns stay as they are.
         """
         rows = self._components(docs, doc_id, text).where(F.col("component").isNotNull())
-        first = F.min(F.struct(F.col("id").isNull(), "id", "node"))
-        contests = with_group_totals(rows, ["component"], first=first, rivals=F.count("*"))
-        contested = materialize(contests.where("rivals > 1").select("node", "first").distinct())
-
-        node, key = spare_names(2)
-        winners = contested.where("node = first.node").select(F.struct("node", "first.id"))
-        keyed = docs.withColumn(node, F.xxhash64(whole_text(text))).withColumn(
-            key, F.struct(F.col(node).alias("node"), F.col(doc_id).alias("id"))
+        claim = F.struct(F.col("id").isNull().alias("nameless"), "id", "node")
+        contests = with_group_totals(rows, ["component"], best=F.min(claim), rivals=F.count("*"))
+        winners = F.count_if(claim == F.col("best")).alias("winners")
+        contested = materialize(contests.where("rivals > 1").groupBy("node", "best").agg(winners))
+
+        node, outcome = spare_names(2)
+        outcomes = contested.select("node", F.struct("best.id", "winners")).toDF(node, outcome)
+        winners, winner = F.col(outcome)["winners"], F.col(outcome)["id"]
+        kept = (
+            docs.withColumn(node, F.xxhash64(whole_text(text)))
+            .join(broadcast_if_small(outcomes), node, "left")
+            .where(winners.isNull() | (winners > 0) & F.col(doc_id).eqNullSafe(winner))
         )
-        rivals = contested.select("node").toDF(node)
-        alone = keyed.join(broadcast_if_small(rivals), node, "left_anti")
-        won = keyed.join(broadcast_if_small(winners.toDF(key)), key, "left_semi")
-        chosen = won.dropDuplicates([key])
-        return alone.drop(node, key).union(chosen.drop(node, key))
+        if not contested.where("winners > 1").isEmpty():
+            repeated = F.coalesce(winners > 1, F.lit(False))
+            kept = kept.where(~repeated).union(kept.where(repeated).dropDuplicates([node]))
+        return kept.drop(node, outcome)
 
     def _components(self, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         """Each row's ``id``, ``node``, ``n_shingles`` and, if it has shingles, ``component``."""
