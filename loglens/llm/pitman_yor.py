@@ -100,7 +100,7 @@ class PitmanYor:
     burn_in: int = 2
     samples: int = 3
     seed: int = 0
-    chunk_bytes: int = 16 << 20
+    chunk_bytes: int = 8 << 20
     fan_out: int = 4096
 
     def __post_init__(self) -> None:
