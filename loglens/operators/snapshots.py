@@ -23,7 +23,6 @@ from loglens.functions.times import (
 )
 from loglens.metrics import LIFETIME, MAX_AGE, ORDERS, POLL_DELAY, POLL_INTERVAL, Metric
 from loglens.operators.counting import COUNTER_KEY
-from loglens.operators.joins import with_group_totals
 from loglens.operators.ordered import with_latest_before, with_position
 
 
@@ -173,8 +172,8 @@ def join_countries(snapshot: DataFrame, regions: DataFrame, how: str = "inner")
 
 def share_of_total(snapshot: DataFrame) -> DataFrame:
     """Add ``pct``, the row's share of its metric at that moment."""
-    totalled = with_group_totals(snapshot, ["as_of", "metric"], total=F.sum(widened(F.col("hits"))))
-    return totalled.withColumn("pct", percentage(F.col("hits"), F.col("total"))).drop("total")
+    total = F.sum(widened(F.col("hits"))).over(Window.partitionBy("as_of", "metric"))
+    return snapshot.withColumn("pct", percentage(F.col("hits"), total))
 
 
 def stack_series(snapshot: DataFrame) -> DataFrame:

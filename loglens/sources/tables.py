@@ -249,7 +249,7 @@ class KeyedTable:
         files = filesystem.size_in_bytes(self.spark, staged) // file_bytes + 1
         ranged = self._placed(rows).repartitionByRange(files, *order).sortWithinPartitions(order)
         overwriting_partitions(ranged, self.partition_column).parquet(self.path)
-        # Folders are emptied by overwriting them, as this run may not have made them.
+        # A partition overwrite does not reach the folders that are left without rows.
         emptied = [self._folder(each, self.path) for each in self.periods() & set(periods) - filled]
         if self._waiting():
             emptied.append(self.changes_path)
