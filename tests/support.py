@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.session import configured
-from loglens.sources.datasets import SCHEMAS
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -71,10 +70,9 @@ def plan_of(result: DataFrame) -> str:
 def query(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run ``statement`` in DuckDB, with the datasets of ``data_dir`` as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.sql(statement)
 
 
