@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from loglens.llm.arrays import binaries, bounds_of, flat_bytes, ranges
-from loglens.llm.columns import tokenizer_file, use_small_batches, whole_text
+from loglens.llm.columns import tokenizer_file, use_small_batches, whole_text, with_fields
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -92,6 +92,20 @@ def decode(
     return rows.withColumn(output, decode_ids(F.coalesce(ids, F.array().cast("array<int>"))))
 
 
+def round_trip(docs: DataFrame, path: str | None = None, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    vocabulary = load_vocabulary(path or tokenizer_file(DEFAULT_VOCABULARY))
+    use_small_batches(docs.sparkSession)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = _encode(vocabulary, texts)
+        decoded = _decode(vocabulary.spellings, ids)
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    return with_fields(docs, encode_and_decode(whole_text(text)))
+
+
 @cache
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a byte-level BPE tokenizer in the JSON format of the tokenizers library."""

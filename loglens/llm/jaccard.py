@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from loglens.llm.parcels import (
     deliver,
     end_to_end,
     in_chunks,
+    narrow,
     parcel,
     scatter,
 )
@@ -64,7 +66,7 @@ class JaccardJoin:
     percent: int = 80
     width: int = 5
     chunk_bytes: int = 16 << 20
-    block_bytes: int = 4 << 20
+    block_bytes: int = 2 << 20
     fan_out: int = 4096
 
     def __post_init__(self) -> None:
@@ -115,7 +117,7 @@ class JaccardJoin:
             parts = (roster.agg(F.sum("bytes")).first()[0] or 0) // self.chunk_bytes + 1
             route = Route(parts, self.fan_out)
             postings = route.forward("postings", self._post_signatures(texts, route))[-1]
-            counted = deliver(_count_holders, postings)
+            counted = route.forward("shared", deliver(partial(_count_holders, route), postings))[-1]
             shared = deliver(_list_shared, counted, schema=_SHARED)
             members = store(_merge_groups(store(_rarest_groups(shared, roster))))
             wanted = broadcast_if_small(members.select("node").distinct())
@@ -207,34 +209,39 @@ def _address_postings(
     keys: np.ndarray, nodes: np.ndarray, visiting: np.ndarray, route: Route, sender: int
 ) -> Iterator[tuple]:
     """Send each signature to its part. The holders of crowds wait at a negative address."""
-    order = np.argsort(keys)
-    keys, nodes, visiting = keys[order], nodes[order], visiting[order]
-    starts = run_starts(keys)
-    holders = np.diff(starts, append=len(keys))
-    in_crowd, crowds = np.repeat(holders >= _CROWD, holders), starts[holders >= _CROWD]
-    if len(crowds):
-        waiting = keys[in_crowd], nodes[in_crowd], visiting[in_crowd]
-        yield parcel("crowds", -sender - 1, sender, *waiting)
+    crowded = _repeated(keys, _CROWD)
+    starts = run_starts(keys[crowded])
+    if len(crowded):
+        yield parcel("crowds", -sender - 1, sender, starts, nodes[crowded], visiting[crowded])
 
     # The first posting of a crowd is made to stand for all of it.
-    stands_for = np.zeros(len(keys), np.int32)
-    stands_for[crowds] = holders[holders >= _CROWD]
-    nodes[crowds] = np.minimum.reduceat(nodes, starts)[holders >= _CROWD]
-    sent = np.flatnonzero(~in_crowd | (stands_for > 0))
-    answer_to = np.where(stands_for[sent] > 0, sender + 1, 0)
-    columns = keys[sent], nodes[sent], visiting[sent], stands_for[sent], answer_to
+    stands_for, sent = np.zeros(len(keys), np.uint32), np.ones(len(keys), bool)
+    stands_for[crowded[starts]] = np.diff(starts, append=len(crowded))
+    nodes[crowded[starts]] = np.minimum.reduceat(nodes[crowded], starts)
+    sent[crowded] = stands_for[crowded] > 0
+    rows = np.flatnonzero(sent)[np.argsort(keys[sent])]
+    answer_to = narrow(np.where(stands_for[rows] > 0, sender + 1, 0))
+    columns = keys[rows], nodes[rows], visiting[rows], narrow(stands_for[rows]), answer_to
     yield from route.send("postings", range_of(columns[0], route.destinations), sender, *columns)
 
 
-def _count_holders(part: Inbox) -> Iterator[tuple]:
+def _repeated(keys: np.ndarray, times: int) -> np.ndarray:
+    """The places of the keys that occur at least so many ``times``, in the order of the keys."""
+    order = np.argsort(keys)
+    ordered, in_run = keys[order], np.zeros(len(keys), bool)
+    begins = np.flatnonzero(ordered[times - 1 :] == ordered[: 1 - times])
+    for step in range(times):
+        in_run[begins + step] = True
+    return order[in_run]
+
+
+def _count_holders(route: Route, part: Inbox) -> Iterator[tuple]:
     """Rate each signature that several texts hold by the logarithm of their number."""
     if crowds := part.columns("crowds"):
         yield parcel("crowds", part.address, part.address, *crowds)
         return
-    keys, nodes, _, stands_for, answer_to = postings = part.columns("postings")
-    order = np.argsort(keys)
-    lengths = np.diff(run_starts(keys[order]), append=len(keys))
-    order = order[np.repeat(lengths > 1, lengths) | (stands_for[order] > 0)]
+    keys, nodes, _, _, answer_to = postings = part.columns("postings")
+    order = np.union1d(_repeated(keys, 2), np.flatnonzero(answer_to))
     # A text that several chunks hold counts once, but every crowd needs its answer.
     order = order[np.lexsort((answer_to[order], nodes[order], keys[order]))]
     order = order[run_starts(keys[order], nodes[order], answer_to[order])]
@@ -246,16 +253,18 @@ def _count_holders(part: Inbox) -> Iterator[tuple]:
     commonness, least = np.frexp(holders - 1)[1], np.repeat(nodes[starts], lengths)
     single, crowd = (stands_for == 0) & (holders > 1), stands_for > 0
     shared = [column[single] for column in (nodes, visiting, commonness, least)]
-    yield parcel("shared", part.address, part.address, *shared)
-    yield from scatter("ratings", -answer_to[crowd], part.address, commonness[crowd], least[crowd])
+    by_node = range_of(shared[0].view(np.uint64), route.destinations)
+    yield from route.send("shared", by_node, part.address, *shared)
+    waiting = -answer_to[crowd].astype(np.int64)
+    yield from scatter("ratings", waiting, part.address, commonness[crowd], least[crowd])
 
 
 def _list_shared(inbox: Inbox) -> pa.Table:
     columns = inbox.columns("shared")
     if ratings := inbox.columns("ratings"):
-        keys, *holders = inbox.columns("crowds")
-        sizes = np.diff(run_starts(keys), append=len(keys))
-        columns = holders + [np.repeat(rating, sizes) for rating in ratings]
+        starts, nodes, visiting = inbox.columns("crowds")
+        sizes = np.diff(starts, append=len(nodes))
+        columns = [nodes, visiting, *[np.repeat(rating, sizes) for rating in ratings]]
     rows = pa.table(columns, ["node", "visiting", "commonness", "least"])
     counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
     return counted.rename_columns({"count_all": "n"})

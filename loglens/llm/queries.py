@@ -26,7 +26,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_token_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode each text. Add ``token_ids``, their number and digests of both results."""
-    return bpe.decode(bpe.encode(docs)).withColumns(
+    return bpe.round_trip(docs).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
             "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),

@@ -25,7 +25,7 @@ def library() -> Tokenizer:
 
 
 def assert_like_library(spark, library, texts):
-    result = bpe.decode(bpe.encode(documents(spark, texts))).orderBy("doc_id").toArrow()
+    result = bpe.round_trip(documents(spark, texts)).orderBy("doc_id").toArrow()
     expected = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
     for text, ids, wanted in zip(texts, result["token_ids"].to_pylist(), expected, strict=True):
         assert ids == wanted.ids, repr(text)

@@ -23,7 +23,7 @@ def planted(spark):
     loose = np.repeat(centres, 4, axis=0) + random.normal(size=(600, 8)) * 0.14
     crowd = centres[0] + random.normal(size=(300, 8)) * 0.07
     vectors = np.vstack([loose, crowd, loose[:50], loose[:20]])
-    labels = random.integers(2, size=len(vectors))
+    labels = random.choice(3, size=len(vectors), p=[0.7, 0.25, 0.05])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
     ids = range(len(vectors))

@@ -66,7 +66,7 @@ def corpus():
     "join",
     [
         JaccardJoin(),
-        JaccardJoin(chunk_bytes=20_000, block_bytes=40_000),
+        JaccardJoin(chunk_bytes=20_000, block_bytes=40_000, fan_out=3),
         JaccardJoin(percent=50, width=2),
     ],
     ids=["default", "in_many_tiles", "loose"],
@@ -101,7 +101,8 @@ def test_similar_sets_share_more_signatures_than_they_spare(seed, common, split,
 
     bands = [sets.signatures(percent, visiting) for visiting in (False, True)]
     assert any(
-        len(np.intersect1d(a.keys[a.owners == 0], b.keys[b.owners == 1])) > max(a.spare[0], b.spare[1])
+        len(np.intersect1d(a.keys[a.owners == 0], b.keys[b.owners == 1]))
+        > max(a.spare[0], b.spare[1])
         for a in bands
         for b in bands
     )

@@ -53,7 +53,8 @@ def test_a_notice_survives_edits_but_not_the_loss_of_a_key_phrase(spark):
         MIT_NOTICE[100:],
     ]
     found = column(find_licenses(documents(spark, texts)), "licenses")
-    assert [[(m.label, m.start) for m in matches] for matches in found] == [[("mit", 0)]] * 2 + [[]] * 4
+    assert [[(m.label, m.start) for m in matches] for matches in found[:2]] == [[("mit", 0)]] * 2
+    assert not any(found[2:])
     assert all(0.75 <= matches[0].score < 1 for matches in found[:2])
 
 

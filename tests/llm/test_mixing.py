@@ -32,7 +32,8 @@ def test_named_weights_leave_other_sources_out(spark):
 def test_sources_come_within_a_document_of_their_targets(spark):
     draw = random.Random(0)
     sources = draw.choices(["a", "b", "c", None], [1, 8, 20, 5], k=3000)
-    rows = [(n, "w " * int(draw.expovariate(0.02)), "en", name, 0) for n, name in enumerate(sources)]
+    texts = ["w " * int(draw.expovariate(0.02)) for _ in sources]
+    rows = [(n, texts[n], "en", name, 0) for n, name in enumerate(sources)]
     docs = frame(spark, rows, DOCUMENTS)
     planned = plan_mix(docs, (5, 2, 1))
     found = planned.collect()

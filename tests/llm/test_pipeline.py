@@ -53,7 +53,8 @@ def test_planted_cases_from_end_to_end(spark, tmp_path):
     texts = [prose(200, 1), prose(200, 1), prose(195, 1), "buy now " * 50, prose(80, 2), leaky]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     decoded = bpe.decode(corpus_pipeline.run(spark, str(tmp_path))).select("doc_id", "decoded")
-    assert rows_of(decoded) == [(0, texts[0]), (4, texts[4]), (5, f"{prose(60, 3)} password: [SECRET]")]
+    masked = f"{prose(60, 3)} password: [SECRET]"
+    assert rows_of(decoded) == [(0, texts[0]), (4, texts[4]), (5, masked)]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -39,7 +39,7 @@ def unigram_figures(texts, learned):
 
 
 def seat_one_by_one(learned, texts, strength=10.0, sweeps=8):
-    """The log10 probability of ``texts`` from the textbook sampler, which moves single customers."""
+    """The log10 probability of ``texts`` by the textbook sampler, which moves single customers."""
     draw, pairs = random.Random(0), [pair for text in learned for pair in pairs_of(text)]
     words = Counter(word for _, word in pairs)
     rare = [Counter(counts.values()) for counts in (words, Counter(pairs))]
@@ -92,7 +92,8 @@ def test_tables_follow_their_exact_distribution(customers, odds, discount):
     exact = np.exp(logs - np.logaddexp.reduce(logs))
     mean = exact @ choices
     deviation = math.sqrt(exact @ (choices - mean) ** 2)
-    drawn = draw_tables(np.full(5000, customers), np.full(5000, odds), discount, np.random.default_rng(0))
+    dishes = np.full(5000, customers), np.full(5000, odds)
+    drawn = draw_tables(*dishes, discount, np.random.default_rng(0))
     assert drawn.mean() == pytest.approx(mean, rel=0.05)
     assert drawn.std() == pytest.approx(deviation, rel=0.1, abs=0.2)
 
@@ -109,7 +110,7 @@ def test_scores_match_plain_counts_and_the_textbook_sampler(spark):
     assert held_out > 0.7 * sum(row.base_score for row in rows[100:])
     assert held_out == pytest.approx(seat_one_by_one(texts[:100], texts[100:]), rel=0.01)
 
-    again = PitmanYor(chunk_bytes=2000).score(docs.repartition(5), learn)
+    again = PitmanYor(chunk_bytes=2000, fan_out=2).score(docs.repartition(5), learn)
     assert_same_rows(again.collect(), rows)
 
 

@@ -20,7 +20,8 @@ def brute_force(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     counts = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+    covered = {at + step for at in starts for step in range(5)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -69,7 +70,10 @@ def test_rules_are_ordered_by_new_rejections_per_cost(spark):
 
 
 def test_a_rejected_text_meets_no_further_rule(spark):
-    rules = {"first": lambda m: m["n_words"] > 0, "second": lambda m: F.raise_error(m["text"]).isNull()}
+    rules = {
+        "first": lambda m: m["n_words"] > 0,
+        "second": lambda m: F.raise_error(m["text"]).isNull(),
+    }
     judged = quality.apply_rules(documents(spark, ["word"]), rules, sample_rows=0)
     assert column(judged, "rejected_by") == ["first"]
 

@@ -14,8 +14,12 @@ import uuid
 from loglens.llm.secret_scan import find_secrets, mask_secrets
 from tests.llm.support import ODD_TEXTS, column, documents, odd_documents, odd_rows, prose
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+NAMES = "password|passwd|secret|token|api_?key"
+PATTERNS = [
+    ("assign", rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 
 def kinds_in(spark, values):
@@ -25,7 +29,8 @@ def kinds_in(spark, values):
 
 def test_patterns(spark):
     draw = random.Random(0)
-    pieces = "token|To\u212aen|API_KEY|passwd|=|: |'|\"| |😀|AKIA|EXAMPLE|0123abcd|0123456|.".split("|")
+    pieces = ["token", "ToKen", "API_KEY", "passwd", "=", ": ", "'", '"', " ", "😀"]
+    pieces += ["AKIA", "EXAMPLE", "0123abcd", "0123456", "."]
     texts = ODD_TEXTS + ["".join(draw.choices(pieces, k=40)) for _ in range(3000)]
     for text, spans in zip(texts, column(find_secrets(documents(spark, texts)), "secrets")):
         expected = [

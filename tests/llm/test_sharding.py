@@ -35,7 +35,9 @@ def assert_scheduled(rows, shards, group="text"):
         assert slots == list(range(len(slots)))
 
 
-@given(st.lists(st.integers(0, 200), min_size=1, max_size=6), st.integers(1, 30), st.integers(1, 80))
+@given(
+    st.lists(st.integers(0, 200), min_size=1, max_size=6), st.integers(1, 30), st.integers(1, 80)
+)
 def test_dealing_many_at_once_equals_dealing_in_turn(loads, size, count):
     heap = sorted((load, shard) for shard, load in enumerate(loads))
     quotas, expected = deal(heap, size, count), schedule([size] * count, loads)
@@ -63,4 +65,5 @@ def test_odd_rows(spark):
 def test_written_shards_are_in_the_order_of_their_slots(spark, tmp_path):
     write_shards(assign_shards(documents(spark, map(str, range(100, 300))), 2), f"{tmp_path}/out")
     for shard in range(2):
-        assert pq.read_table(f"{tmp_path}/out/shard={shard}")["slot"].to_pylist() == list(range(100))
+        written = pq.read_table(f"{tmp_path}/out/shard={shard}")
+        assert written["slot"].to_pylist() == list(range(100))
