@@ -3,7 +3,7 @@
 1. Texts are sketched per size band, and the signatures of the sketches' segments are grouped.
 2. A text keeps only its rarest signatures, as many as the pigeonhole principle needs. Most texts
    then share none, even if they quote a passage that is everywhere.
-3. The texts that still share one form a *group*, named after the least text with that signature.
+3. The texts that still share one form a *group*, named after the first text with that signature.
    Within a group, the Hamming distance screens and the shingles themselves decide.
 4. Each task reports only who is connected to whom, and these stars are merged into components.
 
@@ -19,12 +19,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.arrays import range_of, run_starts
+from loglens.llm.arrays import range_of, ranges, run_starts, scramble
 from loglens.llm.columns import spare_names, use_small_batches, whole_text
 from loglens.llm.groups import in_tiles, with_component, with_least_id
 from loglens.llm.parcels import (
@@ -37,7 +38,6 @@ from loglens.llm.parcels import (
     in_chunks,
     narrow,
     parcel,
-    scatter,
 )
 from loglens.llm.parity_sketch import ShingleSets
 from loglens.operators.graphs import connected_components
@@ -49,8 +49,12 @@ _CROWD = 8
 # What a text weighs in a tile besides its bytes, so that short texts cannot overfill one.
 _TEXT_OVERHEAD = 2048
 
-# A node has ``n`` signatures that are about equally common and have the same least holder.
-_SHARED = "node bigint, visiting boolean, commonness int, least bigint, n bigint"
+# A text's *place* is its chunk's number and, in so many bits, its own within the chunk. Places
+# stand for texts beside the signatures, as they take a quarter of the room of a hash.
+_PLACE_BITS = 24
+
+# A text has ``n`` signatures that are about equally common and have the same least place.
+_SHARED = "node bigint, place bigint, visiting boolean, commonness int, least bigint, n bigint"
 
 
 @dataclass(frozen=True)
@@ -72,6 +76,8 @@ class JaccardJoin:
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100 or self.width < 1:
             raise ValueError("percent must be from 1 to 100, and width at least 1")
+        if not 0 < self.chunk_bytes <= 8 << _PLACE_BITS:
+            raise ValueError("a chunk can have at most 128 MB")
 
     def classes(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """Each row's id, ``n_shingles`` and the least id that links reach, as ``component_id``.
@@ -141,7 +147,7 @@ class JaccardJoin:
     def _post_signatures(self, texts: DataFrame, route: Route) -> DataFrame:
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, chunk in enumerate(in_chunks(batches, self.chunk_bytes)):
-                sender = TaskContext.get().partitionId() << 24 | number
+                sender = TaskContext.get().partitionId() << 14 | number
                 postings = end_to_end(piece for batch in chunk for piece in self._sign(batch))
                 yield from as_table(_address_postings(*postings, route, sender)).to_batches()
 
@@ -208,21 +214,27 @@ class JaccardJoin:
 def _address_postings(
     keys: np.ndarray, nodes: np.ndarray, visiting: np.ndarray, route: Route, sender: int
 ) -> Iterator[tuple]:
-    """Send each signature to its part. The holders of crowds wait at a negative address."""
+    """Send each signature to its part. Its holder waits where the answers will come."""
+    owners, nodes = pd.factorize(nodes)
     crowded = _repeated(keys, _CROWD)
     starts = run_starts(keys[crowded])
-    if len(crowded):
-        yield parcel("crowds", -sender - 1, sender, starts, nodes[crowded], visiting[crowded])
+    [home] = _homes(np.array([sender]), route)
+    yield parcel("holders", home, sender, nodes, starts, owners[crowded], visiting[crowded])
+
+    # The first posting of a crowd is made to stand for all of it, under the crowd's number from 1.
+    stands_for, crowd = np.ones(len(keys), np.uint32), np.zeros(len(keys), np.uint32)
+    stands_for[crowded], firsts = 0, crowded[starts]
+    stands_for[firsts] = np.diff(starts, append=len(crowded))
+    crowd[firsts] = np.arange(len(firsts)) + 1
+    owners[firsts] = np.minimum.reduceat(owners[crowded], starts)
+    rows = np.flatnonzero(stands_for)[np.argsort(keys[stands_for > 0])]
+    keys, places = keys[rows], owners[rows] | sender << _PLACE_BITS
+    columns = keys, places, visiting[rows], narrow(crowd[rows]), narrow(stands_for[rows])
+    yield from route.send("postings", range_of(keys, route.destinations), sender, *columns)
 
-    # The first posting of a crowd is made to stand for all of it.
-    stands_for, sent = np.zeros(len(keys), np.uint32), np.ones(len(keys), bool)
-    stands_for[crowded[starts]] = np.diff(starts, append=len(crowded))
-    nodes[crowded[starts]] = np.minimum.reduceat(nodes[crowded], starts)
-    sent[crowded] = stands_for[crowded] > 0
-    rows = np.flatnonzero(sent)[np.argsort(keys[sent])]
-    answer_to = narrow(np.where(stands_for[rows] > 0, sender + 1, 0))
-    columns = keys[rows], nodes[rows], visiting[rows], narrow(stands_for[rows]), answer_to
-    yield from route.send("postings", range_of(columns[0], route.destinations), sender, *columns)
+
+def _homes(chunks: np.ndarray, route: Route) -> np.ndarray:
+    return range_of(scramble(chunks.astype(np.uint64)), route.destinations)
 
 
 def _repeated(keys: np.ndarray, times: int) -> np.ndarray:
@@ -237,49 +249,54 @@ def _repeated(keys: np.ndarray, times: int) -> np.ndarray:
 
 def _count_holders(route: Route, part: Inbox) -> Iterator[tuple]:
     """Rate each signature that several texts hold by the logarithm of their number."""
-    if crowds := part.columns("crowds"):
-        yield parcel("crowds", part.address, part.address, *crowds)
+    yield from part.other_than("postings")
+    if not (postings := part.columns("postings")):
         return
-    keys, nodes, _, _, answer_to = postings = part.columns("postings")
-    order = np.union1d(_repeated(keys, 2), np.flatnonzero(answer_to))
-    # A text that several chunks hold counts once, but every crowd needs its answer.
-    order = order[np.lexsort((answer_to[order], nodes[order], keys[order]))]
-    order = order[run_starts(keys[order], nodes[order], answer_to[order])]
-    keys, nodes, visiting, stands_for, answer_to = (column[order] for column in postings)
-
+    keys, _, _, crowd, _ = postings
+    shared = np.union1d(_repeated(keys, 2), np.flatnonzero(crowd))
+    shared = shared[np.argsort(keys[shared])]
+    keys, places, visiting, crowd, stands_for = (column[shared] for column in postings)
     starts = run_starts(keys)
     lengths = np.diff(starts, append=len(keys))
-    holders = np.repeat(np.add.reduceat(np.maximum(stands_for, 1.0), starts), lengths)
-    commonness, least = np.frexp(holders - 1)[1], np.repeat(nodes[starts], lengths)
-    single, crowd = (stands_for == 0) & (holders > 1), stands_for > 0
-    shared = [column[single] for column in (nodes, visiting, commonness, least)]
-    by_node = range_of(shared[0].view(np.uint64), route.destinations)
-    yield from route.send("shared", by_node, part.address, *shared)
-    waiting = -answer_to[crowd].astype(np.int64)
-    yield from scatter("ratings", waiting, part.address, commonness[crowd], least[crowd])
-
-
-def _list_shared(inbox: Inbox) -> pa.Table:
-    columns = inbox.columns("shared")
-    if ratings := inbox.columns("ratings"):
-        starts, nodes, visiting = inbox.columns("crowds")
-        sizes = np.diff(starts, append=len(nodes))
-        columns = [nodes, visiting, *[np.repeat(rating, sizes) for rating in ratings]]
-    rows = pa.table(columns, ["node", "visiting", "commonness", "least"])
+    holders = np.add.reduceat(stands_for, starts, dtype=float)
+    commonness = np.repeat(np.frexp(holders - 1)[1], lengths)
+    least = np.repeat(np.minimum.reduceat(places, starts), lengths)
+    order = np.lexsort((least, places))
+    columns = [column[order] for column in (places, visiting, crowd, commonness, least)]
+    homes = _homes(places[order] >> _PLACE_BITS, route)
+    yield from route.send("shared", homes, part.address, *columns)
+
+
+def _list_shared(home: Inbox) -> pa.Table:
+    """Hand the rating of each crowd to all its holders, and count each text's equal ratings."""
+    answers, pieces = home.columns("shared") or [np.zeros(0, np.int64)] * 5, []
+    for chunk, (nodes, starts, members, members_visiting) in home.open("holders").items():
+        first, own = chunk << _PLACE_BITS, answers[0] >> _PLACE_BITS == chunk
+        places, visiting, crowd, commonness, least = (column[own] for column in answers)
+        singles, crowds = np.flatnonzero(crowd == 0), np.flatnonzero(crowd)
+        sizes = np.diff(starts, append=len(members))[crowd[crowds] - 1]
+        held = ranges(starts[crowd[crowds] - 1], sizes)
+        owners = np.append(places[singles] - first, members[held])
+        visiting = np.append(visiting[singles], members_visiting[held]).astype(bool)
+        rated = np.append(singles, np.repeat(crowds, sizes))
+        ratings = commonness[rated].astype(np.int32), least[rated]
+        pieces.append((nodes[owners], owners + first, visiting, *ratings))
+    rows = pa.table(end_to_end(pieces), ["node", "place", "visiting", "commonness", "least"])
     counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
     return counted.rename_columns({"count_all": "n"})
 
 
 def _rarest_groups(shared: DataFrame, roster: DataFrame) -> DataFrame:
     """The groups that each node is in when it has left out as many common signatures as it can."""
-    commonest_first = Window.partitionBy("node", "visiting").orderBy(F.desc("commonness"), "least")
+    in_band = Window.partitionBy("node", "place", "visiting")
+    commonest_first = in_band.orderBy(F.desc("commonness"), "least")
     spare = F.when(F.col("visiting"), F.col("spare_visiting")).otherwise(F.col("spare_at_home"))
     return (
         shared.join(roster.drop("id").dropDuplicates(["node"]), "node")
         .withColumn("needed", F.sum("n").over(commonest_first) > spare)
         .where("needed")
-        .select("least", "node", F.col("bytes") + _TEXT_OVERHEAD)
-        .toDF("group", "node", "weight")
+        .select("least", "node", "place", F.col("bytes") + _TEXT_OVERHEAD)
+        .toDF("group", "node", "place", "weight")
         .distinct()
     )
 
@@ -289,7 +306,7 @@ def _merge_groups(members: DataFrame) -> DataFrame:
 
     Near copies meet in many small groups, and would otherwise be shuffled to each of them.
     """
-    homes = members.groupBy(F.col("node").alias("group")).agg(F.min("group").alias("home"))
+    homes = members.groupBy(F.col("place").alias("group")).agg(F.min("group").alias("home"))
     moved = join_summary(members, homes, ["group"], "left")
     merged = moved.select(F.least("group", "home").alias("group"), "node", "weight").distinct()
     sized = with_group_totals(merged, ["group"], group_weight=F.sum("weight"))

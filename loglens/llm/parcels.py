@@ -18,7 +18,6 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -48,6 +47,11 @@ class Inbox(NamedTuple):
         bodies = dict(zip(chosen["sender"].to_pylist(), chosen["body"]))
         return {sender: unpack(bodies[sender].as_buffer()) for sender in sorted(bodies)}
 
+    def other_than(self, kind: str) -> Iterator[tuple]:
+        """The parcels of all other kinds, unopened, to be passed on."""
+        others = self.parcels.filter(pc.not_equal(self.parcels["kind"], kind))
+        return zip(*others.to_pydict().values())
+
     def columns(self, kind: str) -> list[np.ndarray]:
         """The columns of all parcels of a kind, end to end. No parcels give no columns."""
         return end_to_end(self.open(kind).values())
@@ -72,18 +76,9 @@ def narrow(column: np.ndarray) -> np.ndarray:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress arrays by byte position, which leaves little of small or sorted values.
-
-    A column of wide signed integers, such as ids, lists each value once.
-    """
-    header, stored = [], []
-    for column in columns:
-        pieces = [narrow(column)]
-        if pieces[0].dtype == np.int64:
-            codes, values = pd.factorize(column.ravel())
-            pieces = [narrow(codes), values]
-        header.append((column.dtype.str, column.shape, [(p.dtype.str, p.size) for p in pieces]))
-        stored += pieces
+    """Compress arrays by byte position, which leaves little of small or sorted values."""
+    stored = [narrow(column) for column in columns]
+    header = [(a.dtype.str, b.dtype.str, a.shape) for a, b in zip(columns, stored)]
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     parts = [stream.compress(json.dumps(header).encode() + b"\n")]
     for piece in stored:
@@ -96,18 +91,12 @@ def pack(*columns: np.ndarray) -> bytes:
 def unpack(body: bytes) -> list[np.ndarray]:
     """The inverse of :func:`pack`."""
     data = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(body))
-
-    def read(kind: str, size: int) -> np.ndarray:
-        piece = np.empty(size, kind)
-        for plane in piece.view(np.uint8).reshape(-1, piece.itemsize).T:
-            plane[:] = np.frombuffer(data.read(size), np.uint8)
-        return piece
-
     columns = []
-    for kind, shape, pieces in json.loads(data.readline()):
-        first, *values = [read(*piece) for piece in pieces]
-        column = values[0][first] if values else first
-        columns.append(column.astype(kind, copy=False).reshape(shape))
+    for wanted, stored, shape in json.loads(data.readline()):
+        column = np.empty(math.prod(shape), stored)
+        for plane in column.view(np.uint8).reshape(-1, column.itemsize).T:
+            plane[:] = np.frombuffer(data.read(len(plane)), np.uint8)
+        columns.append(column.astype(wanted, copy=False).reshape(shape))
     return columns
 
 
@@ -237,8 +226,7 @@ class Route:
     def _pass_on(self, width: int, kind: str, relay: Inbox) -> Iterator[tuple]:
         if columns := relay.columns(kind):
             yield from self._send(width, kind, columns.pop(), relay.address, columns)
-        others = relay.parcels.filter(pc.not_equal(relay.parcels["kind"], kind))
-        yield from zip(*others.to_pydict().values())
+        yield from relay.other_than(kind)
 
     def _pass_back(self, width: int, kind: str, relay: Inbox) -> Iterator[tuple]:
         questions = relay.open(_QUESTION)
