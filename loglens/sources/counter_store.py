@@ -100,8 +100,7 @@ class CounterStore:
 
     def merge(self, counters: DataFrame) -> None:
         """:meth:`upsert` for batch jobs, whose changes are too large to be left to the readers."""
-        self._table.upsert(counters)
-        self._table.fold()
+        self._table.merge(counters)
         self._refresh_catalog()
 
     def expire(self, as_of: datetime, lifetime: int = LIFETIME) -> None:

@@ -174,6 +174,21 @@ class KeyedTable:
         if self._waiting() >= int(self.spark.conf.get(FOLD_SETTING, "60")):
             self.fold()
 
+    def merge(self, rows: DataFrame) -> None:
+        """:meth:`upsert` and :meth:`fold` in one, for changes too large to leave to the readers."""
+        self.fold()
+        if self.is_new() or self.layout.wins != "newest":
+            self.upsert(rows)
+            self.fold()
+            return
+        with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
+            self._write(rows, staged, compact=False)
+            if periods := self._periods_in(staged):
+                new = self._scan(periods, dict.fromkeys(periods, staged))
+                kept = self._matching(self._scan(periods & self.periods()), new, "left_anti")
+                self._write(kept, staged, compact=False)
+                self._commit(staged, periods, FILE_BYTES)
+
     def fold(self) -> None:
         """Merge the waiting changes into the base, so that readers no longer have to."""
         self.recover()
@@ -230,14 +245,17 @@ class KeyedTable:
         return self._changed(base, self._changes())
 
     def _rewrite(self, periods: set[int], rows: DataFrame, file_bytes: int = FILE_BYTES) -> None:
+        with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
+            self._write(rows, staged, compact=False)
+            self._commit(staged, periods, file_bytes)
+
+    def _commit(self, staged: str, periods: set[int], file_bytes: int) -> None:
         # An overwrite that stops half way can leave a partition with neither its old nor its new
         # files. So the new content, which includes all waiting changes, is staged and noted first.
         # Readers then use the staged copy, and recover() completes the overwrite.
-        with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-            self._write(rows, staged, compact=False)
-            entry = {"staged": staged, "periods": sorted(periods), "file_bytes": file_bytes}
-            filesystem.write_text(self.spark, self._journal, json.dumps(entry) + "\n")
-            self._publish(**entry)
+        entry = {"staged": staged, "periods": sorted(periods), "file_bytes": file_bytes}
+        filesystem.write_text(self.spark, self._journal, json.dumps(entry) + "\n")
+        self._publish(**entry)
 
     def _unfinished(self) -> dict | None:
         entry = filesystem.read_text(self.spark, self._journal)
