@@ -58,7 +58,7 @@ def test_rules_are_ordered_by_new_rejections_per_cost(spark):
     docs = documents(spark, [f"{n % 10} {prose(1500, n)}" for n in range(200)])
     rules = {
         "dear": lambda m: (m["n_repeat_words"] >= 0) & (m["text"] < "6"),
-        "redundant": lambda m: (m["n_capitals"] >= 0) & (m["text"] < "1"),
+        "redundant": lambda m: (m["n_repeat_words"] >= 0) & (m["text"] < "1"),
         "cheap": lambda m: m["text"] < "5",
     }
     order = quality.plan_cascade(docs, rules)
