@@ -15,10 +15,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Rows read from and written to files, and the final plan of each query."""
+    """Rows read from and written to files, bytes shuffled, and the final plan of each query."""
 
     rows_read: int = 0
     rows_written: int = 0
+    bytes_shuffled: int = 0
     plans: dict[int, dict] = field(default_factory=dict)
     metrics: Counter[int] = field(default_factory=Counter)
 
@@ -69,6 +70,8 @@ def logged_work(spark: SparkSession, folder: Path, streams_only: bool = False) -
         elif "Task Metrics" in event and event["Stage ID"] in stages:
             work.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
             work.rows_written += event["Task Metrics"]["Output Metrics"]["Records Written"]
+            shuffled = event["Task Metrics"]["Shuffle Write Metrics"]
+            work.bytes_shuffled += shuffled["Shuffle Bytes Written"]
             for counter in event["Task Info"]["Accumulables"]:
                 if counter["Name"] == "number of output rows":
                     work.metrics[counter["ID"]] += int(counter["Update"])
