@@ -6,6 +6,9 @@ of it. A vector therefore also *visits* each cell whose border is that near, and
 
 Equal vectors are compared once, as a ``node`` named by a 64-bit hash. A large cell is compared in
 tiles, and a tile reports counts and stars, never pairs.
+
+The visits are first made by *codes*, which round a direction to one byte per number. The vector
+itself follows only to cells where its code met one that is near enough, rounding allowed for.
 """
 
 from __future__ import annotations
@@ -15,12 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from loglens.llm.arrays import bounds_of, owners_of, ranges
+from loglens.llm.arrays import binaries, bounds_of, flat_bytes, owners_of, ranges
 from loglens.llm.columns import use_small_batches
 from loglens.llm.groups import in_tiles, with_component, with_least_id
+from loglens.llm.sieve import sift
 from loglens.operators.graphs import connected_components
 from loglens.session import materialize, scratch_tables
 
@@ -28,6 +32,7 @@ _ITERATIONS = 10
 _ROWS_PER_CENTROID = 16
 _ROWS_PER_PRODUCT = 1024
 _ROUNDING = 1e-7
+_LARGEST_CODE = 127
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,10 @@ class EmbeddingDedup:
     sample_values: int = 1 << 22
     max_cells: int = 4096
 
+    def __post_init__(self) -> None:
+        if not -1 <= self.threshold <= 1:
+            raise ValueError("the threshold is a cosine, from -1 to 1")
+
     def groups(
         self,
         rows: DataFrame,
@@ -68,7 +77,10 @@ class EmbeddingDedup:
         rows = rows.withColumn("node", F.when(usable, F.xxhash64("label", "vector")))
         with scratch_tables(rows.sparkSession) as store:
             nodes = store(rows.where(usable).groupBy("node", "label", "vector").count())
-            found = store(self._compare_cells(store(self._place(nodes))))
+            placed = store(self._place(nodes))
+            suspects = store(self._screen_cells(placed).join(placed.drop("label"), "node"))
+            likely, _ = sift(nodes, suspects, "node")
+            found = store(self._compare_cells(store(likely.join(suspects, "node"))))
             components = connected_components(found.select("node", "leader").toDF("a", "b"))
             counts = found.select("node", "links").union(nodes.select("node", F.col("count") - 1))
             links = counts.groupBy("node").agg(F.sum("links").alias("n_links"))
@@ -94,7 +106,7 @@ class EmbeddingDedup:
         return spherical_k_means(sample, cells) if cells else np.eye(1, width)
 
     def _place(self, nodes: DataFrame) -> DataFrame:
-        """Add the ``cells`` of each vector, its home first."""
+        """Each ``node`` with its ``label``, its ``code`` and its ``cells``, the home first."""
         centroids = self._fit_centroids(nodes)
         border = math.sqrt(2 - 2 * self.threshold) / 2
 
@@ -108,32 +120,57 @@ class EmbeddingDedup:
             cells = np.insert(np.nonzero(visits)[1], bounds[:-1], homes)
             return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), cells.astype(np.int32))
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("code binary, cells array<int>")
         def place(vectors: pa.Array) -> pa.Array:
             starts = range(0, len(vectors), _ROWS_PER_PRODUCT)
             pieces = [vectors.slice(at, _ROWS_PER_PRODUCT) for at in starts]
-            return pa.concat_arrays([cells_of(piece) for piece in pieces])
+            cells = pa.concat_arrays([cells_of(piece) for piece in pieces])
+            return pa.StructArray.from_arrays([_codes(vectors), cells], ["code", "cells"])
+
+        return nodes.withColumn("place", place("vector")).select("node", "label", "place.*")
+
+    def _screen_cells(self, placed: DataFrame) -> DataFrame:
+        """Each ``node`` and ``cell`` in which the codes cannot rule out a link."""
 
-        return nodes.withColumn("cells", place("vector"))
+        def screen(tile: pa.Table) -> pa.Table:
+            return tile.select(["node", "cell"]).take(self._suspects(tile))
+
+        members = placed.withColumn("cell", F.explode("cells"))
+        return self._tiles(members, "code").applyInArrow(screen, "node bigint, cell int").distinct()
+
+    def _suspects(self, tile: pa.Table) -> np.ndarray:
+        """The rows of a tile whose codes are so near to another that the vectors may link."""
+        data, _ = flat_bytes(tile["code"].combine_chunks())
+        codes = data.view(np.int8).reshape(len(tile), -1).astype(float)
+        lengths = np.linalg.norm(codes, axis=1, keepdims=True)
+        # Rounding moves each number by at most a half, and so turns a vector by at most this angle.
+        turn = math.asin(min(math.sqrt(codes.shape[1]) / 2 / lengths.min(), 1))
+        least = math.cos(min(math.acos(self.threshold) + 2 * turn, math.pi)) - _ROUNDING
+        units, (left, right) = codes / lengths, _sides(tile)
+        near = (units[left] @ units[right].T >= least) & (left[:, None] != right)
+        return np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
+
+    def _tiles(self, members: DataFrame, *carried: str) -> GroupedData:
+        """The members of each ``cell`` in tiles, so that those at home there meet all others."""
+        members = members.withColumn("group", F.struct("label", F.length("code"), "cell"))
+        tiles = in_tiles(members, F.col("cell") == F.col("cells")[0], F.lit(1), self.block_rows)
+        tile = ["group", "low", "high"]
+        return tiles.select(*tile, "block", "node", "cell", *carried).groupBy(tile)
 
-    def _compare_cells(self, placed: DataFrame) -> DataFrame:
+    def _compare_cells(self, members: DataFrame) -> DataFrame:
         def compare(tile: pa.Table) -> pa.Table:
             linked, nodes = self._links(tile), tile["node"].to_numpy()
             counts = np.einsum("ij,j->i", linked, tile["count"].to_numpy())
             found = pa.table({"node": nodes, "links": counts, "leader": _leaders(linked, nodes)})
             return found.filter(counts > 0)
 
-        members = placed.withColumn("cell", F.explode("cells"))
-        members = members.withColumn("group", F.struct("label", F.size("vector"), "cell"))
-        tiles = in_tiles(members, F.col("cell") == F.col("cells")[0], F.lit(1), self.block_rows)
-        schema = "node bigint, links bigint, leader bigint"
-        return tiles.drop("label").groupBy("group", "low", "high").applyInArrow(compare, schema)
+        tiles = self._tiles(members, "vector", "count", "cells")
+        return tiles.applyInArrow(compare, "node bigint, links bigint, leader bigint")
 
     def _links(self, tile: pa.Table) -> np.ndarray:
         """The symmetric matrix of the links that this tile, and no other, answers for."""
-        vectors, blocks = tile["vector"].combine_chunks(), tile["block"].to_numpy()
+        vectors, (left, right) = tile["vector"].combine_chunks(), _sides(tile)
         units = _unit_rows(vectors, len(vectors[0]))
-        left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
         similar = units[left] @ units[right].T >= self.threshold
 
         # Two vectors that visit each other meet twice, and count only in the lower of the cells.
@@ -177,6 +214,21 @@ def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _codes(vectors: pa.Array) -> pa.Array:
+    """Each vector as signed bytes, scaled so that its largest number takes their whole range."""
+    lengths = vectors.value_lengths().to_numpy()
+    numbers, bounds = vectors.flatten().to_numpy().astype(float), bounds_of(lengths)
+    largest = np.repeat(np.maximum.reduceat(np.abs(numbers), bounds[:-1]), lengths)
+    rounded = np.rint(numbers / largest * _LARGEST_CODE).astype(np.int8)
+    return binaries(rounded, bounds).cast(pa.binary())
+
+
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The rows of a tile's low block, and those of its high one."""
+    blocks = tile["block"].to_numpy()
+    return [np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high")]
+
+
 def _leaders(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The least node that each one is connected with."""
     leaders, waiting = nodes.copy(), linked.any(axis=1)

@@ -38,6 +38,23 @@ def test_any_number_of_cells_finds_every_link(planted, sizes):
     assert rows_of(EmbeddingDedup(**sizes).groups(rows)) == expected
 
 
+def test_rounding_to_codes_decides_no_pair_at_the_threshold(spark):
+    random = np.random.default_rng(1)
+    rows, expected = [], []
+    for pair in range(200):
+        # One outsize number leaves the others only a few steps of a byte.
+        drawn = random.normal(size=(96, 2))
+        drawn[0, 0] = 100 if pair % 4 > 1 else drawn[0, 0]
+        first, across = np.linalg.qr(drawn).Q.T
+        links = pair % 2
+        angle = math.acos(0.98 + (1e-9 if links else -1e-9))
+        second = math.cos(angle) * first + math.sin(angle) * across
+        rows += [(2 * pair, first.tolist(), pair), (2 * pair + 1, second.tolist(), pair)]
+        expected += [(2 * pair, links), (2 * pair + 1, links)]
+    groups = EmbeddingDedup().groups(spark.createDataFrame(rows, SCHEMA))
+    assert rows_of(groups.select("vec_id", "n_links")) == expected
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(at, vector, 1) for at, vector in enumerate(unusable * 2)]
