@@ -40,8 +40,9 @@ from loglens.llm.parcels import (
     parcel,
 )
 from loglens.llm.parity_sketch import ShingleSets
+from loglens.llm.sieve import sift
 from loglens.operators.graphs import connected_components
-from loglens.operators.joins import broadcast_if_small, join_summary, with_group_totals
+from loglens.operators.joins import fits_broadcast, join_summary, with_group_totals
 from loglens.session import materialize, scratch_tables
 
 # A signature that so many texts of one chunk have is counted there, and its holders stay behind.
@@ -103,11 +104,8 @@ class JaccardJoin:
         node, outcome = spare_names(2)
         outcomes = contested.select("node", F.struct("best.id", "winners")).toDF(node, outcome)
         winners, winner = F.col(outcome)["winners"], F.col(outcome)["id"]
-        kept = (
-            docs.withColumn(node, F.xxhash64(whole_text(text)))
-            .join(broadcast_if_small(outcomes), node, "left")
-            .where(winners.isNull() | (winners > 0) & F.col(doc_id).eqNullSafe(winner))
-        )
+        judged = _look_up(docs.withColumn(node, F.xxhash64(whole_text(text))), outcomes)
+        kept = judged.where(winners.isNull() | (winners > 0) & F.col(doc_id).eqNullSafe(winner))
         if not contested.where("winners > 1").isEmpty():
             repeated = F.coalesce(winners > 1, F.lit(False))
             kept = kept.where(~repeated).union(kept.where(repeated).dropDuplicates([node]))
@@ -126,9 +124,7 @@ class JaccardJoin:
             counted = route.forward("shared", deliver(partial(_count_holders, route), postings))[-1]
             shared = deliver(_list_shared, counted, schema=_SHARED)
             members = store(_merge_groups(store(_rarest_groups(shared, roster))))
-            wanted = broadcast_if_small(members.select("node").distinct())
-            candidates = texts.join(wanted, "node", "left_semi").select("node", "text")
-            components = self._connect(members, store(candidates.dropDuplicates(["node"])), store)
+            components = self._connect(members, store(_texts_of(members, texts)), store)
             component = F.when(F.col("n_shingles") > 0, F.col("component")).alias("component")
             rows = with_component(roster, components).select("id", "node", "n_shingles", component)
             return materialize(rows)
@@ -211,6 +207,23 @@ class JaccardJoin:
         return pa.table({"a": known[known != labels], "b": labels[known != labels]})
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member's text, once. Copies merge before the shuffle, so no crowd fills a task."""
+    likely, _ = sift(texts.select("node", "text"), members, "node")
+    return likely.dropDuplicates(["node"]).join(members, "node", "left_semi")
+
+
+def _look_up(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Left-join stored ``entries`` of a key and a value. Documents without one stay in place."""
+    key, value = entries.columns
+    if fits_broadcast(entries):
+        return docs.join(F.broadcast(entries), key, "left")
+    likely, others = sift(docs, entries, key)
+    [listed] = spare_names(1)
+    found = likely.join(entries.toDF(listed, value), F.col(key) == F.col(listed), "left")
+    return found.drop(listed).union(others.withColumn(value, F.lit(None)))
+
+
 def _address_postings(
     keys: np.ndarray, nodes: np.ndarray, visiting: np.ndarray, route: Route, sender: int
 ) -> Iterator[tuple]:

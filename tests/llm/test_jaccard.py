@@ -13,6 +13,9 @@ from hypothesis import strategies as st
 
 from loglens.llm.jaccard import JaccardJoin
 from loglens.llm.parity_sketch import ShingleSets
+from loglens.operators import joins
+from loglens.session import configured
+from tests.event_log import logged_work
 from tests.llm.support import (
     ODD_TEXTS,
     column,
@@ -89,6 +92,22 @@ def test_odd_rows(spark):
     assert rows[-5:] == [(8, 29_996, 8), (9, 36, 9), (10, 36, 9), (11, 36, 11), (11, 36, 11)]
 
 
+def test_unrelated_texts_are_not_shuffled_when_nothing_fits_a_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    # Very long words make the texts outweigh all that is derived from them.
+    draw = random.Random(0)
+    texts = [" ".join(draw.randbytes(500).hex() for _ in range(20)) for _ in range(400)]
+    texts += [texts[0]] * 200
+    documents(spark, texts).write.parquet(path := f"{tmp_path}/documents")
+    unhinted = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, unhinted), logged_work(spark, tmp_path) as work:
+        kept = JaccardJoin().keep_one(spark.read.parquet(path))
+        assert column(kept, "text") == texts[:400]
+    assert work.bytes_shuffled < sum(map(len, texts)) / 2
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.integers(0, 10**6), st.integers(1, 300), st.floats(0, 1), st.integers(5, 100))
 def test_similar_sets_share_more_signatures_than_they_spare(seed, common, split, percent):

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from loglens.llm import bpe
+from loglens.operators import joins
 from tests.llm.support import DOCUMENTS, documents, odd_documents, odd_rows, prose, words_of
 from tests.support import in_order, rows_of
 
@@ -26,7 +27,9 @@ def test_the_filter_drops_only_short_texts(spark):
     assert apply(corpus_pipeline.drop_low_quality, spark) == expected
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_one_row_of_each_class_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     copies = [row for row in odd_rows() if row[1] == prose(40, 1) and row[0] != 9]
     expected = in_order(set(odd_rows()) - set(copies))
     assert apply(corpus_pipeline.drop_near_duplicates, spark) == expected
