@@ -81,14 +81,9 @@ def agent_families(logs: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
     return classified.select("user_agent", "browser", "os", "hits")
 
 
-def with_families(
-    rows: DataFrame, rules: Sequence[AgentRule], source: DataFrame | None = None
-) -> DataFrame:
-    """Add ``browser`` and ``os``, trying the rules once for each distinct agent (batch).
-
-    The agents are listed from ``source`` if it is given, as that may be cheaper to read.
-    """
-    families = agent_families(source or rows, rules).drop("hits").toDF("_agent", "browser", "os")
+def with_families(rows: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
+    """Add ``browser`` and ``os``, trying the rules once for each distinct agent (batch)."""
+    families = agent_families(rows, rules).drop("hits").toDF("_agent", "browser", "os")
     known = broadcast_if_small(materialize(families))
     return rows.join(known, agents.agent_text() == F.col("_agent")).drop("_agent")
 

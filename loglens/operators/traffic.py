@@ -7,7 +7,6 @@ a huge group nor a huge host ends up in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,27 +24,29 @@ def daily_cube(logs: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
     """Daily traffic by every subset of country, browser and system; null stands for all."""
     dimensions = ["country_code", "browser", "os"]
     requests = distinct_requests(
-        logs,
+        with_families(logs, rules),
         F.to_date("event_time").alias("day"),
         "host",
         F.coalesce("country_code", F.lit("-")).alias("country_code"),
-        "user_agent",
+        "browser",
+        "os",
         F.lit(1).alias("requests"),
         endpoints.is_checkout().cast("int").alias("checkouts"),
         responses.bytes_sent().alias("total_bytes"),
     )
     sums = [F.sum(name).alias(name) for name in ("requests", "checkouts", "total_bytes")]
-    subsets = [
-        ["day", "host", *subset]
-        for size in range(len(dimensions) + 1)
-        for subset in combinations(dimensions, size)
+    in_subset = [
+        F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(name)).alias(name)
+        for bit, name in enumerate(dimensions)
     ]
-    # Requests are reduced to visitors first, because the subsets multiply their input by eight.
+    # The subsets multiply rows by eight, so they are formed after a visitor's rows have met. By
+    # then even a gateway has only one row for each country, browser and system.
     return (
-        with_families(requests, rules, source=logs)
-        .groupBy("day", "host", *dimensions)
+        requests.groupBy("day", "host", *dimensions)
         .agg(*sums)
-        .groupingSets(subsets, "day", "host", *dimensions)
+        .repartition("day", "host")
+        .withColumn("subset", F.explode(F.lit(list(range(1 << len(dimensions))))))
+        .groupBy("day", "host", *in_subset)
         .agg(*sums)
         .groupBy("day", *dimensions)
         .agg(F.count("*").alias("visitors"), *sums)
