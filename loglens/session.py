@@ -15,6 +15,9 @@ from loglens.sources.filesystem import staging_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# How many values, that is rows times columns, a task is given to sort or to group.
+TASK_SIZE_SETTING = "spark.loglens.valuesPerTask"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark remove a checkpoint of this session once nothing refers to it.
@@ -64,6 +67,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(nulls).limit(0)
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """Count ``rows``, and say how many tasks they need for each to keep its share in memory.
+
+    Sizes of files and shuffles cannot tell: rows that compress well take many times as much.
+    """
+    values_per_task = int(rows.sparkSession.conf.get(TASK_SIZE_SETTING, "6000000"))
+    return rows.count() * len(rows.columns) // values_per_task + 1
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession

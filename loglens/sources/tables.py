@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from loglens.functions.times import MINUTE, in_utc, moment, slot_of
 from loglens.operators.spans import BusyTimes, Span, minute_number, overlaps
-from loglens.session import cached, no_rows
+from loglens.session import cached, no_rows, tasks_to_hold
 from loglens.sources import filesystem
 
 # Session settings: the period of new tables, and how many changes wait before they are folded.
@@ -265,7 +265,8 @@ class KeyedTable:
         filled, order = self._periods_in(staged), [self.partition_column, *self.layout.key]
         rows = self._scan(filled, dict.fromkeys(filled, staged))
         files = filesystem.size_in_bytes(self.spark, staged) // file_bytes + 1
-        ranged = self._placed(rows).repartitionByRange(files, *order).sortWithinPartitions(order)
+        tasks = max(files, tasks_to_hold(rows))
+        ranged = self._placed(rows).repartitionByRange(tasks, *order).sortWithinPartitions(order)
         overwriting_partitions(ranged, self.partition_column).parquet(self.path)
         # A partition overwrite does not reach the folders that are left without rows.
         emptied = [self._folder(each, self.path) for each in self.periods() & set(periods) - filled]

@@ -15,11 +15,15 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Rows read from and written to files, bytes shuffled, and the final plan of each query."""
+    """Rows read from and written to files, bytes shuffled, and the final plan of each query.
+
+    ``most_rows_held`` is the largest input of a task that took memory to sort, group or join.
+    """
 
     rows_read: int = 0
     rows_written: int = 0
     bytes_shuffled: int = 0
+    most_rows_held: int = 0
     plans: dict[int, dict] = field(default_factory=dict)
     metrics: Counter[int] = field(default_factory=Counter)
 
@@ -72,6 +76,10 @@ def logged_work(spark: SparkSession, folder: Path, streams_only: bool = False) -
             work.rows_written += event["Task Metrics"]["Output Metrics"]["Records Written"]
             shuffled = event["Task Metrics"]["Shuffle Write Metrics"]
             work.bytes_shuffled += shuffled["Shuffle Bytes Written"]
+            if event["Task Metrics"]["Peak Execution Memory"]:
+                scanned = event["Task Metrics"]["Input Metrics"]["Records Read"]
+                fetched = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+                work.most_rows_held = max(work.most_rows_held, scanned + fetched)
             for counter in event["Task Info"]["Accumulables"]:
                 if counter["Name"] == "number of output rows":
                     work.metrics[counter["ID"]] += int(counter["Update"])

@@ -10,6 +10,7 @@ from loglens.models.recommendations import best_new_items
 from loglens.operators import joins, runs
 from loglens.plans.catalog import all_jobs
 from loglens.session import configured
+from loglens.sources.counter_store import CounterStore
 from loglens.sources.datasets import SCHEMAS
 from tests import awkward_data
 from tests.event_log import logged_work
@@ -31,6 +32,9 @@ EAGER_SPLITTING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
+# Tasks are given so little that small tables need several, as large tables do.
+SMALL_TASKS = EAGER_SPLITTING | {"spark.loglens.valuesPerTask": "20000"}
+
 
 def rows_at(dataset, seconds, first_id=0):
     makers = {
@@ -106,3 +110,22 @@ def test_the_top_ranks_are_split_when_too_many_to_broadcast(spark, tmp_path, mon
     with configured(spark, EAGER_SPLITTING), logged_work(spark, tmp_path) as work:
         assert best_new_items(bought, groups, appeal, 1).toArrow().num_rows == 30_000
     assert work.steps("skew=true")
+
+
+def searches(spark, keys, hits, files):
+    return spark.range(keys, numPartitions=files).selectExpr(
+        "'searches' AS metric",
+        "string(id) AS counter_key",
+        "TIMESTAMP_NTZ '2024-01-01' AS stamped_at",
+        f"{hits} AS hits",
+    )
+
+
+def test_a_day_that_fits_one_file_is_not_sorted_by_one_task(spark, tmp_path):
+    store = CounterStore(spark, f"{tmp_path}/counters")
+    with configured(spark, SMALL_TASKS):
+        store.merge(searches(spark, 40_000, hits=1, files=8))
+        with logged_work(spark, tmp_path) as work:
+            store.merge(searches(spark, 100, hits=2, files=1))
+    assert dict(store.scan().groupBy("hits").count().collect()) == {1: 39_900, 2: 100}
+    assert 0 < work.most_rows_held <= 15_000
