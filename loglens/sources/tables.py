@@ -182,11 +182,11 @@ class KeyedTable:
             self.fold()
             return
         with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-            self._write(rows, staged, compact=False)
+            self._write(rows, staged)
             if periods := self._periods_in(staged):
                 new = self._scan(periods, dict.fromkeys(periods, staged))
                 kept = self._matching(self._scan(periods & self.periods()), new, "left_anti")
-                self._write(kept, staged, compact=False)
+                self._write(kept, staged)
                 self._commit(staged, periods, FILE_BYTES)
 
     def fold(self) -> None:
@@ -246,7 +246,7 @@ class KeyedTable:
 
     def _rewrite(self, periods: set[int], rows: DataFrame, file_bytes: int = FILE_BYTES) -> None:
         with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-            self._write(rows, staged, compact=False)
+            self._write(rows, staged)
             self._commit(staged, periods, file_bytes)
 
     def _commit(self, staged: str, periods: set[int], file_bytes: int) -> None:

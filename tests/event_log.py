@@ -17,13 +17,15 @@ from pyspark.sql import SparkSession
 class Work:
     """Rows read from and written to files, bytes shuffled, and the final plan of each query.
 
-    ``most_rows_held`` is the largest input of a task that took memory to sort, group or join.
+    ``most_rows_held`` is the largest input of a task that took memory to sort, group or join, and
+    ``most_rows_written`` the largest output of a task to files.
     """
 
     rows_read: int = 0
     rows_written: int = 0
     bytes_shuffled: int = 0
     most_rows_held: int = 0
+    most_rows_written: int = 0
     plans: dict[int, dict] = field(default_factory=dict)
     metrics: Counter[int] = field(default_factory=Counter)
 
@@ -73,7 +75,9 @@ def logged_work(spark: SparkSession, folder: Path, streams_only: bool = False) -
                 stages.update(event["Stage IDs"])
         elif "Task Metrics" in event and event["Stage ID"] in stages:
             work.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
-            work.rows_written += event["Task Metrics"]["Output Metrics"]["Records Written"]
+            written = event["Task Metrics"]["Output Metrics"]["Records Written"]
+            work.rows_written += written
+            work.most_rows_written = max(work.most_rows_written, written)
             shuffled = event["Task Metrics"]["Shuffle Write Metrics"]
             work.bytes_shuffled += shuffled["Shuffle Bytes Written"]
             if event["Task Metrics"]["Peak Execution Memory"]:

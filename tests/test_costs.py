@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.functions.times import moment
 from loglens.models.recommendations import best_new_items
 from loglens.operators import joins, runs
 from loglens.plans.catalog import all_jobs
@@ -129,3 +130,20 @@ def test_a_day_that_fits_one_file_is_not_sorted_by_one_task(spark, tmp_path):
             store.merge(searches(spark, 100, hits=2, files=1))
     assert dict(store.scan().groupBy("hits").count().collect()) == {1: 39_900, 2: 100}
     assert 0 < work.most_rows_held <= 15_000
+
+
+@pytest.mark.parametrize("change", ["merge", "expire"])
+def test_the_rows_kept_from_one_file_are_not_sorted_by_one_task(spark, tmp_path, change):
+    store = CounterStore(spark, f"{tmp_path}/counters")
+    early = searches(spark, 100, hits=2, files=1)
+    later = searches(spark, 40_000, hits=1, files=1).withColumn("stamped_at", moment(at(0)))
+    store.merge(early.union(later))
+    assert len(store.scan().inputFiles()) == 1
+    broadcasting = SMALL_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "10m"}
+    with configured(spark, broadcasting), logged_work(spark, tmp_path) as work:
+        if change == "merge":
+            store.merge(early)
+        else:
+            store.expire(at(0))
+    assert store.scan().count() == (40_100 if change == "merge" else 40_000)
+    assert 0 < work.most_rows_written <= 25_000
