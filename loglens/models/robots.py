@@ -10,7 +10,7 @@ from loglens.functions.times import MINUTE, slot_of
 from loglens.models.classifier import learn_score, ranking_report
 from loglens.models.outcome import Outcome
 from loglens.operators.enrich import distinct_requests
-from loglens.session import materialize
+from loglens.session import materialize, tasks_to_hold
 
 _AUTOMATION_WORDS = "[Bb]ot|[Ss]pider|[Cc]rawl|Headless"
 
@@ -29,12 +29,17 @@ def host_behaviour(logs: DataFrame) -> DataFrame:
         "admits_automation": agents.matches(agent, _AUTOMATION_WORDS),
         "no_browser": ~agent.startswith("Mozilla/") & ~agent.startswith("Opera/"),
     }
-    requests = distinct_requests(
-        logs,
+    marked = logs.select(
+        "request_id",
         "host",
         slot_of("event_time", MINUTE).alias("minute"),
         *[trait.cast("int").alias(name) for name, trait in traits.items()],
     )
+    # Copies share a host and a minute, so one shuffle serves both to drop them and to count the
+    # minutes. A busy host is spread over the tasks by its minutes.
+    tasks = max(tasks_to_hold(marked), logs.sparkSession.sparkContext.defaultParallelism)
+    by_minute = marked.repartition(tasks, "host", "minute")
+    requests = distinct_requests(by_minute, "host", "minute", *traits)
     return requests.groupBy("host").agg(
         F.count("*").alias("requests"),
         F.log(F.count("*")).alias("volume"),

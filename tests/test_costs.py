@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from loglens.functions.times import moment
 from loglens.models.recommendations import best_new_items
+from loglens.models.robots import host_behaviour
 from loglens.operators import joins, runs
 from loglens.plans.catalog import all_jobs
 from loglens.session import configured
 from loglens.sources.counter_store import CounterStore
-from loglens.sources.datasets import SCHEMAS
+from loglens.sources.datasets import SCHEMAS, read_requests
 from tests import awkward_data
 from tests.event_log import logged_work
 from tests.examples import line, message, order, request, search, view
@@ -147,3 +148,13 @@ def test_the_rows_kept_from_one_file_are_not_sorted_by_one_task(spark, tmp_path,
             store.expire(at(0))
     assert store.scan().count() == (40_100 if change == "merge" else 40_000)
     assert 0 < work.most_rows_written <= 25_000
+
+
+def test_more_requests_make_more_tasks_to_describe_hosts_not_larger_ones(spark, tmp_path):
+    rows = [request(10 * n, view("1"), f"h{n % 4}") for n in range(24_000)]
+    data_dir = awkward_data.write_datasets(tmp_path / "data", {"web_requests": rows * 2}, files=8)
+    with configured(spark, SMALL_TASKS), logged_work(spark, tmp_path) as work:
+        hosts = host_behaviour(read_requests(spark, data_dir))
+        described = hosts.select("requests", F.round(F.exp("pace"), 9), "views").collect()
+    assert described == [(6000, 1.5, 1.0)] * 4
+    assert 0 < work.most_rows_held <= 2500
