@@ -156,7 +156,7 @@ def compact_requests(
     """
     last = cutoff - timedelta.resolution
     due = landing.read(until=last).where(F.col("arrived_at").isNotNull())
-    archive.insert_missing(due.dropDuplicates(["request_id"]), file_bytes)
+    archive.insert_missing(due, file_bytes)
     landing.purge_through(last)
 
 

@@ -112,17 +112,25 @@ def compact_request_log(
         hour = newest.replace(minute=0, second=0, microsecond=0)
         for cutoff in (hour.replace(hour=0), hour):
             maintenance.compact_requests(landing, archive, cutoff)
+    return _describe_days(archive.read(), landing.read())
 
-    file = F.input_file_name().alias("file")
-    archived = archive.read().select("event_time", "host", "content_size", file)
-    rows = archived.unionByName(landing.read().select("event_time"), allowMissingColumns=True)
-    return rows.groupBy(F.to_date("event_time").alias("day")).agg(
-        F.count("file").alias("archived"),
-        F.count_distinct("host").alias("visitors"),
+
+def _describe_days(archived: DataFrame, pending: DataFrame) -> DataFrame:
+    """Files and hosts are counted apart; together, each request would be sorted with its path."""
+    day = F.to_date("event_time").alias("day")
+    filed = archived.withColumn("file", F.input_file_name())
+    per_file = filed.groupBy(day, "file").agg(
+        F.count("*").alias("archived"),
         F.sum(responses.bytes_sent()).alias("total_bytes"),
-        F.count_if(F.col("file").isNull()).alias("pending"),
-        F.size(F.collect_set("file")).cast("bigint").alias("files"),
+        F.lit(1).alias("files"),
     )
+    visitors = archived.groupBy(day).agg(F.count_distinct("host").alias("visitors"))
+    waiting = pending.groupBy(day).agg(F.count("*").alias("pending"))
+    parts = per_file.unionByName(visitors, allowMissingColumns=True)
+    parts = parts.unionByName(waiting, allowMissingColumns=True)
+    names = ("archived", "visitors", "total_bytes", "pending", "files")
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+    return parts.groupBy("day").agg(*totals)
 
 
 def ordered_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,12 +8,15 @@ changes are *folded* into the periods that they touch. A table takes one writer
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +43,9 @@ _MINUTES = "_first_minute bigint, _last_minute bigint"
 
 FILE_BYTES = 128 << 20
 
+# A file may grow to this many times its wanted size, so that a few rows more don't start another.
+_FILE_SLACK = 1.25
+
 # A period is written in this many parts. Adaptive execution merges small and splits large ones.
 _PARTS_PER_PERIOD = 32
 
@@ -134,21 +140,21 @@ class KeyedTable:
     def insert_missing(self, rows: DataFrame, file_bytes: int | None = None) -> None:
         """Add the rows whose key is not stored yet. Equal keys must have equal times.
 
-        With ``file_bytes``, each period that gains rows is rewritten in files of about that size.
+        With ``file_bytes`` they are compacted: of several rows with one key only one is added, and
+        each period that gains rows is rewritten in files of about that size.
         """
         self.fold()
-        if self.is_new() and file_bytes is None:
+        if file_bytes is not None:
+            self._compact_in(rows, file_bytes)
+            return
+        if self.is_new():
             self._write(rows, self.path, compact=self.period != "day")
             return
         with cached(rows):
             stored = self.read_spans(BusyTimes(rows, self._time()).spans())
             # The semi join comes first because it, unlike the anti join, can broadcast the batch.
             new = self._matching(rows, self._matching(stored, rows, "left_semi"), "left_anti")
-            if file_bytes is None:
-                self._write(new, self.path)
-            elif periods := self._periods_of(new):
-                old = self._scan(periods & self.periods())
-                self._rewrite(periods, old.union(self._typed(new)), file_bytes)
+            self._write(new, self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of those with the same key, if they win. Nothing is read."""
@@ -187,7 +193,7 @@ class KeyedTable:
                 new = self._scan(periods, dict.fromkeys(periods, staged))
                 kept = self._matching(self._scan(periods & self.periods()), new, "left_anti")
                 self._write(kept, staged)
-                self._commit(staged, periods, FILE_BYTES)
+                self._commit(staged, periods)
 
     def fold(self) -> None:
         """Merge the waiting changes into the base, so that readers no longer have to."""
@@ -244,12 +250,30 @@ class KeyedTable:
             return self._extremes(base.union(self._changes().select(self.columns)))
         return self._changed(base, self._changes())
 
-    def _rewrite(self, periods: set[int], rows: DataFrame, file_bytes: int = FILE_BYTES) -> None:
+    def _compact_in(self, rows: DataFrame, file_bytes: int) -> None:
+        with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
+            self._write(self._one_per_missing_key(rows), staged, compact=False)
+            if periods := self._periods_in(staged):
+                self._copy(periods & self.periods(), self.path, staged, "append")
+                self._commit(staged, periods, file_bytes)
+
+    def _one_per_missing_key(self, rows: DataFrame) -> DataFrame:
+        """In a single shuffle, a row meets both its copies and its key, if that is stored."""
+        key, offered = self.layout.key, self._typed(rows).withColumn("_stored", F.lit(False))
+        if not self.is_new():
+            stored = self.read_spans(BusyTimes(rows, self._time()).spans())
+            taken = stored.select(*key, F.lit(True).alias("_stored"))
+            offered = offered.unionByName(taken, allowMissingColumns=True)
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_stored")))
+        met = offered.repartitionByRange(tasks_to_hold(offered), *key).withColumn("_place", place)
+        return met.where("_place = 1 AND NOT _stored").select(self.columns)
+
+    def _rewrite(self, periods: set[int], rows: DataFrame) -> None:
         with filesystem.staging_folder(self.spark, f"{self.path}/_staged") as staged:
             self._write(rows, staged)
-            self._commit(staged, periods, file_bytes)
+            self._commit(staged, periods)
 
-    def _commit(self, staged: str, periods: set[int], file_bytes: int) -> None:
+    def _commit(self, staged: str, periods: set[int], file_bytes: int | None = None) -> None:
         # An overwrite that stops half way can leave a partition with neither its old nor its new
         # files. So the new content, which includes all waiting changes, is staged and noted first.
         # Readers then use the staged copy, and recover() completes the overwrite.
@@ -261,13 +285,14 @@ class KeyedTable:
         entry = filesystem.read_text(self.spark, self._journal)
         return json.loads(entry) if entry.endswith("\n") else None
 
-    def _publish(self, staged: str, periods: Collection[int], file_bytes: int = FILE_BYTES) -> None:
-        filled, order = self._periods_in(staged), [self.partition_column, *self.layout.key]
-        rows = self._scan(filled, dict.fromkeys(filled, staged))
-        files = filesystem.size_in_bytes(self.spark, staged) // file_bytes + 1
-        tasks = max(files, tasks_to_hold(rows))
-        ranged = self._placed(rows).repartitionByRange(tasks, *order).sortWithinPartitions(order)
-        overwriting_partitions(ranged, self.partition_column).parquet(self.path)
+    def _publish(
+        self, staged: str, periods: Collection[int], file_bytes: int | None = None
+    ) -> None:
+        filled = self._periods_in(staged)
+        if file_bytes is None:
+            self._sort_into_base(filled, staged)
+        else:
+            self._copy(filled, staged, self.path, "overwrite", file_bytes)
         # A partition overwrite does not reach the folders that are left without rows.
         emptied = [self._folder(each, self.path) for each in self.periods() & set(periods) - filled]
         if self._waiting():
@@ -276,6 +301,40 @@ class KeyedTable:
             no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
         filesystem.write_text(self.spark, self._journal, "")
 
+    def _sort_into_base(self, periods: set[int], staged: str) -> None:
+        order = [self.partition_column, *self.layout.key]
+        rows = self._scan(periods, dict.fromkeys(periods, staged))
+        files = filesystem.size_in_bytes(self.spark, staged) // FILE_BYTES + 1
+        tasks = max(files, tasks_to_hold(rows))
+        ranged = self._placed(rows).repartitionByRange(tasks, *order).sortWithinPartitions(order)
+        overwriting_partitions(ranged, self.partition_column).parquet(self.path)
+
+    def _copy(
+        self, periods: set[int], source: str, target: str, mode: str, file_bytes: int | None = None
+    ) -> None:
+        """Stream ``periods`` to another root, into files of about ``file_bytes`` if that is given.
+
+        A partitioned write would sort all rows of a file, so each period is a job of its own.
+        """
+
+        def copy(period: int) -> None:
+            folder = self._folder(period, source)
+            rows = self._files(folder)
+            writer = rows.write
+            if file_bytes is not None:
+                files = filesystem.size_in_bytes(self.spark, folder) / file_bytes
+                most = math.ceil(_FILE_SLACK * rows.count() / files)
+                writer = rows.coalesce(math.ceil(files)).write.option("maxRecordsPerFile", most)
+            writer.parquet(self._folder(period, target), mode)
+
+        with ThreadPoolExecutor(self.spark.sparkContext.defaultParallelism) as pool:
+            # Jobs that run side by side each need their own copy of the caller's properties.
+            jobs = [
+                pool.submit(inheritable_thread_target(self.spark)(copy), each) for each in periods
+            ]
+        for job in jobs:
+            job.result()
+
     def _write(self, rows: DataFrame, folder: str, compact: bool = True) -> None:
         placed = self._placed(rows)
         if compact:
@@ -306,11 +365,14 @@ class KeyedTable:
         if not periods:
             return no_rows(self.spark, self.schema)
         folders = [self._folder(each, roots[each] if roots else self.path) for each in periods]
-        rows = self.spark.read.schema(f"{self.layout.schema}, {_MINUTES}").parquet(*sorted(folders))
+        rows = self._files(*sorted(folders))
         first, last = F.col("_first_minute"), F.col("_last_minute")
         nearby = last.isNull() | overlaps(first, last, spans, minute_number)
         return rows.where(nearby).select(self.columns)
 
+    def _files(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(f"{self.layout.schema}, {_MINUTES}").parquet(*folders)
+
     def _folder(self, period: int, root: str) -> str:
         return f"{root}/{self.partition_column}={period}"
 

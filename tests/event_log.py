@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Rows read from and written to files, bytes shuffled, and the final plan of each query.
+    """Rows read from and written to files, what is shuffled, and the final plan of each query.
 
     ``most_rows_held`` is the largest input of a task that took memory to sort, group or join, and
     ``most_rows_written`` the largest output of a task to files.
@@ -23,6 +23,7 @@ class Work:
 
     rows_read: int = 0
     rows_written: int = 0
+    rows_shuffled: int = 0
     bytes_shuffled: int = 0
     most_rows_held: int = 0
     most_rows_written: int = 0
@@ -79,6 +80,7 @@ def logged_work(spark: SparkSession, folder: Path, streams_only: bool = False) -
             work.rows_written += written
             work.most_rows_written = max(work.most_rows_written, written)
             shuffled = event["Task Metrics"]["Shuffle Write Metrics"]
+            work.rows_shuffled += shuffled["Shuffle Records Written"]
             work.bytes_shuffled += shuffled["Shuffle Bytes Written"]
             if event["Task Metrics"]["Peak Execution Memory"]:
                 scanned = event["Task Metrics"]["Input Metrics"]["Records Read"]

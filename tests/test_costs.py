@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loglens import maintenance
 from loglens.functions.times import moment
 from loglens.models.recommendations import best_new_items
 from loglens.models.robots import host_behaviour
@@ -14,10 +15,11 @@ from loglens.plans.catalog import all_jobs
 from loglens.session import configured
 from loglens.sources.counter_store import CounterStore
 from loglens.sources.datasets import SCHEMAS, read_requests
+from loglens.sources.tables import KeyedTable
 from tests import awkward_data
 from tests.event_log import logged_work
 from tests.examples import line, message, order, request, search, view
-from tests.support import arrow_table, at
+from tests.support import arrow_table, at, frame, rows_of
 
 JOBS = all_jobs()
 A_DAY = range(-43_200, 43_200, 4)
@@ -158,3 +160,17 @@ def test_more_requests_make_more_tasks_to_describe_hosts_not_larger_ones(spark,
         described = hosts.select("requests", F.round(F.exp("pace"), 9), "views").collect()
     assert described == [(6000, 1.5, 1.0)] * 4
     assert 0 < work.most_rows_held <= 2500
+
+
+def test_compaction_shuffles_new_requests_once_and_archived_ones_not_at_all(spark, tmp_path):
+    rows = [request(n, view(str(n)), f"h{n}") for n in range(20_000)]
+    landing = KeyedTable(spark, f"{tmp_path}/landing", maintenance.LANDED_REQUESTS)
+    archive = KeyedTable(spark, f"{tmp_path}/archive", maintenance.ARCHIVED_REQUESTS)
+    for delivery in (rows[1:] + rows[1:50], rows[:2] * 2):
+        landing.append(frame(spark, delivery, SCHEMAS["web_requests"]))
+        with configured(spark, SMALL_TASKS), logged_work(spark, tmp_path) as work:
+            maintenance.compact_requests(landing, archive, at(43_200), file_bytes=200_000)
+        assert work.rows_shuffled <= len(delivery) + 100
+        sizes = [file.stat().st_size for file in tmp_path.glob("archive/utc_day=*/*.parquet")]
+        assert 100_000 <= sum(sizes) / len(sizes) and max(sizes) <= 300_000
+    assert rows_of(archive.read()) == sorted(rows)

@@ -84,3 +84,25 @@ def test_a_compaction_that_stops_before_its_purge_loses_and_doubles_nothing(
     maintenance.compact_requests(landing, archive, at(3 * DAY))
     assert (rows_of(archive.read()), rows_of(landing.read())) == (rows[:3], rows[3:] * 2)
     assert untouched and sorted(tmp_path.glob("archive/utc_day=20240102/*.parquet")) == untouched
+
+
+def test_a_compaction_that_stops_with_a_day_wiped_is_finished_by_the_next(
+    spark, tmp_path, monkeypatch
+):
+    def stop_half_way(**_):
+        for file in tmp_path.glob("archive/utc_day=20240101/*.parquet"):
+            file.unlink()
+        raise InterruptedError
+
+    rows = [request(0), request(1, arrived=DAY), request(DAY)]
+    landing = KeyedTable(spark, f"{tmp_path}/landing", maintenance.LANDED_REQUESTS)
+    archive = KeyedTable(spark, f"{tmp_path}/archive", maintenance.ARCHIVED_REQUESTS)
+    landing.append(frame(spark, rows * 2, SCHEMAS["web_requests"]))
+    maintenance.compact_requests(landing, archive, at(3600))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(archive, "_publish", stop_half_way)
+        maintenance.compact_requests(landing, archive, at(2 * DAY))
+    assert rows_of(archive.read()) == rows
+    maintenance.compact_requests(landing, archive, at(2 * DAY))
+    assert (rows_of(archive.read()), rows_of(landing.read())) == (rows, [])
+    assert len(list(tmp_path.glob("archive/utc_day=*/*.parquet"))) == 2
